@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.functions.vectors import each_dimension
-from reviewlake.operators.lexicon import embedding_size, with_embedding
+from reviewlake.operators.lexicon import embedding_size, with_embedding, with_vector
 from reviewlake.operators.neighbors import nearest_others
 from reviewlake.runtime import pin
 from reviewlake.sources.lake import Lake
@@ -44,6 +44,15 @@ def with_style(lake: Lake, notes: DataFrame) -> DataFrame:
     return styled.selectExpr(*notes.columns, "bigint(_style) AS style")
 
 
+def sort_into_styles(lake: Lake, notes: DataFrame, lexicon: DataFrame, styles: int = 8) -> DataFrame:
+    """Learn styles from the ``notes`` that have a vector, and return those with their ``style``."""
+    embedded = pin(with_vector(notes, "description", lexicon))
+    if embedded.isEmpty():
+        return embedded.selectExpr(*notes.columns, "0L AS style")
+    train_styles(lake, embedded, styles)
+    return with_style(lake, embedded).drop("vector")
+
+
 def wine_vectors(facts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """The mean ``vector`` of all known tokens in each wine's notes, where that is not zero."""
     notes = facts.select("wine_key", "description").dropna()

@@ -24,6 +24,12 @@ def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "landing_files")
 
 
+def _run_chain(chain: LoadChain, archive: DataFrame) -> None:
+    replay_files(archive, chain.start)
+    if not chain.lake.loaded_files.batches():
+        chain.catch_up("no-files")
+
+
 def landing_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each landed file with its size and the good and bad records that loading it would yield."""
     return landing.inventory(spark, restore_files(_archive(spark, data_dir)))
@@ -69,7 +75,7 @@ def initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Gold price-band table after streaming the files into the existing star."""
     lake = Lake.new(spark).import_star(read_star(spark, data_dir))
-    replay_files(_archive(spark, data_dir), LoadChain(lake).start)
+    _run_chain(LoadChain(lake), _archive(spark, data_dir))
     return lake.gold("price_band_metrics").read()
 
 
@@ -81,7 +87,7 @@ def incremental_run_with_checks(
     lake.bronze.reload(read_table(spark, data_dir, "bronze_reviews"))
     archive = _archive(spark, data_dir)
     options = bronze.LoadOptions(arrivals=archive)
-    replay_files(archive, LoadChain(lake, options, checks=checks.CHECKS, clock=lambda: now).start)
+    _run_chain(LoadChain(lake, options, checks=checks.CHECKS, clock=lambda: now), archive)
     return checks.CheckLog(lake).read().select("check_name", "metric_value", "threshold", "status")
 
 

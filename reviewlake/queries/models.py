@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from reviewlake.functions.clock import time_literal
 from reviewlake.models import assessors, character, predictions, word_vectors
-from reviewlake.operators.lexicon import with_vector
 from reviewlake.runtime import pin, spread
 from reviewlake.sources.dataset import read_star, read_table
 from reviewlake.sources.lake import Lake
@@ -84,11 +83,8 @@ def term_vectors_learned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def note_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every note with the one of eight styles that it is closest to in meaning."""
-    lake = Lake.new(spark)
     notes = _reviews(spark, data_dir).select("id", "description")
-    notes = pin(with_vector(notes, "description", read_table(spark, data_dir, "lexicon")))
-    character.train_styles(lake, notes)
-    return character.with_style(lake, notes).drop("vector")
+    return character.sort_into_styles(Lake.new(spark), notes, read_table(spark, data_dir, "lexicon"))
 
 
 def similar_wines_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,10 @@ which words name a country or a winery is found by joining the questions to the
 
 from __future__ import annotations
 
+import re
+
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -38,20 +40,29 @@ def _signs(questions: DataFrame) -> DataFrame:
 
 
 def _reliable(observations: DataFrame) -> DataFrame:
-    """The signs that predict a meaning, from rows of ``case``, ``sign`` and its ``meanings``."""
+    """The signs that predict a meaning, from rows of ``case``, ``sign`` and the case's ``meanings``.
+
+    A sign must also be the best-attested one for that meaning in at least one case. That keeps a
+    rare synonym, but not a word that has only ever stood beside a better one.
+    """
+    meaning = ["role", "name"]
     seen = observations.select("case", "sign", "meanings").distinct()
     cases = seen.select("case", "meanings").distinct()
-    together = seen.selectExpr("sign", "inline(meanings)").groupBy("sign", "role", "name").count()
-    meant = cases.selectExpr("inline(meanings)").groupBy("role", "name")
-    return (
-        together.join(seen.groupBy("sign").agg(F.count("*").alias("with_sign")), "sign")
-        .join(meant.agg(F.count("*").alias("with_meaning")), ["role", "name"])
+    links = seen.selectExpr("case", "sign", "inline(meanings)")
+    meant = cases.selectExpr("inline(meanings)").groupBy(*meaning)
+    without_sign = "try_divide(with_meaning - count, cases - with_sign)"
+    predictive = (
+        links.groupBy("sign", *meaning)
+        .count()
+        .join(seen.groupBy("sign").agg(F.count("*").alias("with_sign")), "sign")
+        .join(meant.agg(F.count("*").alias("with_meaning")), meaning)
         .withColumn("cases", cases.selectExpr("count(*)").scalar())
-        .withColumn("precision", F.expr("count / with_sign"))
-        .withColumn("strength", F.expr("precision - try_divide(with_meaning - count, cases - with_sign)"))
-        .where(f"precision >= {MIN_PRECISION} AND strength >= {MIN_CONTRAST}")
-        .select("sign", "role", "name", "strength")
+        .withColumn("strength", F.expr(f"count / with_sign - {without_sign}"))
+        .where(f"count / with_sign >= {MIN_PRECISION} AND strength >= {MIN_CONTRAST}")
     )
+    standing = F.rank().over(Window.partitionBy("case", *meaning).orderBy(F.desc("count")))
+    rivals = links.join(predictive, ["sign", *meaning]).withColumn("standing", standing)
+    return rivals.where("standing = 1").select("sign", *meaning, "strength")
 
 
 def learn_phrasings(model: SemanticModel, saved: DataFrame) -> DataFrame:
@@ -108,7 +119,9 @@ def _mentions(model: SemanticModel, star: Star, questions: DataFrame) -> DataFra
     return best.groupBy("request_id").agg(F.collect_list(mention).alias("mentions"))
 
 
-def _assemble(words: list[str] | None, cues: list[Row] | None, mentions: list[Row] | None) -> dict:
+def _assemble(
+    question: str | None, words: list[str] | None, cues: list[Row] | None, mentions: list[Row] | None
+) -> dict:
     """Put together one question's request from the cues and values found in it."""
     cues = sorted(cues or [])
     # In "the country is X", the dimension announces a filter value two words on.
@@ -126,7 +139,8 @@ def _assemble(words: list[str] | None, cues: list[Row] | None, mentions: list[Ro
             filters[found.at] = (found.name, found.value)
             used |= places
     for at, name in announced.items():
-        filters.setdefault(at, (name, words[at]))
+        as_written = re.search(rf"\b{re.escape(words[at])}\b", question, re.IGNORECASE)
+        filters.setdefault(at, (name, as_written[0] if as_written else words[at]))
         used |= {at, *(cue.at for cue in cues if cue.name == name and at - 3 <= cue.at < at)}
 
     cues = [cue for cue in cues if cue.at not in used]
@@ -154,7 +168,7 @@ def interpret(
         .groupBy("request_id")
         .agg(F.expr("collect_list((at, role, name, strength)) AS cues"))
     )
-    structure = F.udf(_assemble, _STRUCTURE, useArrow=True)("words", "cues", "mentions")
+    structure = F.udf(_assemble, _STRUCTURE, useArrow=True)("question", "words", "cues", "mentions")
     return (
         asked.join(cues, "request_id", "left")
         .join(_mentions(model, star, asked), "request_id", "left")

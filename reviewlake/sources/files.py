@@ -26,9 +26,12 @@ class Folder:
         """The bytes in a file, or in all files below a folder."""
         return self._system.getContentSummary(self._entry(name)).getLength()
 
-    def create(self) -> str:
-        """Make the folder if it is missing, and return its full URI."""
+    def create(self) -> Folder:
+        """Make the folder if it is missing."""
         self._system.mkdirs(self._entry("."))
+        return self
+
+    def uri(self) -> str:
         return self._system.makeQualified(self._path_class(self.path)).toUri().toASCIIString()
 
     def glob(self, pattern: str) -> list[str]:

@@ -2,24 +2,30 @@
 
 Files are UTF-8 CSV, gzipped if named ``.gz``, with LF or CRLF line ends. The first record is a
 header and is skipped; the fourteen fields bind by position. ``NULL``, ``null`` and an unquoted
-empty field mean null. Names that start with ``.`` or ``_`` are taken for unfinished uploads.
+empty field mean null. A file is known by its path below the landing folder. Names that start with
+``.`` or ``_`` are taken for unfinished uploads.
 """
 
 from __future__ import annotations
 
-from urllib.parse import unquote
+import re
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake.schemas import LONG, REJECT, REVIEW, REVIEW_COLUMNS, TEXT, schema_of
+from reviewlake.sources.files import Folder
 
 _NUMBER_COLUMNS = tuple(field.name for field in REVIEW if field.dataType == LONG)
 _FIELDS = schema_of(**dict.fromkeys(REVIEW_COLUMNS, TEXT), misshapen=TEXT)
 
-# Spark reports the name as part of a URI, in which a plus sign stands for itself.
-_FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
+
+def _file_name(spark: SparkSession, folder: str, uri: str = "_metadata.file_path") -> str:
+    """SQL for the part of a file's URI below ``folder``. In a URI a plus sign is no space."""
+    depth = len(re.findall("[^/]+", Folder(spark, folder).uri()))
+    relative = f"regexp_extract({uri}, '^(?:[^/]++/++){{{depth}}}(.*)')"
+    return f"url_decode(replace({relative}, '+', '%2B')) AS file_name"
 
 
 def _csv_options(quoted_line_breaks: bool) -> dict[str, object]:
@@ -38,6 +44,8 @@ def _csv_options(quoted_line_breaks: bool) -> dict[str, object]:
         "columnNameOfCorruptRecord": "misshapen",
         # A pruned parse does not notice a wrong number of fields.
         "columnPruning": False,
+        # Without this, a stream reads files repeatedly when a name holds a character such as "[".
+        "recursiveFileLookup": True,
     }
 
 
@@ -60,7 +68,7 @@ def _whole_number(name: str) -> str:
     return rf"if({name} RLIKE r'\A[+-]?[0-9]+(\.[0-9]+)?\z', {rounded}, NULL)"
 
 
-def _judge(fields: DataFrame) -> DataFrame:
+def _judge(fields: DataFrame, folder: str) -> DataFrame:
     """Type each record's fields and give the bad records a ``reason``."""
     commas = """regexp_count(regexp_replace(misshapen, '(?<![^,])(?:"[^"]*+")++', ''), ',')"""
     reason = " ".join(
@@ -75,8 +83,9 @@ def _judge(fields: DataFrame) -> DataFrame:
         f"to_csv(struct({', '.join(REVIEW_COLUMNS)}), map('escape', '\"',"
         " 'ignoreLeadingWhiteSpace', 'false', 'ignoreTrailingWhiteSpace', 'false'))"
     )
+    file_name = _file_name(fields.sparkSession, folder)
     return (
-        fields.selectExpr(_FILE_NAME, *map(_field, REVIEW_COLUMNS), "misshapen")
+        fields.selectExpr(file_name, *map(_field, REVIEW_COLUMNS), "misshapen")
         .selectExpr("*", *(f"{_whole_number(n)} AS {n}_value" for n in _NUMBER_COLUMNS))
         .selectExpr("*", reason)
         .selectExpr(
@@ -95,7 +104,8 @@ def read_records(spark: SparkSession, folder: str, quoted_line_breaks: bool = Tr
     A file that may hold line breaks inside quotes has to be read from its start. If senders never
     use them, turn ``quoted_line_breaks`` off and Spark splits large plain files among tasks.
     """
-    return _judge(spark.read.options(**_csv_options(quoted_line_breaks)).csv(folder, _FIELDS))
+    reader = spark.read.options(**_csv_options(quoted_line_breaks))
+    return _judge(reader.csv(folder, _FIELDS), folder)
 
 
 def stream_records(
@@ -106,7 +116,7 @@ def stream_records(
     reader = spark.readStream.options(**_csv_options(True), maxFileAge="36500d")
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return _judge(reader.csv(folder, _FIELDS))
+    return _judge(reader.csv(folder, _FIELDS), folder)
 
 
 def good_records(records: DataFrame) -> DataFrame:
@@ -128,11 +138,11 @@ def file_yields(records: DataFrame) -> DataFrame:
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """Name and size of each landed file, from the listing alone."""
-    listing = spark.read.format("binaryFile").load(folder)
-    # A scan passes over files without bytes, so the names come from the listing itself.
-    names = pa.array((unquote(uri.rsplit("/", 1)[1]) for uri in listing.inputFiles()), pa.string())
-    sizes = listing.selectExpr(_FILE_NAME, "length AS size_bytes")
-    listed = spark.createDataFrame(pa.table({"file_name": names}))
+    listing = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    sizes = listing.selectExpr(_file_name(spark, folder), "length AS size_bytes")
+    # A scan passes over files without bytes, so the names come from Spark's own listing.
+    uris = spark.createDataFrame(pa.table({"uri": pa.array(listing.inputFiles(), pa.string())}))
+    listed = uris.selectExpr(_file_name(spark, folder, "uri"))
     return listed.join(sizes, "file_name", "left").fillna(0)
 
 

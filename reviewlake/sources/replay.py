@@ -22,7 +22,7 @@ def restore_files(archive: DataFrame, folder: str | None = None) -> str:
     never meets half a file.
     """
     folder = folder or new_folder(archive.sparkSession, "landing")
-    uri = Folder(archive.sparkSession, folder).create()
+    uri = Folder(archive.sparkSession, folder).create().uri()
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = FileSystem.from_uri(uri)

@@ -98,9 +98,7 @@ class BatchedTable:
 
     def location(self) -> str:
         """The folder of the current version."""
-        folder = Folder(self.spark, f"{self.path}/version={self.versions()[-1]}")
-        folder.create()
-        return folder.path
+        return Folder(self.spark, f"{self.path}/version={self.versions()[-1]}").create().path
 
     def superseded(self) -> list[str]:
         """The folders of earlier versions, for a retention policy to act on."""
