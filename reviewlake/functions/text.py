@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Collection
 
 from pyspark.sql import Column
@@ -30,6 +31,11 @@ def tokens(text: Column | str) -> Column:
     return _matches(text, _TOKEN)
 
 
+def tokens_with_negation(text: Column | str, negators: Collection[str]) -> Column:
+    """``tokens``, except that a negator and the word after it form one, such as ``not harsh``."""
+    return _matches(text, f"(?:(?:{'|'.join(map(re.escape, negators))}) )?{_TOKEN}")
+
+
 def folded(text: Column | str) -> Column:
     """Lower-cased text with only its letters and digits."""
     return F.regexp_replace(F.lower(text), _NOT_TOKEN, "")

@@ -12,10 +12,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from reviewlake.functions.measures import sums
+from reviewlake.functions.vectors import dense
 from reviewlake.operators.gram import gram_matrix
 from reviewlake.operators.joins import join_alike, rows_if_few
 from reviewlake.runtime import pin
@@ -33,27 +34,26 @@ class AdjustedScores:
     tasters: DataFrame
 
 
-def _solve_directly(cells: DataFrame, tasters: list, penalty: float) -> DataFrame:
-    keys = [taster.taster_key for taster in tasters]
-    counts = f"transform(array({', '.join(f'{key}L' for key in keys)}), k -> double(counts[k]))"
-    rows = (
-        cells.groupBy("winery")
+def _solve_directly(cells: DataFrame, tasters: list[Row], penalty: float) -> DataFrame:
+    """Each winery is a vector of its reviews per taster; their Gram matrix gives the system."""
+    spark, size = cells.sparkSession, len(tasters)
+    keys = pa.array([taster.taster_key for taster in tasters], pa.int64())
+    positions = spark.createDataFrame(pa.table({"taster_key": keys, "position": np.arange(size)}))
+    entries = f"array_append(counts, ({size}L AS position, excess AS value))"
+    scaled = F.expr(f"transform({entries}, e -> (e.position, e.value / sqrt(n + {penalty})))")
+    wineries = (
+        cells.join(F.broadcast(positions), "taster_key", "left")
+        .groupBy("winery")
         .agg(
-            F.expr(
-                "map_from_entries(collect_list(nvl2(taster_key, (taster_key, n), NULL))) AS counts"
-            ),
+            F.expr("collect_list(nvl2(position, (position, double(n) AS value), NULL)) AS counts"),
             *sums("n", "excess"),
         )
-        .selectExpr(
-            f"transform(array_append({counts}, excess), x -> coalesce(x, 0) / sqrt(n + {penalty}))"
-            " AS row"
-        )
     )
-    gram = gram_matrix(rows, "row", len(keys) + 1)
+    gram = gram_matrix(wineries.select(dense(scaled, size + 1).alias("row")), "row", size + 1)
     system = np.diag([taster.n + penalty for taster in tasters]) - gram[:-1, :-1]
     target = np.array([taster.excess for taster in tasters]) - gram[:-1, -1]
-    effects = {"taster_key": pa.array(keys, pa.int64()), "effect": np.linalg.solve(system, target)}
-    return cells.sparkSession.createDataFrame(pa.table(effects))
+    effects = pa.table({"taster_key": keys, "effect": np.linalg.solve(system, target)})
+    return spark.createDataFrame(effects)
 
 
 def _solve_iteratively(

@@ -11,20 +11,18 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewlake.functions.text import tokens
-from reviewlake.operators.ranking import ascending, with_preceding
+from reviewlake.functions.text import tokens_with_negation
 from reviewlake.models.regression import Regression
+from reviewlake.operators.ranking import ascending, with_preceding
 from reviewlake.schemas import FAVOURABLE_POINTS, HIGHEST_POINTS, LOWEST_POINTS, ON_SCALE
 from reviewlake.sources.lake import Lake
 
 # English words that reverse the word after them.
-_NEGATED = r"\b(?:not|no|nor|never|hardly|scarcely|barely)\s+"
+_NEGATORS = ("not", "no", "nor", "never", "hardly", "scarcely", "barely")
 
 
 def _note_features() -> Column:
-    """The note's words, of which a negated one is a word of its own."""
-    note = F.regexp_replace(F.lower(F.coalesce("description", F.lit(""))), _NEGATED, "not0")
-    return tokens(note)
+    return tokens_with_negation(F.coalesce("description", F.lit("")), _NEGATORS)
 
 
 def _attribute_features(**expressions: str) -> Column:
@@ -36,9 +34,7 @@ _ORIGIN = {"country": "country", "province": "country || '/' || province", "vari
 
 
 def _points_features() -> Column:
-    attributes = _attribute_features(
-        **_ORIGIN, taster="taster_name", price="floor(3 * ln(greatest(price, 1) + 0 * price))"
-    )
+    attributes = _attribute_features(**_ORIGIN, taster="taster_name", price="floor(3 * ln(price))")
     return F.concat(_note_features(), attributes)
 
 

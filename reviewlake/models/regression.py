@@ -40,30 +40,34 @@ class Regression:
     def _with_features(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("_names", F.array_distinct(F.array_compact(self.features())))
 
+    def _vectorizer(self, examples: DataFrame, size: int) -> CountVectorizerModel:
+        """Numbers the most common features, apart from those that every example has."""
+        counts = examples.select(F.explode("_names").alias("name")).groupBy("name").count()
+        varying = counts.where(F.col("count") < size).orderBy(F.desc("count"), "name")
+        vocabulary = [row.name for row in varying.take(self.max_features)]
+        return CountVectorizerModel.from_vocabulary(vocabulary or [""], "_names", "_vector")
+
     def train(self, lake: Lake, rows: DataFrame, label: Column) -> None:
         """Learn ``label`` from ``rows`` and store the model in the lake."""
         groups = [self.group] if self.group else []
         examples = self._with_features(rows).select("_names", label.alias("label"), *groups)
-        with cached(examples):
-            size = examples.count()
-            counts = examples.select(F.explode("_names").alias("name")).groupBy("name").count()
-            varying = counts.where(F.col("count") < size).orderBy(F.desc("count"), "name")
-            vocabulary = [row.name for row in varying.take(self.max_features)]
-            vectorizer = CountVectorizerModel.from_vocabulary(vocabulary or [""], "_names", "_vector")
-            fallback = lake.spark.range(0 if size else 1, numPartitions=1).select(
-                F.array().cast("array<string>").alias("_names"), F.lit(self.default).alias("label")
-            )
-            regression = LinearRegression(
-                featuresCol="_vector",
-                predictionCol="_linear",
-                regParam=self.ridge / max(size, 1),
-                standardization=False,
-            ).fit(vectorizer.transform(stack(examples, fallback)))
-            model = PipelineModel([vectorizer, regression])
-            model.write().overwrite().save(lake.path("models", f"{self.name}/linear"))
+        if not (size := rows.count()):
+            blank = lake.spark.range(1).selectExpr("array('') AS _names", f"{self.default}D AS label")
+            examples, size = stack(examples, blank), 1
+        regression = LinearRegression(
+            featuresCol="_vector",
+            predictionCol="_linear",
+            regParam=self.ridge / size,
+            standardization=False,
+        )
+        vectorizer = self._vectorizer(examples, size)
+        with cached(vectorizer.transform(examples).drop("_names")) as vectors:
+            fitted = regression.fit(vectors)
+            writer = PipelineModel([vectorizer, fitted]).write().overwrite()
+            writer.save(lake.path("models", f"{self.name}/linear"))
             if self.group:
                 correction = F.expr(f"sum(label - _linear) / (count(*) + {self.shrinkage}D)")
-                by_group = model.transform(examples).dropna(subset=groups).groupBy(self.group)
+                by_group = fitted.transform(vectors).dropna(subset=groups).groupBy(self.group)
                 corrections = lake.table("models", f"{self.name}/corrections")
                 corrections.replace(by_group.agg(correction.alias("_correction")))
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.functions.text import tokens
-from reviewlake.functions.vectors import as_lists, as_matrix, unit_rows
+from reviewlake.functions.vectors import as_lists, as_matrix, dense, unit_rows
 from reviewlake.operators.gram import gram_matrix
 from reviewlake.operators.joins import join_alike, stack
 from reviewlake.operators.neighbors import nearest_others
@@ -25,10 +25,12 @@ _CONTEXT_SMOOTHING = 0.75
 
 def _associations(notes: DataFrame, vocabulary: DataFrame, window: int) -> DataFrame:
     """The positive PMI of each term with each ``context``, a word at a given distance."""
-    following = ", ".join(f"{gap}, get(tokens, at + {gap})" for gap in range(1, window + 1))
+    gaps = range(1, window + 1)
+    shifted = ", ".join(f"slice(tokens, {gap + 1}, size(tokens))" for gap in gaps)
+    following = ", ".join(f"{gap}, `{gap}`" for gap in gaps)
     counts = pin(
-        notes.selectExpr("tokens", "posexplode(tokens) AS (at, first)")
-        .selectExpr("first", f"stack({window}, {following}) AS (gap, second)")
+        notes.selectExpr(f"inline(arrays_zip(tokens, {shifted}))")
+        .selectExpr("tokens AS first", f"stack({window}, {following}) AS (gap, second)")
         .dropna()
         .groupBy("first", "gap", "second")
         .count()
@@ -60,21 +62,18 @@ def learn_word_vectors(
     vocabulary = pin(holders.where(F.col("count") >= min_notes).select("term"))
     # A faint context of its own gives a direction even to a word that always stands alone.
     own = vocabulary.selectExpr("term", "term AS context", "1e-3 AS weight")
-    profiles = pin(
+    slots = pin(
         stack(_associations(notes, vocabulary, window), own)
-        .groupBy("term", F.expr(f"int(pmod(xxhash64(context), {_SLOTS})) AS slot"))
+        .groupBy("term", F.expr(f"pmod(xxhash64(context), {_SLOTS}) AS slot"))
         .agg(F.expr("sum(if(hash(context) < 0, -weight, weight)) AS weight"))
         .groupBy("term")
         .agg(
-            F.expr("map_from_entries(collect_list((slot, weight))) AS slots"),
+            F.expr("collect_list((slot, weight)) AS slots"),
             F.expr("sqrt(sum(weight * weight)) AS length"),
         )
-        .selectExpr(
-            "term",
-            f"transform(sequence(0, {_SLOTS - 1}), i -> coalesce(try_divide(slots[i], length), 0))"
-            " AS profile",
-        )
     )
+    scaled = F.expr("transform(slots, s -> (s.slot, s.weight / length))")
+    profiles = slots.select("term", dense(scaled, _SLOTS).alias("profile"))
     axes = np.linalg.eigh(gram_matrix(profiles, "profile", _SLOTS))[1][:, ::-1][:, :dimensions]
 
     @F.arrow_udf("array<double>")

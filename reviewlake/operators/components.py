@@ -18,11 +18,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     labels = links.selectExpr("a AS node", "a AS component").limit(0)
     merges: list[DataFrame] = []
     while not (links := pin(links.where("a != b").distinct())).isEmpty():
-        priority = F.struct(F.xxhash64(F.lit(len(merges)), "near"), "near")
+        priority = F.xxhash64(F.lit(len(merges)), "near")
         merge = pin(
             links.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, near)")
             .groupBy("node")
-            .agg(F.min(priority)["near"].alias("component"))
+            .agg(F.min_by("near", priority).alias("component"))
         )
         merges.append(merge)
         for end in ("a", "b"):

@@ -49,6 +49,9 @@ def with_preceding(
     # Range bounds come from a sample, so both uses below must see one materialized slicing.
     ranges = df.repartitionByRange(*groups, *order)
     sliced = pin(ranges.withColumns({_SLICE: F.spark_partition_id(), _VALUE: value}))
+    if sliced.rdd.getNumPartitions() == 1:
+        # Adaptive execution found the rows few enough for one slice, so nothing is carried.
+        return sliced.coalesce(1).withColumn(name, before([_SLICE, *groups], order)).drop(_SLICE, _VALUE)
     carried = (
         sliced.groupBy(_SLICE, *groups)
         .agg(merge(_VALUE).alias(_VALUE))

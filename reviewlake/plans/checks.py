@@ -70,7 +70,7 @@ def key_coverage(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     return (
         child.groupBy(key)
         .count()
-        .join(parent.selectExpr(key, "true AS known").distinct(), key, "left")
+        .join(parent.selectExpr(key, "true AS known"), key, "left")
         .selectExpr(
             "coalesce(sum(count), 0) AS child_rows",
             f"coalesce(sum(count) FILTER (WHERE {key} IS NULL), 0) AS null_keys",

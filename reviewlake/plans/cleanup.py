@@ -107,11 +107,14 @@ def spelling_groups(bronze: DataFrame) -> DataFrame:
         bronze.groupBy("country", "winery")
         .agg(F.count("*").alias("review_count"))
         .withColumn("name", folded("winery"))
-        .withColumn("node", F.concat_ws(":", "name", "country"))
-    ).where("name != ''")
-    links = _one_edit_links(spellings.select("node", "country", "name").distinct())
+    )
+    # Each name will turn into dozens of patterns, which its small size does not tell Spark.
+    tasks = bronze.sparkSession.sparkContext.defaultParallelism
+    names = spellings.where("name != ''").select("country", "name").distinct().repartition(tasks)
+    names = pin(names.withColumn("node", F.monotonically_increasing_id()))
+    labelled = names.join(connected_components(_one_edit_links(names)), "node", "left")
     grouped = pin(
-        spellings.join(connected_components(links), "node", "left").selectExpr(
+        join_alike(spellings, labelled, ["country", "name"]).selectExpr(
             "country", "winery", "review_count", "coalesce(component, node) AS component"
         )
     )

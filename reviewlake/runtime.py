@@ -12,6 +12,7 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 T = TypeVar("T")
 
@@ -54,6 +55,16 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
+def even_out(kept: DataFrame, min_rows: int = 20_000, rows_per_task: int = 500_000) -> DataFrame:
+    """Merge the tiny partitions of cached rows; shuffle only if one would hold up the other cores."""
+    sizes = kept.groupBy(F.spark_partition_id()).count()
+    total, largest = sizes.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
+    cores = kept.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, total // rows_per_task)
+    lopsided = largest > max(min_rows, 2 * total / cores)
+    return kept.repartition(tasks) if lopsided else kept.coalesce(tasks)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` for the length of a block. Lost partitions are recomputed from lineage."""

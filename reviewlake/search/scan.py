@@ -40,25 +40,23 @@ class NoteScan:
         """
         if query not in self._queries:
             raise InvalidRequest(f"this scan was not prepared for {query!r}")
-        holders = F.map_from_arrays(
-            F.lit(list(self._holders)).cast("array<string>"),
-            F.lit(list(self._holders.values())).cast("array<bigint>"),
-        )
-
-        def add_term(score: Column, term: Column) -> Column:
-            length = F.array_size("tokens")
-            occurrences = length - F.array_size(F.array_remove("tokens", term))
-            weight = rarity(holders[term], holders[""])
-            return score + term_score(weight, occurrences, length, F.lit(self._mean_length))
-
-        # Yielding the tokens from a generator keeps Spark from computing them again for the filter.
+        asked = tokens(F.lit(query))
+        matched, length = F.array_size("matches"), F.array_size("tokens")
+        documents, mean_length = F.lit(self._holders.get("", 0)), F.lit(self._mean_length)
+        score = F.lit(0.0)
+        for term in sorted(self._holders.keys() - {""}):
+            occurrences = matched - F.array_size(F.array_remove("matches", term))
+            weight = rarity(F.lit(self._holders[term]), documents)
+            score += term_score(weight, occurrences, length, mean_length)
+        # Columns that come from a generator are not computed a second time for a filter on them.
+        matches = F.filter("tokens", lambda token: F.array_contains(asked, token))
         return (
             apply_filter(self._documents, search_filter)
             .withColumn("tokens", F.explode(F.array(tokens("description"))))
-            .withColumn("shared", F.array_intersect(tokens(F.lit(query)), "tokens"))
-            .where("array_size(shared) > 0")
-            .withColumn("score", F.aggregate("shared", F.lit(0.0), add_term))
-            .drop("tokens", "shared")
+            .withColumn("matches", F.explode(F.array(matches)))
+            .where(matched > 0)
+            .withColumn("score", score)
+            .drop("tokens", "matches")
         )
 
     def search(

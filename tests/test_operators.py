@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import statistics
 from collections import Counter
+from dataclasses import replace
 from random import Random
 
 import numpy as np
@@ -15,7 +16,8 @@ from pyspark.sql.types import ArrayType
 from reviewlake.operators import changes, joins, ranking
 from reviewlake.operators.components import connected_components
 from reviewlake.operators.gram import gram_matrix
-from reviewlake.operators.neighbors import CellIndex, Matching, nearest_others
+from reviewlake.operators.neighbors import CellIndex, nearest_others
+from reviewlake.operators.similarity import Matching
 from reviewlake.schemas import DOUBLE, LONG, TEXT, schema_of
 from tests.by_hand import nulls_last
 from tests.support import assert_same_rows, dicts, final_plan, frame, grouped, tuples
@@ -155,10 +157,12 @@ def test_full_reach_finds_the_exact_neighbours_even_among_many_copies(spark, siz
         np.testing.assert_allclose([row["similarity"] for row in rows], best, atol=1e-9)
 
 
-def test_cells_split_into_blocks_lose_and_repeat_no_match(spark):
+@pytest.mark.parametrize("max_broadcast_visits", [0, 10_000])
+def test_no_match_is_lost_or_repeated_whether_broadcast_or_in_blocks(spark, max_broadcast_visits):
     matrix = np.random.default_rng(2).normal(size=(60, 3))
     items = _vectors(spark, matrix)
     queries = items.selectExpr("key AS query", "vector", "60 AS limit")
-    found = CellIndex.build(items).nearest(queries, Matching(("key",)), probes=1, block_rows=7)
+    index = replace(CellIndex.build(items), max_broadcast_visits=max_broadcast_visits, block_rows=7)
+    found = index.nearest(queries, Matching(("key",)), probes=1)
     pairs = itertools.product(range(60), repeat=2)
     assert_same_rows(found.drop("limit"), [(a, b, float(_cosines(matrix)[a, b])) for a, b in pairs])
