@@ -8,9 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from reviewlake.runtime import pin
-
-MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_BYTES = 64 * 2**20
 
 
 def join_alike(
@@ -27,14 +25,16 @@ def join_alike(
     return left.join(renamed, condition, how).drop(*(f"_right_{key}" for key in keys))
 
 
-def broadcast_if_small(keys: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Materialize fixed-width rows, count them, and mark them for broadcast if they are few.
+def broadcast_if_small(kept: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Measure flat rows that are pinned or stored, and mark them for broadcast if they fit.
 
-    Knowing the size up front spares the large side of a join the shuffle that Spark would start
-    before it finds out. Beyond ``max_rows`` the join is planned as usual.
+    Spark learns the size of a computed table only after it has shuffled both sides of a join, so
+    this spares the large side its shuffle. Beyond ``max_bytes`` the join is planned as usual.
     """
-    pinned = pin(keys)
-    return F.broadcast(pinned) if pinned.count() <= max_rows else pinned
+    texts = (name for name, kind in kept.dtypes if kind in ("string", "binary"))
+    widths = [f"{16 * len(kept.columns)}L", *(f"coalesce(octet_length(`{n}`), 0)" for n in texts)]
+    size = kept.selectExpr(f"sum({' + '.join(widths)})").first()[0] or 0
+    return F.broadcast(kept) if size <= max_bytes else kept
 
 
 def rows_if_few(df: DataFrame, max_rows: int) -> list[Row] | None:

@@ -51,7 +51,7 @@ def with_preceding(
     sliced = pin(ranges.withColumns({_SLICE: F.spark_partition_id(), _VALUE: value}))
     if sliced.rdd.getNumPartitions() == 1:
         # Adaptive execution found the rows few enough for one slice, so nothing is carried.
-        return sliced.coalesce(1).withColumn(name, before([_SLICE, *groups], order)).drop(_SLICE, _VALUE)
+        return sliced.withColumn(name, before([_SLICE, *groups], order)).drop(_SLICE, _VALUE)
     carried = (
         sliced.groupBy(_SLICE, *groups)
         .agg(merge(_VALUE).alias(_VALUE))
@@ -115,7 +115,10 @@ def top_per_request(
 
 
 def top_rows(df: DataFrame, order: Sequence[Column], limit: int, name: str) -> DataFrame:
-    """The first ``limit`` rows of the whole table, numbered from 1."""
+    """The first ``limit`` rows of the whole table, numbered from 1.
+
+    Spark plans a short list as a top-k in every task, so the window sees only ``limit`` rows.
+    """
     return top_per_group(df, [], order, limit, name)
 
 

@@ -14,6 +14,7 @@ from reviewlake.plans.governance import (
     MaskingPolicy,
 )
 from reviewlake.schemas import FACT_TABLE
+from reviewlake.semantic.model import REVIEW_MODEL, SemanticModel
 from reviewlake.sources.lake import Lake
 from reviewlake.sources.tables import BatchedTable, Table
 
@@ -60,7 +61,7 @@ class Catalog:
         return f"{self._prefix}_{layer}"
 
     def publish(self) -> Catalog:
-        """Register the layers, Bronze, the star and the Gold tables that exist, with comments."""
+        """Register Bronze, the star, its semantic view and the Gold tables that exist."""
         for layer, comment in LAYER_COMMENTS.items():
             self._sql(
                 f"CREATE DATABASE IF NOT EXISTS {self.database(layer)} COMMENT {_quoted(comment)}"
@@ -72,8 +73,20 @@ class Catalog:
         for name in GOLD_TABLES:
             if self._lake.gold(name).exists():
                 self._register("gold", name, self._lake.gold(name))
+        self._register_view(REVIEW_MODEL)
         return self
 
+    def _register_view(self, model: SemanticModel) -> None:
+        silver, key = self.database("silver"), model.primary_keys[FACT_TABLE]
+        fields = model.facts + model.dimensions
+        documented = ", ".join(f"{f.name} COMMENT {_quoted(f.definition)}" for f in fields)
+        joins = (f"LEFT JOIN {silver}.{r.parent} USING ({r.key})" for r in model.route(fields))
+        self._sql(
+            f"CREATE OR REPLACE VIEW {silver}.{model.name} ({key}, {documented})"
+            f" AS SELECT {key}, {', '.join(f.name for f in fields)}"
+            f" FROM {silver}.{FACT_TABLE} {' '.join(joins)}"
+        )
+
     def _register(self, layer: str, name: str, table: Table | BatchedTable) -> None:
         full_name, schema = f"{self.database(layer)}.{name}", table.schema
         catalog = self._lake.spark.catalog

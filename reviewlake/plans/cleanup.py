@@ -1,4 +1,4 @@
-"""Undoing duplication: re-sent reviews, wines stored twice, and suppliers spelled several ways."""
+"""Repairs: re-sent reviews, impossible values, wines stored twice, names spelled several ways."""
 
 from __future__ import annotations
 
@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from reviewlake.functions.text import folded
 from reviewlake.operators.components import connected_components
-from reviewlake.operators.joins import join_alike, stack
+from reviewlake.operators.joins import broadcast_if_small, join_alike, stack
 from reviewlake.plans.dimensions import WINE, stored_members
 from reviewlake.runtime import pin
-from reviewlake.schemas import LONG, RECEIVED_REVIEW, REVIEW_COLUMNS, schema_of
+from reviewlake.schemas import LONG, ON_SCALE, RECEIVED_REVIEW, REVIEW_COLUMNS, schema_of
 from reviewlake.sources.lake import Lake
 from reviewlake.sources.star import Star
 
@@ -47,6 +47,16 @@ def deduplicate_reviews(bronze: DataFrame) -> DataFrame:
     return stack(latest_versions(bronze), unmatched)
 
 
+def clear_invalid_prices(lake: Lake) -> None:
+    """Make zero and negative prices missing ones, so that they stop counting as Budget."""
+    lake.facts.update({"price": F.expr("if(price > 0, price, NULL)")})
+
+
+def delete_off_scale_facts(lake: Lake) -> None:
+    """Remove the facts whose score is off the scale. Those without a score stay."""
+    lake.facts.delete(F.expr(f"NOT {ON_SCALE}"))
+
+
 def redundant_wines(star: Star) -> DataFrame:
     """Each ``wine_key`` whose wine is also stored under a lower one, the ``surviving_key``."""
     wines = stored_members(star, WINE)
@@ -66,7 +76,7 @@ def consolidate_wines(lake: Lake, star: Star | None = None) -> None:
     shrinks, so a failure in between leaves no orphans.
     """
     star = star or lake.star()
-    redundant = pin(redundant_wines(star))
+    redundant = broadcast_if_small(pin(redundant_wines(star)))
     first_key = F.coalesce(*(key for key in ("old_wine_key", "wine_key") if key in star.fact.columns))
     facts = star.fact.join(redundant, "wine_key", "left").withColumns(
         {"old_wine_key": first_key, "wine_key": F.coalesce("surviving_key", "wine_key")}

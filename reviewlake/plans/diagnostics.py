@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reviewlake.functions.clock import hours_between
 from reviewlake.functions.keys import digest, empty_as_null
 from reviewlake.functions.measures import sums
-from reviewlake.operators.joins import join_alike, stack
+from reviewlake.operators.joins import broadcast_if_small, join_alike, stack
 from reviewlake.operators.ranking import ascending, with_preceding
 from reviewlake.plans import checks
 from reviewlake.schemas import REVIEW, TEXT
@@ -40,7 +40,7 @@ def failing_facts(star: Star) -> DataFrame:
     facts = star.fact.select("review_key", "wine_key", "price", "points")
     repeated = facts.groupBy("review_key").agg(F.count("*").alias("key_rows")).where("key_rows > 1")
     return (
-        join_alike(facts, repeated, ["review_key"], "left")
+        join_alike(facts, broadcast_if_small(pin(repeated)), ["review_key"], "left")
         .join(star.wine.selectExpr("wine_key", "true AS known_wine"), "wine_key", "left")
         .select(
             F.explode(F.array_compact(offended)).alias("check_name"),

@@ -117,7 +117,7 @@ def top_wines(star: Star, rules: GoldRules = INITIAL_RULES) -> DataFrame:
         order = [*descending("points"), *ascending("price", *tie_breaks)]
         return top_per_group(rows, BUCKET, order, rules.list_length, BUCKET_RANK)
 
-    winners = broadcast_if_small(best(facts, ("review_key",)).select("review_key"))
+    winners = broadcast_if_small(pin(best(facts, ("review_key",)).select("review_key")))
     finalists = facts.join(winners, "review_key", "left_semi")
     return best(finalists, TOP_WINE_COLUMNS).select(*TOP_WINE_COLUMNS, BUCKET_RANK)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reviewlake.functions.bands import BUDGET, MID, NAMED_BANDS, PREMIUM
 from reviewlake.functions.measures import measures, totals
-from reviewlake.operators.joins import join_alike, stack
+from reviewlake.operators.joins import broadcast_if_small, join_alike, stack
 from reviewlake.operators.ranking import ascending, lower_median, with_preceding
 from reviewlake.plans.gold import SUPPLIER, supplier_measures
 from reviewlake.runtime import pin
@@ -26,7 +26,7 @@ def _banded_facts(star: Star) -> DataFrame:
 def _band_average(star: Star, band: str, name: str) -> DataFrame:
     """Each country's mean points in one band."""
     in_band = _banded_facts(star).where(F.col("price_band") == band)
-    return in_band.groupBy("country").agg(F.avg("points").alias(name))
+    return broadcast_if_small(pin(in_band.groupBy("country").agg(F.avg("points").alias(name))))
 
 
 def tier_representation(star: Star) -> DataFrame:
@@ -94,7 +94,8 @@ def premium_substitutes(star: Star) -> DataFrame:
         .agg(F.min("offer").alias("offer"))
     )
     premium = reviews.where(F.col("price_band") == PREMIUM)
-    return join_alike(premium, best_offers, [*kind, "points"], "left").selectExpr(
+    offers = broadcast_if_small(pin(best_offers))
+    return join_alike(premium, offers, [*kind, "points"], "left").selectExpr(
         "review_key",
         *kind,
         "price",
@@ -145,7 +146,7 @@ def impute_prices(facts: DataFrame) -> DataFrame:
     medians = pin(lower_median(stack(per_wine, overall), ["wine_key"], "price", "count"))
     fallback = medians.where("wine_key IS NULL").select("median").scalar()
     return (
-        facts.join(medians, "wine_key", "left")
+        facts.join(broadcast_if_small(medians), "wine_key", "left")
         .withColumn("filled", F.coalesce("price", "median", fallback))
         .withColumn("is_imputed", F.expr("price IS NULL AND filled IS NOT NULL"))
         .withColumn("price", F.col("filled"))

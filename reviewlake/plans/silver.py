@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from reviewlake.functions.keys import id_key, member_key
 from reviewlake.operators.changes import inserts
+from reviewlake.operators.joins import broadcast_if_small
 from reviewlake.plans.dimensions import (
     COUNTRY,
     DIMENSIONS,
@@ -104,9 +105,10 @@ def load_batch(lake: Lake, reviews: DataFrame, batch: str, salt: str = "") -> No
     if batch in lake.facts.batches():
         return
     keyed = merge_dimensions(lake, reviews, batch, salt=salt)
+    lookups = _for_each(lake, FACT_DIMENSIONS, lambda d: broadcast_if_small(keyed[d]))
     facts = in_silver_terms(reviews).withColumn("review_key", id_key("id"))
-    for dimension in FACT_DIMENSIONS:
-        facts = with_member_key(facts, keyed[dimension], dimension)
+    for dimension, members in lookups.items():
+        facts = with_member_key(facts, members, dimension)
     with step(FACT_TABLE):
         lake.facts.put(facts, batch)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewlake.functions.bands import MID, PREMIUM
 from reviewlake.plans import gold, reports
+from reviewlake.plans.procurement import under_price_policy
 from reviewlake.queries import sql
 from reviewlake.sources.dataset import read_star
 from reviewlake.sources.lake import Lake
@@ -101,6 +102,18 @@ def gold_refresh_top_wines(spark: SparkSession, data_dir: str) -> DataFrame:
 GOLD_REFRESH_TOP_WINES_SQL = _top_wines_sql("numeric_band", "has_wine AND has_country")
 
 
+def gold_with_imputed_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish all of Gold with missing prices filled in by one rule; returns the band table."""
+    star = under_price_policy(read_star(spark, data_dir), "impute")
+    return gold.publish_all(Lake.new(spark), gold.INITIAL_RULES, star)["price_band_metrics"]
+
+
+GOLD_WITH_IMPUTED_PRICES_SQL = f"""
+WITH imputed AS (SELECT * REPLACE ({sql.IMPUTED_PRICE} AS price) FROM fact_wine_review f)
+FROM (WITH fact_wine_review AS (FROM imputed) FROM ({GOLD_PRICE_BAND_METRICS_SQL}))
+"""
+
+
 def winery_report_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole supplier table, exported by country and then rank."""
     target = Lake.new(spark).table("exports", "winery_report")

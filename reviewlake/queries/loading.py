@@ -7,9 +7,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reviewlake.operators.ranking import ascending, descending
 from reviewlake.plans import bronze, checks
 from reviewlake.plans.enrichment import Enricher, lexicon_sentiment
 from reviewlake.plans.first_load import build_lake
+from reviewlake.queries import sql
 from reviewlake.runtime import new_folder
 from reviewlake.schemas import ENRICHMENT, REVIEW_COLUMNS
 from reviewlake.sources import landing
@@ -103,3 +105,14 @@ def bronze_change_feed(
 BRONZE_CHANGE_FEED_SQL = """
 SELECT 'INSERT' AS change_action, * FROM bronze_reviews WHERE loaded_at > TIMESTAMP '2025-03-01'
 """
+
+
+def bronze_preview(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
+    """A few of the most recently loaded rows, to see by eye that a load went right."""
+    order = [*descending("loaded_at", "load_id"), *ascending(*REVIEW_COLUMNS)]
+    return read_table(spark, data_dir, "bronze_reviews").orderBy(*order).limit(limit)
+
+
+BRONZE_PREVIEW_SQL = f"""
+SELECT * FROM bronze_reviews ORDER BY loaded_at DESC, load_id DESC, {sql.REVIEW} LIMIT 10
+"""

@@ -110,11 +110,7 @@ WITH variants AS (
     UNION ALL
     SELECT 'exclude', points, price, price FROM fact_wine_review WHERE price IS NOT NULL
     UNION ALL
-    SELECT 'impute', points, price, coalesce(
-        price,
-        (SELECT quantile_disc(o.price, 0.5) FROM fact_wine_review o WHERE o.wine_key = f.wine_key),
-        (SELECT quantile_disc(o.price, 0.5) FROM fact_wine_review o))
-    FROM fact_wine_review f
+    SELECT 'impute', points, price, {sql.IMPUTED_PRICE} FROM fact_wine_review f
 )
 SELECT policy, {sql.named_band()} AS price_band, count(*) AS review_count,
     count(price) - count(given) AS imputed_count, avg(points) AS avg_points, avg(price) AS avg_price

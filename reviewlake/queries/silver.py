@@ -13,7 +13,7 @@ from reviewlake.operators.joins import stack
 from reviewlake.plans import cleanup, silver
 from reviewlake.plans.dimensions import COUNTRY, REGION, TASTER, WINE, Dimension
 from reviewlake.queries import sql
-from reviewlake.schemas import LONG, schema_of
+from reviewlake.schemas import FACT_TABLE, LONG, schema_of
 from reviewlake.sources.dataset import read_star, read_table
 from reviewlake.sources.lake import Lake
 from reviewlake.sources.replay import replay_rows
@@ -201,6 +201,30 @@ QUALIFY id IS NULL OR 1 = row_number() OVER (
 """
 
 
+def fact_clear_invalid_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table after an update that turns zero and negative prices into missing ones."""
+    lake = Lake.new(spark).import_star(read_star(spark, data_dir), FACT_TABLE)
+    cleanup.clear_invalid_prices(lake)
+    return lake.facts.read()
+
+
+FACT_CLEAR_INVALID_PRICES_SQL = """
+SELECT * REPLACE (CASE WHEN price > 0 THEN price END AS price) FROM fact_wine_review
+"""
+
+
+def fact_delete_off_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table after deleting the rows that fail the range check on points."""
+    lake = Lake.new(spark).import_star(read_star(spark, data_dir), FACT_TABLE)
+    cleanup.delete_off_scale_facts(lake)
+    return lake.facts.read()
+
+
+FACT_DELETE_OFF_SCALE_SQL = """
+SELECT * FROM fact_wine_review WHERE points IS NULL OR points BETWEEN 80 AND 100
+"""
+
+
 def dim_wine_consolidate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts after merging wines that were stored under several keys, with both keys."""
     lake = Lake.new(spark)

@@ -34,6 +34,12 @@ SUPPLIERS = f"""suppliers AS (
     SELECT winery, country, province, {AVERAGES} FROM facts WHERE has_wine GROUP BY ALL
 )"""
 
+IMPUTED_PRICE = """coalesce(
+    f.price,
+    (SELECT quantile_disc(o.price, 0.5) FROM fact_wine_review o WHERE o.wine_key = f.wine_key),
+    (SELECT quantile_disc(o.price, 0.5) FROM fact_wine_review o)
+)"""
+
 TOKENS = r"regexp_extract_all(lower(description), '[\p{L}\p{N}]+')"
 
 

@@ -11,7 +11,7 @@ from reviewlake.functions.measures import measures
 from reviewlake.functions.text import tokens
 from reviewlake.operators.ranking import top_rows
 from reviewlake.search.requests import STORED_COLUMNS, InvalidRequest, apply_filter
-from reviewlake.search.scoring import best_first, documents_of, rarity, term_score
+from reviewlake.search.scoring import best_first, documents_of, rarity, saturation
 
 
 class NoteScan:
@@ -40,21 +40,20 @@ class NoteScan:
         """
         if query not in self._queries:
             raise InvalidRequest(f"this scan was not prepared for {query!r}")
-        asked = tokens(F.lit(query))
-        matched, length = F.array_size("matches"), F.array_size("tokens")
-        documents, mean_length = F.lit(self._holders.get("", 0)), F.lit(self._mean_length)
-        score = F.lit(0.0)
+        relative_length = f"array_size(tokens) / {self._mean_length}D"
+        parts = []
         for term in sorted(self._holders.keys() - {""}):
-            occurrences = matched - F.array_size(F.array_remove("matches", term))
-            weight = rarity(F.lit(self._holders[term]), documents)
-            score += term_score(weight, occurrences, length, mean_length)
+            weight = rarity(f"{self._holders[term]}L", f"{self._holders['']}L")
+            occurrences = f"(array_size(matches) - array_size(array_remove(matches, '{term}')))"
+            parts.append(f"{weight} * {saturation(occurrences, relative_length)}")
+        score = F.expr(f"aggregate(array({', '.join(parts)}), 0D, (sum, part) -> sum + part)")
+        matches = F.filter("tokens", lambda token: F.array_contains(tokens(F.lit(query)), token))
         # Columns that come from a generator are not computed a second time for a filter on them.
-        matches = F.filter("tokens", lambda token: F.array_contains(asked, token))
         return (
             apply_filter(self._documents, search_filter)
             .withColumn("tokens", F.explode(F.array(tokens("description"))))
             .withColumn("matches", F.explode(F.array(matches)))
-            .where(matched > 0)
+            .where("array_size(matches) > 0")
             .withColumn("score", score)
             .drop("tokens", "matches")
         )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from reviewlake.functions.measures import sums
 from reviewlake.operators.joins import broadcast_if_small
 from reviewlake.runtime import pin
-from reviewlake.sources.tables import BASE, BatchedTable
+from reviewlake.sources.tables import BASE, MERGED, BatchedTable
 
 Fold = Callable[[DataFrame], DataFrame]
 
@@ -43,9 +43,9 @@ class FoldedTable:
         if not self.rows.batches():
             self.rows.reload(folded)
 
-    def replace(self, folded: DataFrame) -> DataFrame:
-        """Start over from ``folded``, and return it as stored."""
-        self.rows.reload(folded)
+    def replace(self, folded: DataFrame, includes: Collection[str] = ()) -> DataFrame:
+        """Start over from ``folded``, which covers the batches ``includes``; returns it as stored."""
+        self.rows.reload(folded, includes)
         return self.rows.read()
 
     def add(self, contribution: DataFrame, batch: str) -> DataFrame:
@@ -58,10 +58,10 @@ class FoldedTable:
 
     def read(self) -> DataFrame:
         rows = self.rows.read()
-        return rows if self.rows.parts().keys() == {BASE} else self._fold(rows)
+        return rows if self.rows.parts().keys() in ({BASE}, {MERGED}) else self._fold(rows)
 
     def look_up(self, keys: DataFrame, before: str | None = None) -> DataFrame:
-        """The folded rows of some fixed-width keys; few keys cost a scan but no shuffle.
+        """The folded rows of some pinned keys. Few keys cost a scan of the table, but no shuffle.
 
         ``before`` names the batch at hand, whose own contribution a retry must not see.
         """

@@ -108,14 +108,12 @@ def read_records(spark: SparkSession, folder: str, quoted_line_breaks: bool = Tr
     return _judge(reader.csv(folder, _FIELDS), folder)
 
 
-def stream_records(
-    spark: SparkSession, folder: str, max_files_per_batch: int | None = None
-) -> DataFrame:
+def stream_records(spark: SparkSession, folder: str, max_files_per_batch: int) -> DataFrame:
     """``read_records`` as a stream of the files that appear in ``folder``."""
     # By default Spark passes over files a week older than the newest one; late files must load.
-    reader = spark.readStream.options(**_csv_options(True), maxFileAge="36500d")
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    reader = spark.readStream.options(
+        **_csv_options(True), maxFileAge="36500d", maxFilesPerTrigger=max_files_per_batch
+    )
     return _judge(reader.csv(folder, _FIELDS), folder)
 
 

@@ -16,8 +16,11 @@ from pyspark.sql.types import StructType
 from reviewlake.schemas import schema_of
 from reviewlake.sources.files import Folder
 
-BASE = "base"
+# A version starts from rows that were loaded whole, or from the merged rows of the version before.
+BASE, MERGED = "base", "merged"
+
 _COMMITTED = "_SUCCESS"
+_MANIFEST = "_manifest"
 
 
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
@@ -59,6 +62,10 @@ class Table:
 
     def replace(self, df: DataFrame) -> DataFrame:
         """Replace rows and schema with those of ``df``, and return the table as stored."""
+        if not self.exists():
+            entries = Folder(self.spark, self.path).glob("[^._]*")
+            if any(not name.startswith("part-") for name in entries):
+                raise FileExistsError(f"{self.path} holds something other than a table")
         _write(df, self.path)
         return self.spark.read.schema(df.schema).parquet(self.path)
 
@@ -93,7 +100,7 @@ class BatchedTable:
 
     def versions(self) -> list[int]:
         """The complete versions, oldest first. A table starts as the empty version 0."""
-        complete = self._folder.glob("version=*/_includes")
+        complete = self._folder.glob(f"version=*/{_MANIFEST}")
         return [0, *sorted(int(name.split("/")[0].removeprefix("version=")) for name in complete)]
 
     def location(self) -> str:
@@ -112,16 +119,25 @@ class BatchedTable:
         folders = (marker.removesuffix(f"/{_COMMITTED}") for marker in markers)
         return {folder.split("/batch=")[1]: folder for folder in folders}
 
-    def batches(self) -> set[str]:
-        """The names of all batches whose rows the table holds, merged into its base or not."""
+    def _manifest(self) -> dict:
         version = self.versions()[-1]
-        merged = json.loads(self._folder.read_text(f"version={version}/_includes")) if version else []
-        return {*merged, *self.parts(version)}
+        if not version:
+            return {"origin": 0, "includes": []}
+        return json.loads(self._folder.read_text(f"version={version}/{_MANIFEST}"))
+
+    def origin(self) -> int:
+        """The version with which the table last started over. Batch names count from there."""
+        return self._manifest()["origin"]
+
+    def batches(self) -> set[str]:
+        """The names of all batches whose rows the table holds, whether merged since or not."""
+        return {*self._manifest()["includes"], *self.parts()} - {MERGED}
 
     def appended_share(self) -> float:
-        """The share of the table's bytes that was appended since its base was written."""
-        base = self.parts().get(BASE)
-        return 1 - self._folder.size(base) / self._folder.size(base.split("/")[0]) if base else 1.0
+        """The share of the current version's bytes that was appended after it began."""
+        parts = self.parts()
+        first = sum(self._folder.size(parts[name]) for name in (BASE, MERGED) if name in parts)
+        return 1 - first / self._folder.size(f"version={self.versions()[-1]}") if parts else 0.0
 
     def _read(self, folders: Collection[str]) -> DataFrame:
         if not folders:
@@ -150,15 +166,21 @@ class BatchedTable:
         if batch not in self.batches():
             self.put(df, batch)
 
+    def _start_version(self, df: DataFrame, batch: str, includes: Collection[str]) -> None:
+        # The number of a version that was never completed is not used again.
+        begun = (int(name.removeprefix("version=")) for name in self._folder.glob("version=*"))
+        version = max(begun, default=0) + 1
+        manifest = {"origin": version if batch == BASE else self.origin(), "includes": sorted(includes)}
+        _write(conform(df, self.schema), f"{self.path}/version={version}/batch={batch}")
+        self._folder.write_text(f"version={version}/{_MANIFEST}", json.dumps(manifest))
+
     def reload(self, df: DataFrame, includes: Collection[str] = ()) -> None:
         """Empty and refill the table. ``includes`` names the batches that ``df`` accounts for."""
-        version = f"version={self.versions()[-1] + 1}"
-        _write(conform(df, self.schema), f"{self.path}/{version}/batch={BASE}")
-        self._folder.write_text(f"{version}/_includes", json.dumps(sorted(includes)))
+        self._start_version(df, BASE, includes)
 
     def rewrite(self, df: DataFrame) -> None:
         """Replace the rows by ``df``, derived from them; batches already taken stay taken."""
-        self.reload(df, includes=self.batches())
+        self._start_version(df, MERGED, self.batches())
 
     def update(self, assignments: Mapping[str, Column]) -> None:
         """Set columns on every row."""

@@ -63,7 +63,7 @@ class LoadChecks:
 
     def _new_first_rows(self, rows: DataFrame, batch: str) -> DataFrame:
         """The ids whose first row is in this batch, with the ``ousted`` load that had it before."""
-        offered = _first_rows(rows.where("id IS NOT NULL"))
+        offered = pin(_first_rows(rows.where("id IS NOT NULL")))
         held = self._first_rows.look_up(offered.select("id"), before=batch)
         return (
             offered.join(held.selectExpr("id", "(loaded_at, load_id) AS held"), "id", "left")

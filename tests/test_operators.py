@@ -109,9 +109,10 @@ def test_a_hot_key_is_split_when_aggregates_are_joined_back(spark, configure):
     assert "skew=true" in final_plan(joins.join_alike(rows, rows.groupBy("key").count(), ["key"]))
 
 
-@pytest.mark.parametrize("max_rows, broadcast", [(10, True), (9, False)])
-def test_keys_are_broadcast_only_within_the_bound(spark, max_rows, broadcast):
-    joined = spark.range(100).join(joins.broadcast_if_small(spark.range(10), max_rows), "id")
+@pytest.mark.parametrize("text_length, broadcast", [(1, True), (100, False)])
+def test_a_table_is_broadcast_only_within_the_bound(spark, text_length, broadcast):
+    table = spark.range(10).withColumn("text", F.repeat(F.col("id").cast("string"), text_length))
+    joined = spark.range(100).join(joins.broadcast_if_small(table, max_bytes=1_000), "id")
     assert ("BroadcastHashJoin" in final_plan(joined)) == broadcast
     assert joined.count() == 10
 

@@ -162,6 +162,23 @@ def test_a_load_that_broke_off_ends_like_a_clean_one(spark, lake, awkward_dir):
     assert_same_star(lake, clean)
 
 
+@pytest.mark.parametrize("loaded_whole", [False, True])
+def test_rewriting_bronze_neither_hides_nor_repeats_a_batch(spark, lake, loaded_whole):
+    def review(title):
+        return frame(spark, REVIEW, [{"title": title}])
+
+    if loaded_whole:
+        lake.bronze.reload(review("first"))
+    else:
+        lake.bronze.append(review("first"), "a")
+        silver.catch_up(lake)
+    lake.bronze.append(review("second"), "b")
+    lake.bronze.rewrite(lake.bronze.read())
+    silver.catch_up(lake)
+    assert silver.catch_up(lake) == []
+    assert sorted(tuples(lake.facts.read(), "review_title")) == [("first",), ("second",)]
+
+
 def test_consolidating_leaves_one_row_per_wine_no_new_orphans_and_nothing_to_do(
     spark, lake, awkward_dir
 ):

@@ -12,7 +12,7 @@ from reviewlake import runtime
 from reviewlake.schemas import LONG, TEXT, schema_of
 from reviewlake.sources.change_feed import Consumer
 from reviewlake.sources.folded import FoldedTable, adding
-from reviewlake.sources.tables import BatchedTable
+from reviewlake.sources.tables import BatchedTable, Table
 from tests.support import assert_same_rows, frame, tuples
 
 PAIR = schema_of(key=TEXT, n=LONG)
@@ -75,6 +75,13 @@ def test_a_reload_forgets_batches_and_keeps_the_old_version_readable(table, rows
     assert table.superseded() == [f"{table.path}/version=0"]
 
 
+def test_a_folder_that_is_no_table_is_not_replaced(spark, tmp_path, rows):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        Table(spark, str(tmp_path)).replace(rows())
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_merging_contributions_changes_no_result(spark, tmp_path, rows):
     table = FoldedTable(spark, str(tmp_path), PAIR, adding(["key"], ["n"]), merge_after=2)
     table.start_from(rows(("gone", 3)))
