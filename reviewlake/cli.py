@@ -137,7 +137,9 @@ def _parser() -> argparse.ArgumentParser:
     ask = command("ask", _ask)
     ask.add_argument("metric", choices=[metric.name for metric in REVIEW_MODEL.metrics])
     ask.add_argument("--by", nargs="+", default=[], metavar="DIMENSION")
-    ask.add_argument("--where", nargs=2, action="append", default=[], metavar=("DIMENSION", "VALUE"))
+    ask.add_argument(
+        "--where", nargs=2, action="append", default=[], metavar=("DIMENSION", "VALUE")
+    )
     ask.add_argument("--min-reviews", type=int, default=1)
     ask.add_argument("--top", type=int, default=20)
     command("publish", _publish).add_argument("prefix", help="the start of the database names")

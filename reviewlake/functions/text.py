@@ -72,17 +72,21 @@ def key_sentence(text: Column | str) -> Column:
     Ties go to the earliest sentence. Null or blank text has none.
     """
 
-    def heaviest(counts: Column) -> Column:
-        def weigh(sentence: Column, position: Column) -> Column:
-            words = F.array_distinct(_matches(sentence, _SIGNIFICANT_TOKEN))
-            weight = F.aggregate(
-                words, F.lit(0), lambda total, word: total + F.coalesce(counts[word], F.lit(0))
-            )
-            return F.struct(weight.alias("weight"), (-position).alias("lead"), sentence.alias("text"))
+    def heaviest(words_by_sentence: Column) -> Column:
+        def weights(counts: Column) -> Column:
+            def weight(words: Column) -> Column:
+                return F.aggregate(F.array_distinct(words), F.lit(0), lambda n, w: n + counts[w])
+
+            return F.transform(words_by_sentence, weight)
+
+        weighed = _let(term_counts(F.flatten(words_by_sentence)), weights)
+        return _let(weighed, lambda each: F.array_position(each, F.array_max(each)).cast("int"))
 
-        return F.array_max(F.transform(sentences(text), weigh))["text"]
+    def pick(pieces: Column) -> Column:
+        words = F.transform(pieces, lambda sentence: _matches(sentence, _SIGNIFICANT_TOKEN))
+        return F.try_element_at(pieces, _let(words, heaviest))
 
-    return _let(term_counts(_matches(text, _SIGNIFICANT_TOKEN)), heaviest)
+    return _let(sentences(text), pick)
 
 
 def sentiment(

@@ -83,7 +83,9 @@ def _solve_iteratively(
             return state.select("taster_key", "effect")
         direction = F.expr("residual / weight") + size / previous * F.col("direction")
         state = state.withColumn("direction", direction)
-        moved = cells.join(state, "taster_key", "left").withColumn("amount", F.expr("n * direction"))
+        moved = cells.join(state, "taster_key", "left").withColumn(
+            "amount", F.expr("n * direction")
+        )
         state = state.join(absorbed(moved), "taster_key")
         state = pin(state.withColumn("response", F.expr("weight * direction - absorbed")))
         stride = size / state.selectExpr("sum(direction * response)").first()[0]

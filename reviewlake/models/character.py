@@ -7,7 +7,6 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from reviewlake.functions.vectors import each_dimension
 from reviewlake.operators.lexicon import embedding_size, with_embedding, with_vector
@@ -23,7 +22,7 @@ def _as_features(notes: DataFrame) -> DataFrame:
 def train_styles(lake: Lake, notes: DataFrame, styles: int = 8, seed: int = 7) -> None:
     """Find style centers by k-means on the direction of each note's ``vector``, and store them."""
     to_unit = Normalizer(inputCol="_raw", outputCol="_unit")
-    # Equal vectors enter once with a weight, so that a note with many copies cannot seed two styles.
+    # Equal vectors enter once with a weight, so that copies of a note cannot seed two styles.
     weighted = pin(notes.groupBy("vector").count())
     kmeans = KMeans(
         featuresCol="_unit",
@@ -44,7 +43,9 @@ def with_style(lake: Lake, notes: DataFrame) -> DataFrame:
     return styled.selectExpr(*notes.columns, "bigint(_style) AS style")
 
 
-def sort_into_styles(lake: Lake, notes: DataFrame, lexicon: DataFrame, styles: int = 8) -> DataFrame:
+def sort_into_styles(
+    lake: Lake, notes: DataFrame, lexicon: DataFrame, styles: int = 8
+) -> DataFrame:
     """Learn styles from the ``notes`` that have a vector, and return those with their ``style``."""
     embedded = pin(with_vector(notes, "description", lexicon))
     if embedded.isEmpty():
@@ -65,7 +66,9 @@ def wine_vectors(facts: DataFrame, lexicon: DataFrame) -> DataFrame:
     )
 
 
-def similar_wines(facts: DataFrame, lexicon: DataFrame, count: int = 5, probes: int = 8) -> DataFrame:
+def similar_wines(
+    facts: DataFrame, lexicon: DataFrame, count: int = 5, probes: int = 8
+) -> DataFrame:
     """For every wine, ``count`` others with nearly the most similar notes, and the true cosine."""
     neighbors = nearest_others(wine_vectors(facts, lexicon), "wine_key", count, probes)
     return neighbors.withColumnRenamed("neighbor", "similar_wine_key")

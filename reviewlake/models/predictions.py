@@ -39,9 +39,8 @@ def _points_features() -> Column:
 
 
 def _price_features() -> Column:
-    return _attribute_features(
-        **_ORIGIN, winery="winery", labelled="designation != ''", points=f"if({ON_SCALE}, points, 0)"
-    )
+    score = f"if({ON_SCALE}, points, 0)"
+    return _attribute_features(**_ORIGIN, winery="winery", label="designation != ''", points=score)
 
 
 POINTS = Regression("points", _points_features, (LOWEST_POINTS + HIGHEST_POINTS) / 2, "winery")
@@ -57,7 +56,8 @@ def train_points(lake: Lake, reviews: DataFrame) -> None:
 def with_predicted_points(lake: Lake, reviews: DataFrame) -> DataFrame:
     """Add ``predicted_points``, which is on the scale and never null."""
     on_scale = F.expr(f"least(greatest(predicted_points, {LOWEST_POINTS}), {HIGHEST_POINTS})")
-    return POINTS.predict(lake, reviews, "predicted_points").withColumn("predicted_points", on_scale)
+    predicted = POINTS.predict(lake, reviews, "predicted_points")
+    return predicted.withColumn("predicted_points", on_scale)
 
 
 def points_error(training: DataFrame, predicted: DataFrame) -> DataFrame:

@@ -52,7 +52,9 @@ class Regression:
         groups = [self.group] if self.group else []
         examples = self._with_features(rows).select("_names", label.alias("label"), *groups)
         if not (size := rows.count()):
-            blank = lake.spark.range(1).selectExpr("array('') AS _names", f"{self.default}D AS label")
+            blank = lake.spark.range(1).selectExpr(
+                "array('') AS _names", f"{self.default}D AS label"
+            )
             examples, size = stack(examples, blank), 1
         regression = LinearRegression(
             featuresCol="_vector",

@@ -28,20 +28,20 @@ def _associations(notes: DataFrame, vocabulary: DataFrame, window: int) -> DataF
     gaps = range(1, window + 1)
     shifted = ", ".join(f"slice(tokens, {gap + 1}, size(tokens))" for gap in gaps)
     following = ", ".join(f"{gap}, `{gap}`" for gap in gaps)
+    both_ways = "first, gap || ' ' || second, second, -gap || ' ' || first"
     counts = pin(
         notes.selectExpr(f"inline(arrays_zip(tokens, {shifted}))")
         .selectExpr("tokens AS first", f"stack({window}, {following}) AS (gap, second)")
         .dropna()
         .groupBy("first", "gap", "second")
         .count()
-        .selectExpr(
-            "stack(2, first, gap || ' ' || second, second, -gap || ' ' || first) AS (term, context)",
-            "count",
-        )
+        .selectExpr(f"stack(2, {both_ways}) AS (term, context)", "count")
         .join(vocabulary, "term", "left_semi")
     )
     terms = counts.groupBy("term").agg(F.sum("count").alias("term_count"))
-    contexts = counts.groupBy("context").agg(F.pow(F.sum("count"), _CONTEXT_SMOOTHING).alias("mass"))
+    contexts = counts.groupBy("context").agg(
+        F.pow(F.sum("count"), _CONTEXT_SMOOTHING).alias("mass")
+    )
     return (
         join_alike(join_alike(counts, contexts, ["context"]), terms, ["term"])
         .withColumn("all_mass", contexts.agg(F.sum("mass")).scalar())
@@ -95,5 +95,7 @@ def opinion_word_share(neighbors: DataFrame, lexicon: DataFrame) -> DataFrame:
     return (
         neighbors.join(opinion, "term", "left_semi")
         .join(opinion.selectExpr("term AS neighbor", "true AS alike"), "neighbor", "left")
-        .selectExpr("count(*) AS judged_rows", "try_divide(count(alike), count(*)) AS opinion_share")
+        .selectExpr(
+            "count(*) AS judged_rows", "try_divide(count(alike), count(*)) AS opinion_share"
+        )
     )

@@ -49,7 +49,8 @@ def with_preceding(
     # Range bounds come from a sample, so both uses below must see one materialized slicing.
     ranges = df.repartitionByRange(*groups, *order)
     sliced = pin(ranges.withColumns({_SLICE: F.spark_partition_id(), _VALUE: value}))
-    if sliced.rdd.getNumPartitions() == 1:
+    slices = sliced.rdd.getNumPartitions()
+    if slices <= 1:
         # Adaptive execution found the rows few enough for one slice, so nothing is carried.
         return sliced.withColumn(name, before([_SLICE, *groups], order)).drop(_SLICE, _VALUE)
     carried = (
@@ -60,6 +61,7 @@ def with_preceding(
     # What earlier slices add up to enters each slice as an extra first row.
     return (
         stack(sliced, carried)
+        .repartitionById(slices, _SLICE)
         .withColumn(name, before([_SLICE, *groups], [*ascending(_CARRIED), *order]))
         .where(F.isnull(_CARRIED))
         .drop(_SLICE, _VALUE, _CARRIED)

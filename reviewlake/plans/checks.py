@@ -46,7 +46,9 @@ def status(metric: Column, threshold: Column | float) -> Column:
     return F.when(metric <= threshold, PASS).otherwise(FAIL)
 
 
-def evaluate(measurements: DataFrame, checks: Sequence[Check], keep: Sequence[str] = ()) -> DataFrame:
+def evaluate(
+    measurements: DataFrame, checks: Sequence[Check], keep: Sequence[str] = ()
+) -> DataFrame:
     """One result per check for each row of ``measurements``, beside its columns ``keep``."""
     results = (
         F.struct(
@@ -109,7 +111,9 @@ class CheckLog:
         """Store ``results`` in place of whatever the log holds for their dates."""
         dated = results.withColumn("run_date", F.col("run_ts").cast("date"))
         tasks = self._spark.sparkContext.defaultParallelism
-        writer = dated.repartition(tasks, "run_date").write.option("partitionOverwriteMode", "dynamic")
+        writer = dated.repartition(tasks, "run_date").write.option(
+            "partitionOverwriteMode", "dynamic"
+        )
         writer.parquet(self._folder.path, mode="overwrite", partitionBy="run_date")
 
     def read(self) -> DataFrame:

@@ -43,7 +43,9 @@ def latest_versions(bronze: DataFrame) -> DataFrame:
 
 def deduplicate_reviews(bronze: DataFrame) -> DataFrame:
     """``latest_versions``, plus every row without id, since those cannot be matched."""
-    unmatched = bronze.where("id IS NULL").selectExpr(*RECEIVED_REVIEW.names, "1L AS received_count")
+    unmatched = bronze.where("id IS NULL").selectExpr(
+        *RECEIVED_REVIEW.names, "1L AS received_count"
+    )
     return stack(latest_versions(bronze), unmatched)
 
 
@@ -77,7 +79,9 @@ def consolidate_wines(lake: Lake, star: Star | None = None) -> None:
     """
     star = star or lake.star()
     redundant = broadcast_if_small(pin(redundant_wines(star)))
-    first_key = F.coalesce(*(key for key in ("old_wine_key", "wine_key") if key in star.fact.columns))
+    first_key = F.coalesce(
+        *(key for key in ("old_wine_key", "wine_key") if key in star.fact.columns)
+    )
     facts = star.fact.join(redundant, "wine_key", "left").withColumns(
         {"old_wine_key": first_key, "wine_key": F.coalesce("surviving_key", "wine_key")}
     )

@@ -1,4 +1,4 @@
-"""Explaining failed checks: which rows, which days, which keys, and whether thresholds still fit."""
+"""Explaining failed checks: which rows, days and keys, and whether the thresholds still fit."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ from reviewlake.functions.measures import sums
 from reviewlake.operators.joins import broadcast_if_small, join_alike, stack
 from reviewlake.operators.ranking import ascending, with_preceding
 from reviewlake.plans import checks
+from reviewlake.runtime import pin
 from reviewlake.schemas import REVIEW, TEXT
 from reviewlake.sources.star import RELATIONSHIPS, Relationship, Star
 
@@ -51,7 +52,7 @@ def failing_facts(star: Star) -> DataFrame:
 
 
 def daily_completeness(bronze: DataFrame) -> DataFrame:
-    """Nulls and empty texts per load date and review column; prices are also held to their limit."""
+    """Nulls and empty texts per load date and review column; prices also get a status."""
     counters = (
         F.expr(
             f"('{field.name}' AS column_name, count(*) AS row_count,"
@@ -92,7 +93,9 @@ def reconcile_by_country(bronze: DataFrame, star: Star) -> DataFrame:
         .groupBy("country")
         .agg(*sums("bronze_rows", "fact_rows", "matched_rows"))
         .selectExpr(
-            "*", "bronze_rows - matched_rows AS bronze_only", "fact_rows - matched_rows AS fact_only"
+            "*",
+            "bronze_rows - matched_rows AS bronze_only",
+            "fact_rows - matched_rows AS fact_only",
         )
     )
 
@@ -126,7 +129,7 @@ def failure_spells(log: DataFrame) -> DataFrame:
 
 
 def with_load_gaps(load_times: DataFrame) -> DataFrame:
-    """For each distinct ``loaded_at`` but the first, the ``previous_load`` and the ``gap_hours``."""
+    """Each distinct ``loaded_at`` but the first, with its ``previous_load`` and ``gap_hours``."""
     order = ascending("loaded_at")
     return (
         with_preceding(load_times, [], order, F.max, F.col("loaded_at"), "previous_load")
@@ -148,7 +151,9 @@ def calibrate_thresholds(bronze: DataFrame, accuracy: int = 10_000) -> DataFrame
             *(f"{cuts}[{position}] AS {p}" for position, p in enumerate(("p50", "p95", "p99"))),
         )
 
-    null_rates = bronze.groupBy("load_id").agg(F.expr("count_if(price IS NULL) / count(*) AS value"))
+    null_rates = bronze.groupBy("load_id").agg(
+        F.expr("count_if(price IS NULL) / count(*) AS value")
+    )
     gaps = with_load_gaps(bronze.select("loaded_at").distinct()).selectExpr("gap_hours AS value")
     return stack(
         profile("price_null_rate", checks.PRICE_NULL_RATE.threshold, null_rates),
@@ -174,7 +179,7 @@ _CONCATENATED_KEYS = {
 
 
 def concatenated_key_collisions(bronze: DataFrame) -> DataFrame:
-    """The key texts that two or more members would share if keys were plainly concatenated names."""
+    """The key texts that several members would share if keys were plainly concatenated names."""
     members = (
         bronze.where(applies)
         .groupBy(*columns)

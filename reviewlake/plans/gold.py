@@ -13,7 +13,7 @@ from reviewlake.functions.bands import NAMED_BANDS, NUMERIC_BANDS, PriceBands
 from reviewlake.functions.measures import from_totals, measures, merged_totals, totals
 from reviewlake.operators.joins import broadcast_if_small
 from reviewlake.operators.ranking import ascending, descending, top_per_group, with_rank
-from reviewlake.runtime import pin, run_together
+from reviewlake.runtime import is_small, pin, run_together
 from reviewlake.schemas import FAVOURABLE_POINTS
 from reviewlake.sources.lake import Lake
 from reviewlake.sources.star import Star
@@ -105,8 +105,8 @@ def price_band_metrics(star: Star, rules: GoldRules = INITIAL_RULES) -> DataFram
 def top_wines(star: Star, rules: GoldRules = INITIAL_RULES) -> DataFrame:
     """The best priced reviews per country, variety and band: most points, then lowest price.
 
-    Notes and titles are most of the fact's bytes, so the winners are found without them, and only
-    the winners' rows are fetched in full.
+    Notes and titles are most of the fact's bytes. In a large fact the winners are therefore found
+    without them, and only the winners' rows are fetched in full.
     """
     facts = star.located_facts(rules.geography).where(
         (F.col("points") >= rules.min_points) & F.col("price").isNotNull()
@@ -117,9 +117,10 @@ def top_wines(star: Star, rules: GoldRules = INITIAL_RULES) -> DataFrame:
         order = [*descending("points"), *ascending("price", *tie_breaks)]
         return top_per_group(rows, BUCKET, order, rules.list_length, BUCKET_RANK)
 
-    winners = broadcast_if_small(pin(best(facts, ("review_key",)).select("review_key")))
-    finalists = facts.join(winners, "review_key", "left_semi")
-    return best(finalists, TOP_WINE_COLUMNS).select(*TOP_WINE_COLUMNS, BUCKET_RANK)
+    if not is_small(star.fact):
+        winners = pin(best(facts, ("review_key",)).select("review_key"))
+        facts = facts.join(broadcast_if_small(winners), "review_key", "left_semi")
+    return best(facts, TOP_WINE_COLUMNS).select(*TOP_WINE_COLUMNS, BUCKET_RANK)
 
 
 GOLD_TABLES = {

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlake.functions.bands import BUDGET, MID, NAMED_BANDS, PREMIUM
-from reviewlake.functions.measures import measures, totals
+from reviewlake.functions.measures import from_totals, measures, totals
 from reviewlake.operators.joins import broadcast_if_small, join_alike, stack
 from reviewlake.operators.ranking import ascending, lower_median, with_preceding
 from reviewlake.plans.gold import SUPPLIER, supplier_measures
@@ -39,7 +39,9 @@ def tier_representation(star: Star) -> DataFrame:
     country, band = Window.partitionBy("country"), Window.partitionBy("price_band")
     review_share = F.col("review_count") / F.sum("review_count").over(country)
     world_share = F.sum("review_count").over(band) / F.col("all_reviews")
-    country_points = F.try_divide(F.sum("points_sum").over(country), F.sum("points_count").over(country))
+    country_points = F.try_divide(
+        F.sum("points_sum").over(country), F.sum("points_count").over(country)
+    )
     return cells.withColumn("all_reviews", cells.agg(F.sum("review_count")).scalar()).select(
         "country",
         "price_band",
@@ -47,7 +49,7 @@ def tier_representation(star: Star) -> DataFrame:
         review_share.alias("review_share"),
         F.try_divide("price_sum", F.sum("price_sum").over(country)).alias("spend_share"),
         (review_share / world_share).alias("representation"),
-        F.try_divide(F.try_divide("points_sum", "points_count"), country_points).alias("points_ratio"),
+        F.try_divide(*from_totals("avg_points"), country_points).alias("points_ratio"),
     )
 
 
@@ -137,7 +139,7 @@ def value_frontier(star: Star, min_reviews: int = 10) -> DataFrame:
 
 
 def impute_prices(facts: DataFrame) -> DataFrame:
-    """Fill null prices with the wine's median price, else that of all facts; flag ``is_imputed``."""
+    """Fill null prices with the wine's median, else that of all facts, and add ``is_imputed``."""
     counts = pin(facts.groupBy("wine_key", "price").count())
     priced = counts.where("price IS NOT NULL")
     per_wine = priced.join(counts.where("price IS NULL"), "wine_key", "left_semi")

@@ -99,7 +99,9 @@ def definition_drift(star: Star) -> DataFrame:
     complete = star.regions("inner").selectExpr("region_key", "true AS kept")
     return (
         star.fact.join(complete, "region_key", "left")
-        .groupBy(NAMED_BANDS.label().alias("named_band"), NUMERIC_BANDS.label().alias("numeric_band"))
+        .groupBy(
+            NAMED_BANDS.label().alias("named_band"), NUMERIC_BANDS.label().alias("numeric_band")
+        )
         .agg(
             F.expr("count(*) AS initial_count"),
             F.expr("count(kept) AS refresh_count"),
@@ -116,7 +118,9 @@ def wine_sketches(star: Star, bands: PriceBands = NAMED_BANDS, precision: int =
     At the default precision a sketch takes at most 16 KB and errs by about 0.8%.
     """
     cells = star.located_facts().groupBy(bands.label(), "country")
-    return cells.agg(*measures("review_count"), F.hll_sketch_agg("wine_key", precision).alias("wines"))
+    return cells.agg(
+        *measures("review_count"), F.hll_sketch_agg("wine_key", precision).alias("wines")
+    )
 
 
 def roll_up_sketches(sketches: DataFrame) -> DataFrame:
@@ -133,7 +137,7 @@ def roll_up_sketches(sketches: DataFrame) -> DataFrame:
 
 
 def price_quantiles(star: Star, accuracy: int = 2_000) -> DataFrame:
-    """Price quartiles and the 90th percentile per country and overall, to 1/``accuracy`` in rank."""
+    """Price quartiles and 90th percentile per country and overall, to 1/``accuracy`` in rank."""
     fractions = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p90": 0.9}
     return (
         star.located_facts()

@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The queries of all modules in this package, by name."""
-    modules = (importlib.import_module(f"{__name__}.{m.name}") for m in pkgutil.iter_modules(__path__))
+    modules = (
+        importlib.import_module(f"{__name__}.{m.name}") for m in pkgutil.iter_modules(__path__)
+    )
     return {
         name: function
         for module in modules

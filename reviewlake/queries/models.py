@@ -84,7 +84,9 @@ def term_vectors_learned(spark: SparkSession, data_dir: str) -> DataFrame:
 def note_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every note with the one of eight styles that it is closest to in meaning."""
     notes = _reviews(spark, data_dir).select("id", "description")
-    return character.sort_into_styles(Lake.new(spark), notes, read_table(spark, data_dir, "lexicon"))
+    return character.sort_into_styles(
+        Lake.new(spark), notes, read_table(spark, data_dir, "lexicon")
+    )
 
 
 def similar_wines_approx(spark: SparkSession, data_dir: str) -> DataFrame:

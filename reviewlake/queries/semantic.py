@@ -44,7 +44,9 @@ GROUP BY ALL
 
 def semantic_ranked_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The French wineries with the highest average score among those with 30 reviews or more."""
-    request = requests.Request(("winery",), "avg_points", {"country_name": "France"}, min_reviews=30)
+    request = requests.Request(
+        ("winery",), "avg_points", {"country_name": "France"}, min_reviews=30
+    )
     ranked = requests.answer(REVIEW_MODEL, read_star(spark, data_dir), request)
     return ranked.select("row_no", "winery", *_METRICS)
 

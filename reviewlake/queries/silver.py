@@ -123,7 +123,9 @@ def silver_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts that the pending inserts add to the stored star, with their attributes."""
     lake = Lake.new(spark).import_star(read_star(spark, data_dir))
     silver.load_changes(lake, read_table(spark, data_dir, "bronze_changes"))
-    new_wines = lake.silver[WINE.table].read(excluding=BASE).selectExpr("wine_key", "true AS is_new")
+    new_wines = lake.silver[WINE.table].read(excluding=BASE).selectExpr(
+        "wine_key", "true AS is_new"
+    )
     return (
         lake.star()
         .describe(lake.facts.read(excluding=BASE))
@@ -137,7 +139,8 @@ def fact_append_hash_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pending inserts as stored facts whose keys come from the rows, with no lookup."""
     facts = Lake.new(spark).facts
     facts.add_columns(schema_of(id=LONG))
-    facts.append(silver.hashed_facts(inserts(read_table(spark, data_dir, "bronze_changes"))), "changes")
+    batch = inserts(read_table(spark, data_dir, "bronze_changes"))
+    facts.append(silver.hashed_facts(batch), "changes")
     return facts.read().select(*_KEYS, "id", "points", "price", "description", "review_title")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,18 +18,21 @@ from reviewlake.streaming.monitoring import IngestStalls, LoadChecks
 _CLEAN_NAMES = sql.empty_as_null("country", "variety", "winery", "designation")
 
 
-def _bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "bronze_reviews")
+def _replay_bronze(spark: SparkSession, data_dir: str, start: Callable) -> None:
+    """Stream Bronze in the order of its loads, without the notes, which these jobs do not read."""
+    replay_rows(read_table(spark, data_dir, "bronze_reviews").drop("description"), "load_id", start)
 
 
-def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "bronze_changes")
+def _replay_changes(spark: SparkSession, data_dir: str, start: Callable) -> None:
+    """Stream the pending changes to a job that starts from Bronze."""
+    from_bronze = partial(start, read_table(spark, data_dir, "bronze_reviews"))
+    replay_rows(read_table(spark, data_dir, "bronze_changes"), "change_id", from_bronze)
 
 
 def stream_winery_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranked supplier table, kept current from new reviews only."""
     job = LiveWineryMetrics(Lake.new(spark))
-    replay_rows(_bronze(spark, data_dir), "load_id", job.start)
+    _replay_bronze(spark, data_dir, job.start)
     return job.table.read()
 
 
@@ -50,7 +54,7 @@ FROM (
 def stream_top_wines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top-ten lists per country, variety and band, kept current as reviews arrive."""
     job = LiveTopWines(Lake.new(spark))
-    replay_rows(_bronze(spark, data_dir), "load_id", job.start)
+    _replay_bronze(spark, data_dir, job.start)
     return job.table.read()
 
 
@@ -70,7 +74,7 @@ QUALIFY rank_within_bucket <= 10
 def stream_price_bands_with_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price-band table, kept current under inserts, updates and deletes."""
     job = LivePriceBands(Lake.new(spark))
-    replay_rows(_changes(spark, data_dir), "change_id", partial(job.start, _bronze(spark, data_dir)))
+    _replay_changes(spark, data_dir, job.start)
     return job.table.read()
 
 
@@ -87,7 +91,7 @@ GROUP BY ALL
 def stream_review_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of each review after inserts, updates and deletes in any order."""
     job = CurrentReviews(Lake.new(spark))
-    replay_rows(_changes(spark, data_dir), "change_id", partial(job.start, _bronze(spark, data_dir)))
+    _replay_changes(spark, data_dir, job.start)
     return job.read()
 
 
@@ -105,7 +109,7 @@ QUALIFY change_action IS DISTINCT FROM 'DELETE' AND 1 = row_number() OVER (
 def stream_checks_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three row-level checks on every load, kept current as its rows arrive."""
     job = LoadChecks(Lake.new(spark))
-    replay_rows(_bronze(spark, data_dir), "load_id", job.start)
+    _replay_bronze(spark, data_dir, job.start)
     return job.results.read()
 
 
@@ -132,7 +136,7 @@ SELECT *, if(metric_value <= threshold, 'PASS', 'FAIL') AS status FROM results
 def stream_ingest_stalls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every period in which Bronze went without a load for more than 24 hours."""
     job = IngestStalls(Lake.new(spark))
-    replay_rows(_bronze(spark, data_dir), "load_id", job.start)
+    _replay_bronze(spark, data_dir, job.start)
     return job.table.read()
 
 

@@ -46,17 +46,19 @@ def pin(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Share a table among all cores before costly work on each row.
+def is_small(scan: DataFrame) -> bool:
+    """Whether reading a stored or pinned table leaves some cores without a task."""
+    return scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
 
-    A scan that already has a task per core is left alone, so this never shuffles a large table.
-    """
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Share a small table among all cores before costly work on each row; leave a large one."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if is_small(scan) else scan
 
 
 def even_out(kept: DataFrame, min_rows: int = 20_000, rows_per_task: int = 500_000) -> DataFrame:
-    """Merge the tiny partitions of cached rows; shuffle only if one would hold up the other cores."""
+    """Merge the tiny partitions of cached rows; shuffle only if one would hold up all others."""
     sizes = kept.groupBy(F.spark_partition_id()).count()
     total, largest = sizes.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
     cores = kept.sparkSession.sparkContext.defaultParallelism

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.functions.measures import measures
@@ -72,7 +72,9 @@ class NoteScan:
         best = top_rows(hits, best_first("score", *columns), limit, "hit_rank")
         return best.select("hit_rank", *columns, "score")
 
-    def shortlist(self, brief: str, search_filter: Mapping | None = None, size: int = 20) -> DataFrame:
+    def shortlist(
+        self, brief: str, search_filter: Mapping | None = None, size: int = 20
+    ) -> DataFrame:
         """The wineries whose best note matches ``brief`` best, with a profile of all their hits."""
         wineries = (
             self.hits(brief, search_filter)

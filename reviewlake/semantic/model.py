@@ -80,7 +80,9 @@ class SemanticModel:
 
         return list(dict.fromkeys(link for field in fields for link in path_to(field.table)))
 
-    def _follow(self, star: Star, rows: DataFrame, table: str, route: list[Relationship]) -> DataFrame:
+    def _follow(
+        self, star: Star, rows: DataFrame, table: str, route: list[Relationship]
+    ) -> DataFrame:
         """Join outlying tables to their dimension first, so the fact meets each branch once."""
         for link in route:
             if link.child == table:
@@ -91,7 +93,9 @@ class SemanticModel:
     def view(self, star: Star, fields: Sequence[str] | None = None) -> DataFrame:
         """One row per fact with its key and the named facts and dimensions, by default all."""
         chosen = _resolve(fields, self.facts + self.dimensions)
-        documented = (F.col(f.name).alias(f.name, metadata={"comment": f.definition}) for f in chosen)
+        documented = (
+            F.col(f.name).alias(f.name, metadata={"comment": f.definition}) for f in chosen
+        )
         rows = self._follow(star, star.fact, FACT_TABLE, self.route(chosen))
         return rows.select(self.primary_keys[FACT_TABLE], *documented)
 
@@ -106,6 +110,9 @@ class SemanticModel:
         cells = star.fact.groupBy(*keys).agg(*partial_sums).where("fact_rows > 0")
         return self._follow(star, cells, FACT_TABLE, route)
 
+    def metric(self, name: str) -> Metric:
+        return _resolve([name], self.metrics)[0]
+
     def aggregates(self, metrics: Sequence[str] | None = None) -> list[Column]:
         """The named metrics, by default all, as aggregates over ``cells``."""
         return [metric.over_cells() for metric in _resolve(metrics, self.metrics)]
@@ -146,7 +153,9 @@ class SemanticModel:
             rows.append(("relationship", link.name, f"Many {link.child} to one {link.parent}"))
         kinds = {"fact": self.facts, "dimension": self.dimensions, "metric": self.metrics}
         rows += [(kind, each.name, each.definition) for kind in kinds for each in kinds[kind]]
-        return spark.createDataFrame(pa.table(list(zip(*rows)), names=["kind", "name", "definition"]))
+        return spark.createDataFrame(
+            pa.table(list(zip(*rows)), names=["kind", "name", "definition"])
+        )
 
     def publish(self, lake: Lake, star: Star | None = None) -> DataFrame:
         """Store the definitions in Silver, and offer the view to SQL under the model's name."""

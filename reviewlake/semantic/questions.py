@@ -9,7 +9,7 @@ from __future__ import annotations
 import re
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,6 +27,7 @@ MIN_PRECISION, MIN_CONTRAST = 0.9, 0.4
 
 _STRUCTURE = StructType(INPUTS["analyst_requests"].fields[2:])
 _NUMBER = "^[0-9]{1,18}$"
+_NUMBER_SLOTS = {"min_reviews": "least #", "row_limit": "top #"}
 
 
 def _signs(questions: DataFrame) -> DataFrame:
@@ -40,7 +41,7 @@ def _signs(questions: DataFrame) -> DataFrame:
 
 
 def _reliable(observations: DataFrame) -> DataFrame:
-    """The signs that predict a meaning, from rows of ``case``, ``sign`` and the case's ``meanings``.
+    """The signs that predict a meaning, from rows of ``case``, ``sign`` and ``meanings``.
 
     A sign must also be the best-attested one for that meaning in at least one case. That keeps a
     rare synonym, but not a word that has only ever stood beside a better one.
@@ -70,28 +71,37 @@ def learn_phrasings(model: SemanticModel, saved: DataFrame) -> DataFrame:
 
     The model's own names and synonyms count as certain.
     """
+
+    def meanings(role: str, names: Column) -> Column:
+        return F.transform(names, lambda n: F.struct(F.lit(role).alias("role"), n.alias("name")))
+
     signs = _signs(saved.where("dimensions IS NOT NULL").withColumn("words", tokens("question")))
-    signs = pin(signs.withColumn("filters", F.expr("coalesce(filters, array())")))
+    signs = signs.withColumn("filters", F.expr("coalesce(filters, array())"))
     in_value = F.array_contains(tokens(F.array_join("filters.equal_to", " ")), F.col("word"))
-    words = signs.where(~in_value & ~F.col("word").rlike(_NUMBER)).selectExpr(
-        "request_id AS case",
-        "sign",
-        "array_append("
-        " transform(array_union(dimensions, filters.dimension), d -> ('dimension' AS role, d AS name)),"
-        " ('metric' AS role, order_metric AS name)) AS meanings",
+    signs, is_number = pin(signs.where(~in_value)), F.col("word").rlike(_NUMBER)
+
+    fields = F.concat(
+        meanings("dimension", F.array_union("dimensions", "filters.dimension")),
+        meanings("metric", F.array("order_metric")),
     )
-    numbers = signs.where(~in_value & F.col("word").rlike(_NUMBER)).selectExpr(
-        "(request_id, at) AS case",
-        "sign",
-        "transform(map_keys(map_filter(map('min_reviews', min_reviews, 'row_limit', row_limit),"
-        " (slot, value) -> string(value) = word)), s -> ('number' AS role, s AS name)) AS meanings",
+    slots = F.array(*(F.when(F.expr(f"string({slot}) = word"), slot) for slot in _NUMBER_SLOTS))
+    words = signs.where(~is_number).withColumns({"case": F.col("request_id"), "meanings": fields})
+    numbers = signs.where(is_number).withColumns(
+        {
+            "case": F.struct("request_id", "at"),
+            "meanings": meanings("number", F.array_compact(slots)),
+        }
     )
     declared = [
         {"sign": word, "role": role, "name": each.name, "strength": 1.0}
-        for role, fields in (("dimension", model.dimensions), ("metric", model.metrics))
-        for each in fields
+        for role, named in (("dimension", model.dimensions), ("metric", model.metrics))
+        for each in named
         for word in (each.name, *each.synonyms)
     ]
+    declared += [
+        {"sign": sign, "role": "number", "name": slot, "strength": 1.0}
+        for slot, sign in _NUMBER_SLOTS.items()
+    ]
     known = saved.sparkSession.createDataFrame(pa.Table.from_pylist(declared))
     candidates = stack(known, _reliable(words), _reliable(numbers))
     best = candidates.groupBy("sign").agg(F.expr("max((strength, role, name)) AS best"))
@@ -119,48 +129,53 @@ def _mentions(model: SemanticModel, star: Star, questions: DataFrame) -> DataFra
     return best.groupBy("request_id").agg(F.collect_list(mention).alias("mentions"))
 
 
-def _assemble(
-    question: str | None, words: list[str] | None, cues: list[Row] | None, mentions: list[Row] | None
-) -> dict:
-    """Put together one question's request from the cues and values found in it."""
-    cues = sorted(cues or [])
-    # In "the country is X", the dimension announces a filter value two words on.
+def _filters(found: Row) -> tuple[list[tuple[str, str]], set[int]]:
+    """A question's filters, and the positions of the words that they use up."""
+    # In "the country is X", the dimension announces a value two words on, known to the star or not.
     announced = {
         cue.at + 2: cue.name
-        for cue in cues
-        if cue.role == "dimension" and words[cue.at + 1 : -1][:1] == ["is"]
+        for cue in found.cues
+        if cue.role == "dimension" and found.words[cue.at + 1 : -1][:1] == ["is"]
     }
-    cue_places = {cue.at for cue in cues}
+    cue_places = {cue.at for cue in found.cues}
     filters, used = {}, set()
-    for found in sorted(mentions or [], key=lambda m: (-m.length, m.at, -m.review_count, m.name)):
-        places = set(range(found.at, found.at + found.length))
-        plausible = found.verbatim or found.at in announced or not places <= cue_places
-        if plausible and not places & used and announced.get(found.at, found.name) == found.name:
-            filters[found.at] = (found.name, found.value)
+    for value in sorted(found.mentions or [], key=lambda m: (-m.length, -m.review_count, m)):
+        places = set(range(value.at, value.at + value.length))
+        plausible = value.verbatim or value.at in announced or not places <= cue_places
+        if plausible and not places & used and announced.get(value.at, value.name) == value.name:
+            filters[value.at] = (value.name, value.value)
             used |= places
     for at, name in announced.items():
-        as_written = re.search(rf"\b{re.escape(words[at])}\b", question, re.IGNORECASE)
-        filters.setdefault(at, (name, as_written[0] if as_written else words[at]))
-        used |= {at, *(cue.at for cue in cues if cue.name == name and at - 3 <= cue.at < at)}
+        as_written = re.search(rf"\b{found.words[at]}\b", found.question, re.IGNORECASE)
+        filters.setdefault(at, (name, as_written[0] if as_written else found.words[at]))
+        used |= {at, *(cue.at for cue in found.cues if cue.name == name and at - 3 <= cue.at < at)}
+    return [filters[at] for at in sorted(filters)], used
+
 
-    cues = [cue for cue in cues if cue.at not in used]
-    dimensions = list(dict.fromkeys(cue.name for cue in cues if cue.role == "dimension"))
-    metrics = [cue for cue in cues if cue.role == "metric"]
+def _assemble(found: Row, default_metric: str) -> dict:
+    """One question's request, from its ``words`` and the ``cues`` and ``mentions`` among them."""
+    if not found.cues:
+        return {}
+    filters, used = _filters(found)
+    cues = sorted(cue for cue in found.cues if cue.at not in used)
+    weakest_first = sorted(cues, key=lambda cue: (cue.strength, -cue.at))
+    dimensions = [cue.name for cue in cues if cue.role == "dimension"]
+    metrics = [cue.name for cue in weakest_first if cue.role == "metric"]
+    slots = {cue.at: cue.name for cue in weakest_first if cue.role == "number"}
     if not (dimensions or metrics):
         return {}
-    slots = {c.at: c.name for c in sorted(cues, key=lambda c: c.strength) if c.role == "number"}
     return {
-        "dimensions": dimensions,
-        "filters": [filters[at] for at in sorted(filters)],
-        "order_metric": max(metrics, key=lambda cue: cue.strength).name if metrics else "avg_points",
-        **{name: int(words[at]) for at, name in slots.items()},
+        "dimensions": list(dict.fromkeys(dimensions)),
+        "filters": filters,
+        "order_metric": metrics[-1] if metrics else default_metric,
+        **{name: int(found.words[at]) for at, name in slots.items()},
     }
 
 
 def interpret(
     model: SemanticModel, star: Star, questions: DataFrame, phrasings: DataFrame
 ) -> DataFrame:
-    """Each ``request_id`` and ``question`` with a structured form, null if nothing was understood."""
+    """Each ``request_id`` and ``question`` with its structured form, null if not understood."""
     asked = questions.select("request_id", "question", tokens("question").alias("words"))
     cues = (
         _signs(asked)
@@ -168,7 +183,8 @@ def interpret(
         .groupBy("request_id")
         .agg(F.expr("collect_list((at, role, name, strength)) AS cues"))
     )
-    structure = F.udf(_assemble, _STRUCTURE, useArrow=True)("question", "words", "cues", "mentions")
+    found = F.struct("question", "words", "cues", "mentions")
+    structure = F.udf(_assemble, _STRUCTURE, useArrow=True)(found, F.lit(model.metrics[0].name))
     return (
         asked.join(cues, "request_id", "left")
         .join(_mentions(model, star, asked), "request_id", "left")

@@ -26,10 +26,10 @@ class Request:
 
 def answer(model: SemanticModel, star: Star, request: Request) -> DataFrame:
     """The groups of one request with all metrics, numbered by ``row_no``."""
-    model.aggregates([request.order_metric])
+    metric = model.metric(request.order_metric)
     groups = model.query(star, request.dimensions, where=request.filters)
     groups = groups.where(F.col("review_count") >= request.min_reviews)
-    order = [*descending(request.order_metric), *ascending(*request.dimensions)]
+    order = [*descending(metric.name), *ascending(*request.dimensions)]
     if request.row_limit is None:
         numbered = with_row_number(groups, [], order, "row_no")
     else:
@@ -95,9 +95,8 @@ def answer_all(model: SemanticModel, star: Star, requests: DataFrame) -> DataFra
         model.cells(star, dimensions)
         .select("*", F.inline(F.array(*keys)))
         .join(runnable, ["shape", "wanted"])
-        .groupBy(
-            "request_id", "min_reviews", "order_metric", "row_limit", values.alias("dimension_values")
-        )
+        .withColumn("dimension_values", values)
+        .groupBy("request_id", "min_reviews", "order_metric", "row_limit", "dimension_values")
         .agg(*model.aggregates())
         .where("min_reviews IS NULL OR review_count >= min_reviews")
     )

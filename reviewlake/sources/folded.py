@@ -22,6 +22,17 @@ def adding(keys: Sequence[str], counters: Sequence[str]) -> Fold:
     return lambda rows: rows.groupBy(*keys).agg(*sums(*counters)).where(any_left)
 
 
+def counting(key: str, schema: StructType) -> Fold:
+    """The fold that sums ``copies`` per ``key``, a digest that decides all other columns."""
+    others = [f"first({name}) AS {name}" for name in schema.names if name not in (key, "copies")]
+
+    def fold(rows: DataFrame) -> DataFrame:
+        # As aggregates rather than keys, the other columns are read only if they are asked for.
+        return rows.groupBy(key).agg(*sums("copies"), *map(F.expr, others)).where("copies != 0")
+
+    return fold
+
+
 class FoldedTable:
     """A base plus the contributions of later batches, which ``fold`` combines when read.
 
@@ -44,7 +55,7 @@ class FoldedTable:
             self.rows.reload(folded)
 
     def replace(self, folded: DataFrame, includes: Collection[str] = ()) -> DataFrame:
-        """Start over from ``folded``, which covers the batches ``includes``; returns it as stored."""
+        """Start over from ``folded``, covering the batches ``includes``; returns it as stored."""
         self.rows.reload(folded, includes)
         return self.rows.read()
 
@@ -60,6 +71,16 @@ class FoldedTable:
         rows = self.rows.read()
         return rows if self.rows.parts().keys() in ({BASE}, {MERGED}) else self._fold(rows)
 
+    def read_by(self, key: str) -> DataFrame:
+        """``read`` for a large table that folds per ``key``: untouched rows pass without a fold."""
+        parts = self.rows.parts().keys()
+        first, later = parts & {BASE, MERGED}, parts - {BASE, MERGED}
+        if not (first and later):
+            return self.read()
+        touched = broadcast_if_small(self.rows.read_batches(later).select(key))
+        untouched = self.rows.read_batches(first).join(touched, key, "left_anti")
+        return untouched.unionByName(self._fold(self.rows.read().join(touched, key, "left_semi")))
+
     def look_up(self, keys: DataFrame, before: str | None = None) -> DataFrame:
         """The folded rows of some pinned keys. Few keys cost a scan of the table, but no shuffle.
 

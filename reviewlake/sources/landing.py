@@ -75,7 +75,10 @@ def _judge(fields: DataFrame, folder: str) -> DataFrame:
         [
             "CASE WHEN misshapen IS NOT NULL",
             f"THEN if({commas} < {len(REVIEW_COLUMNS)}, 'too_few_fields', 'too_many_fields')",
-            *(f"WHEN {n} IS NOT NULL AND {n}_value IS NULL THEN 'bad_{n}'" for n in _NUMBER_COLUMNS),
+            *(
+                f"WHEN {n} IS NOT NULL AND {n}_value IS NULL THEN 'bad_{n}'"
+                for n in _NUMBER_COLUMNS
+            ),
             "END AS reason",
         ]
     )

@@ -10,7 +10,6 @@ from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reviewlake.schemas import schema_of
@@ -170,7 +169,10 @@ class BatchedTable:
         # The number of a version that was never completed is not used again.
         begun = (int(name.removeprefix("version=")) for name in self._folder.glob("version=*"))
         version = max(begun, default=0) + 1
-        manifest = {"origin": version if batch == BASE else self.origin(), "includes": sorted(includes)}
+        manifest = {
+            "origin": version if batch == BASE else self.origin(),
+            "includes": sorted(includes),
+        }
         _write(conform(df, self.schema), f"{self.path}/version={version}/batch={batch}")
         self._folder.write_text(f"version={version}/{_MANIFEST}", json.dumps(manifest))
 

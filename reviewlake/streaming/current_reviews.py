@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reviewlake.operators.changes import inserts
-from reviewlake.operators.joins import stack
+from reviewlake.operators.changes import INSERT, inserts
 from reviewlake.plans.cleanup import latest_versions
 from reviewlake.runtime import cached, run_together
 from reviewlake.schemas import CHANGE, REVIEW_COLUMNS
@@ -28,37 +27,38 @@ def last_changes(changes: DataFrame) -> DataFrame:
 
 
 class CurrentReviews:
-    """One row per review id, stored as a starting table and the last change of each id since.
+    """One row per review id, kept as the last change of each; a Bronze row counts as the oldest.
 
     A batch writes only the ids that it touches. Deletes are kept, so that an older insert that
-    arrives after one cannot bring its review back.
+    arrives after one cannot bring its review back. Rows without id go to ``without_id``.
     """
 
     def __init__(self, lake: Lake):
         self._lake = lake
-        self._initial = lake.table("silver", "current_reviews/initial")
         path = lake.path("silver", "current_reviews")
-        self._changes = FoldedTable(lake.spark, f"{path}/changes", CHANGE, last_changes)
+        self._versions = FoldedTable(lake.spark, f"{path}/versions", CHANGE, last_changes)
         self.without_id = BatchedTable(lake.spark, f"{path}/without_id", CHANGE)
 
-    def start(self, bronze: DataFrame, changes: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, bronze: DataFrame, changes: DataFrame, every: str | None = None
+    ) -> StreamingQuery:
         """Follow ``changes``. ``bronze``, the table before the first of them, is read only once."""
-        if not self._initial.exists():
-            self.without_id.reload(bronze.where("id IS NULL"))
-            self._initial.replace(latest_versions(bronze).select(*REVIEW_COLUMNS))
+        self.without_id.append(bronze.where("id IS NULL"), "bronze")
+        self._versions.start_from(
+            latest_versions(bronze).withColumn("change_action", F.lit(INSERT))
+        )
         return start_stream(changes, self._lake, "current_reviews", self._apply, every)
 
     def _apply(self, changes: DataFrame, batch: str) -> None:
         with cached(changes):
             decided = last_changes(changes.where("id IS NOT NULL"))
             writes = {
-                "changes": partial(self._changes.add, decided, batch),
+                "versions": partial(self._versions.add, decided, batch),
                 "without_id": partial(self.without_id.append, changes.where("id IS NULL"), batch),
             }
             run_together(self._lake.spark, writes)
 
     def read(self) -> DataFrame:
         """The remaining reviews; ``last_change_id`` is null for those that never changed."""
-        untouched = self._initial.read().join(self._changes.rows.read(), "id", "left_anti")
-        changed = inserts(self._changes.read())
-        return stack(untouched, changed.selectExpr(*REVIEW_COLUMNS, "change_id AS last_change_id"))
+        remaining = inserts(self._versions.read_by("id"))
+        return remaining.selectExpr(*REVIEW_COLUMNS, "change_id AS last_change_id")

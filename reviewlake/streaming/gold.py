@@ -100,7 +100,9 @@ class LivePriceBands:
         self._totals = _state(lake, "price_bands/totals", schema, self._merge)
         self.table = lake.gold("live_price_band_metrics")
 
-    def start(self, bronze: DataFrame, changes: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, bronze: DataFrame, changes: DataFrame, every: str | None = None
+    ) -> StreamingQuery:
         """Follow ``changes``. ``bronze``, the table before the first of them, is read only once."""
         if not self.table.exists():
             self._start_from(bronze)

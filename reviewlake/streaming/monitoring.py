@@ -30,6 +30,7 @@ LOAD_CHECKS = (
 _COUNTERS = ("row_count", "null_prices", "off_scale", "rows_with_id", "first_rows")
 _LOAD = schema_of(load_id=LONG, loaded_at=TIME, **dict.fromkeys(_COUNTERS, LONG))
 _FIRST_ROW = schema_of(id=LONG, loaded_at=TIME, load_id=LONG)
+_RESULT = ("load_id", "check_name", "loaded_at", "row_count", "metric_value", "threshold", "status")
 _ALERT = schema_of(load_id=LONG, check_name=TEXT, loaded_at=TIME, metric_value=DOUBLE)
 
 
@@ -85,20 +86,17 @@ class LoadChecks:
             )
             # A late row can turn out to be its id's first, which makes another load's a re-send.
             moved = firsts.selectExpr("stack(2, load_id, 1, ousted, -1) AS (load_id, first_rows)")
+            totals = _load_totals(stack(counted, moved.dropna()))
             writes = {
                 "first_rows": partial(self._first_rows.add, firsts, batch),
-                "loads": partial(self._loads.add, _load_totals(stack(counted, moved.dropna())), batch),
+                "loads": partial(self._loads.add, totals, batch),
             }
             run_together(self._lake.spark, writes)
         self._publish(batch)
 
     def _publish(self, batch: str) -> None:
-        judged = checks.evaluate(self._loads.read(), LOAD_CHECKS, ["load_id", "loaded_at", "row_count"])
-        results = self.results.replace(
-            judged.select(
-                "load_id", "check_name", "loaded_at", "row_count", "metric_value", "threshold", "status"
-            )
-        )
+        judged = checks.evaluate(self._loads.read(), LOAD_CHECKS, keep=_LOAD.names)
+        results = self.results.replace(judged.select(*_RESULT))
         failed = results.where(F.col("status") == checks.FAIL)
         unreported = failed.join(self.alerts.read(), ["load_id", "check_name"], "left_anti")
         self.alerts.append(unreported, batch)

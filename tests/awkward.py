@@ -21,7 +21,16 @@ WORDS = (
     "red wine with dark fruit Cherry cherry notes silky SILKY elegant harsh dull not never tannins"
     " crème brûlée 13.5% 果香 full-bodied pinot void"
 ).split()
-ODD_NOTES = [None, "", " \t\r\n", "?!", "void", "Not silky.", "not not harsh", "a\r\nb\nc. \"d\", e\\"]
+ODD_NOTES = [
+    None,
+    "",
+    " \t\r\n",
+    "?!",
+    "void",
+    "Not silky.",
+    "not not harsh",
+    "a\r\nb\nc. \"d\", e\\",
+]
 CHOICES = {
     "country": ["France"] * 6 + ["france", "France ", "Ünland", "", None],
     "designation": ["Old Vines", "c", "bc", "", None],
@@ -43,7 +52,9 @@ def _note(random: Random) -> str | None:
     if random.random() < 0.25:
         return random.choice(ODD_NOTES)
     sentences = (
-        " ".join(random.choices(WORDS, k=random.randint(1, 6))) + random.choice([". ", "!\n", "?", ""])
+        " ".join(
+            random.choices(WORDS, k=random.randint(1, 6))
+        ) + random.choice([". ", "!\n", "?", ""])
         for _ in range(random.choice([1, 1, 2, 3, 40]))
     )
     return "".join(sentences)
@@ -85,7 +96,9 @@ def _landing_files(random: Random) -> list[dict]:
         for day in range(6)
     }
     files["copy.csv.gz"] = gzip.compress(next(iter(files.values())))
-    files["blank-first.csv"] = b"\r\n\n" + csv_file(random, [review(random)]).lstrip(b"\xef\xbb\xbf")
+    files["blank-first.csv"] = b"\r\n\n" + csv_file(
+        random, [review(random)]
+    ).lstrip(b"\xef\xbb\xbf")
     files |= {"empty.csv": b"", "empty.csv.gz": gzip.compress(b""), "header.csv": b"id,country\n"}
     return [
         {"file_name": name, "landed_at": datetime(2025, 4, 8 + day, 11, 30), "file_bytes": content}
@@ -99,7 +112,9 @@ def _star(random: Random) -> dict[str, list[dict]]:
         return [{key: k} | {n: random.choice(CHOICES[s]) for n, s in sources.items()} for k in keys]
 
     names = ["France", "Ünland", None, "France", ""]
-    regions = members("region_key", 16, province="province", region_1="region_1", region_2="region_2")
+    regions = members(
+        "region_key", 16, province="province", region_1="region_1", region_2="region_2"
+    )
     facts = [
         {
             "review_key": random.randint(1, 400),
@@ -115,11 +130,15 @@ def _star(random: Random) -> dict[str, list[dict]]:
     ]
     return {
         "dim_country": [{"country_key": k, "country_name": n} for k, n in enumerate(names, 1)],
-        "dim_region": [r | {"country_key": [1, 2, 3, 4, 5, 99, None][i % 7]} for i, r in enumerate(regions)],
+        "dim_region": [
+            r | {"country_key": [1, 2, 3, 4, 5, 99, None][i % 7]} for i, r in enumerate(regions)
+        ],
         "dim_taster": members(
             "taster_key", 7, taster_name="taster_name", taster_twitter="taster_twitter_handle"
         ),
-        "dim_wine": members("wine_key", 40, variety="variety", winery="winery", designation="designation"),
+        "dim_wine": members(
+            "wine_key", 40, variety="variety", winery="winery", designation="designation"
+        ),
         "fact_wine_review": facts + facts[:40] + facts[:1] * 15,
     }
 
@@ -157,8 +176,20 @@ def _analyst_requests() -> list[dict]:
         ([], [france, france], None, "avg_price", 1),
         (["province"], [france, france | {"equal_to": "Ünland"}], None, "avg_price", None),
         (["province"], [france | {"equal_to": None}], None, "avg_price", None),
-        (["region_1", "country_name"], [{"dimension": "winery", "equal_to": ""}], 0, "avg_price", 9),
-        (["region_2"], [{"dimension": "winery", "equal_to": "Clos"}, france], 1, "avg_points", None),
+        (
+            ["region_1", "country_name"],
+            [{"dimension": "winery", "equal_to": ""}],
+            0,
+            "avg_price",
+            9,
+        ),
+        (
+            ["region_2"],
+            [{"dimension": "winery", "equal_to": "Clos"}, france],
+            1,
+            "avg_points",
+            None,
+        ),
         (["winery"], [], None, "avg_points", 0),
         ([None], [], None, "avg_points", None),
         (["winery"], [None], None, "avg_points", None),
@@ -212,7 +243,9 @@ def tables(seed: int = 1) -> dict[str, list[dict]]:
         for term in [*polarities, "not", "red", "dark", "cherry", "crème", "果香", "void", "unused"]
     ]
     star = _star(random)
-    shared = [row | {"review_key": 7, "region_key": 1, "review_title": row["title"]} for row in bronze]
+    shared = [
+        row | {"review_key": 7, "region_key": 1, "review_title": row["title"]} for row in bronze
+    ]
     star["fact_wine_review"] += shared[:25]
     return star | {
         "bronze_reviews": bronze,

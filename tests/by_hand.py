@@ -155,7 +155,9 @@ class Corpus:
             for document, score in zip(self.documents, scores)
             if score is not None and passes(document, request.get("filter"))
         ]
-        return sorted(hits, key=lambda h: (-round(h[1], 6), nulls_last(h[0]["id"], h[0]["description"])))
+        return sorted(
+            hits, key=lambda h: (-round(h[1], 6), nulls_last(h[0]["id"], h[0]["description"]))
+        )
 
     def by_words(self, request: dict) -> list[tuple[dict, float]]:
         size = len(self.documents)
@@ -173,4 +175,6 @@ class Corpus:
     def by_meaning(self, request: dict) -> list[tuple[dict, float]]:
         if (query := self.lexicon.direction(request["query"])) is None:
             return []
-        return self._ranked(request, [d if d is None else float(d @ query) for d in self._directions])
+        return self._ranked(
+            request, [d if d is None else float(d @ query) for d in self._directions]
+        )

@@ -78,7 +78,11 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
         for rows in (actual, expected)
     )
     differing = [(a, b) for a, b in zip(actual, expected) if not _same(a, b)]
-    assert not differing[:2] and len(actual) == len(expected), (len(actual), len(expected), differing[:2])
+    assert not differing[:2] and len(actual) == len(expected), (
+        len(actual),
+        len(expected),
+        differing[:2],
+    )
 
 
 def final_plan(df: DataFrame) -> str:

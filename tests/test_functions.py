@@ -34,7 +34,10 @@ def evaluate(spark, schema, rows, expression):
                 "Luxury (>75)": [75, 1e9],
             },
         ),
-        (NUMERIC_BANDS, {"0-10": [-1, 10], "11-20": [10.5, 20], "21-50": [21, 50], "50+": [51, None]}),
+        (
+            NUMERIC_BANDS,
+            {"0-10": [-1, 10], "11-20": [10.5, 20], "21-50": [21, 50], "50+": [51, None]},
+        ),
     ],
 )
 def test_band_edges(spark, bands, prices):
@@ -44,7 +47,15 @@ def test_band_edges(spark, bands, prices):
 
 
 def test_member_keys_tell_shifted_text_and_shifted_nulls_apart(spark):
-    names = [("ab", "c"), ("a", "bc"), ("x", None), (None, "x"), (None, None), ("X", None), ("x", "")]
+    names = [
+        ("ab", "c"),
+        ("a", "bc"),
+        ("x", None),
+        (None, "x"),
+        (None, None),
+        ("X", None),
+        ("x", ""),
+    ]
     plain, salted = (
         evaluate(spark, schema_of(a=TEXT, b=TEXT), names, keys.member_key(["a", "b"], salt))
         for salt in ("", "made-up salt")
@@ -74,7 +85,9 @@ def test_hours_count_clock_boundaries_also_across_a_change_to_summer_time(spark)
 
 def test_times_with_a_zone_become_utc(spark):
     moment = datetime(2025, 1, 1, 1, tzinfo=timezone(timedelta(hours=2)))
-    assert tuples(spark.range(1).select(clock.time_literal(moment))) == [(datetime(2024, 12, 31, 23),)]
+    assert tuples(spark.range(1).select(clock.time_literal(moment))) == [
+        (datetime(2024, 12, 31, 23),)
+    ]
 
 
 PIECES = ["plum", "Plum", "oaky", "é", "é", "13.5", "果香果香", "𝒜𝒜", *".!? \n\r\t\xa0\x0b_🍷"]

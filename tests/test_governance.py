@@ -16,7 +16,9 @@ MASKED = ("***RESTRICTED***",) * 2
 @pytest.fixture
 def star(spark):
     tasters = [{"taster_key": 1, "taster_name": "Ana"}]
-    return star_of(spark, dim_taster=tasters, fact_wine_review=[{"taster_key": 1}, {"taster_key": 2}])
+    return star_of(
+        spark, dim_taster=tasters, fact_wine_review=[{"taster_key": 1}, {"taster_key": 2}]
+    )
 
 
 @pytest.mark.parametrize("role", ["owner", "Owner", "owner ", "analyst", "", None])

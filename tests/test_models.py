@@ -33,7 +33,9 @@ def test_predicted_points_beat_the_training_mean(spark, sample_dir):
     rows = dicts(queries.points_prediction(spark, sample_dir))
     assert len(rows) + len(earlier(sample_dir)) == len(stored(sample_dir, "bronze_reviews"))
     judged = list(filter(on_scale, rows))
-    actual, mean = column(judged, "points"), column(filter(on_scale, earlier(sample_dir)), "points").mean()
+    actual, mean = column(judged, "points"), column(
+        filter(on_scale, earlier(sample_dir)), "points"
+    ).mean()
     error = np.linalg.norm(column(judged, "predicted_points") - actual)
     assert error <= 0.85 * np.linalg.norm(mean - actual)
 
@@ -59,7 +61,12 @@ def test_learned_sentiment_separates_favourable_reviews(spark, sample_dir):
 @pytest.mark.parametrize(
     "query, label, outputs, holds",
     [
-        (queries.points_prediction, "points", ["predicted_points"], "predicted_points BETWEEN 80 AND 100"),
+        (
+            queries.points_prediction,
+            "points",
+            ["predicted_points"],
+            "predicted_points BETWEEN 80 AND 100",
+        ),
         (
             queries.price_imputation_model,
             "price",
@@ -67,7 +74,12 @@ def test_learned_sentiment_separates_favourable_reviews(spark, sample_dir):
             "estimated_price BETWEEN 1e-9 AND 1e30 AND is_imputed = (price IS NULL)"
             " AND filled_price = if(is_imputed, estimated_price, price)",
         ),
-        (queries.sentiment_model, "points", ["sentiment"], "coalesce(sentiment, 0) BETWEEN -1 AND 1"),
+        (
+            queries.sentiment_model,
+            "points",
+            ["sentiment"],
+            "coalesce(sentiment, 0) BETWEEN -1 AND 1",
+        ),
     ],
 )
 def test_odd_rows_get_sane_results_that_later_labels_do_not_affect(
@@ -101,10 +113,15 @@ def test_errors_are_reported_beside_those_of_a_constant_guess(spark):
 @pytest.mark.parametrize("max_direct", [assessors.MAX_DIRECT_TASTERS, 0])
 def test_assessor_effects_solve_the_ridge_problem(spark, data_dir, max_direct):
     wineries = {wine["wine_key"]: wine["winery"] for wine in stored(data_dir, "dim_wine")}
-    facts = [fact | {"winery": wineries.get(fact["wine_key"])} for fact in stored(data_dir, "fact_wine_review")]
+    facts = [
+        fact | {"winery": wineries.get(fact["wine_key"])}
+        for fact in stored(data_dir, "fact_wine_review")
+    ]
     facts = [fact for fact in facts if on_scale(fact) and fact["winery"] is not None]
     unknowns = list({fact[name] for fact in facts for name in ("winery", "taster_key")} - {None})
-    design = np.array([[u in (f["winery"], f["taster_key"]) for u in unknowns] for f in facts], float)
+    design = np.array(
+        [[u in (f["winery"], f["taster_key"]) for u in unknowns] for f in facts], float
+    )
     points = column(facts, "points")
     system = design.T @ design + 5 * np.eye(len(unknowns))
     exact = dict(zip(unknowns, np.linalg.solve(system, design.T @ (points - points.mean()))))
@@ -112,7 +129,10 @@ def test_assessor_effects_solve_the_ridge_problem(spark, data_dir, max_direct):
     scores = assessors.adjust_for_assessors(read_star(spark, data_dir), max_direct=max_direct)
     found, reviews = dict(tuples(scores.tasters)), grouped(facts, lambda fact: fact["winery"])
     for winery, count, plain, adjusted in tuples(scores.wineries):
-        assert (count, plain) == (len(reviews[winery]), pytest.approx(column(reviews[winery], "points").mean()))
+        assert (count, plain) == (
+            len(reviews[winery]),
+            pytest.approx(column(reviews[winery], "points").mean()),
+        )
         found[winery] = adjusted - points.mean()
     assert found == pytest.approx(exact, abs=1e-3)
 
@@ -125,14 +145,22 @@ def test_closest_words_are_exact_for_the_whole_vocabulary(spark, data_dir):
     assert vectors.keys() == {term for term, count in holders.items() if count >= 20}
     found = grouped(sorted(tuples(word_vectors.closest_words(learned))), lambda row: row[0])
     for term, vector in vectors.items():
-        best = sorted((vector @ v for other, v in vectors.items() if other != term), reverse=True)[:5]
-        assert [vector @ vectors[neighbor] for _, _, neighbor, _ in found[term]] == pytest.approx(best)
+        best = sorted(
+            (vector @ v for other, v in vectors.items() if other != term), reverse=True
+        )[:5]
+        assert [
+            vector @ vectors[neighbor] for _, _, neighbor, _ in found[term]
+        ] == pytest.approx(best)
 
 
 def test_opinion_words_are_learned_to_be_alike(spark, sample_dir):
     closest = queries.term_vectors_learned(spark, sample_dir)
     opinion = {word["term"] for word in stored(sample_dir, "lexicon") if word["polarity"]}
-    alike = [neighbor in opinion for term, neighbor in tuples(closest, "term", "neighbor") if term in opinion]
+    alike = [
+        neighbor in opinion
+        for term, neighbor in tuples(closest, "term", "neighbor")
+        if term in opinion
+    ]
     assert np.mean(alike) >= 0.6
     reported = word_vectors.opinion_word_share(closest, read_table(spark, sample_dir, "lexicon"))
     assert_same_rows(reported, [(len(alike), float(np.mean(alike)))])
@@ -142,28 +170,40 @@ def test_styles_are_compact_and_all_used(spark, data_dir):
     lexicon = by_hand.Lexicon(stored(data_dir, "lexicon"))
     rows = tuples(queries.note_style_clusters(spark, data_dir))
     notes = [(row["id"], row["description"]) for row in stored(data_dir, "bronze_reviews")]
-    assert_same_rows([row[:2] for row in rows], [n for n in notes if lexicon.direction(n[1]) is not None])
+    assert_same_rows(
+        [row[:2] for row in rows], [n for n in notes if lexicon.direction(n[1]) is not None]
+    )
     assert len({row[1:] for row in rows}) == len({row[1] for row in rows})
-    vectors, styles = np.array([lexicon.direction(row[1]) for row in rows]), np.array([row[2] for row in rows])
+    vectors, styles = np.array([lexicon.direction(row[1]) for row in rows]), np.array(
+        [row[2] for row in rows]
+    )
     assert set(styles) == set(range(8))
     centers = np.array([vectors[styles == style].mean(axis=0) for style in range(8)])
     distances = ((vectors[:, None] - centers) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == styles).mean() >= 0.95
-    assert ((vectors - centers[styles]) ** 2).sum() <= 0.8 * ((vectors - vectors.mean(axis=0)) ** 2).sum()
+    assert ((vectors - centers[styles]) ** 2).sum() <= 0.8 * (
+        (vectors - vectors.mean(axis=0)) ** 2
+    ).sum()
 
 
 def test_similar_wines_are_nearly_the_most_similar(spark, data_dir):
     lexicon = by_hand.Lexicon(stored(data_dir, "lexicon"))
     wines = grouped(stored(data_dir, "fact_wine_review"), lambda fact: fact["wine_key"])
     notes = {key: " ".join(f["description"] or "" for f in facts) for key, facts in wines.items()}
-    vectors = {k: v for k in notes.keys() - {None} if (v := lexicon.direction(notes[k])) is not None}
-    found = grouped(sorted(tuples(queries.similar_wines_approx(spark, data_dir))), lambda row: row[0])
+    vectors = {
+        k: v for k in notes.keys() - {None} if (v := lexicon.direction(notes[k])) is not None
+    }
+    found = grouped(
+        sorted(tuples(queries.similar_wines_approx(spark, data_dir))), lambda row: row[0]
+    )
     assert found.keys() == vectors.keys()
     everything, reached, exact = np.array(list(vectors.values())), [], []
     for key, vector in vectors.items():
         _, ranks, others, similarities = zip(*found[key])
         assert ranks == (1, 2, 3, 4, 5) and len({key, *others}) == 6
-        assert similarities == pytest.approx(sorted((vector @ vectors[o] for o in others), reverse=True))
+        assert similarities == pytest.approx(
+            sorted((vector @ vectors[o] for o in others), reverse=True)
+        )
         reached.append(similarities)
         exact.append(np.sort(everything @ vector)[-2:-7:-1])
     assert np.mean(reached) >= 0.97 * np.mean(exact)

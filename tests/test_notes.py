@@ -23,7 +23,11 @@ def embedded(lexicon, note):
 def test_enrichment_widens_bronze_and_changes_nothing_else(spark, data_dir):
     lexicon = by_hand.Lexicon(stored(data_dir, "lexicon"))
     expected = [
-        (*row.values(), by_hand.key_sentence(row["description"]), lexicon.sentiment(row["description"]))
+        (
+            *row.values(),
+            by_hand.key_sentence(row["description"]),
+            lexicon.sentiment(row["description"]),
+        )
         for row in stored(data_dir, "bronze_reviews")
     ]
     assert_same_rows(notes.bronze_enrich(spark, data_dir), expected)
@@ -43,7 +47,9 @@ def test_embeddings_are_the_means_of_the_known_tokens(spark, data_dir):
     "score", [lambda *args: with_sentiment(*args[:3], "sentiment", *args[3:]), with_embedding]
 )
 def test_a_small_lexicon_needs_no_shuffle_and_a_large_one_gives_the_same(spark, awkward_dir, score):
-    reviews, lexicon = (read_table(spark, awkward_dir, name) for name in ("bronze_reviews", "lexicon"))
+    reviews, lexicon = (
+        read_table(spark, awkward_dir, name) for name in ("bronze_reviews", "lexicon")
+    )
     in_tasks = score(reviews, "description", lexicon)
     assert "Exchange" not in final_plan(in_tasks)
     assert_same_rows(score(reviews, "description", lexicon, 0), in_tasks)
@@ -72,7 +78,12 @@ def test_a_callers_model_sees_each_whole_note_once(spark, lake):
 
 
 def test_the_stand_in_model_rewords_every_note_that_has_text(spark, sample_dir):
-    summaries = [s for (s,) in tuples(notes.note_abstractive_summaries(spark, sample_dir), "description_summary")]
+    summaries = [
+        s
+        for (s,) in tuples(
+            notes.note_abstractive_summaries(spark, sample_dir), "description_summary"
+        )
+    ]
     texts = [row["description"] or "" for row in stored(sample_dir, "bronze_reviews")]
     assert len(summaries) == len(texts)
     assert summaries.count(None) == sum(not text.strip() for text in texts)

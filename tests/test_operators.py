@@ -64,7 +64,9 @@ def test_numbering_matches_sorting(skewed, groups, limit):
     expected = [
         (*row.values(), place)
         for group in grouped(rows, lambda row: tuple(row[g] for g in groups)).values()
-        for place, row in enumerate(sorted(group, key=lambda r: nulls_last(r["v"], r["n"]))[:limit], 1)
+        for place, row in enumerate(
+            sorted(group, key=lambda r: nulls_last(r["v"], r["n"]))[:limit], 1
+        )
     ]
     assert_same_rows(numbered, expected)
 
@@ -121,7 +123,9 @@ def test_components_follow_long_chains_and_large_stars(spark):
     chain, star = [(n, n + 1) for n in range(120)], [(500, n) for n in range(501, 700)]
     links = [{"a": a, "b": b} for a, b in [*chain, *star, (900, 901), (901, 900), (950, 950)]]
     labels = tuples(connected_components(frame(spark, schema_of(a=LONG, b=LONG), links)))
-    found = sorted(sorted(n for n, _ in group) for group in grouped(labels, lambda r: r[1]).values())
+    found = sorted(
+        sorted(n for n, _ in group) for group in grouped(labels, lambda r: r[1]).values()
+    )
     assert found == [list(range(121)), list(range(500, 700)), [900, 901]]
 
 
@@ -149,7 +153,9 @@ def _cosines(matrix):
 def test_full_reach_finds_the_exact_neighbours_even_among_many_copies(spark, size):
     matrix = np.random.default_rng(1).normal(size=(size, 5))
     matrix[: size // 3] = matrix[0]
-    found = grouped(dicts(nearest_others(_vectors(spark, matrix), "key", 5, 1, 1.0)), lambda r: r["key"])
+    found = grouped(
+        dicts(nearest_others(_vectors(spark, matrix), "key", 5, 1, 1.0)), lambda r: r["key"]
+    )
     for key, cosines in enumerate(_cosines(matrix)):
         rows = sorted(found[key], key=lambda row: row["neighbor_rank"])
         best = sorted(np.delete(cosines, key), reverse=True)[:5]

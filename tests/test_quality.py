@@ -19,7 +19,9 @@ A_DAY_LATER = LOADED + timedelta(hours=24)
 def run(lake, first_fact=None, now=A_DAY_LATER, bronze_rows=10, fact_rows=10):
     """Check ten facts that just pass, one of them altered; returns the failures."""
     facts = [{"review_key": n, "wine_key": 1, "price": 9, "points": 80} for n in range(fact_rows)]
-    for fact, change in zip(facts, [first_fact or {}, dict.fromkeys(["wine_key", "price", "points"])]):
+    for fact, change in zip(
+        facts, [first_fact or {}, dict.fromkeys(["wine_key", "price", "points"])]
+    ):
         fact.update(change)
     star = star_of(lake.spark, fact_wine_review=facts, dim_wine=[{"wine_key": 1}])
     bronze = frame(lake.spark, BRONZE, [{"loaded_at": LOADED}] * bronze_rows)
@@ -38,7 +40,10 @@ def run(lake, first_fact=None, now=A_DAY_LATER, bronze_rows=10, fact_rows=10):
         ({"first_fact": {"points": 79}}, {checks.POINTS_RANGE: 1}),
         ({"first_fact": {"points": 101}}, {checks.POINTS_RANGE: 1}),
         ({"now": A_DAY_LATER + timedelta(minutes=1)}, {checks.FRESHNESS: 25}),
-        ({"bronze_rows": 0, "fact_rows": 0}, {checks.PRICE_NULL_RATE: None, checks.FRESHNESS: None}),
+        (
+            {"bronze_rows": 0, "fact_rows": 0},
+            {checks.PRICE_NULL_RATE: None, checks.FRESHNESS: None},
+        ),
     ],
 )
 def test_each_defect_fails_its_own_check(lake, defect, failures):
@@ -57,12 +62,18 @@ def test_a_rerun_replaces_only_its_own_date(lake):
 def test_calibration_counts_exactly_and_estimates_closely(spark, data_dir):
     reviews = stored(data_dir, "bronze_reviews")
     loads = grouped(reviews, lambda row: row["load_id"]).values()
-    hours = [(time - datetime.min) // timedelta(hours=1) for time in {r["loaded_at"] for r in reviews}]
+    hours = [
+        (time - datetime.min) // timedelta(hours=1) for time in {r["loaded_at"] for r in reviews}
+    ]
     observed = {
-        ("price_null_rate", 0.1): [sum(r["price"] is None for r in rows) / len(rows) for rows in loads],
+        ("price_null_rate", 0.1): [
+            sum(r["price"] is None for r in rows) / len(rows) for rows in loads
+        ],
         ("load_gap_hours", 24): [b - a for a, b in itertools.pairwise(sorted(hours))],
     }
-    for name, threshold, count, breaches, *cuts in tuples(dq_threshold_calibration(spark, data_dir)):
+    for name, threshold, count, breaches, *cuts in tuples(
+        dq_threshold_calibration(spark, data_dir)
+    ):
         values = observed.pop((name, threshold))
         assert (count, breaches) == (len(values), sum(value > threshold for value in values))
         assert_near_quantiles(values, dict(zip((0.5, 0.95, 0.99), cuts)), 0.002)

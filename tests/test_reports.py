@@ -12,7 +12,14 @@ from reviewlake.queries import gold as queries
 from reviewlake.queries import sql
 from reviewlake.sources.dataset import read_star
 from tests.faults import write_fails
-from tests.support import assert_near_quantiles, assert_same_rows, database, star_of, tuples
+from tests.support import (
+    assert_near_quantiles,
+    assert_same_rows,
+    database,
+    final_plan,
+    star_of,
+    tuples,
+)
 
 WINES = [{"wine_key": key, "winery": name} for key, name in enumerate("ABCD")]
 
@@ -36,6 +43,15 @@ def test_top_lists_take_their_cutoff_and_length_from_the_rules(spark):
     assert dict(tuples(top, gold.BUCKET_RANK, "review_key")) == {1: 9, 2: 3, 3: 4}
 
 
+def test_a_large_fact_gives_the_same_top_lists_from_its_winners_alone(
+    spark, awkward_dir, configure
+):
+    configure({"spark.sql.files.minPartitionNum": "200", "spark.sql.files.openCostInBytes": "1"})
+    top, connection = gold.top_wines(read_star(spark, awkward_dir)), database(awkward_dir)
+    assert "LeftSemi" in final_plan(top)
+    assert_same_rows(top, connection.sql(queries.GOLD_TOP_WINES_SQL).fetchall())
+
+
 def test_a_refresh_replaces_earlier_content_and_names_a_failing_table(spark, lake, awkward_dir):
     star = read_star(spark, awkward_dir)
     with write_fails("winery_metrics") as failure:
@@ -76,7 +92,9 @@ def test_lookups_come_in_display_order(spark, sample_dir, query, order):
     assert len(rows) > 5 and rows == sorted(rows)
 
 
-@pytest.mark.parametrize("policy, unknown", [("separate", True), ("exclude", False), ("impute", False)])
+@pytest.mark.parametrize(
+    "policy, unknown", [("separate", True), ("exclude", False), ("impute", False)]
+)
 def test_a_price_policy_carries_into_gold(spark, awkward_dir, policy, unknown):
     star = procurement.under_price_policy(read_star(spark, awkward_dir), policy)
     assert (("Unknown",) in tuples(gold.price_band_metrics(star), "price_band")) == unknown
@@ -107,7 +125,9 @@ def test_price_quantiles_are_close_in_rank(spark, data_dir):
         SELECT if(grouping(country) = 1, 'overall', 'country'), country, list(price)
         FROM facts WHERE price IS NOT NULL GROUP BY ROLLUP (country)"""
     ).fetchall()
-    estimates = {row[:2]: row[2:] for row in tuples(queries.approx_price_quantiles(spark, data_dir))}
+    estimates = {
+        row[:2]: row[2:] for row in tuples(queries.approx_price_quantiles(spark, data_dir))
+    }
     assert len(estimates) == len(exact)
     for scope, country, prices in exact:
         count, *cuts = estimates[scope, country]

@@ -23,7 +23,10 @@ def answer_by_hand(view, request):
     filters = [condition or {"dimension": None} for condition in request["filters"] or []]
     if request["dimensions"] is None or request["order_metric"] not in METRICS:
         return []
-    if not {*request["dimensions"], *(condition["dimension"] for condition in filters)} <= DIMENSIONS:
+    if not {
+        *request["dimensions"],
+        *(condition["dimension"] for condition in filters),
+    } <= DIMENSIONS:
         return []
 
     def mean(rows, name):
@@ -33,12 +36,17 @@ def answer_by_hand(view, request):
     kept = (r for r in view if all(r[f["dimension"]] == f["equal_to"] is not None for f in filters))
     groups = [
         (list(values), len(rows), mean(rows, "points"), mean(rows, "price"))
-        for values, rows in grouped(kept, lambda r: tuple(r[d] for d in request["dimensions"])).items()
+        for values, rows in grouped(
+            kept, lambda r: tuple(r[d] for d in request["dimensions"])
+        ).items()
         if len(rows) >= (request["min_reviews"] or 0)
     ]
     at = 1 + METRICS.index(request["order_metric"])
     groups.sort(key=lambda group: nulls_last(group[at] and -group[at], *group[0]))
-    return [(request["request_id"], n, *group) for n, group in enumerate(groups[: request["row_limit"]], 1)]
+    return [
+        (request["request_id"], n, *group)
+        for n, group in enumerate(groups[: request["row_limit"]], 1)
+    ]
 
 
 def test_saved_requests_match_answering_them_one_by_one(spark, data_dir):
@@ -46,7 +54,9 @@ def test_saved_requests_match_answering_them_one_by_one(spark, data_dir):
     rows = connection.sql(queries.SEMANTIC_VIEW_PUBLISH_SQL)
     names = list(rows.columns)
     view = [dict(zip(names, row)) for row in rows.fetchall()]
-    expected = [row for saved in stored(data_dir, "analyst_requests") for row in answer_by_hand(view, saved)]
+    expected = [
+        row for saved in stored(data_dir, "analyst_requests") for row in answer_by_hand(view, saved)
+    ]
     assert_same_rows(queries.semantic_saved_requests(spark, data_dir), expected)
 
 
@@ -54,7 +64,9 @@ def test_the_floor_is_inclusive_and_the_limit_comes_after_it(spark):
     wines = [{"wine_key": key, "winery": f"with {key}"} for key in (29, 30, 31)]
     facts = [{"wine_key": key, "points": 120 - key} for key in (29, 30, 31) for _ in range(key)]
     request = requests.Request(("winery",), "avg_points", min_reviews=30, row_limit=1)
-    ranked = requests.answer(REVIEW_MODEL, star_of(spark, dim_wine=wines, fact_wine_review=facts), request)
+    ranked = requests.answer(
+        REVIEW_MODEL, star_of(spark, dim_wine=wines, fact_wine_review=facts), request
+    )
     assert tuples(ranked, "row_no", "winery") == [(1, "with 30")]
 
 
@@ -83,9 +95,17 @@ def test_unknown_fields_are_refused(spark, ask):
 def test_readers_can_list_the_definitions(spark, lake):
     REVIEW_MODEL.publish(lake)
     comments = dict(tuples(spark.sql(f"DESCRIBE {REVIEW_MODEL.name}"), "col_name", "comment"))
-    assert all(comments[f.name] == f.definition for f in REVIEW_MODEL.facts + REVIEW_MODEL.dimensions)
+    assert all(
+        comments[f.name] == f.definition for f in REVIEW_MODEL.facts + REVIEW_MODEL.dimensions
+    )
     listed = lake.table("silver", f"{REVIEW_MODEL.name}_definitions").read().groupBy("kind").count()
-    assert dict(tuples(listed)) == {"table": 5, "relationship": 4, "fact": 2, "dimension": 7, "metric": 3}
+    assert dict(tuples(listed)) == {
+        "table": 5,
+        "relationship": 4,
+        "fact": 2,
+        "dimension": 7,
+        "metric": 3,
+    }
 
 
 def test_questions_are_understood_from_the_other_saved_requests(spark, sample_dir):
@@ -93,7 +113,9 @@ def test_questions_are_understood_from_the_other_saved_requests(spark, sample_di
     runnable = requests.with_problems(REVIEW_MODEL, saved).where("problem IS NULL").drop("problem")
     truth, understood = dicts(runnable), []
     for fold in range(4):
-        phrasings = questions.learn_phrasings(REVIEW_MODEL, saved.where(f"request_id % 4 != {fold}"))
+        phrasings = questions.learn_phrasings(
+            REVIEW_MODEL, saved.where(f"request_id % 4 != {fold}")
+        )
         held_out = runnable.where(f"request_id % 4 = {fold}")
         understood += dicts(questions.interpret(REVIEW_MODEL, star, held_out, phrasings))
     assert sum(request in truth for request in understood) >= 0.8 * len(truth)
@@ -101,20 +123,38 @@ def test_questions_are_understood_from_the_other_saved_requests(spark, sample_di
 
 def test_a_new_phrasing_is_learned_from_one_saved_request(spark, sample_dir):
     example = {"question": "Show the mean price by domaine", "dimensions": ["winery"]}
-    saved = [*stored(sample_dir, "analyst_requests"), example | {"request_id": 0, "order_metric": "avg_price"}]
+    saved = [
+        *stored(sample_dir, "analyst_requests"),
+        example | {"request_id": 0, "order_metric": "avg_price"},
+    ]
     schema = INPUTS["analyst_requests"]
-    asked = frame(spark, schema, [{"request_id": 1, "question": "Top 2 domaine in FRANCE by score?"}])
+    asked = frame(
+        spark, schema, [{"request_id": 1, "question": "Top 2 domaine in FRANCE by score?"}]
+    )
     phrasings = questions.learn_phrasings(REVIEW_MODEL, frame(spark, schema, saved))
     understood = questions.interpret(REVIEW_MODEL, read_star(spark, sample_dir), asked, phrasings)
     in_france = [{"dimension": "country_name", "equal_to": "France"}]
     assert tuples(understood)[0][2:] == (["winery"], in_france, None, "avg_points", 2)
 
 
+def test_a_freely_worded_question_gets_the_answer_of_its_structured_form(spark, sample_dir):
+    question = "Which wineries in France have the best score, given at least 30 reviews?"
+    asked = frame(spark, INPUTS["analyst_requests"], [{"request_id": 1, "question": question}])
+    saved, star = read_table(spark, sample_dir, "analyst_requests"), read_star(spark, sample_dir)
+    answers = questions.answer_questions(REVIEW_MODEL, star, asked, saved)
+    expected = queries.semantic_ranked_query(spark, sample_dir)
+    assert_same_rows(answers.selectExpr("row_no", "dimension_values[0]", *METRICS), expected)
+
+
 def test_every_question_gets_an_answer_or_a_reason(spark, sample_dir):
     answers = queries.analyst_english_questions(spark, sample_dir)
     saved = queries.semantic_saved_requests(spark, sample_dir)
     rows = dicts(answers)
-    structured = {r["request_id"] for r in stored(sample_dir, "analyst_requests") if r["dimensions"] is not None}
+    structured = {
+        r["request_id"]
+        for r in stored(sample_dir, "analyst_requests")
+        if r["dimensions"] is not None
+    }
     answered = [r for r in rows if r["row_no"] and r["request_id"] in structured]
     assert_same_rows([tuple(row[name] for name in saved.columns) for row in answered], saved)
 

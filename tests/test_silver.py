@@ -46,7 +46,9 @@ def pending(data_dir):
 def stored_rows(data_dir, dimension):
     countries = {row["country_key"]: row["country_name"] for row in stored(data_dir, "dim_country")}
     rows = stored(data_dir, dimension.table)
-    return [r | {"country_name": countries.get(r["country_key"])} for r in rows] if dimension is REGION else rows
+    return [
+        r | {"country_name": countries.get(r["country_key"])} for r in rows
+    ] if dimension is REGION else rows
 
 
 def lowest_keys(data_dir, dimension):
@@ -83,7 +85,9 @@ def test_incremental_load_reuses_the_lowest_stored_keys(spark, data_dir):
         used = {row[dimension.key] for row in tables} - {None}
         pairs = {(fact[dimension.key], referred(fact, dimension)) for fact in facts}
         assert_one_to_one(pairs)
-        assert all(key == known[names] if names in known else key not in used for key, names in pairs)
+        assert all(
+            key == known[names] if names in known else key not in used for key, names in pairs
+        )
 
 
 @pytest.mark.parametrize(
@@ -97,7 +101,9 @@ def test_incremental_load_reuses_the_lowest_stored_keys(spark, data_dir):
 def test_a_merge_adds_each_unseen_member_once(spark, data_dir, query, dimension, flag):
     merged, before = query(spark, data_dir), stored_rows(data_dir, dimension)
     columns = list(before[0])
-    assert_same_rows(merged.where(f"NOT {flag}").select(*columns), [tuple(r.values()) for r in before])
+    assert_same_rows(
+        merged.where(f"NOT {flag}").select(*columns), [tuple(r.values()) for r in before]
+    )
     unseen = {member(row, dimension) for row in pending(data_dir)} - {(None, None)}
     unseen -= lowest_keys(data_dir, dimension).keys()
     assert_same_rows(merged.where(flag).select(*dimension.names), unseen)
@@ -128,7 +134,9 @@ def test_hashed_keys_follow_their_inputs_and_match_those_of_a_merge(spark, lake,
 def test_a_hash_that_is_already_in_use_is_not_handed_out(spark, lake):
     review = frame(spark, REVIEW, [{"winery": "New"}])
     ((taken,),) = tuples(silver.hashed_facts(review), "wine_key")
-    lake.silver["dim_wine"].reload(frame(spark, STAR["dim_wine"], [{"wine_key": taken, "winery": "Old"}]))
+    lake.silver["dim_wine"].reload(
+        frame(spark, STAR["dim_wine"], [{"wine_key": taken, "winery": "Old"}])
+    )
     silver.load_batch(lake, review, "first")
     star = lake.star()
     assert tuples(star.describe(star.fact), "winery") == [("New",)]
@@ -191,7 +199,9 @@ def test_consolidating_leaves_one_row_per_wine_no_new_orphans_and_nothing_to_do(
     facts = tuples(lake.facts.read())
     cleanup.consolidate_wines(lake)
     assert_same_rows(lake.facts.read(), facts)
-    assert_same_rows(lake.star().wine.select("wine_key"), zip(lowest_keys(awkward_dir, WINE).values()))
+    assert_same_rows(
+        lake.star().wine.select("wine_key"), zip(lowest_keys(awkward_dir, WINE).values())
+    )
     assert orphans() == before
 
 

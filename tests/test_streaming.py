@@ -69,7 +69,7 @@ def test_band_table_under_deletes(lake, feed, expected, bronze):
 
 def test_current_reviews(lake, feed, expected, bronze):
     job = CurrentReviews(lake)
-    feed("bronze_changes", partial(job.start, bronze), "/changes/", "/without_id/")
+    feed("bronze_changes", partial(job.start, bronze), "/versions/", "/without_id/")
     assert_same_rows(job.read(), expected(streams.STREAM_REVIEW_UPSERT_SQL))
     set_aside = job.without_id.read().select("change_id").dropna()
     assert_same_rows(set_aside, expected("SELECT change_id FROM bronze_changes WHERE id IS NULL"))

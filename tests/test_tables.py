@@ -48,7 +48,9 @@ def test_a_failed_write_is_invisible_and_can_be_done_over(table, rows):
 
 
 def test_files_without_a_commit_marker_are_not_read(table, rows):
-    unmarked = rows(("half", 1)).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    unmarked = rows(("half", 1)).write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", False
+    )
     unmarked.parquet(f"{table.location()}/batch=broken")
     assert table.read().isEmpty() and not table.batches()
 
