@@ -10,6 +10,7 @@ import pytest
 from reviewlake.session import build_session
 from reviewlake.sources.lake import Lake
 from tests import awkward
+from tests.support import AS_IF_LARGE
 
 
 @pytest.fixture(scope="session")
@@ -56,13 +57,7 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Keep small inputs in many partitions and join them by shuffle, as large ones would be."""
-    configure(
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-        }
-    )
+    configure(AS_IF_LARGE)
 
 
 @pytest.fixture(scope="session")

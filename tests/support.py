@@ -16,6 +16,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from reviewlake.schemas import INPUTS, STAR
 from reviewlake.sources.star import Star
 
+# Keeps small inputs in many partitions and joins them by shuffle, as large ones would be.
+AS_IF_LARGE = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 def frame(spark, schema, rows: Iterable[dict]) -> DataFrame:
     """Rows under a schema; the columns that a row leaves out are null."""
