@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 64 * 2**20
+MAX_LISTED_KEYS = 500
 
 
 def join_alike(
@@ -43,6 +44,18 @@ def rows_if_few(df: DataFrame, max_rows: int) -> list[Row] | None:
     return rows if len(rows) <= max_rows else None
 
 
+def having_key(table: DataFrame, keys: DataFrame, max_listed: int = MAX_LISTED_KEYS) -> DataFrame:
+    """The rows of a stored table whose key is in ``keys``, one pinned column of the same name.
+
+    A few keys become a filter, with which Parquet skips the files and pages that lack them.
+    """
+    (key,) = keys.columns
+    few = rows_if_few(keys, max_listed)
+    if few is None:
+        return table.join(broadcast_if_small(keys), key, "left_semi")
+    return table.where(F.col(key).isin([row[key] for row in few]))
+
+
 def stack(*frames: DataFrame) -> DataFrame:
     """All rows of all frames, matched by column name, with null for the columns a frame lacks."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

@@ -47,8 +47,8 @@ def pin(df: DataFrame) -> DataFrame:
 
 
 def is_small(scan: DataFrame) -> bool:
-    """Whether reading a stored or pinned table leaves some cores without a task."""
-    return scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
+    """Whether reading a stored or pinned table leaves at least half the cores idle."""
+    return 2 * scan.rdd.getNumPartitions() <= scan.sparkSession.sparkContext.defaultParallelism
 
 
 def spread(scan: DataFrame) -> DataFrame:

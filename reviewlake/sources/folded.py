@@ -23,7 +23,7 @@ def adding(keys: Sequence[str], counters: Sequence[str]) -> Fold:
 
 
 def counting(key: str, schema: StructType) -> Fold:
-    """The fold that sums ``copies`` per ``key``, a digest that decides all other columns."""
+    """The fold that sums ``copies`` per ``key``, which decides all other columns."""
     others = [f"first({name}) AS {name}" for name in schema.names if name not in (key, "copies")]
 
     def fold(rows: DataFrame) -> DataFrame:
@@ -92,15 +92,19 @@ class FoldedTable:
         return self._fold(rows)
 
 
-def with_balances(changes: DataFrame, counts: FoldedTable, key: str, batch: str) -> DataFrame:
+def with_balances(
+    changes: DataFrame, counts: FoldedTable, key: str, batch: str, keep: Sequence[str] = ()
+) -> DataFrame:
     """Add what a batch's signed ``copies`` per ``key`` amount to, given the stored ``counts``.
 
     A delete may arrive before its insert, so a stored count can be negative; it then stands for no
     copies. ``gained`` is the change in copies that exist, and ``appeared`` is 1 for a key that
-    gets its first, -1 for one that loses its last, and otherwise 0.
+    gets its first, -1 for one that loses its last, and otherwise 0. The stored columns ``keep``
+    come along.
     """
     changes = pin(changes)
-    stored = counts.look_up(changes.select(key), before=batch).selectExpr(key, "copies AS stored")
+    stored = counts.look_up(changes.select(key), before=batch)
+    stored = stored.selectExpr(key, "copies AS stored", *keep)
     before, after = "greatest(stored, 0)", "greatest(coalesce(stored, 0) + copies, 0)"
     balances = {
         "gained": F.expr(f"{after} - {before}"),

@@ -119,6 +119,13 @@ def test_a_table_is_broadcast_only_within_the_bound(spark, text_length, broadcas
     assert joined.count() == 10
 
 
+@pytest.mark.parametrize("max_listed, listed", [(3, True), (2, False)])
+def test_few_keys_become_a_filter_and_many_a_join(spark, max_listed, listed):
+    found = joins.having_key(spark.range(100), spark.range(98, 101), max_listed)
+    assert ("Join" not in final_plan(found)) == listed
+    assert_same_rows(found, [(98,), (99,)])
+
+
 def test_components_follow_long_chains_and_large_stars(spark):
     chain, star = [(n, n + 1) for n in range(120)], [(500, n) for n in range(501, 700)]
     links = [{"a": a, "b": b} for a, b in [*chain, *star, (900, 901), (901, 900), (950, 950)]]
