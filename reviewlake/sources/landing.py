@@ -14,83 +14,83 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlake.operators.joins import stack
 from reviewlake.schemas import LONG, REJECT, REVIEW, REVIEW_COLUMNS, TEXT, schema_of
+from reviewlake.sources import large_csv
 from reviewlake.sources.files import Folder
 
+MIN_SPLIT_BYTES = 256 * 2**20
+
 _NUMBER_COLUMNS = tuple(field.name for field in REVIEW if field.dataType == LONG)
 _FIELDS = schema_of(**dict.fromkeys(REVIEW_COLUMNS, TEXT), misshapen=TEXT)
-
-
-def _file_name(spark: SparkSession, folder: str, uri: str = "_metadata.file_path") -> str:
-    """SQL for the part of a file's URI below ``folder``. In a URI a plus sign is no space."""
+_PLAIN = r"NOT _metadata.file_name RLIKE r'\.(gz|bz2|zst|lz4|snappy|deflate)$'"
+
+_RECORD_OPTIONS = {
+    "escape": '"',
+    # With a null token of its own, the parser keeps a quoted empty field as empty text.
+    "nullValue": "NULL",
+    "unescapedQuoteHandling": "STOP_AT_DELIMITER",
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": "misshapen",
+}
+_FILE_OPTIONS = {
+    **_RECORD_OPTIONS,
+    "header": True,
+    "multiLine": True,
+    # Detecting the line end would rewrite line breaks inside notes. With LF fixed, a CRLF file
+    # leaves a CR on each last field, and its blank lines start with one.
+    "lineSep": "\n",
+    "comment": "\r",
+    # A pruned parse does not notice a wrong number of fields.
+    "columnPruning": False,
+    # Without this, a stream reads files repeatedly when a name holds a character such as "[".
+    "recursiveFileLookup": True,
+}
+
+
+def _file_name(spark: SparkSession, folder: str) -> str:
+    """SQL for the part of the URI in ``file`` below ``folder``; a plus sign in it is no space."""
     depth = len(re.findall("[^/]+", Folder(spark, folder).uri()))
-    relative = f"regexp_extract({uri}, '^(?:[^/]++/++){{{depth}}}(.*)')"
+    relative = f"regexp_extract(file, '^(?:[^/]++/++){{{depth}}}(.*)')"
     return f"url_decode(replace({relative}, '+', '%2B')) AS file_name"
 
 
-def _csv_options(quoted_line_breaks: bool) -> dict[str, object]:
-    return {
-        "header": True,
-        "escape": '"',
-        "multiLine": quoted_line_breaks,
-        # With a null token of its own, the parser keeps a quoted empty field as empty text.
-        "nullValue": "NULL",
-        # Detecting the line end would rewrite line breaks inside notes. With LF fixed, a CRLF file
-        # leaves a CR on each last field, and its blank lines start with one.
-        "lineSep": "\n",
-        "comment": "\r",
-        "unescapedQuoteHandling": "STOP_AT_DELIMITER",
-        "mode": "PERMISSIVE",
-        "columnNameOfCorruptRecord": "misshapen",
-        # A pruned parse does not notice a wrong number of fields.
-        "columnPruning": False,
-        # Without this, a stream reads files repeatedly when a name holds a character such as "[".
-        "recursiveFileLookup": True,
-    }
-
-
-def _field(name: str) -> str:
-    if name != REVIEW_COLUMNS[-1]:
-        return f"nullif({name}, 'null') AS {name}"
-    return f"{_last_field(name)} AS {name}"
-
-
 def _last_field(name: str) -> str:
+    """SQL for the value of a field that ends its line."""
     return (
-        f"CASE WHEN {name} IN ('null', '\\r', 'null\\r', 'NULL\\r') THEN NULL"
-        f" WHEN endswith({name}, '\\r') THEN left({name}, length({name}) - 1) ELSE {name} END"
+        rf"CASE WHEN {name} IN ('null', '\r', 'null\r', 'NULL\r') THEN NULL"
+        rf" WHEN endswith({name}, '\r') THEN left({name}, length({name}) - 1) ELSE {name} END"
     )
 
 
 def _whole_number(name: str) -> str:
-    """A plain decimal rounded half away from zero; null for other text or beyond 64 bits."""
+    """SQL for a plain decimal rounded half away from zero; null for other text or past 64 bits."""
     rounded = f"try_cast(try_cast({name} AS DECIMAL(20)) AS BIGINT)"
     return rf"if({name} RLIKE r'\A[+-]?[0-9]+(\.[0-9]+)?\z', {rounded}, NULL)"
 
 
-def _judge(fields: DataFrame, folder: str) -> DataFrame:
-    """Type each record's fields and give the bad records a ``reason``."""
+def _reason() -> str:
+    """SQL for why a record is bad. Only a record with a wrong number of fields is ``misshapen``."""
     commas = """regexp_count(regexp_replace(misshapen, '(?<![^,])(?:"[^"]*+")++', ''), ',')"""
-    reason = " ".join(
-        [
-            "CASE WHEN misshapen IS NOT NULL",
-            f"THEN if({commas} < {len(REVIEW_COLUMNS)}, 'too_few_fields', 'too_many_fields')",
-            *(
-                f"WHEN {n} IS NOT NULL AND {n}_value IS NULL THEN 'bad_{n}'"
-                for n in _NUMBER_COLUMNS
-            ),
-            "END AS reason",
-        ]
+    shape = f"if({commas} < {len(REVIEW_COLUMNS)}, 'too_few_fields', 'too_many_fields')"
+    numbers = (
+        f"WHEN {n} IS NOT NULL AND {n}_value IS NULL THEN 'bad_{n}'" for n in _NUMBER_COLUMNS
     )
+    return f"CASE WHEN misshapen IS NOT NULL THEN {shape} {' '.join(numbers)} END AS reason"
+
+
+def _validate(fields: DataFrame, folder: str) -> DataFrame:
+    """Type the text fields of each record of each ``file``, and give bad records a ``reason``."""
+    *inner, last = REVIEW_COLUMNS
+    values = [*(f"nullif({n}, 'null') AS {n}" for n in inner), f"{_last_field(last)} AS {last}"]
     rewritten = (
         f"to_csv(struct({', '.join(REVIEW_COLUMNS)}), map('escape', '\"',"
         " 'ignoreLeadingWhiteSpace', 'false', 'ignoreTrailingWhiteSpace', 'false'))"
     )
-    file_name = _file_name(fields.sparkSession, folder)
     return (
-        fields.selectExpr(file_name, *map(_field, REVIEW_COLUMNS), "misshapen")
+        fields.selectExpr(_file_name(fields.sparkSession, folder), *values, "misshapen")
         .selectExpr("*", *(f"{_whole_number(n)} AS {n}_value" for n in _NUMBER_COLUMNS))
-        .selectExpr("*", reason)
+        .selectExpr("*", _reason())
         .selectExpr(
             "file_name",
             *(f"{n}_value AS {n}" if n in _NUMBER_COLUMNS else n for n in REVIEW_COLUMNS),
@@ -101,23 +101,54 @@ def _judge(fields: DataFrame, folder: str) -> DataFrame:
     )
 
 
-def read_records(spark: SparkSession, folder: str, quoted_line_breaks: bool = True) -> DataFrame:
+def _listing(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+
+
+def _with_file(scan: DataFrame) -> DataFrame:
+    return scan.withColumn("file", F.col("_metadata.file_path"))
+
+
+def _split_fields(records: DataFrame) -> DataFrame:
+    """The fields of each ``record``, as the file reader would give them."""
+    # An empty field in front keeps the parser from taking a record for the start of a file, where
+    # it would drop a byte order mark.
+    schema = schema_of(schema_of(front=TEXT), _FIELDS).toDDL()
+    parsed = F.from_csv(F.concat(F.lit(","), "record"), schema, _RECORD_OPTIONS)
+    # Through a generator, each record is parsed once and not once per field.
+    fields = records.select("file", F.inline(F.array(parsed)))
+    return fields.withColumn("misshapen", F.expr("substring(misshapen, 2)")).drop("front")
+
+
+def read_records(
+    spark: SparkSession, folder: str, min_split_bytes: int = MIN_SPLIT_BYTES
+) -> DataFrame:
     """Every record of every landed file, typed, with a ``reason`` if Bronze would refuse it.
 
-    A file that may hold line breaks inside quotes has to be read from its start. If senders never
-    use them, turn ``quoted_line_breaks`` off and Spark splits large plain files among tasks.
+    Spark reads a file that may hold quoted line breaks in one task. Sharing a file among tasks takes
+    several times the work, so it is done only for plain files with over four cores' share of the
+    bytes, which would otherwise hold up the load.
     """
-    reader = spark.read.options(**_csv_options(quoted_line_breaks))
-    return _judge(reader.csv(folder, _FIELDS), folder)
+    whole = spark.read.options(**_FILE_OPTIONS).csv(folder, _FIELDS)
+    sizes = _listing(spark, folder).selectExpr("sum(length)", f"max(if({_PLAIN}, length, 0))")
+    total, largest = sizes.first()
+    limit = max(min_split_bytes, 4 * (total or 0) // spark.sparkContext.defaultParallelism)
+    if (largest or 0) <= limit:
+        return _validate(_with_file(whole), folder)
+
+    outsized = F.expr(f"{_PLAIN} AND _metadata.file_size > {limit}")
+    text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).where(outsized)
+    shared = _split_fields(large_csv.records_of(text))
+    return _validate(stack(_with_file(whole.where(~outsized)), shared), folder)
 
 
 def stream_records(spark: SparkSession, folder: str, max_files_per_batch: int) -> DataFrame:
-    """``read_records`` as a stream of the files that appear in ``folder``."""
+    """``read_records`` as a stream of the files that appear in ``folder``, each in one task."""
     # By default Spark passes over files a week older than the newest one; late files must load.
     reader = spark.readStream.options(
-        **_csv_options(True), maxFileAge="36500d", maxFilesPerTrigger=max_files_per_batch
+        **_FILE_OPTIONS, maxFileAge="36500d", maxFilesPerTrigger=max_files_per_batch
     )
-    return _judge(reader.csv(folder, _FIELDS), folder)
+    return _validate(_with_file(reader.csv(folder, _FIELDS)), folder)
 
 
 def good_records(records: DataFrame) -> DataFrame:
@@ -139,12 +170,11 @@ def file_yields(records: DataFrame) -> DataFrame:
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """Name and size of each landed file, from the listing alone."""
-    listing = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-    sizes = listing.selectExpr(_file_name(spark, folder), "length AS size_bytes")
+    listing, name = _listing(spark, folder), _file_name(spark, folder)
+    sizes = _with_file(listing).selectExpr(name, "length AS size_bytes")
     # A scan passes over files without bytes, so the names come from Spark's own listing.
-    uris = spark.createDataFrame(pa.table({"uri": pa.array(listing.inputFiles(), pa.string())}))
-    listed = uris.selectExpr(_file_name(spark, folder, "uri"))
-    return listed.join(sizes, "file_name", "left").fillna(0)
+    uris = spark.createDataFrame(pa.table({"file": pa.array(listing.inputFiles(), pa.string())}))
+    return uris.selectExpr(name).join(sizes, "file_name", "left").fillna(0)
 
 
 def inventory(spark: SparkSession, folder: str) -> DataFrame:
