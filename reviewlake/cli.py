@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import logging
 import os
 from collections.abc import Callable, Sequence
 
@@ -12,6 +13,7 @@ from reviewlake.plans import bronze, checks, enrichment, gold, silver
 from reviewlake.plans.catalog import Catalog
 from reviewlake.plans.first_load import build_lake
 from reviewlake.queries import all_queries
+from reviewlake.runtime import log
 from reviewlake.schemas import INPUTS
 from reviewlake.search import responses
 from reviewlake.search.index import WordIndex
@@ -151,4 +153,6 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    log.setLevel(logging.INFO)
     return args.run(Lake(build_session(), args.root), args) or 0

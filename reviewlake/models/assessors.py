@@ -108,9 +108,11 @@ def adjust_for_assessors(
     """
     cells = pin(
         star.fact.where(ON_SCALE)
+        .groupBy("wine_key", "taster_key")
+        .agg(F.count("*").alias("n"), *sums("points"))
         .join(star.wine.where("winery IS NOT NULL"), "wine_key")
         .groupBy("winery", "taster_key")
-        .agg(F.count("*").alias("n"), F.sum("points").alias("points"))
+        .agg(*sums("n", "points"))
     )
     mean = cells.selectExpr("sum(points) / sum(n)").first()[0] or 0.0
     cells = cells.withColumn("excess", F.col("points") - F.col("n") * mean)

@@ -2,45 +2,56 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from reviewlake.functions.vectors import each_dimension
+from reviewlake.functions.vectors import as_lists, as_matrix, each_dimension, unit_rows
+from reviewlake.operators.joins import rows_if_few
 from reviewlake.operators.lexicon import embedding_size, with_embedding, with_vector
 from reviewlake.operators.neighbors import nearest_others
 from reviewlake.runtime import pin
 from reviewlake.sources.lake import Lake
 
 
-def _as_features(notes: DataFrame) -> DataFrame:
-    return notes.withColumn("_raw", array_to_vector("vector"))
+def _find_centers(directions: DataFrame, count: int, seed: int) -> np.ndarray:
+    """Centers for distinct rows of ``direction``, each weighing its ``count``."""
+    if (few := rows_if_few(directions, count)) is not None:
+        return np.array(sorted(row.direction for row in few))
+    points = directions.select(array_to_vector("direction").alias("features"), "count")
+    kmeans = KMeans(weightCol="count", k=count, seed=seed, tol=2e-3, maxIter=50)
+    centers = kmeans.fit(points).clusterCenters()
+    if len(centers) < count:
+        # Among very few points, the usual seeding can come up with fewer centers than wanted.
+        centers = kmeans.setInitMode("random").fit(points).clusterCenters()
+    return np.array(centers)
 
 
 def train_styles(lake: Lake, notes: DataFrame, styles: int = 8, seed: int = 7) -> None:
     """Find style centers by k-means on the direction of each note's ``vector``, and store them."""
-    to_unit = Normalizer(inputCol="_raw", outputCol="_unit")
-    # Equal vectors enter once with a weight, so that copies of a note cannot seed two styles.
-    weighted = pin(notes.groupBy("vector").count())
-    kmeans = KMeans(
-        featuresCol="_unit",
-        predictionCol="_style",
-        weightCol="count",
-        k=styles,
-        seed=seed,
-        tol=2e-3,
-        maxIter=50,
-    )
-    model = PipelineModel([to_unit, kmeans.fit(to_unit.transform(_as_features(weighted)))])
-    model.write().overwrite().save(lake.path("models", "styles"))
+    length = F.expr("sqrt(aggregate(vector, 0D, (sum, x) -> sum + x * x))")
+    direction = F.expr("transform(vector, x -> float(x / length)) AS direction")
+    # Equal directions enter once, with a weight, so that copies of a note cannot seed two styles.
+    directions = pin(notes.withColumn("length", length).groupBy(direction).count())
+    centers = _find_centers(directions, styles, seed)
+    table = pa.table({"style": np.arange(len(centers)), "center": as_lists(centers)})
+    lake.table("models", "style_centers").replace(lake.spark.createDataFrame(table))
 
 
 def with_style(lake: Lake, notes: DataFrame) -> DataFrame:
-    """Add the ``style`` whose stored center is nearest to each note's ``vector``."""
-    styled = PipelineModel.load(lake.path("models", "styles")).transform(_as_features(notes))
-    return styled.selectExpr(*notes.columns, "bigint(_style) AS style")
+    """Add the ``style`` whose stored center is nearest to the direction of each ``vector``."""
+    stored = lake.table("models", "style_centers").read().toArrow()
+    centers = as_matrix(stored.sort_by("style")["center"])
+
+    @F.arrow_udf("bigint")
+    def nearest(vectors: pa.Array) -> pa.Array:
+        directions = unit_rows(as_matrix(vectors, centers.shape[1]))
+        return pa.array(((centers**2).sum(axis=1) - 2 * directions @ centers.T).argmin(axis=1))
+
+    return notes.withColumn("style", nearest("vector"))
 
 
 def sort_into_styles(

@@ -82,4 +82,6 @@ class Regression:
             corrections = lake.table("models", f"{self.name}/corrections").read()
             scored = scored.join(corrections, self.group, "left")
             prediction += F.coalesce("_correction", F.lit(0.0))
-        return scored.select(*(c for c in rows.columns if c != name), prediction.alias(name))
+        # The last digits depend on the order in which the training sums were added up.
+        steady = F.round(prediction, 6).alias(name)
+        return scored.select(*(column for column in rows.columns if column != name), steady)

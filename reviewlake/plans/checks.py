@@ -110,10 +110,7 @@ class CheckLog:
     def record(self, results: DataFrame) -> None:
         """Store ``results`` in place of whatever the log holds for their dates."""
         dated = results.withColumn("run_date", F.col("run_ts").cast("date"))
-        tasks = self._spark.sparkContext.defaultParallelism
-        writer = dated.repartition(tasks, "run_date").write.option(
-            "partitionOverwriteMode", "dynamic"
-        )
+        writer = dated.repartition(8, "run_date").write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self._folder.path, mode="overwrite", partitionBy="run_date")
 
     def read(self) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.functions.bands import NAMED_BANDS, PriceBands
-from reviewlake.functions.measures import measures
+from reviewlake.functions.measures import from_totals, measures, merged_totals, sums, totals
 from reviewlake.plans.enrichment import Scorer
 from reviewlake.runtime import spread
 from reviewlake.schemas import FAVOURABLE_POINTS, ON_SCALE
@@ -15,19 +15,26 @@ from reviewlake.sources.star import Star
 
 def winery_band_sentiment(star: Star, scorer: Scorer, bands: PriceBands = NAMED_BANDS) -> DataFrame:
     """Average sentiment beside average score per winery and price band."""
-    facts = scorer(spread(star.fact), "description", "sentiment")
-    return (
-        facts.select("wine_key", bands.label(), "points", "sentiment")
-        .join(star.wine, "wine_key")
-        .groupBy("winery", "price_band")
+    per_wine = (
+        scorer(spread(star.fact), "description", "sentiment")
+        .groupBy("wine_key", bands.label())
         .agg(
-            *measures("review_count"),
+            *totals(),
             F.expr("count_if(sentiment < 0) AS negative_notes"),
-            # Scores that cancel can leave a remainder whose sign depends on the order of the rows.
-            F.expr("if(abs(avg(sentiment)) <= 1e-12, 0D, avg(sentiment)) AS avg_sentiment"),
-            *measures("avg_points"),
+            F.expr("sum(sentiment) AS sentiment_sum"),
+            F.expr("count(sentiment) AS notes"),
         )
     )
+    mean = F.try_divide("sentiment_sum", "notes")
+    # Scores that cancel can leave a remainder whose sign depends on the order of the rows.
+    avg_sentiment = F.when(F.abs(mean) <= 1e-12, 0.0).otherwise(mean).alias("avg_sentiment")
+    counts = ("review_count", "negative_notes")
+    return (
+        per_wine.join(star.wine, "wine_key")
+        .groupBy("winery", "price_band")
+        .agg(*merged_totals(), *sums("negative_notes", "sentiment_sum", "notes"))
+        .select("winery", "price_band", *counts, avg_sentiment, *from_totals("avg_points"))
+    )
 
 
 def agreement_by_country(reviews: DataFrame, scorer: Scorer) -> DataFrame:

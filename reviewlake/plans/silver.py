@@ -23,7 +23,7 @@ from reviewlake.plans.dimensions import (
     stored_members,
     with_member_key,
 )
-from reviewlake.runtime import run_together, step
+from reviewlake.runtime import log, run_together, step
 from reviewlake.schemas import FACT_TABLE
 from reviewlake.sources.change_feed import Consumer, Delivery
 from reviewlake.sources.lake import Lake
@@ -121,6 +121,7 @@ def load_changes(lake: Lake, changes: DataFrame, salt: str = "") -> Delivery:
     with Consumer(lake, "silver", "change_id").take(inserts(changes)) as delivery:
         if delivery.row_count:
             load_batch(lake, delivery.rows, delivery.name, salt)
+    log.info("%d inserts loaded into Silver", delivery.row_count)
     return delivery
 
 

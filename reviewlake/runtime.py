@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import atexit
+import logging
 import tempfile
+import time
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -16,6 +18,8 @@ from pyspark.sql import functions as F
 
 T = TypeVar("T")
 
+log = logging.getLogger("reviewlake")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
@@ -87,13 +91,15 @@ class StepFailed(RuntimeError):
 
 @contextmanager
 def step(name: str) -> Iterator[None]:
-    """Name a part of a job, so that a failure reads like ``silver/dim_wine``."""
+    """Name a part of a job for the log, and so that a failure reads like ``silver/dim_wine``."""
+    start = time.monotonic()
     try:
         yield
     except StepFailed as inner:
         raise StepFailed(f"{name}/{inner.step}", inner.__cause__) from inner.__cause__
     except Exception as error:
         raise StepFailed(name, error) from error
+    log.info("%s done in %.1f s", name, time.monotonic() - start)
 
 
 def run_together(spark: SparkSession, steps: Mapping[str, Callable[[], T]]) -> dict[str, T]:

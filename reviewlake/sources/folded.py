@@ -39,15 +39,15 @@ class FoldedTable:
     ``fold`` must not care how its input was split or whether parts were folded before, as with
     sums, minima or top lists. Writing a batch then costs only that batch. Contributions are merged
     into a new base once there are ``merge_after`` of them and they make up a fifth of the bytes,
-    so all merging together rewrites each row a bounded number of times.
+    so a large base is seldom rewritten, and at the latest after ``max_contributions``.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, fold: Fold, merge_after: int = 16
-    ):
+    merge_after = 16
+    max_contributions = 1_000
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, fold: Fold):
         self.rows = BatchedTable(spark, path, schema)
         self._fold = fold
-        self._merge_after = merge_after
 
     def start_from(self, folded: DataFrame) -> None:
         """Give a table that has never been written its first content."""
@@ -62,11 +62,16 @@ class FoldedTable:
     def add(self, contribution: DataFrame, batch: str) -> DataFrame:
         """Apply a batch unless it has been applied, and return its contribution as stored."""
         if batch not in self.rows.batches():
-            if len(self.rows.parts()) > self._merge_after and self.rows.appended_share() >= 0.2:
+            if self._merge_is_due():
                 self.rows.rewrite(self.read())
             self.rows.put(contribution, batch)
         return self.rows.read_batches([batch])
 
+    def _merge_is_due(self) -> bool:
+        count = len(self.rows.parts())
+        worthwhile = count > self.merge_after and self.rows.appended_share() >= 0.2
+        return worthwhile or count > self.max_contributions
+
     def read(self) -> DataFrame:
         rows = self.rows.read()
         return rows if self.rows.parts().keys() in ({BASE}, {MERGED}) else self._fold(rows)

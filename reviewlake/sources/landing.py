@@ -125,9 +125,9 @@ def read_records(
 ) -> DataFrame:
     """Every record of every landed file, typed, with a ``reason`` if Bronze would refuse it.
 
-    Spark reads a file that may hold quoted line breaks in one task. Sharing a file among tasks takes
-    several times the work, so it is done only for plain files with over four cores' share of the
-    bytes, which would otherwise hold up the load.
+    Spark reads a file that may hold quoted line breaks in one task. Sharing a file among tasks
+    takes several times the work, so it is done only for plain files with over four cores' share of
+    the bytes, which would otherwise hold up the load.
     """
     whole = spark.read.options(**_FILE_OPTIONS).csv(folder, _FIELDS)
     sizes = _listing(spark, folder).selectExpr("sum(length)", f"max(if({_PLAIN}, length, 0))")

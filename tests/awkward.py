@@ -5,6 +5,7 @@ All names, handles and notes here are made up for the tests, and the damaged rec
 
 from __future__ import annotations
 
+import codecs
 import gzip
 import json
 from datetime import datetime, timedelta
@@ -52,12 +53,10 @@ def _note(random: Random) -> str | None:
     if random.random() < 0.25:
         return random.choice(ODD_NOTES)
     sentences = (
-        " ".join(
-            random.choices(WORDS, k=random.randint(1, 6))
-        ) + random.choice([". ", "!\n", "?", ""])
+        " ".join(random.choices(WORDS, k=random.randint(1, 6)))
         for _ in range(random.choice([1, 1, 2, 3, 40]))
     )
-    return "".join(sentences)
+    return "".join(sentence + random.choice([". ", "!\n", "?", ""]) for sentence in sentences)
 
 
 def review(random: Random) -> dict:
@@ -76,7 +75,7 @@ def _field(random: Random, value: object) -> str:
 
 
 def csv_file(random: Random, rows: list[dict], damaged_share: float = 0.0) -> bytes:
-    lines = [random.choice(["﻿id,country", "", "row_id"]) + ",rest"]
+    lines = [random.choice(["\ufeffid,country", "", "row_id"]) + ",rest"]
     for row in rows:
         fields = [_field(random, row.get(name)) for name in REVIEW_COLUMNS]
         if random.random() < damaged_share:
@@ -96,9 +95,8 @@ def _landing_files(random: Random) -> list[dict]:
         for day in range(6)
     }
     files["copy.csv.gz"] = gzip.compress(next(iter(files.values())))
-    files["blank-first.csv"] = b"\r\n\n" + csv_file(
-        random, [review(random)]
-    ).lstrip(b"\xef\xbb\xbf")
+    without_mark = csv_file(random, [review(random)]).removeprefix(codecs.BOM_UTF8)
+    files["blank-first.csv"] = b"\r\n\n" + without_mark
     files |= {"empty.csv": b"", "empty.csv.gz": gzip.compress(b""), "header.csv": b"id,country\n"}
     return [
         {"file_name": name, "landed_at": datetime(2025, 4, 8 + day, 11, 30), "file_bytes": content}

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from reviewlake.session import build_session
+from reviewlake.sources.folded import FoldedTable
 from reviewlake.sources.lake import Lake
 from tests import awkward
 from tests.support import AS_IF_LARGE
@@ -60,6 +61,12 @@ def as_if_large(configure):
     configure(AS_IF_LARGE)
 
 
+@pytest.fixture
+def merge_at_every_batch(monkeypatch):
+    """Have folded tables do at each batch what they otherwise do after hundreds."""
+    monkeypatch.setattr(FoldedTable, "max_contributions", 1)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

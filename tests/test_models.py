@@ -7,9 +7,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from reviewlake.models import assessors, predictions, word_vectors
+from reviewlake.models import assessors, character, predictions, word_vectors
 from reviewlake.queries import models as queries
-from reviewlake.schemas import DOUBLE, LONG, schema_of
+from reviewlake.schemas import DOUBLE, LONG, TEXT, schema_of
 from reviewlake.sources.dataset import read_star, read_table
 from tests import awkward, by_hand
 from tests.support import assert_same_rows, dicts, frame, grouped, stored, tuples
@@ -33,9 +33,8 @@ def test_predicted_points_beat_the_training_mean(spark, sample_dir):
     rows = dicts(queries.points_prediction(spark, sample_dir))
     assert len(rows) + len(earlier(sample_dir)) == len(stored(sample_dir, "bronze_reviews"))
     judged = list(filter(on_scale, rows))
-    actual, mean = column(judged, "points"), column(
-        filter(on_scale, earlier(sample_dir)), "points"
-    ).mean()
+    actual = column(judged, "points")
+    mean = column(filter(on_scale, earlier(sample_dir)), "points").mean()
     error = np.linalg.norm(column(judged, "predicted_points") - actual)
     assert error <= 0.85 * np.linalg.norm(mean - actual)
 
@@ -145,12 +144,9 @@ def test_closest_words_are_exact_for_the_whole_vocabulary(spark, data_dir):
     assert vectors.keys() == {term for term, count in holders.items() if count >= 20}
     found = grouped(sorted(tuples(word_vectors.closest_words(learned))), lambda row: row[0])
     for term, vector in vectors.items():
-        best = sorted(
-            (vector @ v for other, v in vectors.items() if other != term), reverse=True
-        )[:5]
-        assert [
-            vector @ vectors[neighbor] for _, _, neighbor, _ in found[term]
-        ] == pytest.approx(best)
+        cosines = {other: vector @ vectors[other] for other in vectors.keys() - {term}}
+        reached = [cosines[neighbor] for _, _, neighbor, _ in found[term]]
+        assert reached == pytest.approx(sorted(cosines.values(), reverse=True)[:5])
 
 
 def test_opinion_words_are_learned_to_be_alike(spark, sample_dir):
@@ -181,9 +177,18 @@ def test_styles_are_compact_and_all_used(spark, data_dir):
     centers = np.array([vectors[styles == style].mean(axis=0) for style in range(8)])
     distances = ((vectors[:, None] - centers) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == styles).mean() >= 0.95
-    assert ((vectors - centers[styles]) ** 2).sum() <= 0.8 * (
-        (vectors - vectors.mean(axis=0)) ** 2
-    ).sum()
+    spread_without_styles = ((vectors - vectors.mean(axis=0)) ** 2).sum()
+    assert ((vectors - centers[styles]) ** 2).sum() <= 0.8 * spread_without_styles
+
+
+@pytest.mark.parametrize("different", [1, 8, 9])
+def test_few_different_notes_use_as_many_styles_as_they_can(spark, lake, awkward_dir, different):
+    lexicon = read_table(spark, awkward_dir, "lexicon")
+    words = [word["term"] for word in stored(awkward_dir, "lexicon")[:different]]
+    texts = [*words, *[words[0]] * 500, f"{words[0]} {words[0]}"]
+    notes = frame(spark, schema_of(description=TEXT), ({"description": text} for text in texts))
+    styled = character.sort_into_styles(lake, notes, lexicon)
+    assert len(set(tuples(styled, "style"))) == min(different, 8)
 
 
 def test_similar_wines_are_nearly_the_most_similar(spark, data_dir):

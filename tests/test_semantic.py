@@ -23,10 +23,8 @@ def answer_by_hand(view, request):
     filters = [condition or {"dimension": None} for condition in request["filters"] or []]
     if request["dimensions"] is None or request["order_metric"] not in METRICS:
         return []
-    if not {
-        *request["dimensions"],
-        *(condition["dimension"] for condition in filters),
-    } <= DIMENSIONS:
+    named = {*request["dimensions"], *(condition["dimension"] for condition in filters)}
+    if not named <= DIMENSIONS:
         return []
 
     def mean(rows, name):
@@ -34,11 +32,10 @@ def answer_by_hand(view, request):
         return fmean(values) if values else None
 
     kept = (r for r in view if all(r[f["dimension"]] == f["equal_to"] is not None for f in filters))
+    by_values = grouped(kept, lambda row: tuple(row[name] for name in request["dimensions"]))
     groups = [
         (list(values), len(rows), mean(rows, "points"), mean(rows, "price"))
-        for values, rows in grouped(
-            kept, lambda r: tuple(r[d] for d in request["dimensions"])
-        ).items()
+        for values, rows in by_values.items()
         if len(rows) >= (request["min_reviews"] or 0)
     ]
     at = 1 + METRICS.index(request["order_metric"])

@@ -46,9 +46,9 @@ def pending(data_dir):
 def stored_rows(data_dir, dimension):
     countries = {row["country_key"]: row["country_name"] for row in stored(data_dir, "dim_country")}
     rows = stored(data_dir, dimension.table)
-    return [
-        r | {"country_name": countries.get(r["country_key"])} for r in rows
-    ] if dimension is REGION else rows
+    if dimension is REGION:
+        return [row | {"country_name": countries.get(row["country_key"])} for row in rows]
+    return rows
 
 
 def lowest_keys(data_dir, dimension):

@@ -19,7 +19,7 @@ from tests.support import assert_same_rows, database, frame, stored, tuples
 
 
 @pytest.fixture
-def feed(spark, tmp_path, awkward_dir):
+def feed(spark, tmp_path, awkward_dir, merge_at_every_batch):
     """Deliver a table in shuffled waves. Each but the first fails once, at the given writes."""
 
     def deliver(name, start, *failing_writes):

@@ -85,7 +85,8 @@ def test_a_folder_that_is_no_table_is_not_replaced(spark, tmp_path, rows):
 
 
 def test_merging_contributions_changes_no_result(spark, tmp_path, rows):
-    table = FoldedTable(spark, str(tmp_path), PAIR, adding(["key"], ["n"]), merge_after=2)
+    table = FoldedTable(spark, str(tmp_path), PAIR, adding(["key"], ["n"]))
+    table.merge_after = 2
     table.start_from(rows(("gone", 3)))
     for batch in range(6):
         for _ in range(2):
