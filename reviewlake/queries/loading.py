@@ -90,7 +90,7 @@ def incremental_run_with_checks(
     lake.bronze.reload(read_table(spark, data_dir, "bronze_reviews"))
     archive = _archive(spark, data_dir)
     options = bronze.LoadOptions(arrivals=archive)
-    _run_chain(LoadChain(lake, options, checks=checks.CHECKS, clock=lambda: now), archive)
+    _run_chain(LoadChain(lake, options, suite=checks.CHECKS, clock=lambda: now), archive)
     return checks.CheckLog(lake).read().select("check_name", "metric_value", "threshold", "status")
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from reviewlake.operators.changes import INSERT
 from reviewlake.sources.files import Folder
 from reviewlake.sources.lake import Lake
-from reviewlake.sources.tables import Table
+from reviewlake.sources.tables import BatchedTable, Table
 
 
 @dataclass(frozen=True)
@@ -83,3 +83,23 @@ class Consumer:
             progress = self._record(replace(progress, frozen_until=until, frozen_rows=count))
         yield Delivery(f"{self._name}-{progress.entry}", self._frozen.read(), progress.frozen_rows)
         self._record(_Progress(progress.entry, offset=progress.frozen_until))
+
+
+def for_new_batches(
+    lake: Lake, table: BatchedTable, consumer: str, apply: Callable[[DataFrame, str], object]
+) -> None:
+    """Call ``apply(rows, batch name)`` for each batch of ``table`` that ``consumer`` has not had.
+
+    A batch on which ``apply`` failed comes again first, under the same name.
+    """
+    log, origin = Folder(lake.spark, lake.path("consumers", consumer)), f"v{table.origin()}-"
+    marks = set(log.glob("v*"))
+    if not all(mark.startswith(origin) for mark in marks):
+        raise RuntimeError(f"{table.path} was reloaded since '{consumer}' began to read it")
+    pending = (batch for batch in table.batches() if f"{origin}{batch}.done" not in marks)
+    for batch in sorted(pending, key=lambda name: (f"{origin}{name}.begun" not in marks, name)):
+        name = f"{origin}{batch}"
+        if f"{name}.begun" not in marks:
+            log.write_text(f"{name}.begun", "")
+        apply(table.read_batches([batch]), name)
+        log.write_text(f"{name}.done", "")

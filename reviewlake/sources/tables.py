@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from reviewlake.runtime import pin
 from reviewlake.schemas import schema_of
 from reviewlake.sources.files import Folder
 
@@ -60,11 +61,14 @@ class Table:
         return self.spark.read.parquet(self.path)
 
     def replace(self, df: DataFrame) -> DataFrame:
-        """Replace rows and schema with those of ``df``, and return the table as stored."""
-        if not self.exists():
-            entries = Folder(self.spark, self.path).glob("[^._]*")
-            if any(not name.startswith("part-") for name in entries):
-                raise FileExistsError(f"{self.path} holds something other than a table")
+        """Replace rows and schema with those of ``df``, and return the table as stored.
+
+        The old rows go only once the new ones are computed, so a failing query costs nothing.
+        """
+        if self.exists():
+            df = pin(df)
+        elif not all(n.startswith("part-") for n in Folder(self.spark, self.path).glob("[^._]*")):
+            raise FileExistsError(f"{self.path} holds something other than a table")
         _write(df, self.path)
         return self.spark.read.schema(df.schema).parquet(self.path)
 

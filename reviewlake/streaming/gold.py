@@ -1,7 +1,8 @@
 """Gold tables kept current from each batch alone, without going back to earlier reviews.
 
 Each job keeps mergeable state beside its table. None uses a watermark: a review counts however
-late it comes, and neither batching nor order changes the result.
+late it comes, and neither batching nor order changes the result. ``start`` feeds a job from a
+stream; ``apply`` takes one named batch from any other source, such as a load chain.
 """
 
 from __future__ import annotations
@@ -67,14 +68,14 @@ class LiveWineryMetrics:
         return totals.groupBy(*gold.SUPPLIER).agg(*merged)
 
     def start(self, reviews: DataFrame, every: str | None = None) -> StreamingQuery:
-        narrow = _with_clean_names(reviews).select(
-            *gold.SUPPLIER, _wine_in(gold.SUPPLIER), "points", "price"
-        )
-        return start_stream(narrow, self._lake, "winery_metrics", self._apply, every)
+        narrow = reviews.select("country", "province", *WINE.names, "points", "price")
+        return start_stream(narrow, self._lake, "winery_metrics", self.apply, every)
 
-    def _apply(self, reviews: DataFrame, batch: str) -> None:
-        per_wine = reviews.groupBy(*gold.SUPPLIER, "wine").agg(
-            F.count("*").alias("copies"), *measures.totals()
+    def apply(self, reviews: DataFrame, batch: str) -> None:
+        per_wine = (
+            _with_clean_names(reviews)
+            .groupBy(*gold.SUPPLIER, _wine_in(gold.SUPPLIER))
+            .agg(F.count("*").alias("copies"), *measures.totals())
         )
         wines = with_balances(per_wine, self._wines, "wine", batch)
         totals = self._merge(wines.withColumnRenamed("appeared", "distinct_wines"))
@@ -106,7 +107,7 @@ class LivePriceBands:
         """Follow ``changes``. ``bronze``, the table before the first of them, is read only once."""
         if not self.table.exists():
             self._start_from(bronze)
-        return start_stream(changes, self._lake, "price_bands", self._apply, every)
+        return start_stream(changes, self._lake, "price_bands", self.apply, every)
 
     def _per_wine(self, reviews: DataFrame, weight: str) -> DataFrame:
         return (
@@ -129,7 +130,7 @@ class LivePriceBands:
         run_together(self._lake.spark, writes)
         self._publish()
 
-    def _apply(self, changes: DataFrame, batch: str) -> None:
+    def apply(self, changes: DataFrame, batch: str) -> None:
         net = net_changes(changes, REVIEW_COLUMNS).withColumn("review", digest(REVIEW_COLUMNS))
         reviews = with_balances(net.drop("description", "title"), self._reviews, "review", batch)
         wines = with_balances(self._per_wine(reviews, "gained"), self._wines, "wine", batch)
@@ -172,14 +173,16 @@ class LiveTopWines:
         return best.select(*self._ENTRY.names)
 
     def start(self, reviews: DataFrame, every: str | None = None) -> StreamingQuery:
+        narrow = reviews.select(
+            "id", "title", "country", "province", *WINE.names, "points", "price"
+        )
+        return start_stream(narrow, self._lake, "top_wines", self.apply, every)
+
+    def apply(self, reviews: DataFrame, batch: str) -> None:
         candidates = (
             _with_clean_names(reviews)
             .where((F.col("points") >= self._rules.min_points) & F.col("price").isNotNull())
             .withColumn("price_band", self._rules.bands.label())
-            .select(*(name for name in self._ENTRY.names if name != gold.BUCKET_RANK))
         )
-        return start_stream(candidates, self._lake, "top_wines", self._apply, every)
-
-    def _apply(self, candidates: DataFrame, batch: str) -> None:
         self._lists.add(self._best(candidates), batch)
         self.table.replace(self._lists.read())

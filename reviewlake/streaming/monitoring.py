@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from reviewlake.functions.clock import clock_hour
 from reviewlake.functions.measures import sums
 from reviewlake.operators.joins import stack
 from reviewlake.plans import checks
@@ -60,7 +61,7 @@ class LoadChecks:
 
     def start(self, bronze: DataFrame, every: str | None = None) -> StreamingQuery:
         narrow = bronze.select("id", "points", "price", "load_id", "loaded_at")
-        return start_stream(narrow, self._lake, "load_checks", self._apply, every)
+        return start_stream(narrow, self._lake, "load_checks", self.apply, every)
 
     def _new_first_rows(self, rows: DataFrame, batch: str) -> DataFrame:
         """The ids whose first row is in this batch, with the ``ousted`` load that had it before."""
@@ -72,7 +73,7 @@ class LoadChecks:
             .selectExpr(*_FIRST_ROW.names, "held.load_id AS ousted")
         )
 
-    def _apply(self, rows: DataFrame, batch: str) -> None:
+    def apply(self, rows: DataFrame, batch: str) -> None:
         with cached(rows):
             firsts = pin(self._new_first_rows(rows, batch))
             counted = rows.selectExpr(
@@ -102,29 +103,43 @@ class LoadChecks:
         self.alerts.append(unreported, batch)
 
 
+def _hour_edges(load_times: DataFrame) -> DataFrame:
+    """The first and the last ``loaded_at`` of each clock hour, with their ``row_count``."""
+    edges = load_times.groupBy(clock_hour("loaded_at")).agg(
+        F.expr("array(min(loaded_at), max(loaded_at)) AS times")
+    )
+    kept = load_times.join(
+        edges.selectExpr("explode(times) AS loaded_at"), "loaded_at", "left_semi"
+    )
+    return kept.groupBy("loaded_at").agg(*sums("row_count"))
+
+
 class IngestStalls:
     """The periods in which Bronze went without a load for more than ``max_hours``.
 
-    Spark's state store counts the rows of each load time. There is no watermark, since a late row
-    may still split or remove a stall.
+    A stall runs from the last load of one hour to the first of another, so the state is at most two
+    rows per hour however many loads there are. A late row may still split or remove a stall.
     """
 
     def __init__(self, lake: Lake, max_hours: float = checks.FRESHNESS.threshold):
         self._lake = lake
         self._max_hours = max_hours
+        schema = schema_of(loaded_at=TIME, row_count=LONG)
+        self._times = FoldedTable(lake.spark, lake.path("state", "stalls"), schema, _hour_edges)
         self.table = lake.monitoring("ingest_stalls")
 
     def start(self, bronze: DataFrame, every: str | None = None) -> StreamingQuery:
-        load_times = bronze.groupBy("loaded_at").count()
-        return start_stream(load_times, self._lake, "stalls", self._publish, every, "complete")
+        return start_stream(bronze.select("loaded_at"), self._lake, "stalls", self.apply, every)
 
-    def _publish(self, load_times: DataFrame, _batch: str) -> None:
-        stalls = with_load_gaps(pin(load_times)).where(F.col("gap_hours") > self._max_hours)
+    def apply(self, rows: DataFrame, batch: str) -> None:
+        load_times = pin(rows.groupBy("loaded_at").agg(F.count("*").alias("row_count")))
+        self._times.add(_hour_edges(load_times), batch)
+        stalls = with_load_gaps(self._times.read()).where(F.col("gap_hours") > self._max_hours)
         self.table.replace(
             stalls.selectExpr(
                 "previous_load AS stalled_since",
                 "loaded_at AS resumed_at",
                 "gap_hours",
-                "count AS resumed_rows",
+                "row_count AS resumed_rows",
             )
         )

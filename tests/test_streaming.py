@@ -86,7 +86,7 @@ def test_load_checks_alert_once_for_every_failure(lake, feed, expected):
 
 def test_stalls(lake, feed, expected):
     job = IngestStalls(lake)
-    feed("bronze_reviews", job.start, "/ingest_stalls", "/ingest_stalls")
+    feed("bronze_reviews", job.start, "/state/stalls/", "/ingest_stalls")
     assert_same_rows(job.table.read(), expected(streams.STREAM_INGEST_STALLS_SQL))
 
 

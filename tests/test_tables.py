@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reviewlake import runtime
 from reviewlake.schemas import LONG, TEXT, schema_of
-from reviewlake.sources.change_feed import Consumer
+from reviewlake.sources.change_feed import Consumer, for_new_batches
 from reviewlake.sources.folded import FoldedTable, adding
 from reviewlake.sources.tables import BatchedTable, Table
 from tests.support import assert_same_rows, frame, tuples
@@ -77,6 +77,14 @@ def test_a_reload_forgets_batches_and_keeps_the_old_version_readable(table, rows
     assert table.superseded() == [f"{table.path}/version=0"]
 
 
+def test_a_table_outlives_a_failing_query_and_may_be_read_by_its_replacement(lake, rows):
+    table = lake.gold("report")
+    stored = table.replace(rows(("a", 1)))
+    with pytest.raises(Exception, match="lost"):
+        table.replace(stored.selectExpr("if(n = 1, raise_error('lost'), n) AS n"))
+    assert tuples(table.replace(stored.selectExpr("n + 1 AS next"))) == [(2,)]
+
+
 def test_a_folder_that_is_no_table_is_not_replaced(spark, tmp_path, rows):
     (tmp_path / "notes.txt").write_text("keep")
     with pytest.raises(FileExistsError):
@@ -113,6 +121,20 @@ def test_a_consumer_gets_each_row_once_and_the_same_batch_after_a_failure(lake,
         assert delivery.row_count == 3
 
 
+def test_a_batch_that_broke_off_is_handed_over_again_before_any_other(lake, table, rows):
+    taken = []
+    table.append(rows(("first", 1)), "z")
+    with pytest.raises(ZeroDivisionError):
+        for_new_batches(lake, table, "reader", lambda *_: 1 / 0)
+    table.append(rows(("second", 2)), "a")
+    for _ in range(2):
+        for_new_batches(lake, table, "reader", lambda df, _: taken.extend(tuples(df)))
+    assert taken == [("first", 1), ("second", 2)]
+    table.reload(rows())
+    with pytest.raises(RuntimeError, match="reloaded"):
+        for_new_batches(lake, table, "reader", print)
+
+
 def test_checkpoints_go_to_the_configured_folder(spark):
     folder = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(folder.glob("*/rdd-*"))
