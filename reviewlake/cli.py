@@ -18,7 +18,8 @@ from reviewlake.schemas import INPUTS
 from reviewlake.search import responses
 from reviewlake.search.index import WordIndex
 from reviewlake.search.requests import InvalidRequest, parse_request, parse_requests
-from reviewlake.semantic.model import REVIEW_MODEL
+from reviewlake.search.scoring import IndexMissing
+from reviewlake.semantic.model import REVIEW_MODEL, UnknownField
 from reviewlake.semantic.requests import Request, answer
 from reviewlake.session import build_session
 from reviewlake.sources.lake import Lake
@@ -152,7 +153,14 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     log.setLevel(logging.INFO)
-    return args.run(Lake(build_session(), args.root), args) or 0
+    lake = Lake(build_session(), args.root)
+    if args.run not in (_build, _load, _follow, _query) and lake.is_empty():
+        parser.error(f"nothing has been loaded into {args.root}")
+    try:
+        return args.run(lake, args) or 0
+    except (UnknownField, IndexMissing) as problem:
+        parser.error(str(problem))

@@ -61,6 +61,9 @@ class Lake:
     def facts(self) -> BatchedTable:
         return self.silver[schemas.FACT_TABLE]
 
+    def is_empty(self) -> bool:
+        return not (self.bronze.batches() or self.facts.batches())
+
     def star(self) -> Star:
         return Star(lambda name: self.silver[name].read())
 
