@@ -71,13 +71,13 @@ def redundant_wines(star: Star) -> DataFrame:
     return losers.select("wine_key", "surviving_key")
 
 
-def consolidate_wines(lake: Lake, star: Star | None = None) -> None:
-    """Store ``star``, by default the lake's own, with one row per wine and its facts repointed.
+def consolidate_wines(lake: Lake) -> None:
+    """Leave one row per wine, the one with the lowest key, and repoint the facts to it.
 
     Facts keep the key they first had in ``old_wine_key``. They are written before the dimension
     shrinks, so a failure in between leaves no orphans.
     """
-    star = star or lake.star()
+    star = lake.star()
     redundant = broadcast_if_small(pin(redundant_wines(star)))
     first_key = F.coalesce(
         *(key for key in ("old_wine_key", "wine_key") if key in star.fact.columns)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.functions.keys import empty_as_null, member_key
-from reviewlake.operators.joins import join_alike, stack
+from reviewlake.operators.joins import broadcast_if_small, join_alike, stack
 from reviewlake.operators.ranking import ascending, with_row_number
 from reviewlake.runtime import pin
 from reviewlake.sources.star import Star
@@ -94,22 +94,25 @@ def resolve_members(
     batch's members before anything is grouped, so a small batch never shuffles a large dimension.
     """
     key, names = dimension.key, dimension.names
-    wanted, stored = members(reviews, dimension), stored_members(star, dimension)
+    wanted, stored = pin(members(reviews, dimension)), stored_members(star, dimension)
+    known = join_alike(stored, broadcast_if_small(wanted), names, "left_semi")
     resolved = (
-        stack(wanted, join_alike(stored, wanted, names, "left_semi"))
+        stack(wanted, known)
         .groupBy(*names)
         .agg(F.min(key).alias(key))
         .withColumn("is_new", F.isnull(key))
         .withColumn(key, F.coalesce(key, member_key(names, salt)))
     )
+    stored_keys = star.table(dimension.table).select(key)
     # Among billions of members two hashes can meet. The new members involved are hashed again.
     for attempt in count(1):
         resolved = pin(resolved)
+        lookup = broadcast_if_small(resolved)
         new_keys = resolved.where("is_new").select(key)
-        taken = star.table(dimension.table).select(key).join(new_keys, key, "left_semi")
+        taken = stored_keys.join(lookup.where("is_new"), key, "left_semi")
         clashes = stack(new_keys, taken).groupBy(key).count().where("count > 1")
         if clashes.isEmpty():
-            return resolved
+            return lookup
         other_key = F.when(F.expr("is_new AND count > 1"), member_key(names, f"{salt}#{attempt}"))
         resolved = join_alike(resolved, clashes, [key], "left")
         resolved = resolved.withColumn(key, F.coalesce(other_key, key)).drop("count")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from reviewlake.functions.keys import id_key, member_key
 from reviewlake.operators.changes import inserts
-from reviewlake.operators.joins import broadcast_if_small
 from reviewlake.plans.dimensions import (
     COUNTRY,
     DIMENSIONS,
@@ -62,15 +61,13 @@ def rebuild_dimensions(
     _store_members(lake, keyed, lambda dimension, rows: lake.silver[dimension.table].reload(rows))
 
 
-def rebuild_star(lake: Lake, reviews: DataFrame | None = None) -> None:
-    """Empty and refill all five tables from ``reviews``, by default the lake's Bronze table.
+def rebuild_star(lake: Lake) -> None:
+    """Empty and refill all five tables from Bronze.
 
     Every review becomes one fact with a key of its own. Those keys have gaps: handing them out
     during the scan spares the widest table a sort.
     """
-    includes: Collection[str] = ()
-    if reviews is None:
-        reviews, includes = lake.bronze.read(), lake.bronze.batches()
+    reviews, includes = lake.bronze.read(), lake.bronze.batches()
     rebuild_dimensions(lake, reviews)
     star = lake.star()
     facts = in_silver_terms(reviews).withColumn("review_key", F.monotonically_increasing_id() + 1)
@@ -105,10 +102,9 @@ def load_batch(lake: Lake, reviews: DataFrame, batch: str, salt: str = "") -> No
     if batch in lake.facts.batches():
         return
     keyed = merge_dimensions(lake, reviews, batch, salt=salt)
-    lookups = _for_each(lake, FACT_DIMENSIONS, lambda d: broadcast_if_small(keyed[d]))
     facts = in_silver_terms(reviews).withColumn("review_key", id_key("id"))
-    for dimension, members in lookups.items():
-        facts = with_member_key(facts, members, dimension)
+    for dimension in FACT_DIMENSIONS:
+        facts = with_member_key(facts, keyed[dimension], dimension)
     with step(FACT_TABLE):
         lake.facts.put(facts, batch)
 

@@ -17,7 +17,8 @@ from reviewlake.sources.lake import Lake
 
 def governance_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published taster dimension as the owner, an analyst and a caller without role read it."""
-    lake = Lake.new(spark).import_star(read_star(spark, data_dir), "dim_taster")
+    lake = Lake.new(spark)
+    lake.silver["dim_taster"].reload(read_table(spark, data_dir, "dim_taster"))
     catalog = Catalog(lake, f"lake_{uuid.uuid4().hex[:12]}").publish()
     return stack(
         *(

@@ -13,10 +13,10 @@ from reviewlake.plans.enrichment import Enricher, lexicon_sentiment
 from reviewlake.plans.first_load import build_lake
 from reviewlake.queries import sql
 from reviewlake.runtime import new_folder
-from reviewlake.schemas import ENRICHMENT, REVIEW_COLUMNS
+from reviewlake.schemas import ENRICHMENT, REVIEW_COLUMNS, STAR
 from reviewlake.sources import landing
 from reviewlake.sources.change_feed import Consumer
-from reviewlake.sources.dataset import read_star, read_table
+from reviewlake.sources.dataset import lake_over, read_table
 from reviewlake.sources.lake import Lake
 from reviewlake.sources.replay import replay_files, restore_files
 from reviewlake.streaming.loads import LoadChain, start_ingest
@@ -77,7 +77,7 @@ def initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Gold price-band table after streaming the files into the existing star."""
-    lake = Lake.new(spark).import_star(read_star(spark, data_dir))
+    lake = lake_over(spark, data_dir, *STAR)
     _run_chain(LoadChain(lake), _archive(spark, data_dir))
     return lake.gold("price_band_metrics").read()
 
@@ -86,8 +86,7 @@ def incremental_run_with_checks(
     spark: SparkSession, data_dir: str, now: datetime = datetime(2025, 4, 22, 12)
 ) -> DataFrame:
     """The last results of the checks that follow each streamed load into an existing lake."""
-    lake = Lake.new(spark).import_star(read_star(spark, data_dir))
-    lake.bronze.reload(read_table(spark, data_dir, "bronze_reviews"))
+    lake = lake_over(spark, data_dir, "bronze_reviews", *STAR)
     archive = _archive(spark, data_dir)
     options = bronze.LoadOptions(arrivals=archive)
     _run_chain(LoadChain(lake, options, suite=checks.CHECKS, clock=lambda: now), archive)

@@ -13,7 +13,7 @@ from reviewlake.plans import enrichment, sentiment
 from reviewlake.queries import sql
 from reviewlake.runtime import spread
 from reviewlake.search.meaning import note_vectors
-from reviewlake.sources.dataset import read_star, read_table
+from reviewlake.sources.dataset import lake_over, read_star, read_table
 from reviewlake.sources.lake import Lake
 
 
@@ -27,8 +27,7 @@ def _sentiment(spark: SparkSession, data_dir: str) -> enrichment.Scorer:
 
 def bronze_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze after it has been widened by a summary and a sentiment score for every note."""
-    lake = Lake.new(spark)
-    lake.bronze.reload(read_table(spark, data_dir, "bronze_reviews"))
+    lake = lake_over(spark, data_dir, "bronze_reviews")
     enrichment.enrich_bronze(lake, enrichment.Enricher(_sentiment(spark, data_dir)))
     return lake.bronze.read().drop("file_name")
 

@@ -13,8 +13,8 @@ from reviewlake.operators.joins import stack
 from reviewlake.plans import cleanup, silver
 from reviewlake.plans.dimensions import COUNTRY, REGION, TASTER, WINE, Dimension
 from reviewlake.queries import sql
-from reviewlake.schemas import FACT_TABLE, LONG, schema_of
-from reviewlake.sources.dataset import read_star, read_table
+from reviewlake.schemas import FACT_TABLE, LONG, STAR, schema_of
+from reviewlake.sources.dataset import lake_over, read_table
 from reviewlake.sources.lake import Lake
 from reviewlake.sources.replay import replay_rows
 from reviewlake.sources.tables import BASE, BatchedTable
@@ -33,7 +33,7 @@ def _built(spark: SparkSession, data_dir: str, *dimensions: Dimension) -> Lake:
 
 
 def _merged(spark: SparkSession, data_dir: str, *dimensions: Dimension) -> Lake:
-    lake = Lake.new(spark).import_star(read_star(spark, data_dir), *(d.table for d in dimensions))
+    lake = lake_over(spark, data_dir, *(dimension.table for dimension in dimensions))
     batch = inserts(read_table(spark, data_dir, "bronze_changes"))
     silver.merge_dimensions(lake, batch, "changes", dimensions)
     return lake
@@ -49,8 +49,8 @@ def _flag_added(table: BatchedTable, name: str = "is_new") -> DataFrame:
 
 def silver_full_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts of a star rebuilt from Bronze, with the attributes that their keys reach."""
-    lake = Lake.new(spark)
-    silver.rebuild_star(lake, read_table(spark, data_dir, "bronze_reviews"))
+    lake = lake_over(spark, data_dir, "bronze_reviews")
+    silver.rebuild_star(lake)
     star = lake.star()
     return star.describe(star.fact).select(*_DESCRIBED_FACT)
 
@@ -121,7 +121,7 @@ def merge_dim_wine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts that the pending inserts add to the stored star, with their attributes."""
-    lake = Lake.new(spark).import_star(read_star(spark, data_dir))
+    lake = lake_over(spark, data_dir, *STAR)
     silver.load_changes(lake, read_table(spark, data_dir, "bronze_changes"))
     new_wines = lake.silver[WINE.table].read(excluding=BASE).selectExpr(
         "wine_key", "true AS is_new"
@@ -146,7 +146,7 @@ def fact_append_hash_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_silver_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each table of the star grows while it follows the change stream."""
-    lake = Lake.new(spark).import_star(read_star(spark, data_dir))
+    lake = lake_over(spark, data_dir, *STAR)
     changes = read_table(spark, data_dir, "bronze_changes")
     replay_rows(changes, "change_id", partial(start_silver_sync, lake))
     return stack(
@@ -206,7 +206,7 @@ QUALIFY id IS NULL OR 1 = row_number() OVER (
 
 def fact_clear_invalid_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after an update that turns zero and negative prices into missing ones."""
-    lake = Lake.new(spark).import_star(read_star(spark, data_dir), FACT_TABLE)
+    lake = lake_over(spark, data_dir, FACT_TABLE)
     cleanup.clear_invalid_prices(lake)
     return lake.facts.read()
 
@@ -218,7 +218,7 @@ SELECT * REPLACE (CASE WHEN price > 0 THEN price END AS price) FROM fact_wine_re
 
 def fact_delete_off_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after deleting the rows that fail the range check on points."""
-    lake = Lake.new(spark).import_star(read_star(spark, data_dir), FACT_TABLE)
+    lake = lake_over(spark, data_dir, FACT_TABLE)
     cleanup.delete_off_scale_facts(lake)
     return lake.facts.read()
 
@@ -230,8 +230,8 @@ SELECT * FROM fact_wine_review WHERE points IS NULL OR points BETWEEN 80 AND 100
 
 def dim_wine_consolidate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts after merging wines that were stored under several keys, with both keys."""
-    lake = Lake.new(spark)
-    cleanup.consolidate_wines(lake, read_star(spark, data_dir))
+    lake = lake_over(spark, data_dir, FACT_TABLE, WINE.table)
+    cleanup.consolidate_wines(lake)
     return lake.facts.read().select("review_key", "old_wine_key", "wine_key", "points", "price")
 
 

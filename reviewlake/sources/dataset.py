@@ -7,14 +7,28 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlake.schemas import INPUTS
+from reviewlake.sources.lake import Lake
 from reviewlake.sources.star import Star
 
 
+def _path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The file or folder ``<name>.parquet`` under its declared schema."""
-    return spark.read.schema(INPUTS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(INPUTS[name]).parquet(_path(data_dir, name))
 
 
 def read_star(spark: SparkSession, data_dir: str) -> Star:
     """The star whose five tables lie in ``data_dir``."""
     return Star(partial(read_table, spark, data_dir))
+
+
+def lake_over(spark: SparkSession, data_dir: str, *names: str) -> Lake:
+    """A new lake that starts from the named Bronze and star tables, without copying them."""
+    lake = Lake.new(spark)
+    tables = {"bronze_reviews": lake.bronze, **lake.silver}
+    for name in names:
+        tables[name].attach(_path(data_dir, name))
+    return lake

@@ -22,9 +22,9 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._system.exists(self._entry(name))
 
-    def size(self, name: str) -> int:
-        """The bytes in a file, or in all files below a folder."""
-        return self._system.getContentSummary(self._entry(name)).getLength()
+    def size(self) -> int:
+        """The bytes in all files below the folder."""
+        return self._system.getContentSummary(self._path_class(self.path)).getLength()
 
     def create(self) -> Folder:
         """Make the folder if it is missing."""

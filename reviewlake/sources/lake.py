@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from functools import cached_property, partial
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
 from reviewlake import schemas
-from reviewlake.runtime import new_folder, run_together
+from reviewlake.runtime import new_folder
 from reviewlake.sources.star import Star
 from reviewlake.sources.tables import BatchedTable, Table
 
@@ -66,12 +66,3 @@ class Lake:
 
     def star(self) -> Star:
         return Star(lambda name: self.silver[name].read())
-
-    def import_star(self, star: Star, *names: str) -> Lake:
-        """Fill the named Silver tables, by default all five, from a star that exists elsewhere."""
-        copies = {
-            name: partial(self.silver[name].reload, star.table(name))
-            for name in names or schemas.STAR
-        }
-        run_together(self.spark, copies)
-        return self

@@ -87,6 +87,7 @@ class BatchedTable:
         self.path = path
         self._declared = schema
         self._folder = Folder(spark, path)
+        self._manifests = {0: {"origin": 0, "includes": []}}
 
     @property
     def schema(self) -> StructType:
@@ -107,7 +108,9 @@ class BatchedTable:
         return [0, *sorted(int(name.split("/")[0].removeprefix("version=")) for name in complete)]
 
     def location(self) -> str:
-        """The folder of the current version."""
+        """The folder that holds all current rows."""
+        if "attached" in self._manifest():
+            raise ValueError(f"{self.path} has attached rows; rewrite it to bring them together")
         return Folder(self.spark, f"{self.path}/version={self.versions()[-1]}").create().path
 
     def superseded(self) -> list[str]:
@@ -119,14 +122,17 @@ class BatchedTable:
         """The committed batches of a version, by default the current, with their folders."""
         version = self.versions()[-1] if version is None else version
         markers = self._folder.glob(f"version={version}/batch=*/{_COMMITTED}")
-        folders = (marker.removesuffix(f"/{_COMMITTED}") for marker in markers)
-        return {folder.split("/batch=")[1]: folder for folder in folders}
+        folders = (f"{self.path}/{marker.removesuffix(f'/{_COMMITTED}')}" for marker in markers)
+        own = {folder.rsplit("/batch=", 1)[1]: folder for folder in folders}
+        attached = self._manifest(version).get("attached")
+        return own | {BASE: attached} if attached else own
 
-    def _manifest(self) -> dict:
-        version = self.versions()[-1]
-        if not version:
-            return {"origin": 0, "includes": []}
-        return json.loads(self._folder.read_text(f"version={version}/{_MANIFEST}"))
+    def _manifest(self, version: int | None = None) -> dict:
+        version = self.versions()[-1] if version is None else version
+        if version not in self._manifests:
+            text = self._folder.read_text(f"version={version}/{_MANIFEST}")
+            self._manifests[version] = json.loads(text)
+        return self._manifests[version]
 
     def origin(self) -> int:
         """The version with which the table last started over. Batch names count from there."""
@@ -138,14 +144,14 @@ class BatchedTable:
 
     def appended_share(self) -> float:
         """The share of the current version's bytes that was appended after it began."""
-        parts = self.parts()
-        first = sum(self._folder.size(parts[name]) for name in (BASE, MERGED) if name in parts)
-        return 1 - first / self._folder.size(f"version={self.versions()[-1]}") if parts else 0.0
+        sizes = {name: Folder(self.spark, folder).size() for name, folder in self.parts().items()}
+        appended = sum(size for name, size in sizes.items() if name not in (BASE, MERGED))
+        return appended / sum(sizes.values()) if appended else 0.0
 
     def _read(self, folders: Collection[str]) -> DataFrame:
         if not folders:
             return conform(self.spark.range(1).select().limit(0), self.schema)
-        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{f}" for f in folders))
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
     def read(self, *, version: int | None = None, excluding: str | None = None) -> DataFrame:
         """The rows of a version, optionally as they were before its batch ``excluding``."""
@@ -169,17 +175,25 @@ class BatchedTable:
         if batch not in self.batches():
             self.put(df, batch)
 
-    def _start_version(self, df: DataFrame, batch: str, includes: Collection[str]) -> None:
-        # The number of a version that was never completed is not used again.
+    def _next_version(self) -> int:
+        """A number past all versions, also those that were never completed."""
         begun = (int(name.removeprefix("version=")) for name in self._folder.glob("version=*"))
-        version = max(begun, default=0) + 1
-        manifest = {
-            "origin": version if batch == BASE else self.origin(),
-            "includes": sorted(includes),
-        }
-        _write(conform(df, self.schema), f"{self.path}/version={version}/batch={batch}")
+        return max(begun, default=0) + 1
+
+    def _complete(self, version: int, **manifest: object) -> None:
         self._folder.write_text(f"version={version}/{_MANIFEST}", json.dumps(manifest))
 
+    def _start_version(self, df: DataFrame, batch: str, includes: Collection[str]) -> None:
+        version = self._next_version()
+        _write(conform(df, self.schema), f"{self.path}/version={version}/batch={batch}")
+        origin = version if batch == BASE else self.origin()
+        self._complete(version, origin=origin, includes=sorted(includes))
+
+    def attach(self, path: str) -> None:
+        """Start over from the Parquet table at ``path``, which is neither copied nor changed."""
+        version = self._next_version()
+        self._complete(version, origin=version, includes=[], attached=path)
+
     def reload(self, df: DataFrame, includes: Collection[str] = ()) -> None:
         """Empty and refill the table. ``includes`` names the batches that ``df`` accounts for."""
         self._start_version(df, BASE, includes)

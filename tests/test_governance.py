@@ -39,7 +39,8 @@ def test_masked_columns_are_never_read(spark, awkward_dir):
 
 
 def test_the_catalog_documents_masks_and_follows_the_lake(spark, lake, star):
-    lake.import_star(star)
+    for name, table in lake.silver.items():
+        table.reload(star.table(name))
     lake.bronze.append(frame(spark, BRONZE, [{"taster_name": "Ana"}]), "first")
     catalog = Catalog(lake, "cellar").publish()
     assert spark.catalog.getDatabase("cellar_gold").description == LAYER_COMMENTS["gold"]

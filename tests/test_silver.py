@@ -11,7 +11,7 @@ from reviewlake.plans import cleanup, silver
 from reviewlake.plans.dimensions import COUNTRY, REGION, TASTER, WINE
 from reviewlake.queries import silver as queries
 from reviewlake.schemas import REVIEW, STAR
-from reviewlake.sources.dataset import read_star, read_table
+from reviewlake.sources.dataset import lake_over, read_table
 from reviewlake.sources.lake import Lake
 from tests import by_hand
 from tests.faults import write_fails
@@ -156,10 +156,9 @@ def test_batching_does_not_change_the_star(spark, lake, awkward_dir):
     assert_same_star(lake, whole)
 
 
-def test_a_load_that_broke_off_ends_like_a_clean_one(spark, lake, awkward_dir):
-    changes, clean = read_table(spark, awkward_dir, "bronze_changes"), Lake.new(spark)
-    for each in (lake, clean):
-        each.import_star(read_star(spark, awkward_dir))
+def test_a_load_that_broke_off_ends_like_a_clean_one(spark, awkward_dir):
+    changes = read_table(spark, awkward_dir, "bronze_changes")
+    lake, clean = (lake_over(spark, awkward_dir, *STAR) for _ in range(2))
     silver.load_changes(clean, changes)
     for table in ("dim_country", "dim_region", "fact_wine_review"):
         with write_fails(table) as failure:
@@ -187,13 +186,11 @@ def test_rewriting_bronze_neither_hides_nor_repeats_a_batch(spark, lake, loaded_
     assert sorted(tuples(lake.facts.read(), "review_title")) == [("first",), ("second",)]
 
 
-def test_consolidating_leaves_one_row_per_wine_no_new_orphans_and_nothing_to_do(
-    spark, lake, awkward_dir
-):
+def test_consolidating_leaves_one_row_per_wine_no_new_orphans_and_nothing_to_do(spark, awkward_dir):
     def orphans():
         return lake.facts.read().join(lake.star().wine, "wine_key", "left_anti").count()
 
-    lake.import_star(read_star(spark, awkward_dir))
+    lake = lake_over(spark, awkward_dir, *STAR)
     before = orphans()
     cleanup.consolidate_wines(lake)
     facts = tuples(lake.facts.read())

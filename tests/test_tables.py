@@ -77,6 +77,19 @@ def test_a_reload_forgets_batches_and_keeps_the_old_version_readable(table, rows
     assert table.superseded() == [f"{table.path}/version=0"]
 
 
+def test_an_attached_table_grows_and_is_rewritten_while_its_source_stays(lake, table, rows):
+    source = lake.gold("elsewhere")
+    source.replace(rows(("a", 1)))
+    table.attach(source.path)
+    table.append(rows(("b", 2)), "more")
+    assert_same_rows(table.read(), [("a", 1), ("b", 2)])
+    assert 0 < table.appended_share() < 1
+    with pytest.raises(ValueError, match="attached"):
+        table.location()
+    table.delete(F.col("n") == 1)
+    assert tuples(table.read()) == [("b", 2)] and tuples(source.read()) == [("a", 1)]
+
+
 def test_a_table_outlives_a_failing_query_and_may_be_read_by_its_replacement(lake, rows):
     table = lake.gold("report")
     stored = table.replace(rows(("a", 1)))
