@@ -120,25 +120,37 @@ def _split_fields(records: DataFrame) -> DataFrame:
     return fields.withColumn("misshapen", F.expr("substring(misshapen, 2)")).drop("front")
 
 
+def since_first_unknown(spark: SparkSession, folder: str, known: DataFrame) -> str:
+    """A condition on files that holds from the oldest one whose ``file_name`` is not ``known``."""
+    modified = "unix_micros(_metadata.file_modification_time)"
+    listed = _with_file(_listing(spark, folder)).selectExpr(
+        _file_name(spark, folder), f"{modified} AS at"
+    )
+    oldest = listed.join(known, "file_name", "left_anti").agg(F.min("at")).first()[0]
+    return "false" if oldest is None else f"{modified} >= {oldest}"
+
+
 def read_records(
-    spark: SparkSession, folder: str, min_split_bytes: int = MIN_SPLIT_BYTES
+    spark: SparkSession, folder: str, files: str = "true", min_split_bytes: int = MIN_SPLIT_BYTES
 ) -> DataFrame:
-    """Every record of every landed file, typed, with a ``reason`` if Bronze would refuse it.
+    """Every record of the landed files, typed, with a ``reason`` if Bronze would refuse it.
+
+    ``files`` is a condition on ``_metadata``; files that fail it are not opened.
 
     Spark reads a file that may hold quoted line breaks in one task. Sharing a file among tasks
     takes several times the work, so it is done only for plain files with over four cores' share of
     the bytes, which would otherwise hold up the load.
     """
-    whole = spark.read.options(**_FILE_OPTIONS).csv(folder, _FIELDS)
-    sizes = _listing(spark, folder).selectExpr("sum(length)", f"max(if({_PLAIN}, length, 0))")
-    total, largest = sizes.first()
+    whole = spark.read.options(**_FILE_OPTIONS).csv(folder, _FIELDS).where(files)
+    listing = _listing(spark, folder).where(files)
+    total, largest = listing.selectExpr("sum(length)", f"max(if({_PLAIN}, length, 0))").first()
     limit = max(min_split_bytes, 4 * (total or 0) // spark.sparkContext.defaultParallelism)
     if (largest or 0) <= limit:
         return _validate(_with_file(whole), folder)
 
     outsized = F.expr(f"{_PLAIN} AND _metadata.file_size > {limit}")
-    text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).where(outsized)
-    shared = _split_fields(large_csv.records_of(text))
+    text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).where(files)
+    shared = _split_fields(large_csv.records_of(text.where(outsized)))
     return _validate(stack(_with_file(whole.where(~outsized)), shared), folder)
 
 
