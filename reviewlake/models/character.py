@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlake.functions.vectors import as_lists, as_matrix, each_dimension, unit_rows
+from reviewlake.functions.vectors import as_lists, as_matrix, each_dimension, unit, unit_rows
 from reviewlake.operators.joins import rows_if_few
 from reviewlake.operators.lexicon import embedding_size, with_embedding, with_vector
 from reviewlake.operators.neighbors import nearest_others
@@ -32,10 +32,9 @@ def _find_centers(directions: DataFrame, count: int, seed: int) -> np.ndarray:
 
 def train_styles(lake: Lake, notes: DataFrame, styles: int = 8, seed: int = 7) -> None:
     """Find style centers by k-means on the direction of each note's ``vector``, and store them."""
-    length = F.expr("sqrt(aggregate(vector, 0D, (sum, x) -> sum + x * x))")
-    direction = F.expr("transform(vector, x -> float(x / length)) AS direction")
     # Equal directions enter once, with a weight, so that copies of a note cannot seed two styles.
-    directions = pin(notes.withColumn("length", length).groupBy(direction).count())
+    direction = unit("vector").cast("array<float>").alias("direction")
+    directions = pin(notes.groupBy(direction).count())
     centers = _find_centers(directions, styles, seed)
     table = pa.table({"style": np.arange(len(centers)), "center": as_lists(centers)})
     lake.table("models", "style_centers").replace(lake.spark.createDataFrame(table))
