@@ -27,13 +27,16 @@ def join_alike(
 
 
 def broadcast_if_small(kept: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Measure flat rows that are pinned or stored, and mark them for broadcast if they fit.
+    """Measure rows that are pinned or stored, and mark them for broadcast if they fit.
 
     Spark learns the size of a computed table only after it has shuffled both sides of a join, so
     this spares the large side its shuffle. Beyond ``max_bytes`` the join is planned as usual.
+    Columns may be plain values or arrays of numbers.
     """
     texts = (name for name, kind in kept.dtypes if kind in ("string", "binary"))
     widths = [f"{16 * len(kept.columns)}L", *(f"coalesce(octet_length(`{n}`), 0)" for n in texts)]
+    arrays = (name for name, kind in kept.dtypes if kind.startswith("array"))
+    widths += [f"8L * coalesce(array_size(`{name}`), 0)" for name in arrays]
     size = kept.selectExpr(f"sum({' + '.join(widths)})").first()[0] or 0
     return F.broadcast(kept) if size <= max_bytes else kept
 

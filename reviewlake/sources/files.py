@@ -5,8 +5,23 @@ from __future__ import annotations
 import re
 import uuid
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
+# Object stores that Hadoop and Arrow know under different schemes.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+
+def arrow_uri(uri: str) -> str:
+    """A Hadoop URI as Arrow spells it."""
+    scheme, _, rest = uri.partition(":")
+    return f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}"
+
+
+def reach_from_task(uri: str) -> tuple[FileSystem, str]:
+    """The file system and path of ``Folder.uri()`` for Python tasks, which have no JVM to ask."""
+    return FileSystem.from_uri(arrow_uri(uri))
+
 
 class Folder:
     """A folder whose entries are addressed by relative name."""
