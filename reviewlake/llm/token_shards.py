@@ -16,7 +16,7 @@ import os
 import uuid
 from array import array
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from itertools import batched, chain
 from typing import NamedTuple
 
 import numpy as np
@@ -36,6 +36,7 @@ from reviewlake.sources.files import Folder, reach_from_task
 
 MAGIC = b"S8BIDS01"
 _SECTIONS = 6
+_MARKER = " \x01 "
 _FRAMES_PER_READING_TASK = 16
 _FRAME_FIELDS = "shard long, file string, offset long, length long, n_tokens long"
 
@@ -72,15 +73,22 @@ class _Encoder:
         self._library = Tokenizer.from_buffer(definition)
         self._library.no_truncation()
         self._library.no_padding()
-        self._memo = Memo(self._packed_ids, pa.binary())
+        self._memo = Memo(self._word_ids if by_word else self._text_ids, pa.binary())
         self._cuts = np.zeros((256, 256), bool)
         self._cuts[:, list(b" \n")] = by_word
 
-    def _packed_ids(self, texts: list[str]) -> Iterator[bytes]:
-        for start in range(0, len(texts), 512):
-            some = texts[start : start + 512]
-            for encoding in self._library.encode_batch_fast(some, add_special_tokens=False):
-                yield array("i", encoding.ids).tobytes()
+    def _text_ids(self, texts: Iterable[str]) -> Iterator[bytes]:
+        for text in texts:
+            (encoding,) = self._library.encode_batch_fast([text], add_special_tokens=False)
+            yield array("i", encoding.ids).tobytes()
+
+    def _word_ids(self, words: list[str]) -> Iterator[bytes]:
+        """Many words to a call, parted by a marker; one by one if a word looks like the marker."""
+        (marker,) = self._text_ids([_MARKER])
+        for some in batched(words, 128):
+            parts = next(self._text_ids([_MARKER.join(some)])).split(marker) if marker else []
+            is_clear = len(parts) == len(some) and not any(len(part) % 4 for part in parts)
+            yield from parts if is_clear else self._text_ids(some)
 
     def frame(self, chunk: pa.RecordBatch, end_id: int) -> Frame:
         words, word_bounds = cut_texts(chunk["text"], self._cuts)
