@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,15 +12,31 @@ from reviewlake.operators.joins import join_alike
 from reviewlake.runtime import pin
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def _union_find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parents: dict = {}
+
+    def root(node):
+        while (parent := parents.setdefault(node, node)) != node:
+            parents[node], node = parents[parent], parents[parent]
+        return node
+
+    for batch in batches:
+        for a, b in zip(*batch.to_pydict().values()):
+            low, high = sorted((root(a), root(b)))
+            parents[high] = low
+    if parents:
+        yield pa.record_batch([list(parents), list(map(root, parents))], schema=batch.schema)
+
+
+def connected_components(links: DataFrame, last_links: int = 0) -> DataFrame:
     """A ``component`` label for each ``node`` that a link ``(a, b)`` ties to another.
 
     In each pass every node merges into the member of its neighbourhood with the lowest hash. The
     graph shrinks by a constant factor, so even a long chain needs only logarithmically many passes.
+    Once it is down to ``last_links`` links, one task can spare it the many small passes at the end.
     """
-    labels = links.selectExpr("a AS node", "a AS component").limit(0)
     merges: list[DataFrame] = []
-    while not (links := pin(links.where("a != b").distinct())).isEmpty():
+    while (left := (links := pin(links.where("a != b").distinct())).count()) > last_links:
         priority = F.xxhash64(F.lit(len(merges)), "near")
         merge = pin(
             links.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, near)")
@@ -30,6 +49,8 @@ def connected_components(links: DataFrame) -> DataFrame:
             links = join_alike(links, renames, [end])
         links = links.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
 
+    rest = links.selectExpr("a AS node", "b AS component")
+    labels = rest.coalesce(1).mapInArrow(_union_find, rest.schema) if left else rest.limit(0)
     # Labels flow back from the smallest graph to the largest, which is then joined only once.
     for merge in reversed(merges):
         later = labels.selectExpr("node AS component", "component AS final")
