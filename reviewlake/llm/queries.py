@@ -7,15 +7,22 @@ implementations can be compared without keeping the ids.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake.llm.byte_bpe import ByteBpe
+from reviewlake.llm.decontamination import flag_leaks
+from reviewlake.llm.documents import lookup
+from reviewlake.llm.language_id import LanguageModel
+from reviewlake.llm.line_templates import dedup_lines
+from reviewlake.llm.near_duplicates import duplicate_classes
 from reviewlake.llm.token_counts import count_tokens
 from reviewlake.llm.token_shards import read_shards, write_shards
 from reviewlake.llm.tokens import packed
+from reviewlake.llm.toxicity import ToxicityModel
 from reviewlake.llm.url_rules import judge_urls, rule_table
-from reviewlake.runtime import new_folder
+from reviewlake.llm.vector_search import PartitionIndex
+from reviewlake.runtime import new_folder, pin, spread
 
 BYTE_BPE_RANKS = "byte_bpe_50k.tiktoken"
 WORD_BPE_TOKENIZER = "word_bpe_49k.json"
@@ -89,3 +96,48 @@ def token_shard_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds a context of 4,096 tokens."""
     return count_tokens(read(spark, data_dir, "documents"), PIECE_BPE_MODEL, limit=4096)
+
+
+def _in_fold(fold: int, folds: int) -> Column:
+    """Whether the CRC of the id leaves this remainder; false for a null id."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity. The labels of a fifth are ``held_out`` from learning.
+
+    A document with several labels counts as toxic if any says so.
+    """
+    docs, held_out = read(spark, data_dir, "documents").select("doc_id", "text"), _in_fold(0, 5)
+    learned = read(spark, data_dir, "labels").where(~held_out)
+    labels = pin(learned.groupBy("doc_id").agg(F.max("toxic").alias("label")))
+    model = ToxicityModel.fit(spread(docs).join(lookup(labels), "doc_id"))
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the language of every document. A quarter are ``held_out`` from learning."""
+    docs, held_out = read(spark, data_dir, "documents"), _in_fold(2, 4)
+    predicted = LanguageModel.fit(docs.where(~held_out)).predict(docs)
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest of all other vectors, for every vector whose id is divisible by 50."""
+    embeddings = read(spark, data_dir, "embeddings")
+    return PartitionIndex.build(embeddings, k=5).search(embeddings.where("vec_id % 50 = 0"), k=5)
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the smallest id among its exact and near copies, and whether it has it."""
+    return duplicate_classes(read(spark, data_dir, "documents")).drop("digest")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with whether a benchmark item has leaked into it, and if so which and where."""
+    return flag_leaks(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines whose template recurs in five or more different texts."""
+    return dedup_lines(read(spark, data_dir, "documents"))
