@@ -45,6 +45,10 @@ class TemplateRule:
     keep_first: bool = False
 
 
+def _says_something(line: Column) -> Column:
+    return F.ltrim(line, F.lit(" \t\r")) != ""
+
+
 def _lines(docs: DataFrame, rule: TemplateRule) -> DataFrame:
     """Each ``line`` that is not blank, with single spaces, its ``line_no``, ``width`` and ``leaf``."""
     texts = with_digest(docs).withColumn("text_key", F.xxhash64("text"))
@@ -55,7 +59,7 @@ def _lines(docs: DataFrame, rule: TemplateRule) -> DataFrame:
     width = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "))) + 1
     head = F.regexp_replace(F.substring_index("line", " ", rule.leading_tokens), _FIELD, WILDCARD)
     return (
-        lines.where(F.ltrim(raw, F.lit(" \t\r")) != "")
+        lines.where(_says_something(raw))
         .select(*known, "line_no", line.alias("line"))
         .withColumn("width", width)
         .withColumn("leaf", F.xxhash64("width", head))
@@ -132,7 +136,7 @@ def recurring_templates(docs: DataFrame, rule: TemplateRule = TemplateRule()) ->
 
 
 def _edited(docs: DataFrame, rule: TemplateRule) -> DataFrame:
-    """Each whole ``row``, its ``text`` after the edit, ``n_lines`` and ``n_dropped``."""
+    """Each whole ``row``, its ``lines``, its ``text`` after the edit, ``n_lines`` and ``n_dropped``."""
     lines = pin(_parse(docs, rule)[0].select("template_key", "text_key", "doc_id", "digest", "line_no"))
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_key"))["text_key"].alias("first")
     recurring = lookup(pin(_in_enough_texts(lines, "template_key", rule, first)))
@@ -148,6 +152,7 @@ def _edited(docs: DataFrame, rule: TemplateRule) -> DataFrame:
     rest = F.array_join(F.transform(kept, lambda line_no: F.col("lines")[line_no]), "\n")
     return rows.select(
         "row",
+        "lines",
         F.when(F.isnotnull("dropped"), rest).otherwise(F.col("row.text")).alias("text"),
         F.when(F.col("row.text") != "", F.size("lines")).otherwise(0).alias("n_lines"),
         F.coalesce(F.array_size("dropped"), F.lit(0)).alias("n_dropped"),
@@ -166,8 +171,6 @@ def dedup_lines(docs: DataFrame, rule: TemplateRule = TemplateRule()) -> DataFra
 
 def drop_template_lines(docs: DataFrame, rule: TemplateRule = TemplateRule()) -> DataFrame:
     """The rows with all their columns and edited texts, less those that lost all they said."""
-    edited = _edited(docs, rule)
-    says_something = (F.col("n_dropped") == 0) | F.col("text").rlike(r"\S")
-    row = F.col("row").withField("text", F.col("text"))
-    # A filter would be pushed below the edit and repeat it; a generator is not.
-    return edited.select(F.inline(F.when(says_something, F.array(row))))
+    has_lines_left = F.size(F.filter("lines", _says_something)) > F.col("n_dropped")
+    kept = _edited(docs, rule).where((F.col("n_dropped") == 0) | has_lines_left)
+    return kept.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
