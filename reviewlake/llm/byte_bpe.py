@@ -10,6 +10,7 @@ import base64
 import struct
 from array import array
 from collections.abc import Iterator, Mapping
+from functools import partial
 from itertools import chain
 
 import numpy as np
@@ -21,7 +22,7 @@ from sentencepiece import SentencePieceProcessor
 
 from reviewlake.llm import arrays
 from reviewlake.llm.documents import map_texts, per_worker
-from reviewlake.llm.tokens import Memo, join_ids, read_vocabulary
+from reviewlake.llm.tokens import Memo, ids_column, ids_field, join_ids, read_vocabulary
 from reviewlake.runtime import spread
 
 # The pre-tokens of the public 50k byte-level vocabularies.
@@ -29,7 +30,6 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # Byte b is written as the letter U+0100 + b.
 _LETTER_OF_BYTE = [chr(0x100 + byte) for byte in range(256)]
-_IDS_PER_DECODING_STEP = 2**20
 
 
 def to_piece(raw: bytes) -> str:
@@ -83,59 +83,66 @@ def sentencepiece_model(ranks: Mapping[bytes, int]) -> bytes:
     return b"".join([*pieces, piece("<unk>", 0.0, unknown), trainer, normaliser])
 
 
+class _Codec:
+    """One model at work in a task. Texts and their ids come and go as flat arrays with bounds."""
+
+    def __init__(self, model: bytes, pattern: str):
+        self._processor = SentencePieceProcessor(model_proto=model)
+        self._pattern = regex.compile(pattern)
+        pieces = self._processor.id_to_piece(list(range(self._processor.unk_id())))
+        self._tokens = pa.array(map(to_bytes, pieces), pa.binary())
+        # A pre-token that is in the vocabulary is one id, even if no merges lead to it.
+        self._whole = {piece: (rank,) for rank, piece in enumerate(pieces)}
+        self._memo = Memo(pa.binary(), capacity=300_000)
+
+    def _merge(self, pre_tokens: list[str]) -> list[bytes]:
+        mapped = [to_piece(pre_token.encode()) for pre_token in pre_tokens]
+        merged = self._processor.encode(mapped, num_threads=1)
+        return [array("i", ids).tobytes() for ids in map(self._whole.get, mapped, merged)]
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        matches = [self._pattern.findall(text, concurrent=False) for text in texts]
+        pre_tokens = pa.array(list(chain.from_iterable(matches)), pa.string())
+        ids = self._memo.map(self._merge, pre_tokens)
+        return join_ids(ids, arrays.bounds_of(list(map(len, matches))))
+
+    def decode(self, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+        data, ends = arrays.from_binary(self._tokens.take(ids))
+        return arrays.to_binary(data, ends[bounds])
+
+
 class ByteBpe:
     """The encoder and decoder of one rank file. Neither needs a shuffle."""
 
     def __init__(self, rank_file: str, pattern: str = SPLIT_PATTERN):
         self.model = sentencepiece_model(parse_ranks(read_vocabulary(rank_file)))
-        self.pattern = pattern
+        self._new_codec = partial(_Codec, self.model, pattern)
 
-    def encode(self, docs: DataFrame) -> DataFrame:
+    def encode(self, docs: DataFrame, packed: bool = False, decode: bool = False) -> DataFrame:
         """``doc_id`` and ``token_ids`` of each row; a null or empty text has no ids.
 
-        Every match of the pattern is encoded on its own. The strings of special tokens are
-        ordinary text.
+        Every match of the pattern is encoded on its own, and the strings of special tokens are
+        ordinary text. ``packed`` gives the ids as little-endian 32-bit integers instead of an array.
+        ``decode`` adds the bytes that the ids spell, as ``decoded``, without a second Python worker.
         """
-        memo = per_worker(docs.sparkSession, self._pre_token_memo)
-        pattern = regex.compile(self.pattern)
+        codec = per_worker(docs.sparkSession, self._new_codec)
 
-        def token_ids(texts: pa.Array) -> list[pa.Array]:
-            matches = [pattern.findall(text, concurrent=False) for text in texts.to_pylist()]
-            pre_tokens = pa.array(list(chain.from_iterable(matches)), pa.string())
-            bounds = arrays.bounds_of([len(found) for found in matches])
-            return [arrays.to_lists(*join_ids(memo()(pre_tokens), bounds))]
+        def columns(texts: pa.Array) -> Iterator[pa.Array]:
+            ids = codec().encode(texts.to_pylist())
+            yield ids_column(*ids, packed)
+            if decode:
+                yield codec().decode(*ids)
 
-        texts = spread(docs.select("doc_id", "text"))
-        return map_texts(texts, token_ids, "token_ids array<int>")
+        fields = ids_field(packed) + (", decoded binary" if decode else "")
+        return map_texts(spread(docs.select("doc_id", "text")), columns, fields)
 
     def decode(self, token_ids: Column | str) -> Column:
         """The bytes that an array of ids spells; none for a null array. Unknown ids fail the job."""
 
         @F.arrow_udf("binary")
         def spell(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            processor = SentencePieceProcessor(model_proto=self.model)
-            pieces = processor.id_to_piece(list(range(processor.unk_id())))
-            tokens = pa.array(map(to_bytes, pieces), pa.binary())
+            codec = self._new_codec()
             for lists in batches:
-                ids, bounds = arrays.from_lists(lists)
-                texts = [pa.array([], pa.binary())]
-                for part in arrays.slices_by_weight(np.diff(bounds), _IDS_PER_DECODING_STEP):
-                    own = bounds[part.start : part.stop + 1]
-                    data, ends = arrays.from_binary(tokens.take(ids[own[0] : own[-1]]))
-                    texts.append(arrays.to_binary(data, ends[own - own[0]]))
-                yield pa.concat_arrays(texts)
+                yield codec.decode(*arrays.from_lists(lists))
 
         return spell(token_ids)
-
-    def _pre_token_memo(self) -> Memo:
-        processor = SentencePieceProcessor(model_proto=self.model)
-        pieces = processor.id_to_piece(list(range(processor.unk_id())))
-        # A pre-token that is in the vocabulary is one id, even if no merges lead to it.
-        whole = {piece: (rank,) for rank, piece in enumerate(pieces)}
-
-        def encode(pre_tokens: list[str]) -> list[bytes]:
-            mapped = [to_piece(pre_token.encode()) for pre_token in pre_tokens]
-            merged = processor.encode(mapped, num_threads=1)
-            return [array("i", ids).tobytes() for ids in map(whole.get, mapped, merged)]
-
-        return Memo(encode, pa.binary())

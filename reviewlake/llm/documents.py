@@ -19,6 +19,8 @@ T = TypeVar("T")
 CHUNK_BYTES = 2**20
 MAX_LOOKUP_BYTES = 16 * 2**20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def text_of(column: str = "text") -> Column:
     """The text as operators read it: empty for null, and U+FFFD for bytes that are not UTF-8."""
@@ -50,6 +52,16 @@ def join_findings(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
     return docs.alias("docs").join(lookup(found).alias("found"), same_id & same_text, how)
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """Have Spark hand texts to Python a few MB at a time, unless the user chose a size.
+
+    Both sides keep buffers of several times a batch outside the heap, and seldom give them back.
+    """
+    if rows.sparkSession.conf.get(_BATCH_BYTES, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES, 4 * CHUNK_BYTES)
+    return rows
+
+
 def chunks(
     batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES
 ) -> Iterator[pa.RecordBatch]:
@@ -74,7 +86,7 @@ def expand_texts(
         for chunk in chunks(batches, chunk_bytes):
             yield pa.record_batch(list(compute(chunk)), names=names)
 
-    return docs.select(*carry, text_of().alias("text")).mapInArrow(run, schema)
+    return in_small_batches(docs).select(*carry, text_of().alias("text")).mapInArrow(run, schema)
 
 
 def schema_after(docs: DataFrame, carry: Sequence[str], fields: str) -> StructType:

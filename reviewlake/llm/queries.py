@@ -18,7 +18,6 @@ from reviewlake.llm.line_templates import dedup_lines
 from reviewlake.llm.near_duplicates import duplicate_classes
 from reviewlake.llm.token_counts import count_tokens
 from reviewlake.llm.token_shards import read_shards, write_shards
-from reviewlake.llm.tokens import packed
 from reviewlake.llm.toxicity import ToxicityModel
 from reviewlake.llm.url_rules import judge_urls, rule_table
 from reviewlake.llm.vector_search import PartitionIndex
@@ -45,12 +44,12 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document: its number of ids, and digests of ids and decoded bytes."""
-    bpe = ByteBpe(BYTE_BPE_RANKS)
-    return bpe.encode(read(spark, data_dir, "documents")).select(
+    docs = read(spark, data_dir, "documents")
+    return ByteBpe(BYTE_BPE_RANKS).encode(docs, packed=True, decode=True).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(packed("token_ids"), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("token_ids"), 256).alias("decoded_sha256"),
+        F.expr("length(token_ids) DIV 4 AS n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
@@ -85,11 +84,11 @@ def token_shard_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "token-shards")
     docs = read(spark, data_dir, "documents")
     write_shards(docs, folder, WORD_BPE_TOKENIZER, end_id=1, by_word=True)
-    return read_shards(spark, folder).select(
+    return read_shards(spark, folder, packed=True).select(
         "doc_id",
         "start",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.crc32(packed("token_ids")).alias("ids_crc32"),
+        F.expr("length(token_ids) DIV 4 AS n_tokens"),
+        F.crc32("token_ids").alias("ids_crc32"),
     )
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -63,7 +64,7 @@ class TokenCounter:
         levels = {score: rank for rank, score in enumerate(sorted({*scores.values()}, reverse=True))}
         self._ranks = {piece: levels[score] for piece, score in scores.items()}
         self._alphabet = {piece for piece in scores if len(piece) == 1}
-        self._memo = Memo(lambda words: map(self._count_word, words), pa.int64())
+        self._memo = Memo(pa.int64())
 
         # No merge crosses two characters that are neighbours in no piece, so texts are cut there.
         data, bounds = from_binary(pa.array(list(scores)))
@@ -76,7 +77,8 @@ class TokenCounter:
         """The number of tokens in each text."""
         normal = [self._library.normalize(text).replace(_ESCAPED_SPACE, " ") for text in texts]
         words, bounds = cut_texts(pa.array(normal, pa.string()), self._cuts)
-        return np.diff(bounds_of(self._memo(words).to_numpy())[bounds])
+        counts = self._memo.map(partial(map, self._count_word), words)
+        return np.diff(bounds_of(counts.to_numpy())[bounds])
 
     def check(self) -> None:
         """Refuse a model that does more than merge pairs and fall back on bytes."""

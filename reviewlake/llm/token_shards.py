@@ -27,9 +27,16 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from reviewlake.llm import simple8b
-from reviewlake.llm.arrays import to_lists
-from reviewlake.llm.documents import chunks, per_worker, text_of
-from reviewlake.llm.tokens import TOKENIZER_CHUNK_BYTES, Memo, cut_texts, join_ids, read_vocabulary
+from reviewlake.llm.documents import chunks, in_small_batches, per_worker, text_of
+from reviewlake.llm.tokens import (
+    TOKENIZER_CHUNK_BYTES,
+    Memo,
+    cut_texts,
+    ids_column,
+    ids_field,
+    join_ids,
+    read_vocabulary,
+)
 from reviewlake.operators.ranking import ascending, with_preceding
 from reviewlake.runtime import pin
 from reviewlake.sources.files import Folder, reach_from_task
@@ -73,7 +80,7 @@ class _Encoder:
         self._library = Tokenizer.from_buffer(definition)
         self._library.no_truncation()
         self._library.no_padding()
-        self._memo = Memo(self._word_ids if by_word else self._text_ids, pa.binary())
+        self._memo, self._by_word = Memo(pa.binary()), by_word
         self._cuts = np.zeros((256, 256), bool)
         self._cuts[:, list(b" \n")] = by_word
 
@@ -92,7 +99,8 @@ class _Encoder:
 
     def frame(self, chunk: pa.RecordBatch, end_id: int) -> Frame:
         words, word_bounds = cut_texts(chunk["text"], self._cuts)
-        ids, bounds = join_ids(self._memo(words), word_bounds)
+        encode = self._word_ids if self._by_word else self._text_ids
+        ids, bounds = join_ids(self._memo.map(encode, words), word_bounds)
         ended = np.insert(ids, bounds[1:], end_id)
         return Frame(chunk["doc_id"], ended, bounds + np.arange(len(bounds)))
 
@@ -135,14 +143,17 @@ def write_shards(
                 entries.append({"shard": shard, "file": name, **place, "n_tokens": len(frame.ids)})
         yield pa.RecordBatch.from_pylist(entries)
 
-    frames = pin(_in_id_order(docs).mapInArrow(write, _FRAME_FIELDS))
+    frames = pin(in_small_batches(_in_id_order(docs)).mapInArrow(write, _FRAME_FIELDS))
     order = ascending("shard", "offset")
     manifest = with_preceding(frames, [], order, F.sum, F.col("n_tokens"), "start")
     manifest.fillna({"start": 0}).drop("shard").write.parquet(f"{target.path}/manifest")
 
 
-def read_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """``doc_id``, ``start`` (the number of ids before it) and ``token_ids`` of each document."""
+def read_shards(spark: SparkSession, folder: str, packed: bool = False) -> DataFrame:
+    """``doc_id``, ``start`` (the number of ids before it) and ``token_ids`` of each document.
+
+    ``packed`` gives the ids as little-endian 32-bit integers instead of an array.
+    """
     source = Folder(spark, folder)
     uri, manifest = source.uri(), spark.read.parquet(f"{source.path}/manifest")
 
@@ -151,10 +162,10 @@ def read_shards(spark: SparkSession, folder: str) -> DataFrame:
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
             with system.open_input_file(f"{root}/{entry['file']}") as file:
                 frame = Frame.from_bytes(file.read_at(entry["length"], entry["offset"]))
-            token_ids = to_lists(frame.ids.astype(np.int32), frame.bounds)
+            token_ids = ids_column(frame.ids, frame.bounds, packed)
             start = entry["start"] + frame.bounds[:-1]
             yield pa.record_batch({"doc_id": frame.doc_ids, "start": start, "token_ids": token_ids})
 
     tasks = max(spark.sparkContext.defaultParallelism, manifest.count() // _FRAMES_PER_READING_TASK)
-    fields = "doc_id long, start long, token_ids array<int>"
+    fields = f"doc_id long, start long, {ids_field(packed)}"
     return manifest.repartition(tasks).mapInArrow(read, fields)

@@ -1,4 +1,4 @@
-"""What the tokenizing operators share: vocabulary files, a memo of words and packed ids."""
+"""What the tokenizing operators share: vocabulary files, a memo of words and columns of ids."""
 
 from __future__ import annotations
 
@@ -8,10 +8,8 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from reviewlake.llm.arrays import from_binary, from_lists, to_binary
+from reviewlake.llm.arrays import from_binary, to_binary, to_lists
 
 # Larger chunks repeat more of their words, and tokenizing needs little memory for each byte.
 TOKENIZER_CHUNK_BYTES = 2 * 2**20
@@ -23,7 +21,7 @@ def read_vocabulary(file: str) -> bytes:
 
 
 class Memo:
-    """Calls a costly function of many words only on those that it has not seen lately.
+    """Calls one costly function of many words only on those that it has not seen lately.
 
     Beyond ``capacity`` words it forgets the later half, as common words tend to come early. Long
     words are not kept. Neither changes any result.
@@ -31,18 +29,16 @@ class Memo:
 
     longest_kept = 64
 
-    def __init__(
-        self, compute: Callable[[list[str]], Iterable], kind: pa.DataType, capacity: int = 600_000
-    ):
-        self._compute, self._kind, self._capacity = compute, kind, capacity
+    def __init__(self, kind: pa.DataType, capacity: int = 600_000):
+        self._kind, self._capacity = kind, capacity
         self._known: dict[str, object] = {}
 
-    def __call__(self, words: pa.Array) -> pa.Array:
+    def map(self, compute: Callable[[list[str]], Iterable], words: pa.Array) -> pa.Array:
         known, coded = self._known, words.dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         values = list(map(known.get, distinct))
         missing = [place for place, value in enumerate(values) if value is None]
-        computed = self._compute([distinct[place] for place in missing]) if missing else []
+        computed = compute([distinct[place] for place in missing]) if missing else []
         for place, value in zip(missing, computed, strict=True):
             values[place] = value
             if len(distinct[place]) <= self.longest_kept:
@@ -69,12 +65,11 @@ def join_ids(packed_words: pa.Array, word_bounds: np.ndarray) -> tuple[np.ndarra
     return data.view(np.int32), bounds[word_bounds] // 4
 
 
-def packed(token_ids: Column | str) -> Column:
-    """An array of ids as little-endian unsigned 32-bit integers, ready for a digest."""
+def ids_field(packed: bool) -> str:
+    """``token_ids`` as an array, or ``packed`` as little-endian unsigned 32-bit integers."""
+    return "token_ids binary" if packed else "token_ids array<int>"
 
-    @F.arrow_udf("binary")
-    def pack(lists: pa.Array) -> pa.Array:
-        ids, bounds = from_lists(lists)
-        return to_binary(ids.astype("<u4"), bounds)
 
-    return pack(token_ids)
+def ids_column(ids: np.ndarray, bounds: np.ndarray, packed: bool) -> pa.Array:
+    """The values of ``ids_field``."""
+    return to_binary(ids.astype("<u4"), bounds) if packed else to_lists(ids.astype("i4"), bounds)

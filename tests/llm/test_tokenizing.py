@@ -57,9 +57,9 @@ def test_a_full_memo_forgets_words_but_still_answers_rightly():
         asked.update(words)
         return map(len, words)
 
-    memo, words = Memo(lengths, pa.int64(), capacity=4), ["a" * n for n in (1, 2, 1, 3, 4, 5, 99)]
+    memo, words = Memo(pa.int64(), capacity=4), ["a" * n for n in (1, 2, 1, 3, 4, 5, 99)]
     for _ in range(2):
-        assert memo(pa.array(words)).to_pylist() == [len(word) for word in words]
+        assert memo.map(lengths, pa.array(words)).to_pylist() == [len(word) for word in words]
     assert (asked["a"], asked["aaaaa"], asked["a" * 99]) == (1, 2, 2)
 
 
