@@ -48,11 +48,12 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, ``token_ids`` and ``n_tokens``, with the SHA-256 of the text they decode to."""
-    bpe = ByteBpe(BYTE_BPE_RANKS)
-    return bpe.encode(docs).select(
-        "*",
+    encoded = ByteBpe(BYTE_BPE_RANKS).encode(docs, decode=True)
+    return encoded.select(
+        "doc_id",
+        "token_ids",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(bpe.decode("token_ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
