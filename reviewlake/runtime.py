@@ -20,6 +20,9 @@ T = TypeVar("T")
 
 log = logging.getLogger("reviewlake")
 
+_FORCE_SKEW_SPLIT = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+_CLEAN_CHECKPOINTS = "spark.cleaner.referenceTracking.cleanCheckpoints"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
@@ -44,10 +47,27 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def split_hot_keys(spark: SparkSession) -> SparkSession:
+    """Have Spark split a hot join key even where that costs a shuffle, unless the user chose."""
+    if spark.conf.get(_FORCE_SKEW_SPLIT, None) is None:
+        spark.conf.set(_FORCE_SKEW_SPLIT, True)
+    return spark
+
+
 def pin(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared folder, where it outlives any executor."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+    """Compute ``df`` once into the shared folder, where it outlives any executor.
+
+    Spark is asked to remove these files once no plan can reach them any more, so that a stream
+    does not pile them up.
+    """
+    spark = split_hot_keys(df.sparkSession)
+    shared_folder(spark)
+    pinned = df.checkpoint()
+    if spark.conf.get(_CLEAN_CHECKPOINTS, None) is None:
+        cleaner, rows = spark._jsc.sc().cleaner(), pinned._jdf.logicalPlan().rdd()
+        if cleaner.isDefined():
+            cleaner.get().registerRDDCheckpointDataForCleanup(rows, rows.id())
+    return pinned
 
 
 def is_small(scan: DataFrame) -> bool:
@@ -81,6 +101,10 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+class NotConverged(RuntimeError):
+    """An iterative fit used up its rounds; its result would be wrong and is not returned."""
+
+
 class StepFailed(RuntimeError):
     """A job stopped; ``step`` says where and ``__cause__`` says why."""
 

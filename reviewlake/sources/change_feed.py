@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
@@ -11,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.operators.changes import INSERT
-from reviewlake.sources.files import Folder
+from reviewlake.sources.files import Journal
 from reviewlake.sources.lake import Lake
-from reviewlake.sources.tables import BatchedTable, Table
+from reviewlake.sources.tables import BatchedTable, Table, pack_names, unpack_names
 
 
 @dataclass(frozen=True)
@@ -43,16 +42,15 @@ class Consumer:
         self._name = name
         self._position = position
         self._start = _Progress(offset=None if start_after is None else str(start_after))
-        self._log = Folder(lake.spark, lake.path("consumers", f"{name}/log"))
+        self._log = Journal(lake.spark, lake.path("consumers", f"{name}/log"))
         self._frozen = Table(lake.spark, lake.path("consumers", f"{name}/frozen"))
 
     def _progress(self) -> _Progress:
-        entries = self._log.glob("*.json")
-        return _Progress(**json.loads(self._log.read_text(entries[-1]))) if entries else self._start
+        return _Progress(**entry) if (entry := self._log.latest()) else self._start
 
     def _record(self, progress: _Progress) -> _Progress:
         progress = replace(progress, entry=progress.entry + 1)
-        self._log.write_text(f"{progress.entry:010}.json", json.dumps(asdict(progress)))
+        self._log.append(asdict(progress))
         return progress
 
     @property
@@ -92,14 +90,13 @@ def for_new_batches(
 
     A batch on which ``apply`` failed comes again first, under the same name.
     """
-    log, origin = Folder(lake.spark, lake.path("consumers", consumer)), f"v{table.origin()}-"
-    marks = set(log.glob("v*"))
-    if not all(mark.startswith(origin) for mark in marks):
+    log, origin = Journal(lake.spark, lake.path("consumers", consumer)), table.origin()
+    progress = log.latest() or {"origin": origin, "done": []}
+    if progress["origin"] != origin:
         raise RuntimeError(f"{table.path} was reloaded since '{consumer}' began to read it")
-    pending = (batch for batch in table.batches() if f"{origin}{batch}.done" not in marks)
-    for batch in sorted(pending, key=lambda name: (f"{origin}{name}.begun" not in marks, name)):
-        name = f"{origin}{batch}"
-        if f"{name}.begun" not in marks:
-            log.write_text(f"{name}.begun", "")
-        apply(table.read_batches([batch]), name)
-        log.write_text(f"{name}.done", "")
+    done, begun = unpack_names(progress["done"]), progress.get("begun")
+    for batch in sorted(table.batches() - done, key=lambda name: (name != begun, name)):
+        log.append(progress | {"begun": batch})
+        apply(table.read_batches([batch]), f"v{origin}-{batch}")
+        done.add(batch)
+        log.append(progress := {"origin": origin, "done": pack_names(done)})

@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reviewlake.runtime import split_hot_keys
 from reviewlake.schemas import INPUTS
 from reviewlake.sources.lake import Lake
 from reviewlake.sources.star import Star
@@ -17,7 +18,7 @@ def _path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The file or folder ``<name>.parquet`` under its declared schema."""
-    return spark.read.schema(INPUTS[name]).parquet(_path(data_dir, name))
+    return split_hot_keys(spark).read.schema(INPUTS[name]).parquet(_path(data_dir, name))
 
 
 def read_star(spark: SparkSession, data_dir: str) -> Star:
@@ -30,5 +31,5 @@ def lake_over(spark: SparkSession, data_dir: str, *names: str) -> Lake:
     lake = Lake.new(spark)
     tables = {"bronze_reviews": lake.bronze, **lake.silver}
     for name in names:
-        tables[name].attach(_path(data_dir, name))
+        tables[name].attach(_path(data_dir, name), INPUTS[name].names)
     return lake

@@ -1,9 +1,12 @@
-"""Listings and small marker files, on any file system that Spark is configured for."""
+"""Listings, small files and journals, on any file system that Spark is configured for."""
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
+from bisect import bisect_left
+from collections.abc import Callable
 
 from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
@@ -28,6 +31,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
+        self._jvm = spark._jvm
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._entry(".").getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -52,9 +56,14 @@ class Folder:
     def glob(self, pattern: str) -> list[str]:
         """The relative names that match ``pattern``, sorted."""
         literal_path = re.sub(r"([*?\[\]{}\\])", r"\\\1", self.path)
-        found = self._system.globStatus(self._path_class(f"{literal_path}/{pattern}")) or []
+        found = self._system.globStatus(self._path_class(f"{literal_path}/{pattern}"))
+        if not found:
+            return []
+        # All names cross from the JVM in one call.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
         depth = pattern.count("/") + 1
-        return sorted("/".join(each.getPath().toString().split("/")[-depth:]) for each in found)
+        return sorted("/".join(path.split("/")[-depth:]) for path in joined.split("\0"))
 
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._entry(name))
@@ -76,3 +85,53 @@ class Folder:
         self._system.mkdirs(target.getParent())
         if not self._system.rename(draft, target):
             raise OSError(f"could not write {self.path}/{name}")
+
+
+class Journal:
+    """States numbered from 1, each a small JSON file that appears whole and never changes.
+
+    The newest is found by a few probes for names, however many there are, and never by a listing.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, on_append: Callable[[], None] | None = None):
+        self._folder, self._on_append = Folder(spark, path), on_append
+        self._newest: tuple[int, dict] = 0, {}
+
+    def _lacks(self, number: int) -> bool:
+        return not self._folder.has(f"{number:010}.json")
+
+    def _entry(self, number: int) -> dict:
+        return json.loads(self._folder.read_text(f"{number:010}.json")) if number else {}
+
+    def __len__(self) -> int:
+        known, stride = self._newest[0], 1
+        while not self._lacks(known + stride):
+            stride *= 2
+        if stride > 1:
+            unsure = range(known + stride // 2 + 1, known + stride)
+            known = unsure.start - 1 + bisect_left(unsure, True, key=self._lacks)
+            self._newest = known, self._entry(known)
+        return known
+
+    def latest(self) -> dict:
+        """The newest state; empty if there is none."""
+        return self._newest[1] if len(self) else {}
+
+    def _count_before(self, holds: Callable[[dict], bool]) -> int:
+        return bisect_left(range(1, len(self) + 1), True, key=lambda n: holds(self._entry(n)))
+
+    def first_where(self, holds: Callable[[dict], bool]) -> dict:
+        """The state from which on ``holds`` is true; empty if there is none."""
+        before = self._count_before(holds)
+        return self._entry(before + 1) if before < len(self) else {}
+
+    def last_where(self, holds: Callable[[dict], bool]) -> dict:
+        """The state up to which ``holds`` is true; empty if there is none."""
+        return self._entry(self._count_before(lambda state: not holds(state)))
+
+    def append(self, state: dict) -> None:
+        number = len(self) + 1
+        self._folder.write_text(f"{number:010}.json", json.dumps(state))
+        self._newest = number, state
+        if self._on_append:
+            self._on_append()

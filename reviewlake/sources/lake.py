@@ -2,22 +2,28 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from collections.abc import Callable
+from functools import cached_property, partial
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from reviewlake import schemas
-from reviewlake.runtime import new_folder
+from reviewlake.runtime import new_folder, split_hot_keys
 from reviewlake.sources.star import Star
 from reviewlake.sources.tables import BatchedTable, Table
 
 
 class Lake:
-    """Bronze holds records as received, Silver the star, Gold reports, Monitoring the checks."""
+    """Bronze holds records as received, Silver the star, Gold reports, Monitoring the checks.
+
+    Each of the ``watchers`` is told the layer and name of a table after every commit to it.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
+        self.spark = split_hot_keys(spark)
         self.root = root.rstrip("/")
+        self.watchers: dict[str, Callable[[str, str], None]] = {}
 
     @classmethod
     def new(cls, spark: SparkSession) -> Lake:
@@ -27,8 +33,17 @@ class Lake:
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
+    def announce(self, layer: str, name: str) -> None:
+        """Tell the watchers that a table has changed."""
+        for watcher in self.watchers.values():
+            watcher(layer, name)
+
     def table(self, layer: str, name: str) -> Table:
-        return Table(self.spark, self.path(layer, name))
+        return Table(self.spark, self.path(layer, name), partial(self.announce, layer, name))
+
+    def batched(self, layer: str, name: str, schema: StructType) -> BatchedTable:
+        announce = partial(self.announce, layer, name)
+        return BatchedTable(self.spark, self.path(layer, name), schema, announce)
 
     def gold(self, name: str) -> Table:
         return self.table("gold", name)
@@ -38,24 +53,21 @@ class Lake:
 
     @cached_property
     def bronze(self) -> BatchedTable:
-        return BatchedTable(self.spark, self.path("bronze", "reviews"), schemas.BRONZE)
+        return self.batched("bronze", "reviews", schemas.BRONZE)
 
     @cached_property
     def quarantine(self) -> BatchedTable:
         """The records that Bronze refused."""
-        return BatchedTable(self.spark, self.path("bronze", "quarantine"), schemas.REJECT)
+        return self.batched("bronze", "quarantine", schemas.REJECT)
 
     @cached_property
     def loaded_files(self) -> BatchedTable:
         """What each loaded file yielded."""
-        return BatchedTable(self.spark, self.path("bronze", "loaded_files"), schemas.LOADED_FILE)
+        return self.batched("bronze", "loaded_files", schemas.LOADED_FILE)
 
     @cached_property
     def silver(self) -> dict[str, BatchedTable]:
-        return {
-            name: BatchedTable(self.spark, self.path("silver", name), schema)
-            for name, schema in schemas.STAR.items()
-        }
+        return {name: self.batched("silver", name, schema) for name, schema in schemas.STAR.items()}
 
     @property
     def facts(self) -> BatchedTable:

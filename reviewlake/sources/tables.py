@@ -1,146 +1,196 @@
 """Parquet tables: replaced whole, or grown by named batches that are safe to retry.
 
-Each table assumes one writer at a time.
+Rows are always written to a folder that no reader uses. They count from the moment a new entry in
+the table's journal names that folder, so a write that breaks off changes nothing. Each table
+assumes one writer at a time.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Collection, Mapping
-from dataclasses import dataclass
+import re
+import uuid
+from collections import Counter, defaultdict
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from reviewlake.runtime import pin
 from reviewlake.schemas import schema_of
-from reviewlake.sources.files import Folder
+from reviewlake.sources.files import Folder, Journal
 
 # A version starts from rows that were loaded whole, or from the merged rows of the version before.
 BASE, MERGED = "base", "merged"
 
-_COMMITTED = "_SUCCESS"
-_MANIFEST = "_manifest"
-
 
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """Match columns to ``schema`` by name; those that ``df`` lacks are null."""
-    present = set(df.columns)
-    return df.selectExpr(
-        *(
-            f"CAST({f'`{field.name}`' if field.name in present else 'NULL'}"
-            f" AS {field.dataType.simpleString()}) AS `{field.name}`"
-            for field in schema
-        )
-    )
+    return df.selectExpr(*conforming(df.columns, schema))
+
+
+def conforming(present: Collection[str], schema: StructType) -> list[str]:
+    """SQL for the columns of ``schema``, given rows that have the ``present`` ones."""
+    return [
+        f"CAST({f'`{field.name}`' if field.name in present else 'NULL'}"
+        f" AS {field.dataType.simpleString()}) AS `{field.name}`"
+        for field in schema
+    ]
 
 
 def _write(df: DataFrame, path: str) -> None:
-    marked = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    marked.parquet(path, mode="overwrite")
+    df.write.parquet(path)
+
+
+def _attempt() -> str:
+    return uuid.uuid4().hex[:12]
 
 
-@dataclass(frozen=True)
 class Table:
-    """A query result kept as a plain Parquet folder, which any tool can read."""
+    """A query result kept as a plain Parquet folder, which ``location`` names for other tools."""
+
+    def __init__(self, spark: SparkSession, path: str, on_commit: Callable[[], None] | None = None):
+        self.spark = spark
+        self.path = path
+        self._journal = Journal(spark, f"{path}/_journal", on_commit)
 
-    spark: SparkSession
-    path: str
+    def _current(self) -> dict:
+        if not (entry := self._journal.latest()):
+            raise FileNotFoundError(f"{self.path} has not been written yet")
+        return entry
 
     @property
     def schema(self) -> StructType:
-        return self.read().schema
+        return StructType.fromJson(self._current()["schema"])
+
+    def exists(self) -> bool:
+        return bool(self._journal.latest())
 
     def location(self) -> str:
-        return self.path
+        """The folder that holds the current rows."""
+        return f"{self.path}/{self._current()['folder']}"
 
-    def exists(self) -> bool:
-        return Folder(self.spark, self.path).has(_COMMITTED)
+    def sources(self) -> dict[str, list[str]]:
+        """Paths or patterns that cover exactly the current rows, with the columns stored there."""
+        return {self.location(): self.schema.names}
+
+    def superseded(self) -> list[str]:
+        """The folders of earlier and of unfinished versions, for a retention policy to act on."""
+        folders = (f"{self.path}/{name}" for name in Folder(self.spark, self.path).glob("rows-*"))
+        return [folder for folder in folders if not self.exists() or folder != self.location()]
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path)
+        entry = self._current()
+        reader = self.spark.read.schema(StructType.fromJson(entry["schema"]))
+        return reader.parquet(f"{self.path}/{entry['folder']}")
 
     def replace(self, df: DataFrame) -> DataFrame:
-        """Replace rows and schema with those of ``df``, and return the table as stored.
+        """Replace rows and schema with those of ``df``, and return the table as stored."""
+        folder = f"rows-{_attempt()}"
+        _write(df, f"{self.path}/{folder}")
+        self._journal.append({"folder": folder, "schema": df.schema.jsonValue()})
+        return self.read()
+
+
+def pack_names(names: Collection[str]) -> list[list]:
+    """Batch names as pairs of a first name and a count, so that numbered ones take no room."""
+    runs, expected = [], None
+    for name in sorted(names, key=lambda name: (name.rstrip("0123456789"), len(name), name)):
+        if name == expected:
+            runs[-1][1] += 1
+        else:
+            runs.append([name, 1])
+        expected = _numbered_from(name, range(1, 2))[0]
+    return runs
 
-        The old rows go only once the new ones are computed, so a failing query costs nothing.
-        """
-        if self.exists():
-            df = pin(df)
-        elif not all(n.startswith("part-") for n in Folder(self.spark, self.path).glob("[^._]*")):
-            raise FileExistsError(f"{self.path} holds something other than a table")
-        _write(df, self.path)
-        return self.spark.read.schema(df.schema).parquet(self.path)
+
+def unpack_names(runs: Collection[list]) -> set[str]:
+    """The inverse of ``pack_names``."""
+    return {name for first, count in runs for name in _numbered_from(first, range(count))}
+
+
+def _numbered_from(name: str, steps: range) -> list[str]:
+    stem = name.rstrip("0123456789")
+    if not (digits := name[len(stem) :]):
+        return [name]
+    return [f"{stem}{int(digits) + step:0{len(digits)}}" for step in steps]
 
 
 class BatchedTable:
-    """A table with a declared schema, laid out as ``version=N/batch=NAME`` folders.
+    """A table with a declared schema that grows by named batches.
+
+    Appending a name a second time does nothing. Replacing the content starts a new version; earlier
+    ones stay readable until their owner retires them, and ``superseded`` lists them.
 
-    A batch counts once Spark has committed its folder, so readers never see half of one, and
-    appending a name a second time does nothing. Replacing the content starts a new version, which
-    takes over only when it is complete. Earlier versions stay readable until their owner retires
-    them; ``superseded`` lists them.
+    One journal entry holds the whole state. Every ``pack_after`` appended parts of one size class
+    are copied into one part of the next, so the number of folders to read grows only with the
+    logarithm of the number of batches.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    pack_after = 24
+
+    _NEW = {"version": 0, "origin": 0, "added": [], "taken": [], "parts": {}}
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        on_commit: Callable[[], None] | None = None,
+    ):
         self.spark = spark
         self.path = path
         self._declared = schema
-        self._folder = Folder(spark, path)
-        self._manifests = {0: {"origin": 0, "includes": []}}
+        self._journal = Journal(spark, f"{path}/_journal", on_commit)
+
+    def _state(self, version: int | None = None) -> dict:
+        if version is None:
+            return self._journal.latest() or self._NEW
+        return self._journal.last_where(lambda state: state["version"] <= version) or self._NEW
+
+    def _commit(self, **changes: object) -> None:
+        self._journal.append(self._state() | changes)
 
     @property
     def schema(self) -> StructType:
         """The declared columns followed by those added since."""
-        added = (self._folder.read_text(name) for name in self._folder.glob("_columns-*"))
-        return schema_of(self._declared, *(StructType.fromJson(json.loads(text)) for text in added))
+        return schema_of(self._declared, StructType.fromJson({"fields": self._state()["added"]}))
 
     def add_columns(self, columns: StructType) -> None:
         """Widen the table without touching its rows, which read null in the new columns."""
         present = self.schema.names
-        missing = StructType([field for field in columns if field.name not in present])
-        if missing.fields:
-            self._folder.write_text(f"_columns-{len(present):04}", missing.json())
-
-    def versions(self) -> list[int]:
-        """The complete versions, oldest first. A table starts as the empty version 0."""
-        complete = self._folder.glob(f"version=*/{_MANIFEST}")
-        return [0, *sorted(int(name.split("/")[0].removeprefix("version=")) for name in complete)]
-
-    def location(self) -> str:
-        """The folder that holds all current rows."""
-        if "attached" in self._manifest():
-            raise ValueError(f"{self.path} has attached rows; rewrite it to bring them together")
-        return Folder(self.spark, f"{self.path}/version={self.versions()[-1]}").create().path
+        if missing := [field.jsonValue() for field in columns if field.name not in present]:
+            self._commit(added=self._state()["added"] + missing)
 
     def superseded(self) -> list[str]:
         """The folders of earlier versions, for a retention policy to act on."""
-        names = (f"version={version}" for version in self.versions()[:-1])
-        return [f"{self.path}/{name}" for name in names if self._folder.has(name)]
+        names, current = Folder(self.spark, self.path).glob("version=*"), self._state()["version"]
+        return [f"{self.path}/{n}" for n in names if int(n.removeprefix("version=")) < current]
+
+    def _folder_of(self, part: dict) -> str:
+        return part.get("attached") or f"{self.path}/{part['folder']}"
 
     def parts(self, version: int | None = None) -> dict[str, str]:
-        """The committed batches of a version, by default the current, with their folders."""
-        version = self.versions()[-1] if version is None else version
-        markers = self._folder.glob(f"version={version}/batch=*/{_COMMITTED}")
-        folders = (f"{self.path}/{marker.removesuffix(f'/{_COMMITTED}')}" for marker in markers)
-        own = {folder.rsplit("/batch=", 1)[1]: folder for folder in folders}
-        attached = self._manifest(version).get("attached")
-        return own | {BASE: attached} if attached else own
-
-    def _manifest(self, version: int | None = None) -> dict:
-        version = self.versions()[-1] if version is None else version
-        if version not in self._manifests:
-            text = self._folder.read_text(f"version={version}/{_MANIFEST}")
-            self._manifests[version] = json.loads(text)
-        return self._manifests[version]
+        """The folders of a version, by default the current, under the names of their batches."""
+        return {name: self._folder_of(part) for name, part in self._state(version)["parts"].items()}
+
+    def sources(self) -> dict[str, list[str]]:
+        """Paths or patterns that cover exactly the current rows, with the columns stored there."""
+        found, own = {}, defaultdict(list)
+        for part in self._state()["parts"].values():
+            if "attached" in part:
+                found[part["attached"]] = part["columns"]
+            else:
+                own[part["width"]].append(part["folder"])
+        for width, folders in own.items():
+            found[f"{self.path}/{{{','.join(folders)}}}"] = self.schema.names[:width]
+        return found
 
     def origin(self) -> int:
         """The version with which the table last started over. Batch names count from there."""
-        return self._manifest()["origin"]
+        return self._state()["origin"]
 
     def batches(self) -> set[str]:
         """The names of all batches whose rows the table holds, whether merged since or not."""
-        return {*self._manifest()["includes"], *self.parts()} - {MERGED}
+        return unpack_names(self._state()["taken"])
 
     def appended_share(self) -> float:
         """The share of the current version's bytes that was appended after it began."""
@@ -154,53 +204,75 @@ class BatchedTable:
         return self.spark.read.schema(self.schema).parquet(*folders)
 
     def read(self, *, version: int | None = None, excluding: str | None = None) -> DataFrame:
-        """The rows of a version, optionally as they were before its batch ``excluding``."""
+        """The rows of a version, optionally without its first part or its latest batch."""
         return self._read([f for name, f in self.parts(version).items() if name != excluding])
 
     def read_batches(self, names: Collection[str]) -> DataFrame:
-        """The rows that arrived under ``names``, also if a rewrite has merged them since."""
-        folders: dict[str, str] = {}
-        for version in reversed(self.versions()):
-            folders = self.parts(version) | folders
-            if folders.keys() >= set(names):
-                return self._read([folders[name] for name in names])
-        raise LookupError(f"{self.path} has no batch {sorted(set(names) - folders.keys())}")
+        """The rows that arrived under ``names``, also if they have been merged since."""
+        current = self.parts()
+        return self._read([current.get(name) or self._first_folder(name) for name in names])
+
+    def _first_folder(self, batch: str) -> str:
+        origin = self.origin()
+        arrival = self._journal.first_where(
+            lambda state: state["origin"] == origin and batch in unpack_names(state["taken"])
+        )
+        if batch not in arrival.get("parts", ()):
+            raise LookupError(f"{self.path} has no batch {batch!r}")
+        return self._folder_of(arrival["parts"][batch])
+
+    def _store(self, df: DataFrame, version: int, name: str, **more: object) -> dict[str, dict]:
+        schema, label = self.schema, re.sub(r"[^\w-]", "-", name)
+        folder = f"version={version}/rows-{label}-{_attempt()}"
+        _write(conform(df, schema), f"{self.path}/{folder}")
+        return {name: {"folder": folder, "width": len(schema), **more}}
+
+    def _pack(self) -> None:
+        state = self._state()
+        sizes = Counter(part["size"] for part in state["parts"].values() if "size" in part)
+        if full := [size for size, count in sizes.items() if count >= self.pack_after]:
+            names = [name for name, part in state["parts"].items() if part.get("size") == full[0]]
+            rest = {name: part for name, part in state["parts"].items() if name not in names}
+            rows, name = self.read_batches(names), f"packed-{_attempt()}"
+            self._commit(parts=rest | self._store(rows, state["version"], name, size=full[0] + 1))
 
     def put(self, df: DataFrame, batch: str) -> None:
-        """Write a batch, in place of an earlier attempt under the same name."""
-        _write(conform(df, self.schema), f"{self.path}/version={self.versions()[-1]}/batch={batch}")
+        """Write a batch, in place of an earlier attempt if that was the latest to be written."""
+        if batch not in (taken := self.batches()):
+            self._pack()
+        elif batch not in self.parts():
+            return
+        state = self._state()
+        parts = state["parts"] | self._store(df, state["version"], batch, size=0)
+        self._commit(parts=parts, taken=pack_names(taken | {batch}))
 
     def append(self, df: DataFrame, batch: str) -> None:
         """Add rows by column name, unless the table already has this batch."""
         if batch not in self.batches():
             self.put(df, batch)
 
-    def _next_version(self) -> int:
-        """A number past all versions, also those that were never completed."""
-        begun = (int(name.removeprefix("version=")) for name in self._folder.glob("version=*"))
-        return max(begun, default=0) + 1
-
-    def _complete(self, version: int, **manifest: object) -> None:
-        self._folder.write_text(f"version={version}/{_MANIFEST}", json.dumps(manifest))
+    def withdraw(self, batches: Collection[str]) -> None:
+        """Take back the latest batches, whose load never got through."""
+        if gone := self.parts().keys() & batches:
+            parts = {name: part for name, part in self._state()["parts"].items() if name not in gone}
+            self._commit(parts=parts, taken=pack_names(self.batches() - gone))
 
-    def _start_version(self, df: DataFrame, batch: str, includes: Collection[str]) -> None:
-        version = self._next_version()
-        _write(conform(df, self.schema), f"{self.path}/version={version}/batch={batch}")
-        origin = version if batch == BASE else self.origin()
-        self._complete(version, origin=origin, includes=sorted(includes))
-
-    def attach(self, path: str) -> None:
+    def attach(self, path: str, columns: Collection[str] | None = None) -> None:
         """Start over from the Parquet table at ``path``, which is neither copied nor changed."""
-        version = self._next_version()
-        self._complete(version, origin=version, includes=[], attached=path)
+        part = {"attached": path, "columns": list(columns or self.spark.read.parquet(path).columns)}
+        version = self._state()["version"] + 1
+        self._commit(version=version, origin=version, parts={BASE: part}, taken=pack_names([BASE]))
 
     def reload(self, df: DataFrame, includes: Collection[str] = ()) -> None:
         """Empty and refill the table. ``includes`` names the batches that ``df`` accounts for."""
-        self._start_version(df, BASE, includes)
-
-    def rewrite(self, df: DataFrame) -> None:
-        """Replace the rows by ``df``, derived from them; batches already taken stay taken."""
-        self._start_version(df, MERGED, self.batches())
+        version, taken = self._state()["version"] + 1, pack_names({BASE, *includes})
+        parts = self._store(df, version, BASE)
+        self._commit(version=version, origin=version, parts=parts, taken=taken)
+
+    def rewrite(self, df: DataFrame, includes: Collection[str] = ()) -> None:
+        """Replace the rows by ``df``, derived from them and from the further batches ``includes``."""
+        version, taken = self._state()["version"] + 1, pack_names({*self.batches(), *includes})
+        self._commit(version=version, parts=self._store(df, version, MERGED), taken=taken)
 
     def update(self, assignments: Mapping[str, Column]) -> None:
         """Set columns on every row."""

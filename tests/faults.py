@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
 
@@ -11,11 +12,16 @@ from reviewlake.sources import tables
 
 @contextmanager
 def write_fails(path_part: str):
-    """Expect the block to break off where it writes to a path that contains ``path_part``."""
+    """Expect the block to break off where it writes to a path that contains ``path_part``.
+
+    The write leaves half a file behind, made up for the test, that no reader could open.
+    """
     write = tables._write
 
     def write_or_fail(df, path):
         if path_part in path:
+            Path(path).mkdir(parents=True)
+            Path(path, "part-00000.parquet").write_bytes(b"PAR1 and no more")
             raise OSError("storage went away")
         write(df, path)
 

@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+import gc
+import time
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from reviewlake import runtime
 from reviewlake.schemas import LONG, TEXT, schema_of
 from reviewlake.sources.change_feed import Consumer, for_new_batches
+from reviewlake.sources.files import Folder, Journal, reach_from_task
 from reviewlake.sources.folded import FoldedTable, adding
-from reviewlake.sources.tables import BatchedTable, Table
+from reviewlake.sources.tables import BatchedTable, Table, pack_names, unpack_names
+from tests.faults import write_fails
 from tests.support import assert_same_rows, frame, tuples
 
 PAIR = schema_of(key=TEXT, n=LONG)
@@ -47,12 +53,47 @@ def test_a_failed_write_is_invisible_and_can_be_done_over(table, rows):
     assert_same_rows(table.read(), [("a", 1), ("b", 2)])
 
 
-def test_files_without_a_commit_marker_are_not_read(table, rows):
-    unmarked = rows(("half", 1)).write.option(
-        "mapreduce.fileoutputcommitter.marksuccessfuljobs", False
-    )
-    unmarked.parquet(f"{table.location()}/batch=broken")
+def test_files_of_a_write_that_broke_off_are_not_read(lake, table, rows):
+    report = lake.gold("report")
+    report.replace(rows(("a", 1)))
+    with write_fails("report"):
+        report.replace(rows(("half", 1)))
+    with write_fails("broken"):
+        table.append(rows(("half", 1)), "broken")
     assert table.read().isEmpty() and not table.batches()
+    assert tuples(lake.gold("report").read()) == [("a", 1)] and len(report.superseded()) == 1
+
+
+def test_old_batches_are_packed_but_can_still_be_told_apart(table, rows):
+    table.pack_after = 2
+    for number in range(7):
+        table.append(rows(("a", number)), f"b{number}")
+    table.append(rows(("again", 0)), "b0")
+    assert len(table.parts()) <= 4 and len(table.batches()) == 7
+    assert_same_rows(table.read(excluding="b6"), [("a", number) for number in range(6)])
+    assert_same_rows(table.read_batches(["b1", "b6"]), [("a", 1), ("a", 6)])
+
+
+@given(st.sets(st.text("ab-0189", max_size=4)))
+def test_any_batch_names_survive_packing(names):
+    assert unpack_names(pack_names(names)) == names
+
+
+def test_the_state_after_thousands_of_batches_is_small_and_quickly_found(spark, tmp_path, monkeypatch):
+    names = {f"ingest-{number:08}" for number in range(5000)}
+    assert pack_names(names) == [["ingest-00000000", 5000]]
+    for number in range(1, 5001):
+        (tmp_path / f"{number:010}.json").write_text(f'{{"n": {number}}}')
+    probes, has = [], Folder.has
+    monkeypatch.setattr(Folder, "has", lambda *args: probes.append(args) or has(*args))
+    journal = Journal(spark, str(tmp_path))
+    assert journal.latest() == journal.latest() == {"n": 5000} and len(probes) < 30
+    assert journal.first_where(lambda state: state["n"] > 77) == {"n": 78}
+
+
+def test_tasks_reach_object_stores_under_their_hadoop_names():
+    system, path = reach_from_task("s3a://bucket/lake?region=eu-west-1")
+    assert (system.type_name, path) == ("s3", "bucket/lake")
 
 
 def test_columns_are_added_updated_and_rows_deleted(table, rows):
@@ -80,12 +121,11 @@ def test_a_reload_forgets_batches_and_keeps_the_old_version_readable(table, rows
 def test_an_attached_table_grows_and_is_rewritten_while_its_source_stays(lake, table, rows):
     source = lake.gold("elsewhere")
     source.replace(rows(("a", 1)))
-    table.attach(source.path)
+    table.attach(source.location())
     table.append(rows(("b", 2)), "more")
     assert_same_rows(table.read(), [("a", 1), ("b", 2)])
     assert 0 < table.appended_share() < 1
-    with pytest.raises(ValueError, match="attached"):
-        table.location()
+    assert source.location() in table.sources()
     table.delete(F.col("n") == 1)
     assert tuples(table.read()) == [("b", 2)] and tuples(source.read()) == [("a", 1)]
 
@@ -98,10 +138,9 @@ def test_a_table_outlives_a_failing_query_and_may_be_read_by_its_replacement(lak
     assert tuples(table.replace(stored.selectExpr("n + 1 AS next"))) == [(2,)]
 
 
-def test_a_folder_that_is_no_table_is_not_replaced(spark, tmp_path, rows):
+def test_replacing_a_table_removes_nothing_from_its_folder(spark, tmp_path, rows):
     (tmp_path / "notes.txt").write_text("keep")
-    with pytest.raises(FileExistsError):
-        Table(spark, str(tmp_path)).replace(rows())
+    assert Table(spark, str(tmp_path)).replace(rows()).isEmpty()
     assert (tmp_path / "notes.txt").exists()
 
 
@@ -156,6 +195,20 @@ def test_checkpoints_go_to_the_configured_folder(spark):
     assert runtime.new_folder(spark, "lake").startswith(f"{folder}/")
 
 
+def test_checkpoints_go_away_once_nothing_can_read_them(spark):
+    folder = Path(spark.conf.get("spark.checkpoint.dir"))
+    kept, before = runtime.pin(spark.range(3)), set(folder.glob("*/rdd-*"))
+    dropped = runtime.pin(spark.range(3))
+    (files,) = set(folder.glob("*/rdd-*")) - before
+    del dropped
+    deadline = time.monotonic() + 60
+    while files.exists() and time.monotonic() < deadline:
+        gc.collect()
+        spark._jvm.System.gc()
+        time.sleep(0.5)
+    assert not files.exists() and kept.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
