@@ -3,63 +3,67 @@
 Files are UTF-8 CSV, gzipped if named ``.gz``, with LF or CRLF line ends. The first record is a
 header and is skipped; the fourteen fields bind by position. ``NULL``, ``null`` and an unquoted
 empty field mean null. A file is known by its path below the landing folder. Names that start with
-``.`` or ``_`` are taken for unfinished uploads.
+``.`` or ``_`` are taken for unfinished uploads, and reported as skipped.
+
+Spark's CSV reader cannot keep this format exactly: it either rewrites or drops carriage returns,
+and one record with too many fields fails the whole read. So files are read as text and cut by
+regular expressions. Small and large files differ only in how their records are found; the same
+expressions then make fields of them, in bulk and in streams alike.
 """
 
 from __future__ import annotations
 
 import re
+from urllib.parse import quote
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlake.operators.joins import stack
-from reviewlake.schemas import LONG, REJECT, REVIEW, REVIEW_COLUMNS, TEXT, schema_of
+from reviewlake.runtime import log
+from reviewlake.schemas import LONG, REJECT, REVIEW, REVIEW_COLUMNS
 from reviewlake.sources import large_csv
 from reviewlake.sources.files import Folder
 
-MIN_SPLIT_BYTES = 256 * 2**20
+# A task takes a file of up to so many bytes in one piece; compressed bytes count tenfold.
+MAX_WHOLE_BYTES = 32 * 2**20
 
 _NUMBER_COLUMNS = tuple(field.name for field in REVIEW if field.dataType == LONG)
-_FIELDS = schema_of(**dict.fromkeys(REVIEW_COLUMNS, TEXT), misshapen=TEXT)
-_PLAIN = r"NOT _metadata.file_name RLIKE r'\.(gz|bz2|zst|lz4|snappy|deflate)$'"
-
-_RECORD_OPTIONS = {
-    "escape": '"',
-    # With a null token of its own, the parser keeps a quoted empty field as empty text.
-    "nullValue": "NULL",
-    "unescapedQuoteHandling": "STOP_AT_DELIMITER",
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "misshapen",
-}
-_FILE_OPTIONS = {
-    **_RECORD_OPTIONS,
-    "header": True,
-    "multiLine": True,
-    # Detecting the line end would rewrite line breaks inside notes. With LF fixed, a CRLF file
-    # leaves a CR on each last field, and its blank lines start with one.
-    "lineSep": "\n",
-    "comment": "\r",
-    # A pruned parse does not notice a wrong number of fields.
-    "columnPruning": False,
-    # Without this, a stream reads files repeatedly when a name holds a character such as "[".
-    "recursiveFileLookup": True,
-}
+_COMPRESSED = r"_metadata.file_name RLIKE r'\.(gz|bz2|zst|lz4|snappy|deflate)$'"
+_LISTED = "path string, modificationTime timestamp, length bigint, content binary"
+_TEXT_BYTES = f"_metadata.file_size * if({_COMPRESSED}, 10, 1)"
+
+_FIELD = r'(?:"[^"]*+(?:"|\z))*+[^,\n]*+'
+_RECORD = rf"(?:\A﻿)?+(?:\r?\n)*+({_FIELD}(?:,{_FIELD})*+)(?:\n|\z)"
+
+# Marks a name in which the characters that Spark's listings stumble over are percent-encoded.
+_ESCAPED = "escaped~"
+
+
+def landing_name(name: str) -> str:
+    """What to call a file so that Spark reads it, and the loads report it as ``name``."""
+    if name.startswith((".", "_", _ESCAPED)) or name.endswith("_") or ":" in name:
+        return _ESCAPED + quote(name, safe="").replace("_", "%5F")
+    return name
 
 
 def _file_name(spark: SparkSession, folder: str) -> str:
     """SQL for the part of the URI in ``file`` below ``folder``; a plus sign in it is no space."""
+
+    def decoded(text: str) -> str:
+        return f"try_url_decode(replace({text}, '+', '%2B'))"
+
     depth = len(re.findall("[^/]+", Folder(spark, folder).uri()))
-    relative = f"regexp_extract(file, '^(?:[^/]++/++){{{depth}}}(.*)')"
-    return f"url_decode(replace({relative}, '+', '%2B')) AS file_name"
+    name = decoded(f"regexp_extract(file, '^(?:[^/]++/++){{{depth}}}(.*)')")
+    original = decoded(f"substring({name}, {len(_ESCAPED) + 1})")
+    return f"coalesce(if(startswith({name}, '{_ESCAPED}'), {original}, NULL), {name}) AS file_name"
 
 
-def _last_field(name: str) -> str:
-    """SQL for the value of a field that ends its line."""
+def _value(field: str) -> str:
+    """SQL for what a field means."""
+    inside = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
     return (
-        rf"CASE WHEN {name} IN ('null', '\r', 'null\r', 'NULL\r') THEN NULL"
-        rf" WHEN endswith({name}, '\r') THEN left({name}, length({name}) - 1) ELSE {name} END"
+        f"""CASE WHEN {field} IN ('', 'NULL', 'null', '"NULL"', '"null"') THEN NULL"""
+        f""" WHEN {field} LIKE '"%"' THEN {inside} ELSE {field} END"""
     )
 
 
@@ -70,33 +74,34 @@ def _whole_number(name: str) -> str:
 
 
 def _reason() -> str:
-    """SQL for why a record is bad. Only a record with a wrong number of fields is ``misshapen``."""
-    commas = """regexp_count(regexp_replace(misshapen, '(?<![^,])(?:"[^"]*+")++', ''), ',')"""
-    shape = f"if({commas} < {len(REVIEW_COLUMNS)}, 'too_few_fields', 'too_many_fields')"
-    numbers = (
-        f"WHEN {n} IS NOT NULL AND {n}_value IS NULL THEN 'bad_{n}'" for n in _NUMBER_COLUMNS
-    )
-    return f"CASE WHEN misshapen IS NOT NULL THEN {shape} {' '.join(numbers)} END AS reason"
-
-
-def _validate(fields: DataFrame, folder: str) -> DataFrame:
-    """Type the text fields of each record of each ``file``, and give bad records a ``reason``."""
-    *inner, last = REVIEW_COLUMNS
-    values = [*(f"nullif({n}, 'null') AS {n}" for n in inner), f"{_last_field(last)} AS {last}"]
-    rewritten = (
-        f"to_csv(struct({', '.join(REVIEW_COLUMNS)}), map('escape', '\"',"
-        " 'ignoreLeadingWhiteSpace', 'false', 'ignoreTrailingWhiteSpace', 'false'))"
-    )
+    """SQL for why a record is bad; null if it is good."""
+    tests = {
+        "too_few_fields": f"width < {len(REVIEW_COLUMNS)}",
+        "too_many_fields": f"width > {len(REVIEW_COLUMNS)}",
+        **{f"bad_{n}": f"{n} IS NOT NULL AND {n}_value IS NULL" for n in _NUMBER_COLUMNS},
+    }
+    return f"CASE {' '.join(f'WHEN {test} THEN {name!r}' for name, test in tests.items())} END"
+
+
+def _validate(records: DataFrame) -> DataFrame:
+    """Type the fields of each ``record`` of each ``file_name``, and give bad ones a ``reason``."""
+    without_cr = r"if(endswith(record, '\r'), left(record, length(record) - 1), record) AS record"
+    fields = F.regexp_extract_all(F.concat("record", F.lit(",")), F.lit(f"({_FIELD}),"))
+    values = (f"{_value(f'get(fields, {at})')} AS {n}" for at, n in enumerate(REVIEW_COLUMNS))
     return (
-        fields.selectExpr(_file_name(fields.sparkSession, folder), *values, "misshapen")
+        records.where(r"record NOT IN ('', '\r')")
+        .selectExpr("file_name", without_cr)
+        # Through a generator, a record is not cut again for each filter on its fields.
+        .withColumn("fields", F.explode(F.array(fields)))
+        .selectExpr("file_name", "record", "array_size(fields) AS width", *values)
         .selectExpr("*", *(f"{_whole_number(n)} AS {n}_value" for n in _NUMBER_COLUMNS))
-        .selectExpr("*", _reason())
+        .selectExpr("*", f"{_reason()} AS reason")
         .selectExpr(
             "file_name",
             *(f"{n}_value AS {n}" if n in _NUMBER_COLUMNS else n for n in REVIEW_COLUMNS),
             "reason",
-            f"nvl2(reason, {_last_field('id')}, NULL) AS id_text",
-            f"nvl2(reason, coalesce(misshapen, {rewritten}), NULL) AS raw_record",
+            "nvl2(reason, id, NULL) AS id_text",
+            "nvl2(reason, record, NULL) AS raw_record",
         )
     )
 
@@ -109,15 +114,9 @@ def _with_file(scan: DataFrame) -> DataFrame:
     return scan.withColumn("file", F.col("_metadata.file_path"))
 
 
-def _split_fields(records: DataFrame) -> DataFrame:
-    """The fields of each ``record``, as the file reader would give them."""
-    # An empty field in front keeps the parser from taking a record for the start of a file, where
-    # it would drop a byte order mark.
-    schema = schema_of(schema_of(front=TEXT), _FIELDS).toDDL()
-    parsed = F.from_csv(F.concat(F.lit(","), "record"), schema, _RECORD_OPTIONS)
-    # Through a generator, each record is parsed once and not once per field.
-    fields = records.select("file", F.inline(F.array(parsed)))
-    return fields.withColumn("misshapen", F.expr("substring(misshapen, 2)")).drop("front")
+def skipped_files(spark: SparkSession, folder: str) -> list[str]:
+    """The entries of ``folder`` that no load will read, because their names mark them unfinished."""
+    return Folder(spark, folder).glob("[._]*")
 
 
 def since_first_unknown(spark: SparkSession, folder: str, known: DataFrame) -> str:
@@ -130,37 +129,46 @@ def since_first_unknown(spark: SparkSession, folder: str, known: DataFrame) -> s
     return "false" if oldest is None else f"{modified} >= {oldest}"
 
 
-def read_records(
-    spark: SparkSession, folder: str, files: str = "true", min_split_bytes: int = MIN_SPLIT_BYTES
-) -> DataFrame:
+def _records(spark: SparkSession, folder: str, files: str, largest: int) -> DataFrame:
+    if skipped := skipped_files(spark, folder):
+        log.warning("skipped %d unfinished files in %s, first %s", len(skipped), folder, skipped[0])
+    name, is_small = _file_name(spark, folder), F.expr(f"{_TEXT_BYTES} <= {MAX_WHOLE_BYTES}")
+    whole = spark.read.text(folder, wholetext=True, recursiveFileLookup=True).where(files)
+    cut = F.posexplode(F.regexp_extract_all("value", F.lit(_RECORD))).alias("number", "record")
+    numbered = _with_file(whole.where(is_small)).selectExpr(name, "value").select("file_name", cut)
+    records = numbered.where("number > 0").drop("number")
+    if largest > MAX_WHOLE_BYTES:
+        lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).where(files)
+        records = records.union(large_csv.records_of(lines.where(~is_small)).selectExpr(name, "record"))
+    return _validate(records)
+
+
+def read_records(spark: SparkSession, folder: str, files: str = "true") -> DataFrame:
     """Every record of the landed files, typed, with a ``reason`` if Bronze would refuse it.
 
     ``files`` is a condition on ``_metadata``; files that fail it are not opened.
-
-    Spark reads a file that may hold quoted line breaks in one task. Sharing a file among tasks
-    takes several times the work, so it is done only for plain files with over four cores' share of
-    the bytes, which would otherwise hold up the load.
     """
-    whole = spark.read.options(**_FILE_OPTIONS).csv(folder, _FIELDS).where(files)
-    listing = _listing(spark, folder).where(files)
-    total, largest = listing.selectExpr("sum(length)", f"max(if({_PLAIN}, length, 0))").first()
-    limit = max(min_split_bytes, 4 * (total or 0) // spark.sparkContext.defaultParallelism)
-    if (largest or 0) <= limit:
-        return _validate(_with_file(whole), folder)
-
-    outsized = F.expr(f"{_PLAIN} AND _metadata.file_size > {limit}")
-    text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).where(files)
-    shared = _split_fields(large_csv.records_of(text.where(outsized)))
-    return _validate(stack(_with_file(whole.where(~outsized)), shared), folder)
+    largest = _listing(spark, folder).where(files).selectExpr(f"max({_TEXT_BYTES})").first()[0]
+    return _records(spark, folder, files, largest or 0)
 
 
-def stream_records(spark: SparkSession, folder: str, max_files_per_batch: int) -> DataFrame:
-    """``read_records`` as a stream of the files that appear in ``folder``, each in one task."""
+def stream_files(spark: SparkSession, folder: str, max_files_per_batch: int) -> DataFrame:
+    """The files that appear in ``folder``, unopened, in batches for ``records_in``."""
     # By default Spark passes over files a week older than the newest one; late files must load.
+    # Without the recursive lookup, it repeats files whose name holds a character such as "[".
     reader = spark.readStream.options(
-        **_FILE_OPTIONS, maxFileAge="36500d", maxFilesPerTrigger=max_files_per_batch
+        maxFileAge="36500d", maxFilesPerTrigger=max_files_per_batch, recursiveFileLookup=True
     )
-    return _validate(_with_file(reader.csv(folder, _FIELDS)), folder)
+    files = _with_file(reader.load(folder, "binaryFile", _LISTED))
+    return files.selectExpr("file", f"{_TEXT_BYTES} AS text_bytes")
+
+
+def records_in(batch: DataFrame, folder: str) -> DataFrame:
+    """``read_records`` for one batch of ``stream_files``, whose number of files is bounded."""
+    sizes = dict(batch.collect())
+    uris = ", ".join(map(repr, ["", *sizes]))
+    largest = max(sizes.values(), default=0)
+    return _records(batch.sparkSession, folder, f"_metadata.file_path IN ({uris})", largest)
 
 
 def good_records(records: DataFrame) -> DataFrame:
@@ -184,8 +192,10 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """Name and size of each landed file, from the listing alone."""
     listing, name = _listing(spark, folder), _file_name(spark, folder)
     sizes = _with_file(listing).selectExpr(name, "length AS size_bytes")
-    # A scan passes over files without bytes, so the names come from Spark's own listing.
-    uris = spark.createDataFrame(pa.table({"file": pa.array(listing.inputFiles(), pa.string())}))
+    # A scan passes over files without bytes, so the names come from the JVM's own listing.
+    found = getattr(spark._jvm, "scala.Predef").genericWrapArray(listing._jdf.inputFiles()).toSeq()
+    strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    uris = DataFrame(spark._jsparkSession.createDataset(found, strings).toDF(), spark).toDF("file")
     return uris.selectExpr(name).join(sizes, "file_name", "left").fillna(0)
 
 

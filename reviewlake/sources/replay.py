@@ -6,13 +6,13 @@ import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reviewlake.runtime import new_folder
-from reviewlake.sources.files import Folder
+from reviewlake.sources.files import Folder, reach_from_task
+from reviewlake.sources.landing import landing_name
 
 
 def restore_files(archive: DataFrame, folder: str | None = None) -> str:
@@ -25,15 +25,15 @@ def restore_files(archive: DataFrame, folder: str | None = None) -> str:
     uri = Folder(archive.sparkSession, folder).create().uri()
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = FileSystem.from_uri(uri)
+        system, root = reach_from_task(uri)
         for batch in batches:
             for name, content in zip(batch["file_name"].to_pylist(), batch["file_bytes"]):
-                if "/" in name or name.startswith((".", "_")):
+                if "/" in name or not name:
                     raise ValueError(f"not the name of a landed file: {name!r}")
                 draft = f"{root}/.draft-{uuid.uuid4().hex}"
                 with system.open_output_stream(draft, compression=None) as file:
                     file.write(content.as_buffer())
-                system.move(draft, f"{root}/{name}")
+                system.move(draft, f"{root}/{landing_name(name)}")
             yield batch.select(["file_name"])
 
     written = archive.select("file_name", "file_bytes").mapInArrow(write_files, "file_name string")

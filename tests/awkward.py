@@ -97,6 +97,11 @@ def _landing_files(random: Random) -> list[dict]:
     files["copy.csv.gz"] = gzip.compress(next(iter(files.values())))
     without_mark = csv_file(random, [review(random)]).removeprefix(codecs.BOM_UTF8)
     files["blank-first.csv"] = b"\r\n\n" + without_mark
+    for name in ("_x.csv", ".y 100%.csv", "a 10:30.csv", "escaped~%41'.csv"):
+        files[name] = without_mark
+    rest = b"," * 13
+    records = [b"header", b"\r1" + rest, b"2" + rest + b'"W\r"', b"3" + rest + b'"\r"\r', b"\r\r"]
+    files["returns.csv"] = b"\n".join([*records, b"4" + b"," * 21_000, b"5" + rest + b"W\r\r\n"])
     files |= {"empty.csv": b"", "empty.csv.gz": gzip.compress(b""), "header.csv": b"id,country\n"}
     return [
         {"file_name": name, "landed_at": datetime(2025, 4, 8 + day, 11, 30), "file_bytes": content}
