@@ -9,19 +9,23 @@ from reviewlake.runtime import step
 from reviewlake.sources.lake import Lake
 
 
-def build_lake(
-    spark: SparkSession,
+def load_anew(
+    lake: Lake,
     landing_folder: str,
-    root: str,
     options: bronze.LoadOptions = bronze.DEFAULT_LOAD,
     rules: gold.GoldRules = gold.INITIAL_RULES,
+    salt: str = "",
 ) -> Lake:
     """Load Bronze, build the star from it and publish Gold. A rerun replaces every layer."""
-    lake = Lake(spark, root)
     with step("bronze"):
         bronze.reload_bronze(lake, landing_folder, options)
     with step("silver"):
-        silver.rebuild_star(lake)
+        silver.start_star(lake, salt)
     with step("gold"):
         gold.publish_all(lake, rules)
     return lake
+
+
+def build_lake(spark: SparkSession, landing_folder: str, root: str, **settings) -> Lake:
+    """``load_anew`` for the lake under ``root``."""
+    return load_anew(Lake(spark, root), landing_folder, **settings)

@@ -6,14 +6,14 @@ from dataclasses import dataclass
 from functools import partial
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.functions.bands import NAMED_BANDS, NUMERIC_BANDS, PriceBands
 from reviewlake.functions.measures import from_totals, measures, merged_totals, totals
 from reviewlake.operators.joins import broadcast_if_small
 from reviewlake.operators.ranking import ascending, descending, top_per_group, with_rank
-from reviewlake.runtime import is_small, pin, run_together
+from reviewlake.runtime import cached, is_small, pin, run_together
 from reviewlake.schemas import FAVOURABLE_POINTS
 from reviewlake.sources.lake import Lake
 from reviewlake.sources.star import Star
@@ -69,23 +69,30 @@ INITIAL_RULES = GoldRules()
 REFRESH_RULES = GoldRules(bands=NUMERIC_BANDS, geography="inner")
 
 
-def supplier_measures(star: Star, rules: GoldRules = INITIAL_RULES) -> DataFrame:
-    """Volume, quality and price per winery, country and province, over facts with a known wine.
+def _wine_totals(star: Star, rules: GoldRules, *more_keys: Column) -> DataFrame:
+    """The facts reduced to one row of totals per wine and place."""
+    facts = star.located_facts(rules.geography)
+    return facts.groupBy("wine_key", "country", "province", *more_keys).agg(*totals())
 
-    Facts are reduced to one row per wine and place first, so the large wine dimension meets few
-    rows and no hot key, and the distinct wines are a plain count.
-    """
+
+def _by_supplier(wine_totals: DataFrame, star: Star) -> DataFrame:
     return (
-        star.located_facts(rules.geography)
-        .groupBy("wine_key", "country", "province")
-        .agg(*totals())
-        .join(star.wine, "wine_key")
+        wine_totals.join(star.wine, "wine_key")
         .groupBy(*SUPPLIER)
         .agg(F.count("*").alias("distinct_wines"), *merged_totals())
         .select(*SUPPLIER, *from_totals(*SUPPLIER_MEASURES))
     )
 
 
+def supplier_measures(star: Star, rules: GoldRules = INITIAL_RULES) -> DataFrame:
+    """Volume, quality and price per winery, country and province, over facts with a known wine.
+
+    Facts are reduced to one row per wine and place first, so the large wine dimension meets few
+    rows and no hot key, and the distinct wines are a plain count.
+    """
+    return _by_supplier(_wine_totals(star, rules), star)
+
+
 def rank_suppliers(suppliers: DataFrame) -> DataFrame:
     """Add each supplier's rank in its country: best average first, then most reviews."""
     return with_rank(pin(suppliers), ["country"], SUPPLIER_ORDER, SUPPLIER_RANK)
@@ -138,7 +145,26 @@ def publish(lake: Lake, name: str, rules: GoldRules, star: Star | None = None) -
 def publish_all(
     lake: Lake, rules: GoldRules = REFRESH_RULES, star: Star | None = None
 ) -> dict[str, DataFrame]:
-    """Replace all three Gold tables. If one fails, ``StepFailed`` names it."""
+    """Replace all three Gold tables. If one fails, ``StepFailed`` names it and it stays as it was.
+
+    The supplier and price-band tables both come from one pass over the fact.
+    """
     star = star or lake.star()
-    steps = {name: partial(publish, lake, name, rules, star) for name in GOLD_TABLES}
-    return run_together(lake.spark, steps)
+
+    def per_wine(*keys: str) -> DataFrame:
+        return shared.groupBy("wine_key", *keys).agg(*merged_totals())
+
+    def suppliers() -> DataFrame:
+        ranked = rank_suppliers(_by_supplier(per_wine("country", "province"), star))
+        return lake.gold("winery_metrics").replace(ranked)
+
+    def bands() -> DataFrame:
+        wines = F.count("wine_key").alias("distinct_wines")
+        merged = per_wine(*BAND).groupBy(*BAND).agg(wines, *merged_totals())
+        shown = merged.select(*BAND, *from_totals(*BAND_MEASURES))
+        return lake.gold("price_band_metrics").replace(shown)
+
+    best = partial(publish, lake, "top_wines", rules, star)
+    steps = {"price_band_metrics": bands, "winery_metrics": suppliers, "top_wines": best}
+    with cached(_wine_totals(star, rules, rules.bands.label())) as shared:
+        return run_together(lake.spark, steps)

@@ -26,6 +26,7 @@ from reviewlake.runtime import log, run_together, step
 from reviewlake.schemas import FACT_TABLE
 from reviewlake.sources.change_feed import Consumer, Delivery
 from reviewlake.sources.lake import Lake
+from reviewlake.sources.star import Star
 
 
 def _store_members(
@@ -62,10 +63,10 @@ def rebuild_dimensions(
 
 
 def rebuild_star(lake: Lake) -> None:
-    """Empty and refill all five tables from Bronze.
+    """Empty and refill all five tables from Bronze with numbered keys, for a star that stays as is.
 
     Every review becomes one fact with a key of its own. Those keys have gaps: handing them out
-    during the scan spares the widest table a sort.
+    during the scan spares the widest table a sort. Use ``start_star`` if later loads will follow.
     """
     reviews, includes = lake.bronze.read(), lake.bronze.batches()
     rebuild_dimensions(lake, reviews)
@@ -77,6 +78,25 @@ def rebuild_star(lake: Lake) -> None:
         lake.facts.reload(facts, includes)
 
 
+def keyed_facts(reviews: DataFrame, keyed: Mapping[Dimension, DataFrame]) -> DataFrame:
+    """Reviews in Silver terms with the hash of their id and the keys of their ``keyed`` members."""
+    facts = in_silver_terms(reviews).withColumn("review_key", id_key("id"))
+    for dimension in FACT_DIMENSIONS:
+        facts = with_member_key(facts, keyed[dimension], dimension)
+    return facts
+
+
+def start_star(lake: Lake, salt: str = "") -> None:
+    """Empty and refill all five tables from Bronze, with the very keys that later loads give."""
+    reviews, includes = lake.bronze.read(), lake.bronze.batches()
+    empty = Star(lambda name: lake.silver[name].read_batches([]))
+    resolve = partial(resolve_members, in_silver_terms(reviews), empty, salt=salt)
+    keyed = _for_each(lake, DIMENSIONS, resolve)
+    _store_members(lake, keyed, lambda dimension, rows: lake.silver[dimension.table].reload(rows))
+    with step(FACT_TABLE):
+        lake.facts.reload(keyed_facts(reviews, keyed), includes)
+
+
 def merge_dimensions(
     lake: Lake,
     reviews: DataFrame,
@@ -101,10 +121,7 @@ def load_batch(lake: Lake, reviews: DataFrame, batch: str, salt: str = "") -> No
     """
     if batch in lake.facts.batches():
         return
-    keyed = merge_dimensions(lake, reviews, batch, salt=salt)
-    facts = in_silver_terms(reviews).withColumn("review_key", id_key("id"))
-    for dimension in FACT_DIMENSIONS:
-        facts = with_member_key(facts, keyed[dimension], dimension)
+    facts = keyed_facts(reviews, merge_dimensions(lake, reviews, batch, salt=salt))
     with step(FACT_TABLE):
         lake.facts.put(facts, batch)
 
@@ -132,7 +149,7 @@ def catch_up(lake: Lake, salt: str = "") -> list[str]:
 def hashed_facts(reviews: DataFrame, salt: str = "") -> DataFrame:
     """Reviews in Silver terms with four keys derived from the row alone: no join, no shuffle.
 
-    These are the keys that merges give to new members, so they fit any star grown by merges only.
+    They fit any star that ``start_star`` or a key migration began, or that merges alone have grown.
     """
     keys = {d.key: d.foreign_key(member_key(d.names, salt)) for d in FACT_DIMENSIONS}
     return in_silver_terms(reviews).withColumns({"review_key": id_key("id"), **keys})
