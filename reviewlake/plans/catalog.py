@@ -1,11 +1,14 @@
-"""Offering a lake to SQL users: documented databases, tables and masked views in the catalog."""
+"""Offering a lake to SQL users: documented databases and views under lasting names."""
 
 from __future__ import annotations
 
 import re
+from functools import partial
+from itertools import combinations
 
 from pyspark.sql import DataFrame
 
+from reviewlake.plans.checks import CheckLog
 from reviewlake.plans.gold import GOLD_TABLES
 from reviewlake.plans.governance import (
     BRONZE_IDENTITY,
@@ -13,15 +16,18 @@ from reviewlake.plans.governance import (
     TASTER_IDENTITY,
     MaskingPolicy,
 )
+from reviewlake.runtime import run_together
 from reviewlake.schemas import FACT_TABLE
 from reviewlake.semantic.model import REVIEW_MODEL, SemanticModel
 from reviewlake.sources.lake import Lake
-from reviewlake.sources.tables import BatchedTable, Table
+from reviewlake.sources.tables import Table, conforming
 
 LAYER_COMMENTS = {
-    "bronze": "Records as received. They hold personal data; only the owning role may read them.",
-    "silver": "The review star: one fact table and four dimensions.",
+    "bronze": "Records as received, with the tasters' identities masked.",
+    "silver": "The review star: one fact table, four dimensions, and the semantic views over them.",
     "gold": "Finished reports. Dashboards and analysts start here.",
+    "monitoring": "The results of the quality checks.",
+    "restricted": "The tables with personal data, unmasked. Only the owning role may read them.",
 }
 TABLE_COMMENTS = {
     "reviews": "One row per received record, repeats included.",
@@ -33,85 +39,146 @@ TABLE_COMMENTS = {
     "winery_metrics": "Volume, quality and price per supplier, ranked within its country.",
     "price_band_metrics": "Volume, quality and price per price band and country.",
     "top_wines": "The best reviews per country, variety and price band.",
+    "check_log": "One row per quality check and day.",
 }
 MASKED_COLUMNS = {("bronze", "reviews"): BRONZE_IDENTITY, ("silver", "dim_taster"): TASTER_IDENTITY}
 
+_GRAIN_COMMENT = "The dimensions of this row, in alphabetical order and parted by a comma and a space"
+
 
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def grain_name(dimensions) -> str:
+    """What the metrics view calls this combination of dimensions; the grand total is ``''``."""
+    return ", ".join(sorted(dimensions))
+
+
 class Catalog:
-    """A lake's layers as the databases ``<prefix>_bronze``, ``<prefix>_silver``, ``<prefix>_gold``.
+    """A lake's layers as the databases ``<prefix>_bronze``, ``<prefix>_silver`` and so on.
 
-    Tables are external, so the catalog never owns or removes their files. A table with personal
-    data comes with a view ``<table>_masked``, which is all that other roles should be granted.
-    An entry shows a table's current version; publish again after reloading it.
+    Each table is a view over exactly its committed folders. Once published, it is redefined at every
+    commit through this ``lake``. Any session that shares the catalog therefore sees each finished
+    write at once, without a refresh, and never an unfinished one. The catalog owns no files.
     """
 
-    def __init__(self, lake: Lake, prefix: str, policy: MaskingPolicy = IDENTITY_POLICY):
+    def __init__(
+        self,
+        lake: Lake,
+        prefix: str,
+        policy: MaskingPolicy = IDENTITY_POLICY,
+        model: SemanticModel = REVIEW_MODEL,
+    ):
         if not re.fullmatch(r"[a-z][a-z0-9_]*", prefix):
             raise ValueError(f"not usable in a database name: {prefix!r}")
-        self._lake = lake
-        self._sql = lake.spark.sql
-        self._prefix = prefix
-        self._policy = policy
+        self._lake, self._prefix, self._policy, self._model = lake, prefix, policy, model
+        self._tables = {
+            ("bronze", "reviews"): lake.bronze,
+            **{("silver", name): table for name, table in lake.silver.items()},
+            **{("gold", name): lake.gold(name) for name in GOLD_TABLES},
+            ("monitoring", "check_log"): CheckLog(lake),
+        }
+
+    def name_of(self, layer: str, name: str) -> str:
+        """The name by which SQL finds a table or view."""
+        return f"{self._prefix}_{layer}.{name}"
 
-    def database(self, layer: str) -> str:
-        return f"{self._prefix}_{layer}"
+    def read(self, layer: str, name: str, role: str | None = None) -> DataFrame:
+        """A published table as ``role`` may see it."""
+        unmasked = (layer, name) in MASKED_COLUMNS and role == self._policy.owner
+        return self._lake.spark.table(self.name_of("restricted" if unmasked else layer, name))
 
     def publish(self) -> Catalog:
-        """Register Bronze, the star, its semantic view and the Gold tables that exist."""
+        """Publish the tables, the semantic view and its metrics."""
+        return self.publish_tables().publish_view().publish_metrics()
+
+    def publish_tables(self) -> Catalog:
+        """Publish all layers and follow the lake from now on. Gold tables appear once they exist."""
         for layer, comment in LAYER_COMMENTS.items():
-            self._sql(
-                f"CREATE DATABASE IF NOT EXISTS {self.database(layer)} COMMENT {_quoted(comment)}"
-                f" LOCATION {_quoted(f'{self._lake.root}/{layer}')}"
+            self._lake.spark.sql(
+                f"CREATE DATABASE IF NOT EXISTS {self._prefix}_{layer} COMMENT {_quoted(comment)}"
+                f" LOCATION {_quoted(self._lake.path('catalog', layer))}"
             )
-        self._register("bronze", "reviews", self._lake.bronze)
-        for name, table in self._lake.silver.items():
-            self._register("silver", name, table)
-        for name in GOLD_TABLES:
-            if self._lake.gold(name).exists():
-                self._register("gold", name, self._lake.gold(name))
-        self._register_view(REVIEW_MODEL)
+        steps = {"/".join(table): partial(self._publish_table, *table) for table in self._tables}
+        run_together(self._lake.spark, steps)
+        self._lake.watchers[f"catalog {self._prefix}"] = self._publish_table
+        return self
+
+    def publish_view(self) -> Catalog:
+        """Publish ``<model>``, with one row per fact, and the model's ``<model>_definitions``."""
+        model = self._model
+        columns = {model.primary_keys[FACT_TABLE]: "The key of the fact"}
+        columns |= {field.name: field.definition for field in model.facts + model.dimensions}
+        facts = self._with_dimensions(self.name_of("silver", FACT_TABLE))
+        self._define_documented(model.name, columns, f"SELECT {', '.join(columns)} FROM {facts}")
+
+        rows = ", ".join(f"({', '.join(map(_quoted, row))})" for row in model.definitions())
+        columns = {"kind": "What is declared", "name": "Its name", "definition": "What it means"}
+        self._define_documented(f"{model.name}_definitions", columns, f"VALUES {rows}")
         return self
 
-    def _register_view(self, model: SemanticModel) -> None:
-        silver, key = self.database("silver"), model.primary_keys[FACT_TABLE]
-        fields = model.facts + model.dimensions
-        documented = ", ".join(f"{f.name} COMMENT {_quoted(f.definition)}" for f in fields)
-        joins = (f"LEFT JOIN {silver}.{r.parent} USING ({r.key})" for r in model.route(fields))
-        self._sql(
-            f"CREATE OR REPLACE VIEW {silver}.{model.name} ({key}, {documented})"
-            f" AS SELECT {key}, {', '.join(f.name for f in fields)}"
-            f" FROM {silver}.{FACT_TABLE} {' '.join(joins)}"
+    def publish_metrics(self) -> Catalog:
+        """Publish ``<model>_metrics``, which holds the metrics at every combination of dimensions.
+
+        Readers choose theirs with ``WHERE grain = 'country_name, winery'``. That filter is applied
+        before the grouping, so only the chosen grains are computed, all from one scan of the fact.
+        """
+        model = self._model
+        names = [field.name for field in model.dimensions]
+        grains = (
+            f"({_quoted(grain_name(chosen))}, {', '.join(str(name in chosen) for name in names)})"
+            for size in range(len(names) + 1)
+            for chosen in combinations(names, size)
         )
+        keys = ", ".join(model.foreign_keys(model.dimensions))
+        cells = self._with_dimensions(
+            f"(SELECT {keys}, {', '.join(model.partial_sums())}"
+            f" FROM {self.name_of('silver', FACT_TABLE)} GROUP BY {keys})"
+        )
+        shown = [f"if(by_{name}, {name}, NULL) AS {name}" for name in names]
+        shown += [f"{metric.formula} AS {metric.name}" for metric in model.metrics]
+        columns = {each.name: each.definition for each in model.dimensions + model.metrics}
+        self._define_documented(
+            f"{model.name}_metrics",
+            {"grain": _GRAIN_COMMENT} | columns,
+            f"SELECT grain, {', '.join(shown)} FROM {cells}"
+            f" LATERAL VIEW inline(array({', '.join(grains)})) grains"
+            f" AS grain, {', '.join(f'by_{name}' for name in names)} GROUP BY ALL",
+        )
+        return self
 
-    def _register(self, layer: str, name: str, table: Table | BatchedTable) -> None:
-        full_name, schema = f"{self.database(layer)}.{name}", table.schema
-        catalog = self._lake.spark.catalog
-        if catalog.tableExists(full_name):
-            known = self._lake.spark.table(full_name).columns
-            self._sql(f"ALTER TABLE {full_name} SET LOCATION {_quoted(table.location())}")
-            for field in schema:
-                if field.name not in known:
-                    column = f"`{field.name}` {field.dataType.simpleString()}"
-                    self._sql(f"ALTER TABLE {full_name} ADD COLUMNS ({column})")
-        else:
-            self._sql(
-                f"CREATE TABLE {full_name} ({schema.toDDL()}) USING parquet"
-                f" OPTIONS (recursiveFileLookup 'true') COMMENT {_quoted(TABLE_COMMENTS[name])}"
-                f" LOCATION {_quoted(table.location())}"
-            )
-        if masked := MASKED_COLUMNS.get((layer, name)):
+    def _with_dimensions(self, facts: str) -> str:
+        route = self._model.route(self._model.dimensions)
+        joins = (f"LEFT JOIN {self.name_of('silver', r.parent)} USING ({r.key})" for r in route)
+        return " ".join([facts, *joins])
+
+    def _define_documented(self, name: str, columns: dict[str, str], query: str) -> None:
+        documented = ", ".join(f"{name} COMMENT {_quoted(text)}" for name, text in columns.items())
+        view = self.name_of("silver", name)
+        self._lake.spark.sql(f"CREATE OR REPLACE VIEW {view} ({documented}) AS {query}")
+
+    def _publish_table(self, layer: str, name: str) -> None:
+        table = self._tables.get((layer, name))
+        if table is None or (isinstance(table, Table) and not table.exists()):
+            return
+        schema, masked = table.schema, MASKED_COLUMNS.get((layer, name))
+        scans = [
+            f"SELECT {', '.join(conforming(columns, schema))} FROM parquet.`{path.replace('`', '``')}`"
+            for path, columns in table.sources().items()
+        ]
+        rows = " UNION ALL ".join(scans) or f"SELECT {', '.join(conforming((), schema))} LIMIT 0"
+        if masked:
+            self._define("restricted", name, rows)
             mask = _quoted(self._policy.mask)
             columns = (f"{mask} AS `{c}`" if c in masked else f"`{c}`" for c in schema.names)
-            self._sql(
-                f"CREATE OR REPLACE VIEW {full_name}_masked COMMENT {_quoted(TABLE_COMMENTS[name])}"
-                f" AS SELECT {', '.join(columns)} FROM {full_name}"
-            )
-
-    def read(self, layer: str, name: str, role: str | None = None) -> DataFrame:
-        """A published table as ``role`` may see it."""
-        masked = (layer, name) in MASKED_COLUMNS and role != self._policy.owner
-        return self._lake.spark.table(f"{self.database(layer)}.{name}{'_masked' if masked else ''}")
+            rows = f"SELECT {', '.join(columns)} FROM ({rows})"
+        self._define(layer, name, rows)
+
+    def _define(self, layer: str, name: str, query: str) -> None:
+        """Unlike replacing a view, altering it leaves no moment in which it is missing."""
+        spark, view = self._lake.spark, self.name_of(layer, name)
+        known = spark.sql(f"SHOW VIEWS IN {self._prefix}_{layer} LIKE '{name}'").collect()
+        comment = _quoted(TABLE_COMMENTS[name])
+        start = f"ALTER VIEW {view}" if known else f"CREATE VIEW {view} COMMENT {comment}"
+        spark.sql(f"{start} AS {query}")

@@ -103,8 +103,10 @@ def measure(bronze: DataFrame, star: Star, now: datetime) -> DataFrame:
 class CheckLog:
     """Check results, kept in one folder per date so that a rerun touches only its own."""
 
+    schema = CHECK_RESULT
+
     def __init__(self, lake: Lake):
-        self._spark = lake.spark
+        self._lake = lake
         self._folder = Folder(lake.spark, lake.path("monitoring", "check_log"))
 
     def record(self, results: DataFrame) -> None:
@@ -112,10 +114,15 @@ class CheckLog:
         dated = results.withColumn("run_date", F.col("run_ts").cast("date"))
         writer = dated.repartition(8, "run_date").write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self._folder.path, mode="overwrite", partitionBy="run_date")
+        self._lake.announce("monitoring", "check_log")
+
+    def sources(self) -> dict[str, list[str]]:
+        """The folder of the log with its columns, once it has any rows."""
+        return {self._folder.path: self.schema.names} if self._folder.glob("run_date=*") else {}
 
     def read(self) -> DataFrame:
         self._folder.create()
-        log = self._spark.read.option("recursiveFileLookup", True).schema(CHECK_RESULT)
+        log = self._lake.spark.read.option("recursiveFileLookup", True).schema(CHECK_RESULT)
         return log.parquet(self._folder.path)
 
     def newest_first(self) -> DataFrame:

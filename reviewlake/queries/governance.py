@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,11 +13,11 @@ from reviewlake.sources.dataset import read_star, read_table
 from reviewlake.sources.lake import Lake
 
 
-def governance_apply(spark: SparkSession, data_dir: str) -> DataFrame:
+def governance_apply(spark: SparkSession, data_dir: str, prefix: str = "governed") -> DataFrame:
     """The published taster dimension as the owner, an analyst and a caller without role read it."""
     lake = Lake.new(spark)
     lake.silver["dim_taster"].reload(read_table(spark, data_dir, "dim_taster"))
-    catalog = Catalog(lake, f"lake_{uuid.uuid4().hex[:12]}").publish()
+    catalog = Catalog(lake, prefix).publish_tables()
     return stack(
         *(
             catalog.read("silver", "dim_taster", role).select(

@@ -6,13 +6,17 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from reviewlake.functions.clock import time_literal
+from reviewlake.operators.joins import stack
 from reviewlake.operators.ranking import ascending, descending
-from reviewlake.plans import bronze, checks
+from reviewlake.plans import bronze, checks, gold
+from reviewlake.plans.catalog import Catalog
 from reviewlake.plans.enrichment import Enricher, lexicon_sentiment
 from reviewlake.plans.first_load import build_lake
 from reviewlake.queries import sql
-from reviewlake.runtime import new_folder
+from reviewlake.runtime import new_folder, pin
 from reviewlake.schemas import ENRICHMENT, REVIEW_COLUMNS, STAR
 from reviewlake.sources import landing
 from reviewlake.sources.change_feed import Consumer
@@ -93,6 +97,48 @@ def incremental_run_with_checks(
     return checks.CheckLog(lake).read().select("check_name", "metric_value", "threshold", "status")
 
 
+def _overview(reader: SparkSession, catalog: Catalog, checked_at: datetime) -> DataFrame:
+    """What plain SQL shows of a published lake: its table sizes, last checks and overall metrics."""
+    tables = {
+        "bronze_reviews": catalog.name_of("bronze", "reviews"),
+        **{name: catalog.name_of("silver", name) for name in STAR},
+        **{name: catalog.name_of("gold", name) for name in gold.GOLD_TABLES},
+        "dq_log": catalog.name_of("monitoring", "check_log"),
+    }
+    metrics = f"SELECT * FROM {catalog.name_of('silver', 'review_analytics_metrics')}"
+    parts = [f"SELECT 'table', '{item}', double(count(*)) FROM {tables[item]}" for item in tables]
+    parts += [
+        f"SELECT 'check', check_name, metric_value FROM {tables['dq_log']}"
+        f" WHERE run_ts = TIMESTAMP_NTZ '{checked_at}'",
+        "SELECT 'metric', stack(3, 'review_count', double(nvl(max(review_count), 0)),"
+        " 'avg_points', max(avg_points), 'avg_price', max(avg_price))"
+        f" FROM ({metrics} WHERE grain = '')",
+    ]
+    return reader.sql(" UNION ALL ".join(parts)).toDF("kind", "item", "value")
+
+
+def catalog_follows_loads(
+    spark: SparkSession,
+    data_dir: str,
+    prefix: str = "followed",
+    run_times: tuple[datetime, datetime] = (datetime(2025, 4, 15, 12), datetime(2025, 4, 22, 12)),
+) -> DataFrame:
+    """What another session reads from the catalog after each of two runs of the whole chain.
+
+    The first run finds the files that landed before its day, and the second all the others.
+    """
+    lake, archive, reader = Lake.new(spark), _archive(spark, data_dir), spark.newSession()
+    checks.CheckLog(lake).record(read_table(spark, data_dir, "dq_log"))
+    catalog, folder = Catalog(lake, prefix).publish(), new_folder(spark, "landing")
+    is_early = F.col("landed_at") < time_literal(run_times[0].replace(hour=0))
+    options, seen = bronze.LoadOptions(arrivals=archive), []
+    for number, (now, landed) in enumerate(zip(run_times, (is_early, ~is_early)), 1):
+        chain = LoadChain(lake, options, suite=checks.CHECKS, clock=lambda now=now: now)
+        chain.run(restore_files(archive.where(landed), folder))
+        seen.append(pin(_overview(reader, catalog, now).selectExpr(f"{number}L AS run_no", "*")))
+    return lake.monitoring("overviews").replace(stack(*seen))
+
+
 def bronze_change_feed(
     spark: SparkSession, data_dir: str, consumed_until: datetime = datetime(2025, 3, 1)
 ) -> DataFrame:

@@ -4,21 +4,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reviewlake.plans.catalog import Catalog, grain_name
 from reviewlake.queries import sql
+from reviewlake.schemas import STAR
 from reviewlake.semantic import questions, requests
 from reviewlake.semantic.model import REVIEW_MODEL
-from reviewlake.sources.dataset import read_star, read_table
+from reviewlake.sources.dataset import lake_over, read_star, read_table
 from reviewlake.sources.lake import Lake
 
 _METRICS = ("review_count", "avg_points", "avg_price")
+_GEOGRAPHY = ("country_name", "province", "region_1", "region_2")
+_PRODUCT = ("variety", "winery", "designation")
 
 _DIMENSIONS = """MAP {'variety': variety, 'winery': winery, 'designation': designation,
     'country_name': country, 'province': province, 'region_1': region_1, 'region_2': region_2}"""
 
 
-def semantic_view_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+def semantic_view_publish(spark: SparkSession, data_dir: str, prefix: str = "semantic") -> DataFrame:
     """Publish the model with its business definitions; returns the view, one row per fact."""
-    return REVIEW_MODEL.publish(Lake.new(spark), read_star(spark, data_dir))
+    catalog = Catalog(lake_over(spark, data_dir, *STAR), prefix).publish_tables().publish_view()
+    return catalog.read("silver", REVIEW_MODEL.name)
 
 
 SEMANTIC_VIEW_PUBLISH_SQL = f"""
@@ -29,6 +34,38 @@ FROM facts
 """
 
 
+def semantic_metrics_publish(
+    spark: SparkSession, data_dir: str, prefix: str = "metrics"
+) -> DataFrame:
+    """Publish the metrics; returns what another session reads when it drills down through them.
+
+    That is every level of geography with every level of product, subtotals and grand total included.
+    """
+    catalog = Catalog(lake_over(spark, data_dir, *STAR), prefix).publish()
+    depths = {
+        repr(grain_name(_GEOGRAPHY[:geo] + _PRODUCT[:wine])): f"array({geo}L, {wine}L)"
+        for geo in range(len(_GEOGRAPHY) + 1)
+        for wine in range(len(_PRODUCT) + 1)
+    }
+    depth = f"map({', '.join(f'{grain}, {pair}' for grain, pair in depths.items())})[grain]"
+    return spark.newSession().sql(
+        f"SELECT {depth}[0] AS geo_depth, {depth}[1] AS wine_depth,"
+        f" {', '.join(_GEOGRAPHY + _PRODUCT + _METRICS)}"
+        f" FROM {catalog.name_of('silver', f'{REVIEW_MODEL.name}_metrics')}"
+        f" WHERE grain IN ({', '.join(depths)})"
+    )
+
+
+SEMANTIC_METRICS_PUBLISH_SQL = f"""
+SELECT (4 - bit_count(grouping({", ".join(_GEOGRAPHY)})))::BIGINT AS geo_depth,
+    (3 - bit_count(grouping({", ".join(_PRODUCT)})))::BIGINT AS wine_depth,
+    {", ".join(_GEOGRAPHY + _PRODUCT)}, {sql.AVERAGES}
+FROM ({SEMANTIC_VIEW_PUBLISH_SQL})
+GROUP BY ROLLUP ({", ".join(_GEOGRAPHY)}), ROLLUP ({", ".join(_PRODUCT)})
+HAVING count(*) > 0
+"""
+
+
 def semantic_metrics_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three metrics broken down by each of the seven dimensions."""
     return REVIEW_MODEL.breakdowns(read_star(spark, data_dir), metrics=_METRICS)

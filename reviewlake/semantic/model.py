@@ -6,12 +6,10 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import TypeVar
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.schemas import FACT_TABLE, STAR
-from reviewlake.sources.lake import Lake
 from reviewlake.sources.star import RELATIONSHIPS, Relationship, Star
 
 
@@ -38,11 +36,14 @@ class Metric:
     definition: str
     synonyms: tuple[str, ...] = ()
 
-    def over_cells(self) -> Column:
-        """The metric as an aggregate over rows of ``SemanticModel.cells``."""
+    @property
+    def formula(self) -> str:
+        """SQL for the metric as an aggregate over rows of ``SemanticModel.cells``."""
         fact = self.average_of
-        value = f"try_divide(sum({fact}_sum), sum({fact}_count))" if fact else "sum(fact_rows)"
-        return F.expr(value).alias(self.name, metadata={"comment": self.definition})
+        return f"try_divide(sum({fact}_sum), sum({fact}_count))" if fact else "sum(fact_rows)"
+
+    def over_cells(self) -> Column:
+        return F.expr(self.formula).alias(self.name, metadata={"comment": self.definition})
 
 
 Named = TypeVar("Named", Field, Metric)
@@ -99,16 +100,22 @@ class SemanticModel:
         rows = self._follow(star, star.fact, FACT_TABLE, self.route(chosen))
         return rows.select(self.primary_keys[FACT_TABLE], *documented)
 
+    def foreign_keys(self, fields: Iterable[Field]) -> list[str]:
+        """The columns of the fact table that lead to ``fields``."""
+        return [link.key for link in self.route(fields) if link.child == FACT_TABLE]
+
+    def partial_sums(self) -> list[str]:
+        """SQL for the aggregates over facts from which every metric can be finished."""
+        sums = ["count(*) AS fact_rows"]
+        for name in (fact.name for fact in self.facts):
+            sums += [f"sum(double({name})) AS {name}_sum", f"count({name}) AS {name}_count"]
+        return sums
+
     def cells(self, star: Star, dimensions: Iterable[str] | None = None) -> DataFrame:
         """Partial sums with the named dimensions, taken per foreign key before any join."""
-        route = self.route(_resolve(dimensions, self.dimensions))
-        partial_sums = [F.expr("count(*) AS fact_rows")]
-        for fact in self.facts:
-            partial_sums.append(F.expr(f"sum(double({fact.name})) AS {fact.name}_sum"))
-            partial_sums.append(F.expr(f"count({fact.name}) AS {fact.name}_count"))
-        keys = [link.key for link in route if link.child == FACT_TABLE]
-        cells = star.fact.groupBy(*keys).agg(*partial_sums).where("fact_rows > 0")
-        return self._follow(star, cells, FACT_TABLE, route)
+        fields = _resolve(dimensions, self.dimensions)
+        cells = star.fact.groupBy(*self.foreign_keys(fields)).agg(*map(F.expr, self.partial_sums()))
+        return self._follow(star, cells.where("fact_rows > 0"), FACT_TABLE, self.route(fields))
 
     def metric(self, name: str) -> Metric:
         return _resolve([name], self.metrics)[0]
@@ -146,22 +153,14 @@ class SemanticModel:
             .agg(*self.aggregates(metrics))
         )
 
-    def definitions(self, spark: SparkSession) -> DataFrame:
-        """Everything that the model declares, as ``kind``, ``name`` and ``definition``."""
+    def definitions(self) -> list[tuple[str, str, str]]:
+        """Everything that the model declares, as kind, name and definition."""
         rows = [("table", table, f"Keyed by {key}") for table, key in self.primary_keys.items()]
         for link in self.relationships:
             rows.append(("relationship", link.name, f"Many {link.child} to one {link.parent}"))
         kinds = {"fact": self.facts, "dimension": self.dimensions, "metric": self.metrics}
         rows += [(kind, each.name, each.definition) for kind in kinds for each in kinds[kind]]
-        return spark.createDataFrame(
-            pa.table(list(zip(*rows)), names=["kind", "name", "definition"])
-        )
-
-    def publish(self, lake: Lake, star: Star | None = None) -> DataFrame:
-        """Store the definitions in Silver, and offer the view to SQL under the model's name."""
-        lake.table("silver", f"{self.name}_definitions").replace(self.definitions(lake.spark))
-        self.view(star or lake.star()).createOrReplaceTempView(self.name)
-        return lake.spark.table(self.name)
+        return rows
 
 
 REVIEW_MODEL = SemanticModel(

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from reviewlake.plans import gold, governance
 from reviewlake.plans.catalog import LAYER_COMMENTS, TABLE_COMMENTS, Catalog
 from reviewlake.schemas import BRONZE, ENRICHMENT, FACT_TABLE, STAR
 from reviewlake.sources.dataset import read_table
+from tests.faults import write_fails
 from tests.support import assert_same_rows, final_plan, frame, star_of, tuples
 
 MASKED = ("***RESTRICTED***",) * 2
@@ -39,19 +41,42 @@ def test_masked_columns_are_never_read(spark, awkward_dir):
 
 
 def test_the_catalog_documents_masks_and_follows_the_lake(spark, lake, star):
+    def read(query):
+        return tuples(reader.sql(query))
+
     for name, table in lake.silver.items():
         table.reload(star.table(name))
     lake.bronze.append(frame(spark, BRONZE, [{"taster_name": "Ana"}]), "first")
-    catalog = Catalog(lake, "cellar").publish()
-    assert spark.catalog.getDatabase("cellar_gold").description == LAYER_COMMENTS["gold"]
-    for name in (FACT_TABLE, "dim_taster"):
-        assert spark.catalog.getTable(f"cellar_silver.{name}").description == TABLE_COMMENTS[name]
+    catalog, reader = Catalog(lake, "cellar").publish(), spark.newSession()
+    assert reader.catalog.getDatabase("cellar_gold").description == LAYER_COMMENTS["gold"]
     assert tuples(catalog.read("bronze", "reviews"), *governance.BRONZE_IDENTITY) == [MASKED]
+    assert tuples(catalog.read("bronze", "reviews", "owner"), "taster_name") == [("Ana",)]
+    assert read("SELECT * FROM cellar_silver.dim_taster") == [(1, *MASKED)]
 
     lake.silver["dim_taster"].reload(frame(spark, STAR["dim_taster"], [{"taster_key": 7}]))
     lake.bronze.add_columns(ENRICHMENT)
+    lake.bronze.append(frame(spark, ENRICHMENT, [{"description_summary": "Short."}]), "second")
     gold.publish(lake, "price_band_metrics", gold.INITIAL_RULES)
-    catalog.publish()
-    assert tuples(spark.sql("SELECT * FROM cellar_silver.dim_taster_masked")) == [(7, *MASKED)]
-    assert tuples(catalog.read("bronze", "reviews"), "description_summary") == [(None,)]
-    assert tuples(spark.sql("SELECT review_count FROM cellar_gold.price_band_metrics")) == [(2,)]
+    assert read("SELECT * FROM cellar_silver.dim_taster") == [(7, *MASKED)]
+    assert set(read("SELECT description_summary FROM cellar_bronze.reviews")) == {(None,), ("Short.",)}
+    assert read("SELECT review_count FROM cellar_gold.price_band_metrics") == [(2,)]
+    for name in (FACT_TABLE, "dim_taster"):
+        assert reader.catalog.getTable(f"cellar_silver.{name}").description == TABLE_COMMENTS[name]
+
+
+def test_another_session_sees_every_commit_and_no_unfinished_write(spark, lake, star):
+    def reviews():
+        query = "SELECT review_count FROM seen_silver.review_analytics_metrics WHERE grain = ''"
+        return tuples(reader.sql(query))
+
+    Catalog(lake, "seen").publish()
+    reader = spark.newSession()
+    assert reviews() == []
+    lake.facts.append(star.fact, "first")
+    with write_fails("second"):
+        lake.facts.append(star.fact, "second")
+    assert reviews() == [(2,)]
+    lake.facts.append(star.fact, "second")
+    assert reviews() == [(4,)]
+    lake.facts.delete(F.col("taster_key") == 1)
+    assert reviews() == [(2,)]
