@@ -13,6 +13,9 @@ _NOT_TOKEN = r"[^\p{L}\p{N}]+"
 _WHITE_SPACE = " \t\r\n"
 _SENTENCE_BREAK = r"(?<=[.!?])[ \t\r\n]+"
 
+# English words that reverse the word after them.
+NEGATORS = ("not", "no", "nor", "never", "hardly", "scarcely", "barely", "without")
+
 # Shorter tokens are mostly function words and say little about a note's subject.
 _SIGNIFICANT_TOKEN = r"[\p{L}\p{N}]{4,}"
 

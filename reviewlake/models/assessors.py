@@ -2,29 +2,23 @@
 
 Points are modelled as the overall mean plus a winery effect plus a taster effect, with a ridge
 penalty on all effects. Given the tasters, each winery's effect has a closed form. Substituting it
-leaves a system with one unknown per taster, which is solved directly if there are few of them and
-by conjugate gradients on Spark otherwise.
+leaves a system with one unknown per taster, which is solved by conjugate gradients on Spark.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.functions.measures import sums
-from reviewlake.functions.vectors import dense
-from reviewlake.operators.gram import gram_matrix
-from reviewlake.operators.joins import join_alike, rows_if_few
-from reviewlake.runtime import pin
+from reviewlake.operators.joins import join_alike
+from reviewlake.runtime import NotConverged, pin
 from reviewlake.schemas import ON_SCALE
 from reviewlake.sources.star import Star
 
-MAX_DIRECT_TASTERS = 500
-
 
 @dataclass(frozen=True)
 class AdjustedScores:
@@ -34,30 +28,8 @@ class AdjustedScores:
     tasters: DataFrame
 
 
-def _solve_directly(cells: DataFrame, tasters: list[Row], penalty: float) -> DataFrame:
-    """Each winery is a vector of its reviews per taster; their Gram matrix gives the system."""
-    spark, size = cells.sparkSession, len(tasters)
-    keys = pa.array([taster.taster_key for taster in tasters], pa.int64())
-    positions = spark.createDataFrame(pa.table({"taster_key": keys, "position": np.arange(size)}))
-    entries = f"array_append(counts, ({size}L AS position, excess AS value))"
-    scaled = F.expr(f"transform({entries}, e -> (e.position, e.value / sqrt(n + {penalty})))")
-    wineries = (
-        cells.join(F.broadcast(positions), "taster_key", "left")
-        .groupBy("winery")
-        .agg(
-            F.expr("collect_list(nvl2(position, (position, double(n) AS value), NULL)) AS counts"),
-            *sums("n", "excess"),
-        )
-    )
-    gram = gram_matrix(wineries.select(dense(scaled, size + 1).alias("row")), "row", size + 1)
-    system = np.diag([taster.n + penalty for taster in tasters]) - gram[:-1, :-1]
-    target = np.array([taster.excess for taster in tasters]) - gram[:-1, -1]
-    effects = pa.table({"taster_key": keys, "effect": np.linalg.solve(system, target)})
-    return spark.createDataFrame(effects)
-
-
-def _solve_iteratively(
-    cells: DataFrame, tasters: DataFrame, penalty: float, tolerance: float
+def _taster_effects(
+    cells: DataFrame, tasters: DataFrame, penalty: float, tolerance: float, max_rounds: int
 ) -> DataFrame:
     def absorbed(amounts: DataFrame) -> DataFrame:
         """Per taster, how much of each cell's ``amount`` the winery effects take up."""
@@ -73,13 +45,13 @@ def _solve_iteratively(
         "excess - absorbed AS residual",
         "0D AS direction",
     )
-    state, previous = pin(state), np.inf
-    while True:
+    state, previous = pin(state), math.inf
+    for _ in range(max_rounds):
         size, length = state.selectExpr(
             "sum(residual * residual / weight)", "sqrt(sum(residual * residual))"
         ).first()
         # No eigenvalue of the system is below the penalty, which bounds the remaining error.
-        if length <= penalty * tolerance:
+        if (length or 0) <= penalty * tolerance:
             return state.select("taster_key", "effect")
         direction = F.expr("residual / weight") + size / previous * F.col("direction")
         state = state.withColumn("direction", direction)
@@ -94,13 +66,14 @@ def _solve_iteratively(
             "residual": F.col("residual") - stride * F.col("response"),
         }
         state, previous = state.withColumns(advanced).drop("absorbed", "response"), size
+    raise NotConverged(f"the taster effects are not settled after {max_rounds} rounds")
 
 
 def adjust_for_assessors(
     star: Star,
     penalty: float = 5.0,
     tolerance: float = 1e-3,
-    max_direct: int = MAX_DIRECT_TASTERS,
+    max_rounds: int = 500,
 ) -> AdjustedScores:
     """Fit winery and taster effects on the facts with a winery and a score on the scale.
 
@@ -117,12 +90,7 @@ def adjust_for_assessors(
     mean = cells.selectExpr("sum(points) / sum(n)").first()[0] or 0.0
     cells = cells.withColumn("excess", F.col("points") - F.col("n") * mean)
     tasters = cells.dropna(subset="taster_key").groupBy("taster_key").agg(*sums("n", "excess"))
-    if (few := rows_if_few(tasters, max_direct)) is None:
-        effects = _solve_iteratively(cells, tasters, penalty, tolerance)
-    elif few:
-        effects = _solve_directly(cells, few, penalty)
-    else:
-        effects = tasters.selectExpr("taster_key", "0D AS effect")
+    effects = _taster_effects(cells, tasters, penalty, tolerance, max_rounds)
     own_effect = F.expr(f"sum(excess - n * coalesce(effect, 0)) / (sum(n) + {penalty})")
     wineries = (
         cells.join(effects, "taster_key", "left")

@@ -13,21 +13,25 @@ from reviewlake.functions.vectors import as_lists, as_matrix, each_dimension, un
 from reviewlake.operators.joins import rows_if_few
 from reviewlake.operators.lexicon import embedding_size, with_embedding, with_vector
 from reviewlake.operators.neighbors import nearest_others
-from reviewlake.runtime import pin
+from reviewlake.runtime import NotConverged, pin
 from reviewlake.sources.lake import Lake
 
+MAX_ROUNDS = 500
+
 
 def _find_centers(directions: DataFrame, count: int, seed: int) -> np.ndarray:
     """Centers for distinct rows of ``direction``, each weighing its ``count``."""
     if (few := rows_if_few(directions, count)) is not None:
         return np.array(sorted(row.direction for row in few))
     points = directions.select(array_to_vector("direction").alias("features"), "count")
-    kmeans = KMeans(weightCol="count", k=count, seed=seed, tol=2e-3, maxIter=50)
-    centers = kmeans.fit(points).clusterCenters()
-    if len(centers) < count:
+    kmeans = KMeans(weightCol="count", k=count, seed=seed, tol=2e-3, maxIter=MAX_ROUNDS)
+    fitted = kmeans.fit(points)
+    if len(fitted.clusterCenters()) < count:
         # Among very few points, the usual seeding can come up with fewer centers than wanted.
-        centers = kmeans.setInitMode("random").fit(points).clusterCenters()
-    return np.array(centers)
+        fitted = kmeans.setInitMode("random").fit(points)
+    if fitted.summary.numIter >= MAX_ROUNDS:
+        raise NotConverged(f"the style centers still move after {MAX_ROUNDS} rounds")
+    return np.array(fitted.clusterCenters())
 
 
 def train_styles(lake: Lake, notes: DataFrame, styles: int = 8, seed: int = 7) -> None:

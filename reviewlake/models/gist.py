@@ -2,42 +2,45 @@
 
 from __future__ import annotations
 
-import math
-import re
-from collections import Counter
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlake.functions.text import tokens
-from reviewlake.plans.enrichment import TextModel
+from reviewlake.functions.keys import digest
+from reviewlake.functions.text import NEGATORS, tokens_with_negation
+from reviewlake.operators.joins import broadcast_if_small, join_alike
+from reviewlake.runtime import pin
+
+_KEYWORDS = 3
+_SENTENCE = """CASE WHEN words IS NULL THEN 'Nothing stands out.' ELSE 'Notable for ' || concat_ws(
+    ' and ', nullif(array_join(slice(words, 1, size(words) - 1), ', '), ''), element_at(words, -1)
+) || '.' END"""
 
 
-def train_gist_writer(
-    reviews: DataFrame, max_words: int = 50_000, min_share: float = 0.001, keywords: int = 3
-) -> Callable[[], TextModel]:
-    """A model loader for ``model_scorer`` that words one sentence around a note's telling words.
+def gist(rows: DataFrame, text: str, name: str) -> DataFrame:
+    """The scorer that words one sentence around the most telling words of each note.
 
-    A word is telling if it is frequent in the note and rare among the notes. Words found in less
-    than ``min_share`` of them are mostly names and typing errors, and are passed over.
+    A word tells more the more often the note uses it. Among the notes it should be neither common
+    nor, like names and typing errors, very rare. Negators and the words they deny are left out.
+    A null or blank note has no summary.
     """
-    notes = reviews.where("description IS NOT NULL")
-    total = notes.count()
-    holders = (
-        notes.select(F.explode(F.array_distinct(tokens("description"))).alias("word"))
-        .groupBy("word")
-        .count()
-        .where((F.col("count") >= min_share * total) & F.col("word").rlike(r"^\p{L}{4,}$"))
-        .orderBy(F.desc("count"), "word")
+    has_text = F.col(text).rlike(r"\S")
+    words = F.posexplode(tokens_with_negation(text, NEGATORS)).alias("place", "word")
+    notes = pin(rows.where(has_text).select(text).distinct())
+    uses = (
+        notes.select(digest([text]).alias("_text"), text)
+        .select("_text", words)
+        .where(F.col("word").rlike(r"^\p{L}{4,}$") & ~F.col("word").isin(*NEGATORS))
+        .groupBy("_text", "word")
+        .agg(F.count("*").alias("uses"), F.min("place").alias("place"))
     )
-    rarity = {word: math.log(1 + total / count) for word, count in holders.take(max_words)}
-
-    def gist(note: str) -> str:
-        counts = Counter(word for word in re.findall(r"[^\W_]+", note.lower()) if word in rarity)
-        telling = sorted(counts, key=lambda word: -counts[word] * rarity[word])[:keywords]
-        if not telling:
-            return "Nothing stands out."
-        return f"In brief: {' and '.join(filter(None, [', '.join(telling[:-1]), telling[-1]]))}."
-
-    return lambda: lambda texts: [gist(text) for text in texts]
+    uses = pin(uses)
+    interest = F.log1p("count") * F.log1p(notes.count() / F.col("count"))
+    vocabulary = pin(uses.groupBy("word").count().select("word", interest.alias("interest")))
+    ranked = F.sort_array(F.collect_list(F.struct(F.expr("-uses * interest"), "place", "word")))
+    telling = (
+        join_alike(uses, broadcast_if_small(vocabulary), ["word"])
+        .groupBy("_text")
+        .agg(F.slice(ranked, 1, _KEYWORDS)["word"].alias("words"))
+    )
+    worded = join_alike(rows.withColumn("_text", digest([text])), telling, ["_text"], "left")
+    return worded.withColumn(name, F.when(has_text, F.expr(_SENTENCE))).drop("_text", "words")

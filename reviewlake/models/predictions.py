@@ -11,18 +11,15 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewlake.functions.text import tokens_with_negation
+from reviewlake.functions.text import NEGATORS, tokens_with_negation
 from reviewlake.models.regression import Regression
 from reviewlake.operators.ranking import ascending, with_preceding
 from reviewlake.schemas import FAVOURABLE_POINTS, HIGHEST_POINTS, LOWEST_POINTS, ON_SCALE
 from reviewlake.sources.lake import Lake
 
-# English words that reverse the word after them.
-_NEGATORS = ("not", "no", "nor", "never", "hardly", "scarcely", "barely")
-
 
 def _note_features() -> Column:
-    return tokens_with_negation(F.coalesce("description", F.lit("")), _NEGATORS)
+    return tokens_with_negation(F.coalesce("description", F.lit("")), NEGATORS)
 
 
 def _attribute_features(**expressions: str) -> Column:

@@ -1,8 +1,8 @@
 """Ridge regression on named features, with a correction for each supplier.
 
-The regression covers the most common features and is solved from one pass over the data. There can
-be as many suppliers as the data is large, so their corrections are a table that is joined, not
-coefficients that every task has to hold.
+Every feature is hashed into a fixed number of slots (Weinberger et al., 2009), so no vocabulary is
+cut or gathered, and L-BFGS fits the weights. There can be as many suppliers as the data is large,
+so their corrections are a table that is joined, not coefficients that every task has to hold.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,20 +33,13 @@ class Regression:
     features: Callable[[], Column]
     default: float
     group: str | None = None
-    max_features: int = 1_000
+    slots: int = 2**17
     ridge: float = 10.0
     shrinkage: float = 3.0
 
     def _with_features(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("_names", F.array_distinct(F.array_compact(self.features())))
 
-    def _vectorizer(self, examples: DataFrame, size: int) -> CountVectorizerModel:
-        """Numbers the most common features, apart from those that every example has."""
-        counts = examples.select(F.explode("_names").alias("name")).groupBy("name").count()
-        varying = counts.where(F.col("count") < size).orderBy(F.desc("count"), "name")
-        vocabulary = [row.name for row in varying.take(self.max_features)]
-        return CountVectorizerModel.from_vocabulary(vocabulary or [""], "_names", "_vector")
-
     def train(self, lake: Lake, rows: DataFrame, label: Column) -> None:
         """Learn ``label`` from ``rows`` and store the model in the lake."""
         groups = [self.group] if self.group else []
@@ -61,8 +54,9 @@ class Regression:
             predictionCol="_linear",
             regParam=self.ridge / size,
             standardization=False,
+            solver="l-bfgs",
         )
-        vectorizer = self._vectorizer(examples, size)
+        vectorizer = HashingTF(numFeatures=self.slots, inputCol="_names", outputCol="_vector")
         with cached(vectorizer.transform(examples).drop("_names")) as vectors:
             fitted = regression.fit(vectors)
             writer = PipelineModel([vectorizer, fitted]).write().overwrite()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake.functions.text import key_sentence, sentences
-from reviewlake.models.gist import train_gist_writer
+from reviewlake.models.gist import gist
 from reviewlake.plans import enrichment, sentiment
 from reviewlake.queries import sql
 from reviewlake.runtime import spread
@@ -76,7 +76,7 @@ def note_abstractive_summaries(
     Without one, a stand-in learned from the notes names each note's most telling words.
     """
     reviews = read_table(spark, data_dir, "bronze_reviews")
-    summarize = enrichment.model_scorer(load_model or train_gist_writer(spread(reviews)), "string")
+    summarize = enrichment.model_scorer(load_model, "string") if load_model else gist
     summarized = summarize(reviews, "description", "description_summary")
     return summarized.select("id", "load_id", "description_summary")
 

@@ -10,7 +10,7 @@ from reviewlake.plans import enrichment
 from reviewlake.queries import notes
 from reviewlake.schemas import BRONZE
 from reviewlake.sources.dataset import read_table
-from tests import by_hand
+from tests import awkward, by_hand
 from tests.faults import write_fails
 from tests.support import assert_same_rows, final_plan, frame, stored, tuples
 
@@ -89,3 +89,24 @@ def test_the_stand_in_model_rewords_every_note_that_has_text(spark, sample_dir):
     assert summaries.count(None) == sum(not text.strip() for text in texts)
     assert not set(summaries) & {sentence for text in texts for sentence in by_hand.sentences(text)}
     assert len(set(summaries)) > len(texts) / 2
+
+
+def test_summaries_name_telling_words_but_no_denied_ones_or_come_from_a_model(spark, tmp_path):
+    expected = {
+        "Oak, smoke, cedar, clove and cherry on cherry.": "Notable for cherry, smoke and cedar.",
+        "Hardly harsh, never sweet; a silky plum.": "Notable for plum and silky.",
+        "Plum!": "Notable for plum.",
+        "It is not good.": "Nothing stands out.",
+        " ": None,
+        None: None,
+    }
+    reviews = [{"id": number, "description": note} for number, note in enumerate(expected)]
+    folder = awkward.write(tmp_path, {"bronze_reviews": reviews})
+
+    def summaries(result):
+        return [summary for _, _, summary in sorted(tuples(result))]
+
+    built_in = notes.note_abstractive_summaries(spark, folder)
+    assert summaries(built_in) == list(expected.values()) and "Python" not in final_plan(built_in)
+    supplied = notes.note_abstractive_summaries(spark, folder, lambda: lambda ts: [t[:2] for t in ts])
+    assert summaries(supplied) == ["Oa", "Ha", "Pl", "It", None, None]
