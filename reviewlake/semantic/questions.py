@@ -1,7 +1,8 @@
 """Plain-English questions, turned into requests by what analysts have saved before.
 
 There is no grammar. Which words stand for which field is counted from the saved requests, and
-which words name a country or a winery is found by joining the questions to the star.
+which words name a country or a winery is found by joining the questions to the star. A question
+with a word or number that neither accounts for is refused, since ignoring it could reverse the answer.
 """
 
 from __future__ import annotations
@@ -11,13 +12,13 @@ import re
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from reviewlake.functions.text import tokens
 from reviewlake.operators.joins import stack
 from reviewlake.operators.ranking import descending, top_per_group
 from reviewlake.runtime import pin
-from reviewlake.schemas import INPUTS
+from reviewlake.schemas import FLAG, INPUTS, TEXT, schema_of
 from reviewlake.semantic.model import SemanticModel
 from reviewlake.semantic.requests import answer_all, with_problems
 from reviewlake.sources.star import Star
@@ -25,10 +26,22 @@ from reviewlake.sources.star import Star
 # A word is taken to mean something if that nearly always comes with it, and far less often without.
 MIN_PRECISION, MIN_CONTRAST = 0.9, 0.4
 
-_STRUCTURE = StructType(INPUTS["analyst_requests"].fields[2:])
+_REQUEST = schema_of(StructType(INPUTS["analyst_requests"].fields[2:]), lowest_first=FLAG)
+_READING = schema_of(_REQUEST, unread=ArrayType(TEXT))
 _NUMBER = "^[0-9]{1,18}$"
 _NUMBER_SLOTS = {"min_reviews": "least #", "row_limit": "top #"}
 
+# English words by role and name, for what saved requests cannot teach: those that ask for the low
+# end, those that change nothing, and negations and comparisons, which a request cannot express.
+_WORDS = {
+    ("lowest", ""): "lowest, least, worst, fewest, smallest, poorest",
+    ("lowest", "avg_price"): "cheapest",
+    ("filler", ""): "a, an, are, at, average, best, by, do, does, each, for, from, get, gets, has,"
+    " have, highest, in, is, list, make, makes, me, most, of, on, per, the, top, what, which, with",
+    ("unsupported", ""): "no, not, never, except, excluding, outside, without, above, below, over,"
+    " under, between, than, less, fewer, most #",
+}
+
 
 def _signs(questions: DataFrame) -> DataFrame:
     """One row per ``sign`` in a question: a word, or for a number each of its neighbours."""
@@ -36,7 +49,6 @@ def _signs(questions: DataFrame) -> DataFrame:
     return (
         questions.select("*", F.posexplode("words").alias("at", "word"))
         .withColumn("sign", F.expr(f"explode(if(word RLIKE '{_NUMBER}', {around}, array(word)))"))
-        .where("length(sign) > 2")
     )
 
 
@@ -47,7 +59,7 @@ def _reliable(observations: DataFrame) -> DataFrame:
     rare synonym, but not a word that has only ever stood beside a better one.
     """
     meaning = ["role", "name"]
-    seen = observations.select("case", "sign", "meanings").distinct()
+    seen = observations.where("length(sign) > 2").select("case", "sign", "meanings").distinct()
     cases = seen.select("case", "meanings").distinct()
     links = seen.selectExpr("case", "sign", "inline(meanings)")
     meant = cases.selectExpr("inline(meanings)").groupBy(*meaning)
@@ -69,7 +81,7 @@ def _reliable(observations: DataFrame) -> DataFrame:
 def learn_phrasings(model: SemanticModel, saved: DataFrame) -> DataFrame:
     """Each telling ``sign`` with the ``role`` and ``name`` it stands for, and its ``strength``.
 
-    The model's own names and synonyms count as certain.
+    The model's own names and synonyms count as certain. Any other word of a saved question is filler.
     """
 
     def meanings(role: str, names: Column) -> Column:
@@ -102,8 +114,14 @@ def learn_phrasings(model: SemanticModel, saved: DataFrame) -> DataFrame:
         {"sign": sign, "role": "number", "name": slot, "strength": 1.0}
         for slot, sign in _NUMBER_SLOTS.items()
     ]
+    declared += [
+        {"sign": sign, "role": role, "name": name, "strength": 2.0}
+        for (role, name), signs in _WORDS.items()
+        for sign in signs.split(", ")
+    ]
+    seen = words.selectExpr("sign", "'filler' AS role", "'' AS name", "0D AS strength")
     known = saved.sparkSession.createDataFrame(pa.Table.from_pylist(declared))
-    candidates = stack(known, _reliable(words), _reliable(numbers))
+    candidates = stack(known, seen, _reliable(words), _reliable(numbers))
     best = candidates.groupBy("sign").agg(F.expr("max((strength, role, name)) AS best"))
     return best.select("sign", "best.role", "best.name", "best.strength")
 
@@ -131,13 +149,14 @@ def _mentions(model: SemanticModel, star: Star, questions: DataFrame) -> DataFra
 
 def _filters(found: Row) -> tuple[list[tuple[str, str]], set[int]]:
     """A question's filters, and the positions of the words that they use up."""
+    cue_places = {cue.at for cue in found.cues if cue.strength}
     # In "the country is X", the dimension announces a value two words on, known to the star or not.
     announced = {
         cue.at + 2: cue.name
         for cue in found.cues
         if cue.role == "dimension" and found.words[cue.at + 1 : -1][:1] == ["is"]
+        if cue.at + 2 not in cue_places
     }
-    cue_places = {cue.at for cue in found.cues}
     filters, used = {}, set()
     for value in sorted(found.mentions or [], key=lambda m: (-m.length, -m.review_count, m)):
         places = set(range(value.at, value.at + value.length))
@@ -152,30 +171,38 @@ def _filters(found: Row) -> tuple[list[tuple[str, str]], set[int]]:
     return [filters[at] for at in sorted(filters)], used
 
 
-def _assemble(found: Row, default_metric: str) -> dict:
+def _assemble(found: Row) -> dict:
     """One question's request, from its ``words`` and the ``cues`` and ``mentions`` among them."""
     if not found.cues:
         return {}
     filters, used = _filters(found)
-    cues = sorted(cue for cue in found.cues if cue.at not in used)
-    weakest_first = sorted(cues, key=lambda cue: (cue.strength, -cue.at))
-    dimensions = [cue.name for cue in cues if cue.role == "dimension"]
-    metrics = [cue.name for cue in weakest_first if cue.role == "metric"]
-    slots = {cue.at: cue.name for cue in weakest_first if cue.role == "number"}
+    cues = sorted((c for c in found.cues if c.at not in used), key=lambda c: (c.strength, -c.at))
+    slots = {cue.at: cue.name for cue in cues if cue.role == "number"}
+    numbers = {name: at for at, name in slots.items()}
+    # In "at least 30 reviews", the words beside the number belong to it.
+    floor = numbers.get("min_reviews", -2)
+    free = [cue for cue in cues if abs(cue.at - floor) > 1]
+    dimensions = [cue.name for cue in sorted(cues) if cue.role == "dimension"]
+    metrics = [cue for cue in free if cue.role in ("metric", "lowest") and cue.name]
     if not (dimensions or metrics):
         return {}
+    read = used | {cue.at for cue in cues if cue.role != "number"} | set(numbers.values())
+    read -= {cue.at for cue in cues if cue.role == "unsupported"}
+    read -= {cue.at for cue in metrics if cue.name != metrics[-1].name}
     return {
         "dimensions": list(dict.fromkeys(dimensions)),
         "filters": filters,
-        "order_metric": metrics[-1] if metrics else default_metric,
-        **{name: int(found.words[at]) for at, name in slots.items()},
+        "order_metric": metrics[-1].name if metrics else None,
+        "lowest_first": any(cue.role == "lowest" for cue in free),
+        "unread": [word for at, word in enumerate(found.words) if at not in read],
+        **{name: int(found.words[at]) for name, at in numbers.items()},
     }
 
 
 def interpret(
     model: SemanticModel, star: Star, questions: DataFrame, phrasings: DataFrame
 ) -> DataFrame:
-    """Each ``request_id`` and ``question`` with its structured form, null if not understood."""
+    """Each ``request_id`` and ``question`` with its structured form, if any, and the words ``unread``."""
     asked = questions.select("request_id", "question", tokens("question").alias("words"))
     cues = (
         _signs(asked)
@@ -184,7 +211,7 @@ def interpret(
         .agg(F.expr("collect_list((at, role, name, strength)) AS cues"))
     )
     found = F.struct("question", "words", "cues", "mentions")
-    structure = F.udf(_assemble, _STRUCTURE, useArrow=True)(found, F.lit(model.metrics[0].name))
+    structure = F.udf(_assemble, _READING, useArrow=True)(found)
     return (
         asked.join(cues, "request_id", "left")
         .join(_mentions(model, star, asked), "request_id", "left")
@@ -201,10 +228,12 @@ def answer_questions(
     A question that cannot be answered keeps one row, with its ``problem`` if it has one.
     """
     understood = pin(interpret(model, star, questions, learn_phrasings(model, saved)))
-    readings = with_problems(model, understood).select(
-        "request_id",
-        "question",
-        F.to_json(F.struct(*_STRUCTURE.names)).alias("understood_as"),
-        "problem",
+    problem = (
+        F.when(F.size("unread") > 0, F.expr("'not understood: ' || array_join(unread, ', ')"))
+        .when(F.expr("size(array_distinct(filters.dimension)) < size(filters)"), "several values")
+        .otherwise(F.col("problem"))
     )
-    return readings.join(answer_all(model, star, understood), "request_id", "left")
+    judged = with_problems(model, understood).withColumn("problem", problem)
+    reading = F.to_json(F.struct(*_REQUEST.names)).alias("understood_as")
+    answers = answer_all(model, star, judged.where("problem IS NULL"))
+    return judged.select("request_id", "question", reading, "problem").join(answers, "request_id", "left")

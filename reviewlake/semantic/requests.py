@@ -15,13 +15,14 @@ from reviewlake.sources.star import Star
 
 @dataclass(frozen=True)
 class Request:
-    """The groups of ``dimensions`` with enough reviews, highest ``order_metric`` first."""
+    """The groups of ``dimensions`` with enough reviews, by ``order_metric``."""
 
     dimensions: tuple[str, ...]
     order_metric: str
     filters: Mapping[str, str] = field(default_factory=dict)
     min_reviews: int = 1
     row_limit: int | None = None
+    lowest_first: bool = False
 
 
 def answer(model: SemanticModel, star: Star, request: Request) -> DataFrame:
@@ -29,7 +30,8 @@ def answer(model: SemanticModel, star: Star, request: Request) -> DataFrame:
     metric = model.metric(request.order_metric)
     groups = model.query(star, request.dimensions, where=request.filters)
     groups = groups.where(F.col("review_count") >= request.min_reviews)
-    order = [*descending(metric.name), *ascending(*request.dimensions)]
+    direction = ascending if request.lowest_first else descending
+    order = [*direction(metric.name), *ascending(*request.dimensions)]
     if request.row_limit is None:
         numbered = with_row_number(groups, [], order, "row_no")
     else:
@@ -66,8 +68,11 @@ def answer_all(model: SemanticModel, star: Star, requests: DataFrame) -> DataFra
 
     A request's ``shape`` is the set of dimensions that it filters on. The model bounds the number
     of shapes, so each cell can list its values under every shape in use and find its requests by
-    an equi-join, however many requests there are.
+    an equi-join, however many requests there are. Requests with the same filters and dimensions
+    share their groups. The highest metric comes first, unless a column ``lowest_first`` says not.
     """
+    if "lowest_first" not in requests.columns:
+        requests = requests.withColumn("lowest_first", F.lit(False))
     runnable = (
         with_problems(model, requests)
         .where("problem IS NULL")
@@ -91,17 +96,19 @@ def answer_all(model: SemanticModel, star: Star, requests: DataFrame) -> DataFra
     )
     metrics = [metric.name for metric in model.metrics]
     values = F.expr(f"transform(dimensions, name -> {_pick('name', dimensions, 'string')})")
+    view = ["shape", "wanted", "dimensions"]
     groups = (
         model.cells(star, dimensions)
         .select("*", F.inline(F.array(*keys)))
-        .join(runnable, ["shape", "wanted"])
+        .join(runnable.select(view).distinct(), ["shape", "wanted"])
         .withColumn("dimension_values", values)
-        .groupBy("request_id", "min_reviews", "order_metric", "row_limit", "dimension_values")
+        .groupBy(*view, "dimension_values")
         .agg(*model.aggregates())
+        .join(runnable, view)
         .where("min_reviews IS NULL OR review_count >= min_reviews")
     )
     order = [
-        *descending(F.expr(_pick("order_metric", metrics, "double"))),
+        *descending(F.expr(f"if(lowest_first, -1, 1) * {_pick('order_metric', metrics, 'double')}")),
         F.expr("transform(dimension_values, value -> (value IS NULL, value))"),
     ]
     return (

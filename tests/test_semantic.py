@@ -7,6 +7,7 @@ from statistics import fmean
 
 import pytest
 
+from reviewlake.plans.catalog import Catalog
 from reviewlake.queries import semantic as queries
 from reviewlake.schemas import INPUTS
 from reviewlake.semantic import questions, requests
@@ -90,12 +91,13 @@ def test_unknown_fields_are_refused(spark, ask):
 
 
 def test_readers_can_list_the_definitions(spark, lake):
-    REVIEW_MODEL.publish(lake)
-    comments = dict(tuples(spark.sql(f"DESCRIBE {REVIEW_MODEL.name}"), "col_name", "comment"))
+    view = Catalog(lake, "listed").publish().name_of("silver", REVIEW_MODEL.name)
+    reader = spark.newSession()
+    comments = dict(tuples(reader.sql(f"DESCRIBE {view}"), "col_name", "comment"))
     assert all(
         comments[f.name] == f.definition for f in REVIEW_MODEL.facts + REVIEW_MODEL.dimensions
     )
-    listed = lake.table("silver", f"{REVIEW_MODEL.name}_definitions").read().groupBy("kind").count()
+    listed = reader.table(f"{view}_definitions").groupBy("kind").count()
     assert dict(tuples(listed)) == {
         "table": 5,
         "relationship": 4,
@@ -114,7 +116,8 @@ def test_questions_are_understood_from_the_other_saved_requests(spark, sample_di
             REVIEW_MODEL, saved.where(f"request_id % 4 != {fold}")
         )
         held_out = runnable.where(f"request_id % 4 = {fold}")
-        understood += dicts(questions.interpret(REVIEW_MODEL, star, held_out, phrasings))
+        readings = questions.interpret(REVIEW_MODEL, star, held_out, phrasings)
+        understood += dicts(readings.where("NOT lowest_first").select(saved.columns))
     assert sum(request in truth for request in understood) >= 0.8 * len(truth)
 
 
@@ -131,7 +134,7 @@ def test_a_new_phrasing_is_learned_from_one_saved_request(spark, sample_dir):
     phrasings = questions.learn_phrasings(REVIEW_MODEL, frame(spark, schema, saved))
     understood = questions.interpret(REVIEW_MODEL, read_star(spark, sample_dir), asked, phrasings)
     in_france = [{"dimension": "country_name", "equal_to": "France"}]
-    assert tuples(understood)[0][2:] == (["winery"], in_france, None, "avg_points", 2)
+    assert tuples(understood)[0][2:] == (["winery"], in_france, None, "avg_points", 2, False, [])
 
 
 def test_a_freely_worded_question_gets_the_answer_of_its_structured_form(spark, sample_dir):
@@ -143,6 +146,35 @@ def test_a_freely_worded_question_gets_the_answer_of_its_structured_form(spark,
     assert_same_rows(answers.selectExpr("row_no", "dimension_values[0]", *METRICS), expected)
 
 
+def test_the_low_end_is_answered_and_what_cannot_be_expressed_is_refused(spark, sample_dir):
+    # "producer", "grape", "price" and "score" are no declared synonyms; they have to be learned.
+    in_france = {"country_name": "France"}
+    answerable = {
+        "Which producer in France has the lowest average price?": ("winery", "avg_price", in_france),
+        "Which grape has the worst score?": ("variety", "avg_points", {}),
+        "Which wineries in France are cheapest?": ("winery", "avg_price", in_france),
+    }
+    refused = {
+        "Which wineries outside France have the highest average score?": "not understood: outside",
+        "Which grape has the best score under 30 dollars?": "not understood: under, 30, dollars",
+        "Which grape has the best score, given at most 5 reviews?": "not understood: 5",
+        "Which grape has the best score in 2019?": "not understood: 2019",
+        "Which producer is best?": "unknown metric",
+    }
+    texts = ({"request_id": n, "question": text} for n, text in enumerate(answerable | refused))
+    saved, star = read_table(spark, sample_dir, "analyst_requests"), read_star(spark, sample_dir)
+    answers = questions.answer_questions(REVIEW_MODEL, star, frame(spark, saved.schema, texts), saved)
+    found = grouped(dicts(answers), lambda row: row["question"])
+    for question, problem in refused.items():
+        assert [(row["problem"], row["row_no"]) for row in found[question]] == [(problem, None)]
+    for question, (dimension, metric, filters) in answerable.items():
+        request = requests.Request((dimension,), metric, filters, lowest_first=True)
+        expected = sorted(tuples(requests.answer(REVIEW_MODEL, star, request), "row_no", dimension, metric))
+        assert expected[0][2] < expected[len(expected) // 2][2]
+        rows = [(row["row_no"], *row["dimension_values"], row[metric]) for row in found[question]]
+        assert_same_rows(rows, expected)
+
+
 def test_every_question_gets_an_answer_or_a_reason(spark, sample_dir):
     answers = queries.analyst_english_questions(spark, sample_dir)
     saved = queries.semantic_saved_requests(spark, sample_dir)
