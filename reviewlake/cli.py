@@ -11,14 +11,16 @@ from pyspark.sql import DataFrame
 
 from reviewlake.plans import bronze, checks, enrichment, gold, silver
 from reviewlake.plans.catalog import Catalog
-from reviewlake.plans.first_load import build_lake
+from reviewlake.plans.first_load import load_anew
 from reviewlake.queries import all_queries
 from reviewlake.runtime import log
 from reviewlake.schemas import INPUTS
 from reviewlake.search import responses
 from reviewlake.search.index import WordIndex
+from reviewlake.search.meaning import MeaningIndex
 from reviewlake.search.requests import InvalidRequest, parse_request, parse_requests
 from reviewlake.search.scoring import IndexMissing
+from reviewlake.search.stored import StoredIndex
 from reviewlake.semantic.model import REVIEW_MODEL, UnknownField
 from reviewlake.semantic.requests import Request, answer
 from reviewlake.session import build_session
@@ -42,21 +44,33 @@ def _load_options(lake: Lake, args: argparse.Namespace) -> bronze.LoadOptions:
     return bronze.LoadOptions(args.on_error, enrich=args.lexicon and _enricher(lake, args.lexicon))
 
 
+def _salt() -> str:
+    return os.environ.get(SALT_VARIABLE, "")
+
+
+def _indexes(lake: Lake, args: argparse.Namespace) -> tuple[StoredIndex, ...]:
+    """The index by words, and given a lexicon also that by meaning."""
+    if not args.lexicon:
+        return (WordIndex(lake),)
+    return WordIndex(lake), MeaningIndex(lake, lake.spark.read.parquet(args.lexicon))
+
+
 def _build(lake: Lake, args: argparse.Namespace) -> None:
     """Build Bronze, Silver and Gold anew from a landing folder."""
-    build_lake(lake.spark, args.landing, lake.root, _load_options(lake, args))
+    load_anew(lake, args.landing, _load_options(lake, args), salt=_salt())
 
 
 def _load(lake: Lake, args: argparse.Namespace) -> None:
     """Append the files that Bronze has not had yet, and bring Silver up to date."""
     _show(bronze.bulk_load(lake, args.landing, _load_options(lake, args)))
-    silver.catch_up(lake, os.environ.get(SALT_VARIABLE, ""))
+    silver.catch_up(lake, _salt())
 
 
 def _follow(lake: Lake, args: argparse.Namespace) -> None:
-    """Stream new files through Bronze, Silver, Gold and the checks."""
-    options, salt = _load_options(lake, args), os.environ.get(SALT_VARIABLE, "")
-    chain = LoadChain(lake, options, _RULES[args.rules], checks.CHECKS, salt=salt)
+    """Stream new files through Bronze, Silver, Gold, the checks and the indexes that exist."""
+    built = tuple(index for index in _indexes(lake, args) if index.exists())
+    options, rules = _load_options(lake, args), _RULES[args.rules]
+    chain = LoadChain(lake, options, rules, checks.CHECKS, indexes=built, salt=_salt())
     chain.start(args.landing, args.every).awaitTermination()
 
 
@@ -77,9 +91,10 @@ def _enrich(lake: Lake, args: argparse.Namespace) -> None:
     enrichment.enrich_bronze(lake, _enricher(lake, args.lexicon))
 
 
-def _index(lake: Lake, _args: argparse.Namespace) -> None:
-    """Add the Bronze loads that the word index has not had yet."""
-    print(f"Indexed {len(WordIndex(lake).catch_up(lake.bronze))} loads")
+def _index(lake: Lake, args: argparse.Namespace) -> None:
+    """Add the Bronze loads that the search indexes have not had yet."""
+    for index in _indexes(lake, args):
+        print(f"Indexed {len(index.catch_up(lake.bronze))} loads by {index.name}")
 
 
 def _search(lake: Lake, args: argparse.Namespace) -> None:
@@ -92,12 +107,14 @@ def _search(lake: Lake, args: argparse.Namespace) -> None:
 
 def _ask(lake: Lake, args: argparse.Namespace) -> None:
     """Rank the values of some dimensions by a metric of the semantic model."""
-    request = Request(tuple(args.by), args.metric, dict(args.where), args.min_reviews, args.top)
+    request = Request(
+        tuple(args.by), args.metric, dict(args.where), args.min_reviews, args.top, args.lowest_first
+    )
     _show(answer(REVIEW_MODEL, lake.star(), request).orderBy("row_no"), args.top)
 
 
 def _publish(lake: Lake, args: argparse.Namespace) -> None:
-    """Register the lake's tables, masked views and semantic view in the Spark catalog."""
+    """Register the lake's tables, check log, semantic view and metrics in the Spark catalog."""
     Catalog(lake, args.prefix).publish()
 
 
@@ -122,6 +139,7 @@ def _parser() -> argparse.ArgumentParser:
     def command(name: str, run: Callable) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.add_argument("root", help="the lake's folder")
+        added.add_argument("--catalog", metavar="PREFIX", help="keep this catalog current")
         added.set_defaults(run=run)
         return added
 
@@ -135,7 +153,7 @@ def _parser() -> argparse.ArgumentParser:
         each.add_argument("--rules", choices=_RULES, default="refresh")
     command("check", _check)
     command("enrich", _enrich).add_argument("lexicon", help="a Parquet lexicon")
-    command("index", _index)
+    command("index", _index).add_argument("--lexicon", help="also index by meaning, with this lexicon")
     command("search", _search).add_argument("request", type=_search_request)
     ask = command("ask", _ask)
     ask.add_argument("metric", choices=[metric.name for metric in REVIEW_MODEL.metrics])
@@ -145,6 +163,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     ask.add_argument("--min-reviews", type=int, default=1)
     ask.add_argument("--top", type=int, default=20)
+    ask.add_argument("--lowest-first", action="store_true")
     command("publish", _publish).add_argument("prefix", help="the start of the database names")
     query = command("query", _query)
     query.add_argument("name", choices=sorted(all_queries()), metavar="name")
@@ -160,6 +179,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     lake = Lake(build_session(), args.root)
     if args.run not in (_build, _load, _follow, _query) and lake.is_empty():
         parser.error(f"nothing has been loaded into {args.root}")
+    if args.catalog:
+        Catalog(lake, args.catalog).publish()
     try:
         return args.run(lake, args) or 0
     except (UnknownField, IndexMissing) as problem:

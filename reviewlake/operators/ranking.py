@@ -90,6 +90,10 @@ def with_rank(
     return join_alike(df, ahead.selectExpr(*keys, f"coalesce({name}, 0) + 1 AS {name}"), keys)
 
 
+def _is_cut_early(df: DataFrame, limit: int) -> bool:
+    return limit <= int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+
+
 def top_per_group(
     df: DataFrame, groups: Sequence[str], order: Sequence[Column], limit: int, name: str
 ) -> DataFrame:
@@ -98,8 +102,7 @@ def top_per_group(
     Up to a threshold Spark cuts every group to ``limit`` rows before the shuffle, which makes a
     plain window safe. Longer lists are numbered in slices.
     """
-    threshold = int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
-    if limit > threshold:
+    if not _is_cut_early(df, limit):
         untied = df.withColumn("_row", F.monotonically_increasing_id())
         numbered = with_row_number(pin(untied), groups, [*order, F.col("_row")], name)
         return numbered.where(F.col(name) <= limit).drop("_row")
@@ -116,6 +119,17 @@ def top_per_request(
     return top_per_group(rows, [key], order, longest, name).where(F.col(name) <= F.col("limit"))
 
 
+def leaders_per_request(rows: DataFrame, key: str, score: Column, requests: DataFrame) -> DataFrame:
+    """Each request's ``limit`` rows with the highest score, and all that tie with the last."""
+    longest, scored = requests.agg(F.max("limit")).first()[0] or 1, rows.withColumn("_score", score)
+    if _is_cut_early(rows, longest):
+        rank = F.rank().over(Window.partitionBy(key).orderBy(*descending("_score")))
+        ranked = scored.withColumn("_rank", rank).where(F.col("_rank") <= longest)
+    else:
+        ranked = with_rank(pin(scored), [key], ["_score"], "_rank")
+    return ranked.where(F.col("_rank") <= F.col("limit")).drop("_score", "_rank")
+
+
 def top_rows(df: DataFrame, order: Sequence[Column], limit: int, name: str) -> DataFrame:
     """The first ``limit`` rows of the whole table, numbered from 1.
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 import itertools
 import statistics
 from collections import Counter
-from dataclasses import replace
 from random import Random
 
 import numpy as np
@@ -13,12 +12,14 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from reviewlake.operators import changes, joins, ranking
+from reviewlake.operators import changes, joins, neighbors, ranking, similarity
 from reviewlake.operators.components import connected_components
 from reviewlake.operators.gram import gram_matrix
-from reviewlake.operators.neighbors import CellIndex, nearest_others
+from reviewlake.operators.neighbors import CellIndex, Layout, nearest_others
 from reviewlake.operators.similarity import Matching
 from reviewlake.schemas import DOUBLE, LONG, TEXT, schema_of
+from reviewlake.sources.dataset import read_star
+from tests import awkward
 from tests.by_hand import nulls_last
 from tests.support import assert_same_rows, dicts, final_plan, frame, grouped, tuples
 
@@ -111,6 +112,18 @@ def test_a_hot_key_is_split_when_aggregates_are_joined_back(spark, configure):
     assert "skew=true" in final_plan(joins.join_alike(rows, rows.groupBy("key").count(), ["key"]))
 
 
+def test_a_hot_wine_is_split_even_in_a_session_without_special_settings(spark, tmp_path):
+    plain = spark.newSession()
+    plain.conf.unset("spark.sql.adaptive.forceOptimizeSkewedJoin")
+    plain.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    for size in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
+        plain.conf.set(f"spark.sql.adaptive.{size}", "10k")
+    star = read_star(plain, awkward.write(tmp_path, {"dim_wine": [{"wine_key": 0}]}))
+    facts = plain.range(0, 40_000, 1, 8).selectExpr("id", "if(id % 10 < 8, 0, id) AS wine_key")
+    per_wine = facts.join(star.wine, "wine_key", "left").groupBy("wine_key").agg(F.sum("id"))
+    assert "skew=true" in final_plan(per_wine)
+
+
 @pytest.mark.parametrize("text_length, broadcast", [(1, True), (100, False)])
 def test_a_table_is_broadcast_only_within_the_bound(spark, text_length, broadcast):
     table = spark.range(10).withColumn("text", F.repeat(F.col("id").cast("string"), text_length))
@@ -126,10 +139,11 @@ def test_few_keys_become_a_filter_and_many_a_join(spark, max_listed, listed):
     assert_same_rows(found, [(98,), (99,)])
 
 
-def test_components_follow_long_chains_and_large_stars(spark):
+@pytest.mark.parametrize("last_links", [0, 100])
+def test_components_follow_long_chains_and_large_stars(spark, last_links):
     chain, star = [(n, n + 1) for n in range(120)], [(500, n) for n in range(501, 700)]
     links = [{"a": a, "b": b} for a, b in [*chain, *star, (900, 901), (901, 900), (950, 950)]]
-    labels = tuples(connected_components(frame(spark, schema_of(a=LONG, b=LONG), links)))
+    labels = tuples(connected_components(frame(spark, schema_of(a=LONG, b=LONG), links), last_links))
     found = sorted(
         sorted(n for n, _ in group) for group in grouped(labels, lambda r: r[1]).values()
     )
@@ -160,9 +174,9 @@ def _cosines(matrix):
 def test_full_reach_finds_the_exact_neighbours_even_among_many_copies(spark, size):
     matrix = np.random.default_rng(1).normal(size=(size, 5))
     matrix[: size // 3] = matrix[0]
-    found = grouped(
-        dicts(nearest_others(_vectors(spark, matrix), "key", 5, 1, 1.0)), lambda r: r["key"]
-    )
+    two_levels = Layout(cell_rows=10, top_cells=10)
+    nearest = nearest_others(_vectors(spark, matrix), "key", 5, 1, 1.0, two_levels)
+    found = grouped(dicts(nearest), lambda row: row["key"])
     for key, cosines in enumerate(_cosines(matrix)):
         rows = sorted(found[key], key=lambda row: row["neighbor_rank"])
         best = sorted(np.delete(cosines, key), reverse=True)[:5]
@@ -176,7 +190,28 @@ def test_no_match_is_lost_or_repeated_whether_broadcast_or_in_blocks(spark, max_
     matrix = np.random.default_rng(2).normal(size=(60, 3))
     items = _vectors(spark, matrix)
     queries = items.selectExpr("key AS query", "vector", "60 AS limit")
-    index = replace(CellIndex.build(items), max_broadcast_visits=max_broadcast_visits, block_rows=7)
+    index = CellIndex.build(items, layout=Layout(8, 100, max_broadcast_visits, block_rows=7))
     found = index.nearest(queries, Matching(("key",)), probes=1)
     pairs = itertools.product(range(60), repeat=2)
     assert_same_rows(found.drop("limit"), [(a, b, float(_cosines(matrix)[a, b])) for a, b in pairs])
+
+
+def test_comparisons_per_vector_stay_level_when_the_vectors_grow_tenfold(spark, monkeypatch):
+    made, cosines = spark.sparkContext.accumulator(0), similarity.cosines
+
+    def counting(vectors, units):
+        made.add(len(vectors) * len(units))
+        return cosines(vectors, units)
+
+    for module in (similarity, neighbors):
+        monkeypatch.setattr(module, "cosines", counting)
+    per_vector = []
+    for size in (400, 4000):
+        made.value, matrix = 0, np.random.default_rng(3).normal(size=(size, 4))
+        layout = Layout(cell_rows=12, top_cells=40)
+        nearest = nearest_others(_vectors(spark, matrix), "key", 2, probes=4, layout=layout)
+        found = tuples(nearest, "key", "similarity")
+        second_best = np.sort(_cosines(matrix))[:, -3]
+        assert np.mean([cosine >= second_best[key] - 1e-9 for key, cosine in found]) > 0.9
+        per_vector.append(made.value / size)
+    assert per_vector[1] < 2 * per_vector[0]
