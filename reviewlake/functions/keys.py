@@ -32,6 +32,6 @@ def id_key(column: str) -> Column:
     return F.nvl2(column, F.xxhash64(column), F.xxhash64(F.lit("no id")))
 
 
-def digest(columns: Sequence[str]) -> Column:
+def digest(columns: Sequence[Column | str]) -> Column:
     """A 16-byte stand-in for a row's exact content, which tells null from empty text."""
     return F.unhex(F.md5(F.to_json(F.struct(*columns))))

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlake.functions.bands import MID, PREMIUM
-from reviewlake.plans import gold, reports
+from reviewlake.plans import gold, history, reports
 from reviewlake.plans.procurement import under_price_policy
 from reviewlake.queries import sql
-from reviewlake.sources.dataset import read_star
+from reviewlake.sources.dataset import read_star, read_table
 from reviewlake.sources.lake import Lake
 
 
@@ -218,3 +218,34 @@ def approx_distinct_wines(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated price quantiles per country, to hold the fixed band cutoffs against."""
     return reports.price_quantiles(read_star(spark, data_dir))
+
+
+def top_wines_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each review entered and left its top ten, at what rank, and which load brought it."""
+    entries = history.top_list_history(read_table(spark, data_dir, "bronze_reviews"))
+    return Lake.new(spark).gold("top_wines_history").replace(entries)
+
+
+TOP_WINES_HISTORY_SQL = f"""
+WITH candidates AS MATERIALIZED (
+    SELECT *, row_number() OVER (
+        ORDER BY -points, price, id, title, winery, designation, loaded_at, load_id) AS standing
+    FROM (
+        SELECT {sql.empty_as_null("country", "variety", "winery", "designation")},
+            {sql.named_band()} AS price_band, id, title, price, points, loaded_at, load_id
+        FROM bronze_reviews WHERE points >= 90 AND price IS NOT NULL AND loaded_at IS NOT NULL
+    )
+), stays AS (
+    SELECT own.standing, 1 + count(*) FILTER (better.loaded_at <= own.loaded_at) AS entry_rank,
+        list_sort(list(better.loaded_at))[10] AS listed_until
+    FROM candidates own
+    LEFT JOIN candidates better ON better.standing < own.standing
+        AND better.price_band = own.price_band AND better.country IS NOT DISTINCT FROM own.country
+        AND better.variety IS NOT DISTINCT FROM own.variety
+    GROUP BY own.standing
+)
+SELECT country, variety, price_band, loaded_at AS listed_from, entry_rank, listed_until, load_id,
+    id, title, winery, designation, price, points
+FROM candidates JOIN stays USING (standing)
+WHERE entry_rank <= 10
+"""

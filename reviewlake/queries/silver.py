@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from reviewlake.functions.keys import empty_as_null
 from reviewlake.operators.changes import inserts
 from reviewlake.operators.joins import stack
-from reviewlake.plans import cleanup, silver
+from reviewlake.plans import cleanup, key_migration, retractions, silver
 from reviewlake.plans.dimensions import COUNTRY, REGION, TASTER, WINE, Dimension
 from reviewlake.queries import sql
 from reviewlake.schemas import FACT_TABLE, LONG, STAR, schema_of
-from reviewlake.sources.dataset import lake_over, read_table
+from reviewlake.sources.dataset import lake_over, read_star, read_table
 from reviewlake.sources.lake import Lake
 from reviewlake.sources.replay import replay_rows
 from reviewlake.sources.tables import BASE, BatchedTable
@@ -251,3 +251,22 @@ def winery_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each spelling of a supplier's name with the spelling that its group mostly uses."""
     mapping = cleanup.spelling_groups(read_table(spark, data_dir, "bronze_reviews"))
     return Lake.new(spark).table("silver", "winery_spellings").replace(mapping)
+
+
+def silver_apply_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts of Bronze with their attributes, after all its inserts, updates and deletes."""
+    lake = lake_over(spark, data_dir, "bronze_reviews")
+    lake.facts.add_columns(schema_of(id=LONG))
+    silver.start_star(lake)
+    retractions.apply_pending(lake, read_table(spark, data_dir, "bronze_changes"))
+    star = lake.star()
+    return star.describe(star.fact).select(*_KEYS, "id", *_DESCRIBED_FACT[len(_KEYS) :])
+
+
+def star_key_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fact with its counted keys, the name-derived ones that replace them, and those names."""
+    lake = Lake.new(spark)
+    key_migration.migrate_keys(read_star(spark, data_dir), lake)
+    star, old_keys = lake.star(), [f"old_{key}" for key in _KEYS[1:]]
+    columns = (_KEYS[0], *old_keys, *_KEYS[1:], *_NAMES, "price", "points")
+    return star.describe(star.fact).select(*columns)

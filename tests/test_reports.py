@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from reviewlake.plans import gold, procurement, reports
+from reviewlake.plans import gold, history, procurement, reports
 from reviewlake.queries import gold as queries
 from reviewlake.queries import sql
+from reviewlake.queries.streams import STREAM_TOP_WINES_SQL
 from reviewlake.sources.dataset import read_star
 from tests.faults import write_fails
 from tests.support import (
@@ -18,6 +20,7 @@ from tests.support import (
     database,
     final_plan,
     star_of,
+    stored,
     tuples,
 )
 
@@ -133,3 +136,11 @@ def test_price_quantiles_are_close_in_rank(spark, data_dir):
         count, *cuts = estimates[scope, country]
         assert count == len(prices)
         assert_near_quantiles(prices, dict(zip((0.25, 0.5, 0.75, 0.9), cuts)), 0.01)
+
+
+def test_the_history_gives_the_top_lists_of_any_past_time(spark, sample_dir):
+    entries = queries.top_wines_history(spark, sample_dir)
+    for time in (datetime(2025, 2, 1), datetime(2026, 1, 1)):
+        loaded = [row for row in stored(sample_dir, "bronze_reviews") if row["loaded_at"] <= time]
+        expected = database(sample_dir, bronze_reviews=loaded).execute(STREAM_TOP_WINES_SQL)
+        assert_same_rows(history.top_lists_at(entries, time), expected.fetchall())

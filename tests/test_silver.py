@@ -7,11 +7,11 @@ from collections import Counter
 
 import pytest
 
-from reviewlake.plans import cleanup, silver
+from reviewlake.plans import cleanup, key_migration, retractions, silver
 from reviewlake.plans.dimensions import COUNTRY, REGION, TASTER, WINE
 from reviewlake.queries import silver as queries
-from reviewlake.schemas import REVIEW, STAR
-from reviewlake.sources.dataset import lake_over, read_table
+from reviewlake.schemas import CHANGE, REVIEW, STAR
+from reviewlake.sources.dataset import lake_over, read_star, read_table
 from reviewlake.sources.lake import Lake
 from tests import by_hand
 from tests.faults import write_fails
@@ -222,3 +222,52 @@ def test_spelling_groups_match_comparing_all_pairs(spark, data_dir):
         for spelling, group in groups.items()
     ]
     assert_same_rows(queries.winery_spelling_groups(spark, data_dir), expected)
+
+
+def test_deletes_and_updates_reach_the_fact(spark, data_dir):
+    copies = Counter((row["id"], *described(row)) for row in stored(data_dir, "bronze_reviews"))
+    for row in stored(data_dir, "bronze_changes"):
+        copies[row["id"], *described(row)] += 1 if row["change_action"] == "INSERT" else -1
+    facts = tuples(queries.silver_apply_deletes(spark, data_dir))
+    assert_same_rows([fact[len(KEYS) :] for fact in facts], copies.elements())
+    assert_one_to_one((fact[len(KEYS) : len(KEYS) + 1], fact[0]) for fact in facts)
+
+
+def test_an_early_delete_waits_for_its_insert_even_across_a_failure(spark, lake):
+    actions = [("DELETE", "early"), ("INSERT", "kept"), ("INSERT", "early"), ("INSERT", "early")]
+    rows = ({"change_id": n, "change_action": a, "title": t} for n, (a, t) in enumerate(actions))
+    changes = frame(spark, CHANGE, rows)
+    first = retractions.apply_pending(lake, changes.where("change_id < 2"))
+    assert first == retractions.Applied(changes=2, unmatched_deletes=1)
+    with write_fails("fact_wine_review"):
+        retractions.apply_pending(lake, changes)
+    for processed in (2, 0):
+        assert retractions.apply_pending(lake, changes) == retractions.Applied(processed, 0)
+    assert sorted(tuples(lake.facts.read(), "review_title")) == [("early",), ("kept",)]
+
+
+def test_a_key_migration_keeps_every_member_and_makes_no_orphan(spark, data_dir):
+    facts = dicts(queries.star_key_migration(spark, data_dir))
+    kept = ("review_key", *(f"old_{key}" for key in KEYS[1:]), "price", "points")
+    assert_same_rows(
+        [tuple(fact[name] for name in kept) for fact in facts],
+        [tuple(f[n.removeprefix("old_")] for n in kept) for f in stored(data_dir, "fact_wine_review")],
+    )
+    for dimension in (WINE, TASTER, REGION):
+        key, old = dimension.key, f"old_{dimension.key}"
+        names = {row[key]: member(row, dimension) for row in stored_rows(data_dir, dimension)}
+        linked = [fact for fact in facts if fact[old] in names]
+        assert all(tuple(map(fact.get, dimension.names)) == names[fact[old]] for fact in linked)
+        assert all(fact[key] == fact[old] for fact in facts if fact[old] not in names)
+        assert_one_to_one((names[fact[old]], fact[key]) for fact in linked)
+
+
+def test_a_migrated_star_fits_hashed_facts_and_does_not_change_again(spark, lake, awkward_dir):
+    key_migration.migrate_keys(read_star(spark, awkward_dir), lake)
+    key_migration.migrate_keys(lake.star(), again := Lake.new(spark))
+    for name, schema in STAR.items():
+        assert_same_rows(*(each.silver[name].read().select(schema.names) for each in (lake, again)))
+    keys = {member(row, WINE): row["wine_key"] for row in dicts(lake.star().wine)}
+    hashed = dicts(silver.hashed_facts(read_table(spark, awkward_dir, "bronze_reviews")))
+    known = [fact for fact in hashed if member(fact, WINE) in keys]
+    assert known and all(fact["wine_key"] == keys[member(fact, WINE)] for fact in known)
