@@ -33,7 +33,7 @@ class Regression:
     features: Callable[[], Column]
     default: float
     group: str | None = None
-    slots: int = 2**17
+    slots: int = 2**16
     ridge: float = 10.0
     shrinkage: float = 3.0
 
@@ -55,6 +55,7 @@ class Regression:
             regParam=self.ridge / size,
             standardization=False,
             solver="l-bfgs",
+            tol=1e-4,
         )
         vectorizer = HashingTF(numFeatures=self.slots, inputCol="_names", outputCol="_vector")
         with cached(vectorizer.transform(examples).drop("_names")) as vectors:

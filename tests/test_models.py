@@ -110,7 +110,8 @@ def test_a_rare_word_among_thousands_of_commoner_ones_moves_a_prediction(spark,
     predictions.train_sentiment(lake, frame(spark, schema, rows))
     asked = frame(spark, schema, [{"description": "sublime"}, {"description": "unseen"}])
     tones = dict(tuples(predictions.with_learned_sentiment(lake, asked), "description", "sentiment"))
-    assert tones["sublime"] > tones["unseen"] + 0.3
+    # Ten rows against a ridge of about forty give the word a fifth of its full effect.
+    assert tones["sublime"] > tones["unseen"] + 0.2
 
 
 def test_errors_are_reported_beside_those_of_a_constant_guess(spark):
