@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from reviewlake.llm.arrays import bounds_of, from_binary, ranges, rows_of
 from reviewlake.llm.byte_gru import PAD, ByteGru
-from reviewlake.llm.documents import join_findings, map_texts, text_of, with_digest
+from reviewlake.llm.documents import join_findings, lookup, map_texts, text_of, with_digest
 from reviewlake.llm.training import Adam
-from reviewlake.operators.ranking import ascending, top_per_group
 from reviewlake.runtime import pin, spread
 
 UNDETERMINED = "und"
@@ -52,19 +51,19 @@ class LanguageModel:
     ) -> LanguageModel:
         """Learn from rows of ``text`` and ``lang``; those without language or letter are ignored.
 
-        The sample is bounded: ``rows_per_language`` rows of each language and ``max_rows`` in all,
-        drawn by a hash of their text, and of each ``excerpt_chars`` characters from any place.
+        The sample is bounded: about ``rows_per_language`` different texts of each language and at
+        most ``max_rows`` in all, drawn by hash, and of each ``excerpt_chars`` characters from any place.
         """
+        texts = labelled.dropna(subset="lang").select("lang", text_of().alias("text"))
         draw = F.xxhash64("text")
-        start = F.pmod(draw, F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1))) + 1
-        excerpt = F.substring("text", start.cast("int"), F.lit(excerpt_chars))
-        excerpts = (
-            labelled.select("lang", text_of().alias("text"))
-            .where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
-            .select("lang", draw.alias("draw"), excerpt.alias("text"))
-        )
-        drawn = top_per_group(excerpts, ["lang"], ascending("draw"), rows_per_language, "turn")
-        sample = drawn.orderBy("turn", "lang").limit(max_rows).collect()
+        sizes = pin(texts.groupBy("lang").agg(F.approx_count_distinct(draw).alias("size")))
+        # About where a text would stand if those of its language were sorted by their hash.
+        turn = F.pmod(draw, "size").alias("turn")
+        start = F.pmod(F.hash(draw), F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1)))
+        excerpt = F.substring("text", start + 1, F.lit(excerpt_chars)).alias("text")
+        drawn = texts.join(lookup(sizes), "lang").where(turn < rows_per_language)
+        excerpts = drawn.select(turn, "lang", excerpt).where(F.col("text").rlike(r"\p{L}"))
+        sample = excerpts.distinct().orderBy(*excerpts.columns).limit(max_rows).collect()
         return cls.train([(row.text, row.lang) for row in sample], hidden, steps_per_language)
 
     @classmethod
