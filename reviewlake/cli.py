@@ -153,7 +153,7 @@ def _parser() -> argparse.ArgumentParser:
         each.add_argument("--rules", choices=_RULES, default="refresh")
     command("check", _check)
     command("enrich", _enrich).add_argument("lexicon", help="a Parquet lexicon")
-    command("index", _index).add_argument("--lexicon", help="also index by meaning, with this lexicon")
+    command("index", _index).add_argument("--lexicon", help="a lexicon to also index by meaning")
     command("search", _search).add_argument("request", type=_search_request)
     ask = command("ask", _ask)
     ask.add_argument("metric", choices=[metric.name for metric in REVIEW_MODEL.metrics])

@@ -43,7 +43,7 @@ TABLE_COMMENTS = {
 }
 MASKED_COLUMNS = {("bronze", "reviews"): BRONZE_IDENTITY, ("silver", "dim_taster"): TASTER_IDENTITY}
 
-_GRAIN_COMMENT = "The dimensions of this row, in alphabetical order and parted by a comma and a space"
+_GRAIN_COMMENT = "The dimensions of this row in alphabetical order, parted by a comma and a space"
 
 
 def _quoted(text: str) -> str:
@@ -58,9 +58,10 @@ def grain_name(dimensions) -> str:
 class Catalog:
     """A lake's layers as the databases ``<prefix>_bronze``, ``<prefix>_silver`` and so on.
 
-    Each table is a view over exactly its committed folders. Once published, it is redefined at every
-    commit through this ``lake``. Any session that shares the catalog therefore sees each finished
-    write at once, without a refresh, and never an unfinished one. The catalog owns no files.
+    Each table is a view over exactly its committed folders. Once published, it is redefined at
+    every commit through this ``lake``. Any session that shares the catalog therefore sees each
+    finished write at once, without a refresh, and never an unfinished one. The catalog owns no
+    files.
     """
 
     def __init__(
@@ -94,7 +95,7 @@ class Catalog:
         return self.publish_tables().publish_view().publish_metrics()
 
     def publish_tables(self) -> Catalog:
-        """Publish all layers and follow the lake from now on. Gold tables appear once they exist."""
+        """Publish all layers and follow the lake from now on. Gold tables appear once written."""
         for layer, comment in LAYER_COMMENTS.items():
             self._lake.spark.sql(
                 f"CREATE DATABASE IF NOT EXISTS {self._prefix}_{layer} COMMENT {_quoted(comment)}"
@@ -164,7 +165,8 @@ class Catalog:
             return
         schema, masked = table.schema, MASKED_COLUMNS.get((layer, name))
         scans = [
-            f"SELECT {', '.join(conforming(columns, schema))} FROM parquet.`{path.replace('`', '``')}`"
+            f"SELECT {', '.join(conforming(columns, schema))}"
+            f" FROM parquet.`{path.replace('`', '``')}`"
             for path, columns in table.sources().items()
         ]
         rows = " UNION ALL ".join(scans) or f"SELECT {', '.join(conforming((), schema))} LIMIT 0"

@@ -51,7 +51,8 @@ def apply_batch(lake: Lake, changes: DataFrame, batch: str, salt: str = "") -> N
     """
     if batch in lake.facts.batches():
         return
-    added = keyed_facts(inserts(changes), merge_dimensions(lake, inserts(changes), batch, salt=salt))
+    new = inserts(changes)
+    added = keyed_facts(new, merge_dimensions(lake, new, batch, salt=salt))
     keyed = in_silver_terms(changes).withColumn("review_key", id_key("id"))
     star, changed = lake.star(), broadcast_if_small(pin(keyed.select("review_key").distinct()))
     stored = star.describe(star.fact.join(changed, "review_key", "left_semi"))

@@ -98,7 +98,7 @@ def incremental_run_with_checks(
 
 
 def _overview(reader: SparkSession, catalog: Catalog, checked_at: datetime) -> DataFrame:
-    """What plain SQL shows of a published lake: its table sizes, last checks and overall metrics."""
+    """What plain SQL shows of a published lake: table sizes, last checks and overall metrics."""
     tables = {
         "bronze_reviews": catalog.name_of("bronze", "reviews"),
         **{name: catalog.name_of("silver", name) for name in STAR},

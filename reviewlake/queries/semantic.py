@@ -20,7 +20,9 @@ _DIMENSIONS = """MAP {'variety': variety, 'winery': winery, 'designation': desig
     'country_name': country, 'province': province, 'region_1': region_1, 'region_2': region_2}"""
 
 
-def semantic_view_publish(spark: SparkSession, data_dir: str, prefix: str = "semantic") -> DataFrame:
+def semantic_view_publish(
+    spark: SparkSession, data_dir: str, prefix: str = "semantic"
+) -> DataFrame:
     """Publish the model with its business definitions; returns the view, one row per fact."""
     catalog = Catalog(lake_over(spark, data_dir, *STAR), prefix).publish_tables().publish_view()
     return catalog.read("silver", REVIEW_MODEL.name)
@@ -39,7 +41,8 @@ def semantic_metrics_publish(
 ) -> DataFrame:
     """Publish the metrics; returns what another session reads when it drills down through them.
 
-    That is every level of geography with every level of product, subtotals and grand total included.
+    That is every level of geography with every level of product, subtotals and grand total
+    included.
     """
     catalog = Catalog(lake_over(spark, data_dir, *STAR), prefix).publish()
     depths = {

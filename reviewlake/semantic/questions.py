@@ -1,8 +1,8 @@
 """Plain-English questions, turned into requests by what analysts have saved before.
 
-There is no grammar. Which words stand for which field is counted from the saved requests, and
-which words name a country or a winery is found by joining the questions to the star. A question
-with a word or number that neither accounts for is refused, since ignoring it could reverse the answer.
+There is no grammar. Which words stand for which field is counted from the saved requests, and which
+words name a country or a winery is found by joining the questions to the star. A question with a
+word or number that neither accounts for is refused, since ignoring it could reverse the answer.
 """
 
 from __future__ import annotations
@@ -81,7 +81,8 @@ def _reliable(observations: DataFrame) -> DataFrame:
 def learn_phrasings(model: SemanticModel, saved: DataFrame) -> DataFrame:
     """Each telling ``sign`` with the ``role`` and ``name`` it stands for, and its ``strength``.
 
-    The model's own names and synonyms count as certain. Any other word of a saved question is filler.
+    The model's own names and synonyms count as certain. Any other word of a saved question is
+    filler.
     """
 
     def meanings(role: str, names: Column) -> Column:
@@ -202,7 +203,7 @@ def _assemble(found: Row) -> dict:
 def interpret(
     model: SemanticModel, star: Star, questions: DataFrame, phrasings: DataFrame
 ) -> DataFrame:
-    """Each ``request_id`` and ``question`` with its structured form, if any, and the words ``unread``."""
+    """Each ``request_id`` and ``question`` with its structured form and the words ``unread``."""
     asked = questions.select("request_id", "question", tokens("question").alias("words"))
     cues = (
         _signs(asked)
@@ -236,4 +237,5 @@ def answer_questions(
     judged = with_problems(model, understood).withColumn("problem", problem)
     reading = F.to_json(F.struct(*_REQUEST.names)).alias("understood_as")
     answers = answer_all(model, star, judged.where("problem IS NULL"))
-    return judged.select("request_id", "question", reading, "problem").join(answers, "request_id", "left")
+    readings = judged.select("request_id", "question", reading, "problem")
+    return readings.join(answers, "request_id", "left")

@@ -107,8 +107,9 @@ def answer_all(model: SemanticModel, star: Star, requests: DataFrame) -> DataFra
         .join(runnable, view)
         .where("min_reviews IS NULL OR review_count >= min_reviews")
     )
+    metric = F.expr(_pick("order_metric", metrics, "double"))
     order = [
-        *descending(F.expr(f"if(lowest_first, -1, 1) * {_pick('order_metric', metrics, 'double')}")),
+        *descending(F.when(F.col("lowest_first"), -metric).otherwise(metric)),
         F.expr("transform(dimension_values, value -> (value IS NULL, value))"),
     ]
     return (

@@ -33,7 +33,8 @@ _LISTED = "path string, modificationTime timestamp, length bigint, content binar
 _TEXT_BYTES = f"_metadata.file_size * if({_COMPRESSED}, 10, 1)"
 
 _FIELD = r'(?:"[^"]*+(?:"|\z))*+[^,\n]*+'
-_RECORD = rf"(?:\A﻿)?+(?:\r?\n)*+({_FIELD}(?:,{_FIELD})*+)(?:\n|\z)"
+# After a byte order mark or blank lines, the fields up to a line feed outside quotes.
+_RECORD = rf"(?:\A\x{{FEFF}})?+(?:\r?\n)*+({_FIELD}(?:,{_FIELD})*+)(?:\n|\z)"
 
 # Marks a name in which the characters that Spark's listings stumble over are percent-encoded.
 _ESCAPED = "escaped~"
@@ -115,7 +116,7 @@ def _with_file(scan: DataFrame) -> DataFrame:
 
 
 def skipped_files(spark: SparkSession, folder: str) -> list[str]:
-    """The entries of ``folder`` that no load will read, because their names mark them unfinished."""
+    """The entries of ``folder`` that no load will read, as their names mark them unfinished."""
     return Folder(spark, folder).glob("[._]*")
 
 
@@ -139,7 +140,8 @@ def _records(spark: SparkSession, folder: str, files: str, largest: int) -> Data
     records = numbered.where("number > 0").drop("number")
     if largest > MAX_WHOLE_BYTES:
         lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).where(files)
-        records = records.union(large_csv.records_of(lines.where(~is_small)).selectExpr(name, "record"))
+        shared = large_csv.records_of(lines.where(~is_small))
+        records = records.union(shared.selectExpr(name, "record"))
     return _validate(records)
 
 

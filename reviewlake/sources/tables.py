@@ -254,7 +254,7 @@ class BatchedTable:
     def withdraw(self, batches: Collection[str]) -> None:
         """Take back the latest batches, whose load never got through."""
         if gone := self.parts().keys() & batches:
-            parts = {name: part for name, part in self._state()["parts"].items() if name not in gone}
+            parts = {n: part for n, part in self._state()["parts"].items() if n not in gone}
             self._commit(parts=parts, taken=pack_names(self.batches() - gone))
 
     def attach(self, path: str, columns: Collection[str] | None = None) -> None:
@@ -270,7 +270,7 @@ class BatchedTable:
         self._commit(version=version, origin=version, parts=parts, taken=taken)
 
     def rewrite(self, df: DataFrame, includes: Collection[str] = ()) -> None:
-        """Replace the rows by ``df``, derived from them and from the further batches ``includes``."""
+        """Replace the rows by ``df``, derived from them and from the batches ``includes``."""
         version, taken = self._state()["version"] + 1, pack_names({*self.batches(), *includes})
         self._commit(version=version, parts=self._store(df, version, MERGED), taken=taken)
 

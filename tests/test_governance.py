@@ -58,7 +58,8 @@ def test_the_catalog_documents_masks_and_follows_the_lake(spark, lake, star):
     lake.bronze.append(frame(spark, ENRICHMENT, [{"description_summary": "Short."}]), "second")
     gold.publish(lake, "price_band_metrics", gold.INITIAL_RULES)
     assert read("SELECT * FROM cellar_silver.dim_taster") == [(7, *MASKED)]
-    assert set(read("SELECT description_summary FROM cellar_bronze.reviews")) == {(None,), ("Short.",)}
+    summaries = read("SELECT description_summary FROM cellar_bronze.reviews")
+    assert_same_rows(summaries, [(None,), ("Short.",)])
     assert read("SELECT review_count FROM cellar_gold.price_band_metrics") == [(2,)]
     for name in (FACT_TABLE, "dim_taster"):
         assert reader.catalog.getTable(f"cellar_silver.{name}").description == TABLE_COMMENTS[name]

@@ -109,7 +109,8 @@ def test_a_rare_word_among_thousands_of_commoner_ones_moves_a_prediction(spark,
     schema = schema_of(description=TEXT, points=LONG)
     predictions.train_sentiment(lake, frame(spark, schema, rows))
     asked = frame(spark, schema, [{"description": "sublime"}, {"description": "unseen"}])
-    tones = dict(tuples(predictions.with_learned_sentiment(lake, asked), "description", "sentiment"))
+    scored = predictions.with_learned_sentiment(lake, asked)
+    tones = dict(tuples(scored, "description", "sentiment"))
     # Ten rows against a ridge of about forty give the word a fifth of its full effect.
     assert tones["sublime"] > tones["unseen"] + 0.2
 

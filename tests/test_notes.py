@@ -108,5 +108,9 @@ def test_summaries_name_telling_words_but_no_denied_ones_or_come_from_a_model(sp
 
     built_in = notes.note_abstractive_summaries(spark, folder)
     assert summaries(built_in) == list(expected.values()) and "Python" not in final_plan(built_in)
-    supplied = notes.note_abstractive_summaries(spark, folder, lambda: lambda ts: [t[:2] for t in ts])
+
+    def first_letters(texts):
+        return [text[:2] for text in texts]
+
+    supplied = notes.note_abstractive_summaries(spark, folder, lambda: first_letters)
     assert summaries(supplied) == ["Oa", "Ha", "Pl", "It", None, None]

@@ -143,7 +143,8 @@ def test_few_keys_become_a_filter_and_many_a_join(spark, max_listed, listed):
 def test_components_follow_long_chains_and_large_stars(spark, last_links):
     chain, star = [(n, n + 1) for n in range(120)], [(500, n) for n in range(501, 700)]
     links = [{"a": a, "b": b} for a, b in [*chain, *star, (900, 901), (901, 900), (950, 950)]]
-    labels = tuples(connected_components(frame(spark, schema_of(a=LONG, b=LONG), links), last_links))
+    table = frame(spark, schema_of(a=LONG, b=LONG), links)
+    labels = tuples(connected_components(table, last_links))
     found = sorted(
         sorted(n for n, _ in group) for group in grouped(labels, lambda r: r[1]).values()
     )

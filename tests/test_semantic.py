@@ -150,7 +150,7 @@ def test_the_low_end_is_answered_and_what_cannot_be_expressed_is_refused(spark,
     # "producer", "grape", "price" and "score" are no declared synonyms; they have to be learned.
     in_france = {"country_name": "France"}
     answerable = {
-        "Which producer in France has the lowest average price?": ("winery", "avg_price", in_france),
+        "Which producer in France has the lowest mean price?": ("winery", "avg_price", in_france),
         "Which grape has the worst score?": ("variety", "avg_points", {}),
         "Which wineries in France are cheapest?": ("winery", "avg_price", in_france),
     }
@@ -163,13 +163,15 @@ def test_the_low_end_is_answered_and_what_cannot_be_expressed_is_refused(spark,
     }
     texts = ({"request_id": n, "question": text} for n, text in enumerate(answerable | refused))
     saved, star = read_table(spark, sample_dir, "analyst_requests"), read_star(spark, sample_dir)
-    answers = questions.answer_questions(REVIEW_MODEL, star, frame(spark, saved.schema, texts), saved)
+    asked = frame(spark, saved.schema, texts)
+    answers = questions.answer_questions(REVIEW_MODEL, star, asked, saved)
     found = grouped(dicts(answers), lambda row: row["question"])
     for question, problem in refused.items():
         assert [(row["problem"], row["row_no"]) for row in found[question]] == [(problem, None)]
     for question, (dimension, metric, filters) in answerable.items():
         request = requests.Request((dimension,), metric, filters, lowest_first=True)
-        expected = sorted(tuples(requests.answer(REVIEW_MODEL, star, request), "row_no", dimension, metric))
+        ranked = requests.answer(REVIEW_MODEL, star, request)
+        expected = sorted(tuples(ranked, "row_no", dimension, metric))
         assert expected[0][2] < expected[len(expected) // 2][2]
         rows = [(row["row_no"], *row["dimension_values"], row[metric]) for row in found[question]]
         assert_same_rows(rows, expected)

@@ -251,7 +251,10 @@ def test_a_key_migration_keeps_every_member_and_makes_no_orphan(spark, data_dir)
     kept = ("review_key", *(f"old_{key}" for key in KEYS[1:]), "price", "points")
     assert_same_rows(
         [tuple(fact[name] for name in kept) for fact in facts],
-        [tuple(f[n.removeprefix("old_")] for n in kept) for f in stored(data_dir, "fact_wine_review")],
+        [
+            tuple(fact[name.removeprefix("old_")] for name in kept)
+            for fact in stored(data_dir, "fact_wine_review")
+        ],
     )
     for dimension in (WINE, TASTER, REGION):
         key, old = dimension.key, f"old_{dimension.key}"

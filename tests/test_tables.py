@@ -79,7 +79,7 @@ def test_any_batch_names_survive_packing(names):
     assert unpack_names(pack_names(names)) == names
 
 
-def test_the_state_after_thousands_of_batches_is_small_and_quickly_found(spark, tmp_path, monkeypatch):
+def test_the_state_after_thousands_of_batches_is_small_and_soon_found(spark, tmp_path, monkeypatch):
     names = {f"ingest-{number:08}" for number in range(5000)}
     assert pack_names(names) == [["ingest-00000000", 5000]]
     for number in range(1, 5001):
