@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+import uuid
+from collections.abc import Collection
 from functools import partial
 from itertools import combinations
 
@@ -27,7 +29,7 @@ LAYER_COMMENTS = {
     "silver": "The review star: one fact table, four dimensions, and the semantic views over them.",
     "gold": "Finished reports. Dashboards and analysts start here.",
     "monitoring": "The results of the quality checks.",
-    "restricted": "The tables with personal data, unmasked. Only the owning role may read them.",
+    "restricted": "The stored files, and personal data unmasked. Only the owner may read them.",
 }
 TABLE_COMMENTS = {
     "reviews": "One row per received record, repeats included.",
@@ -58,10 +60,10 @@ def grain_name(dimensions) -> str:
 class Catalog:
     """A lake's layers as the databases ``<prefix>_bronze``, ``<prefix>_silver`` and so on.
 
-    Each table is a view over exactly its committed folders. Once published, it is redefined at
-    every commit through this ``lake``. Any session that shares the catalog therefore sees each
-    finished write at once, without a refresh, and never an unfinished one. The catalog owns no
-    files.
+    Each table is a view over external tables that name exactly its committed folders. Once
+    published, it gets new ones at every commit through this ``lake``. Any session that shares the
+    catalog therefore sees each finished write at once, without a refresh, and never an unfinished
+    one. The catalog owns no files.
     """
 
     def __init__(
@@ -80,6 +82,7 @@ class Catalog:
             **{("gold", name): lake.gold(name) for name in GOLD_TABLES},
             ("monitoring", "check_log"): CheckLog(lake),
         }
+        self._in_use: dict[str, list[str]] = {}
 
     def name_of(self, layer: str, name: str) -> str:
         """The name by which SQL finds a table or view."""
@@ -94,13 +97,14 @@ class Catalog:
         """Publish the tables, the semantic view and its metrics."""
         return self.publish_tables().publish_view().publish_metrics()
 
-    def publish_tables(self) -> Catalog:
-        """Publish all layers and follow the lake from now on. Gold tables appear once written."""
+    def publish_tables(self, layers: Collection[str] = tuple(LAYER_COMMENTS)) -> Catalog:
+        """Publish layers and follow the lake from now on. Gold tables appear once written."""
         for layer, comment in LAYER_COMMENTS.items():
             self._lake.spark.sql(
                 f"CREATE DATABASE IF NOT EXISTS {self._prefix}_{layer} COMMENT {_quoted(comment)}"
                 f" LOCATION {_quoted(self._lake.path('catalog', layer))}"
             )
+        self._tables = {key: table for key, table in self._tables.items() if key[0] in layers}
         steps = {"/".join(table): partial(self._publish_table, *table) for table in self._tables}
         run_together(self._lake.spark, steps)
         self._lake.watchers[f"catalog {self._prefix}"] = self._publish_table
@@ -164,11 +168,13 @@ class Catalog:
         if table is None or (isinstance(table, Table) and not table.exists()):
             return
         schema, masked = table.schema, MASKED_COLUMNS.get((layer, name))
-        scans = [
-            f"SELECT {', '.join(conforming(columns, schema))}"
-            f" FROM parquet.`{path.replace('`', '``')}`"
-            for path, columns in table.sources().items()
-        ]
+        files = {f"files_{name}_{uuid.uuid4().hex[:12]}": path for path in table.sources()}
+        for entry, path in files.items():
+            self._lake.spark.sql(
+                f"CREATE TABLE {self.name_of('restricted', entry)} ({schema.toDDL()}) USING parquet"
+                f" OPTIONS (recursiveFileLookup 'true') LOCATION {_quoted(path)}"
+            )
+        scans = (f"SELECT * FROM {self.name_of('restricted', entry)}" for entry in files)
         rows = " UNION ALL ".join(scans) or f"SELECT {', '.join(conforming((), schema))} LIMIT 0"
         if masked:
             self._define("restricted", name, rows)
@@ -177,10 +183,18 @@ class Catalog:
             rows = f"SELECT {', '.join(columns)} FROM ({rows})"
         self._define(layer, name, rows)
 
+        # A reader may just have looked up the view as it was, so its entries last one commit more.
+        kept, self._in_use[name] = [*files, *self._in_use.get(name, [])], list(files)
+        for entry in self._entries("restricted", f"files_{name}_*") - set(kept):
+            self._lake.spark.sql(f"DROP TABLE {self.name_of('restricted', entry)}")
+
+    def _entries(self, layer: str, pattern: str) -> set[str]:
+        listed = self._lake.spark.sql(f"SHOW TABLES IN {self._prefix}_{layer} LIKE '{pattern}'")
+        return {entry.tableName for entry in listed.collect() if not entry.isTemporary}
+
     def _define(self, layer: str, name: str, query: str) -> None:
         """Unlike replacing a view, altering it leaves no moment in which it is missing."""
-        spark, view = self._lake.spark, self.name_of(layer, name)
-        known = spark.sql(f"SHOW VIEWS IN {self._prefix}_{layer} LIKE '{name}'").collect()
-        comment = _quoted(TABLE_COMMENTS[name])
-        start = f"ALTER VIEW {view}" if known else f"CREATE VIEW {view} COMMENT {comment}"
-        spark.sql(f"{start} AS {query}")
+        view, comment = self.name_of(layer, name), _quoted(TABLE_COMMENTS[name])
+        is_known = self._entries(layer, name)
+        start = f"ALTER VIEW {view}" if is_known else f"CREATE VIEW {view} COMMENT {comment}"
+        self._lake.spark.sql(f"{start} AS {query}")

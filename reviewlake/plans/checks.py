@@ -116,9 +116,9 @@ class CheckLog:
         writer.parquet(self._folder.path, mode="overwrite", partitionBy="run_date")
         self._lake.announce("monitoring", "check_log")
 
-    def sources(self) -> dict[str, list[str]]:
-        """The folder of the log with its columns, once it has any rows."""
-        return {self._folder.path: self.schema.names} if self._folder.glob("run_date=*") else {}
+    def sources(self) -> list[str]:
+        """The folder of the log, once anything has been recorded."""
+        return [self._folder.path] if self._folder.has(".") else []
 
     def read(self) -> DataFrame:
         self._folder.create()

@@ -17,7 +17,7 @@ def governance_apply(spark: SparkSession, data_dir: str, prefix: str = "governed
     """The published taster dimension as the owner, an analyst and a caller without role read it."""
     lake = Lake.new(spark)
     lake.silver["dim_taster"].reload(read_table(spark, data_dir, "dim_taster"))
-    catalog = Catalog(lake, prefix).publish_tables()
+    catalog = Catalog(lake, prefix).publish_tables(["silver"])
     return stack(
         *(
             catalog.read("silver", "dim_taster", role).select(

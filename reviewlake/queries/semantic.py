@@ -24,8 +24,8 @@ def semantic_view_publish(
     spark: SparkSession, data_dir: str, prefix: str = "semantic"
 ) -> DataFrame:
     """Publish the model with its business definitions; returns the view, one row per fact."""
-    catalog = Catalog(lake_over(spark, data_dir, *STAR), prefix).publish_tables().publish_view()
-    return catalog.read("silver", REVIEW_MODEL.name)
+    catalog = Catalog(lake_over(spark, data_dir, *STAR), prefix).publish_tables(["silver"])
+    return catalog.publish_view().read("silver", REVIEW_MODEL.name)
 
 
 SEMANTIC_VIEW_PUBLISH_SQL = f"""

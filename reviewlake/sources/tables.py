@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -68,9 +68,9 @@ class Table:
         """The folder that holds the current rows."""
         return f"{self.path}/{self._current()['folder']}"
 
-    def sources(self) -> dict[str, list[str]]:
-        """Paths or patterns that cover exactly the current rows, with the columns stored there."""
-        return {self.location(): self.schema.names}
+    def sources(self) -> list[str]:
+        """Paths or patterns that cover exactly the current rows."""
+        return [self.location()]
 
     def superseded(self) -> list[str]:
         """The folders of earlier and of unfinished versions, for a retention policy to act on."""
@@ -172,17 +172,12 @@ class BatchedTable:
         """The folders of a version, by default the current, under the names of their batches."""
         return {name: self._folder_of(part) for name, part in self._state(version)["parts"].items()}
 
-    def sources(self) -> dict[str, list[str]]:
-        """Paths or patterns that cover exactly the current rows, with the columns stored there."""
-        found, own = {}, defaultdict(list)
-        for part in self._state()["parts"].values():
-            if "attached" in part:
-                found[part["attached"]] = part["columns"]
-            else:
-                own[part["width"]].append(part["folder"])
-        for width, folders in own.items():
-            found[f"{self.path}/{{{','.join(folders)}}}"] = self.schema.names[:width]
-        return found
+    def sources(self) -> list[str]:
+        """Paths or patterns that cover exactly the current rows."""
+        parts = self._state()["parts"].values()
+        own = ",".join(part["folder"] for part in parts if "folder" in part)
+        attached = [part["attached"] for part in parts if "attached" in part]
+        return [*attached, f"{self.path}/{{{own}}}"] if own else attached
 
     def origin(self) -> int:
         """The version with which the table last started over. Batch names count from there."""
@@ -222,10 +217,10 @@ class BatchedTable:
         return self._folder_of(arrival["parts"][batch])
 
     def _store(self, df: DataFrame, version: int, name: str, **more: object) -> dict[str, dict]:
-        schema, label = self.schema, re.sub(r"[^\w-]", "-", name)
+        label = re.sub(r"[^\w-]", "-", name)
         folder = f"version={version}/rows-{label}-{_attempt()}"
-        _write(conform(df, schema), f"{self.path}/{folder}")
-        return {name: {"folder": folder, "width": len(schema), **more}}
+        _write(conform(df, self.schema), f"{self.path}/{folder}")
+        return {name: {"folder": folder, **more}}
 
     def _pack(self) -> None:
         state = self._state()
@@ -257,10 +252,9 @@ class BatchedTable:
             parts = {n: part for n, part in self._state()["parts"].items() if n not in gone}
             self._commit(parts=parts, taken=pack_names(self.batches() - gone))
 
-    def attach(self, path: str, columns: Collection[str] | None = None) -> None:
+    def attach(self, path: str) -> None:
         """Start over from the Parquet table at ``path``, which is neither copied nor changed."""
-        part = {"attached": path, "columns": list(columns or self.spark.read.parquet(path).columns)}
-        version = self._state()["version"] + 1
+        version, part = self._state()["version"] + 1, {"attached": path}
         self._commit(version=version, origin=version, parts={BASE: part}, taken=pack_names([BASE]))
 
     def reload(self, df: DataFrame, includes: Collection[str] = ()) -> None:
