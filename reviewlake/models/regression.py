@@ -7,6 +7,7 @@ so their corrections are a table that is joined, not coefficients that every tas
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from reviewlake.operators.joins import stack
 from reviewlake.runtime import cached
+from reviewlake.sources.files import Journal
 from reviewlake.sources.lake import Lake
 
 
@@ -40,6 +42,9 @@ class Regression:
     def _with_features(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("_names", F.array_distinct(F.array_compact(self.features())))
 
+    def _versions(self, lake: Lake) -> Journal:
+        return Journal(lake.spark, lake.path("models", f"{self.name}/_journal"))
+
     def train(self, lake: Lake, rows: DataFrame, label: Column) -> None:
         """Learn ``label`` from ``rows`` and store the model in the lake."""
         groups = [self.group] if self.group else []
@@ -60,17 +65,18 @@ class Regression:
         vectorizer = HashingTF(numFeatures=self.slots, inputCol="_names", outputCol="_vector")
         with cached(vectorizer.transform(examples).drop("_names")) as vectors:
             fitted = regression.fit(vectors)
-            writer = PipelineModel([vectorizer, fitted]).write().overwrite()
-            writer.save(lake.path("models", f"{self.name}/linear"))
+            folder = f"{self.name}/linear-{uuid.uuid4().hex[:12]}"
+            PipelineModel([vectorizer, fitted]).save(lake.path("models", folder))
             if self.group:
                 correction = F.expr(f"sum(label - _linear) / (count(*) + {self.shrinkage}D)")
                 by_group = fitted.transform(vectors).dropna(subset=groups).groupBy(self.group)
                 corrections = lake.table("models", f"{self.name}/corrections")
                 corrections.replace(by_group.agg(correction.alias("_correction")))
+        self._versions(lake).append({"folder": folder})
 
     def predict(self, lake: Lake, rows: DataFrame, name: str) -> DataFrame:
         """Add the stored model's prediction. Unseen features and groups add nothing to it."""
-        model = PipelineModel.load(lake.path("models", f"{self.name}/linear"))
+        model = PipelineModel.load(lake.path("models", self._versions(lake).latest()["folder"]))
         scored = model.transform(self._with_features(rows)).drop("_names", "_vector")
         prediction = F.col("_linear")
         if self.group:
