@@ -49,7 +49,8 @@ def parse_ranks(rank_file: bytes) -> dict[bytes, int]:
 
 
 def _varint(number: int) -> bytes:
-    return bytes([number]) if number < 0x80 else bytes([number & 0x7F | 0x80]) + _varint(number >> 7)
+    rest, low = divmod(number, 0x80)
+    return bytes([low | 0x80]) + _varint(rest) if rest else bytes([low])
 
 
 def _field(number: int, value: int | float | bytes) -> bytes:
@@ -122,8 +123,9 @@ class ByteBpe:
         """``doc_id`` and ``token_ids`` of each row; a null or empty text has no ids.
 
         Every match of the pattern is encoded on its own, and the strings of special tokens are
-        ordinary text. ``packed`` gives the ids as little-endian 32-bit integers instead of an array.
-        ``decode`` adds the bytes that the ids spell, as ``decoded``, without a second Python worker.
+        ordinary text. ``packed`` gives the ids as little-endian 32-bit integers instead of an
+        array. ``decode`` adds the bytes that the ids spell, as ``decoded``, without a second Python
+        worker.
         """
         codec = per_worker(docs.sparkSession, self._new_codec)
 
@@ -137,7 +139,7 @@ class ByteBpe:
         return map_texts(spread(docs.select("doc_id", "text")), columns, fields)
 
     def decode(self, token_ids: Column | str) -> Column:
-        """The bytes that an array of ids spells; none for a null array. Unknown ids fail the job."""
+        """The bytes that an array of ids spells; none for null. Unknown ids fail the job."""
 
         @F.arrow_udf("binary")
         def spell(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

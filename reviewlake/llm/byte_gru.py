@@ -94,7 +94,7 @@ class ByteGru:
         positions, before, gates, recalled, after = map(np.stack, zip(*steps))
         errors, (update, reset, new) = errors[positions], gates.swapaxes(0, 1)
 
-        # How a step's state changes with what enters its three gates, from the byte and from before.
+        # How a step's state changes with what enters its gates, from the byte and from before.
         by_new = update * (1 - np.abs(new)) ** 2
         by_byte = np.stack([new - before, by_new * recalled, by_new], axis=1)
         by_byte[:, :2] *= (gates[:, :2] > 0) & (gates[:, :2] < 1)

@@ -59,7 +59,8 @@ class LeakRule:
 
     def needed_score(self, item_words: Column) -> Column:
         floor = F.least(item_words, F.lit(self.min_words))
-        return MATCH * F.least(F.greatest(item_words * self.min_share, floor), F.lit(self.sure_words))
+        share = F.greatest(item_words * self.min_share, floor)
+        return MATCH * F.least(share, F.lit(self.sure_words))
 
 
 def _lists(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
@@ -73,7 +74,8 @@ def _sieve(hashes: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
     """
     slots = 2 ** min(21, max(14, hashes.count().bit_length() + 1))
     key, one = F.col(hashes.columns[0]), F.lit(1).cast("long")
-    first, second = (F.call_function("shiftleft", one, F.shiftrightunsigned(key, shift).cast("int")) for shift in (52, 58))
+    bit_numbers = (F.shiftrightunsigned(key, shift).cast("int") for shift in (52, 58))
+    first, second = (F.call_function("shiftleft", one, number) for number in bit_numbers)
     filled = hashes.groupBy(key.bitwiseAND(slots - 1)).agg(F.bit_or(first.bitwiseOR(second)))
     places, bits = (column.to_numpy() for column in filled.toArrow().columns)
     words = np.zeros(slots, np.int64)
@@ -88,7 +90,7 @@ def _sieve(hashes: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
 
 
 def _pieces(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
-    """Each item's pieces with their ``words`` and ``ngrams``; equal ones have the same ``piece``."""
+    """Each item's pieces with their ``words`` and ``ngrams``; equal ones share a ``piece``."""
 
     def cut(chunk: pa.RecordBatch) -> list:
         words, stride = Words(chunk["text"].to_pylist()), PIECE_WORDS // 2
@@ -106,7 +108,8 @@ def _pieces(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
         ]
 
     schema = schema_after(benchmark, ["item_id"], "words array<long>, ngrams array<long>")
-    return expand_texts(benchmark, cut, schema, ["item_id"]).withColumn("piece", F.xxhash64("words"))
+    pieces = expand_texts(benchmark, cut, schema, ["item_id"])
+    return pieces.withColumn("piece", F.xxhash64("words"))
 
 
 def _word_chances(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -160,7 +163,8 @@ def _passages(texts: DataFrame, seeds: DataFrame, rule: LeakRule) -> DataFrame:
         stretches, firsts = np.unique(words.bounds[rows] + stretches, return_index=True)
         rows = rows[firsts]
         starts = np.maximum(stretches - _MARGIN_WORDS, words.bounds[rows])
-        sizes = np.minimum(stretches + _STRETCH_WORDS + _MARGIN_WORDS, words.bounds[rows + 1]) - starts
+        ends = np.minimum(stretches + _STRETCH_WORDS + _MARGIN_WORDS, words.bounds[rows + 1])
+        sizes = ends - starts
         spans = words.spans(ranges(starts, sizes))
         return [
             *chunk.select(carry).take(rows).columns,
@@ -217,7 +221,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
 
 
 def flag_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
-    """For each row ``doc_id``, ``contaminated``, and ``score``, ``item_id`` and span of its worst leak.
+    """Each row's ``doc_id``, ``contaminated``, and its worst leak's ``score``, item and span.
 
     A tie goes to the smaller item id. A clean row has a score of 0, and no item or span.
     """

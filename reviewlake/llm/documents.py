@@ -78,7 +78,7 @@ def expand_texts(
     carry: Sequence[str] = (),
     chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
-    """The rows that ``compute`` makes, column by column, of each chunk of ``carry`` and ``text``."""
+    """The rows that ``compute`` makes, as columns, of each chunk of ``carry`` and ``text``."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     names = schema.names
 

@@ -52,7 +52,8 @@ class LanguageModel:
         """Learn from rows of ``text`` and ``lang``; those without language or letter are ignored.
 
         The sample is bounded: about ``rows_per_language`` different texts of each language and at
-        most ``max_rows`` in all, drawn by hash, and of each ``excerpt_chars`` characters from any place.
+        most ``max_rows`` in all, drawn by hash, and of each ``excerpt_chars`` characters from any
+        place.
         """
         texts = labelled.dropna(subset="lang").select("lang", text_of().alias("text"))
         draw = F.xxhash64("text")
@@ -74,7 +75,8 @@ class LanguageModel:
         languages, labels = np.unique([lang for _, lang in sample], return_inverse=True)
         windows, owners = _windows(pa.array([text for text, _ in sample], pa.string()))
         labels, random = labels[owners], np.random.default_rng(0)
-        network, steps = ByteGru(len(languages), hidden, random), steps_per_language * len(languages)
+        network = ByteGru(len(languages), hidden, random)
+        steps = steps_per_language * len(languages)
         optimiser = Adam(network.parameters, 0.04, steps)
         chances = 1 / (np.bincount(labels)[labels] * len(languages))
         for _ in range(steps):
@@ -83,7 +85,7 @@ class LanguageModel:
         return cls(tuple(languages.tolist()), network)
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
-        """An array of (text, language): the mean over all of a text's bytes; zero if it has none."""
+        """An array of (text, language): the mean over all of a text's bytes; zero without any."""
         windows, owners = _windows(texts)
         sums = np.zeros((len(texts), len(self.languages)))
         for start in range(0, len(windows), _WINDOWS_AT_ONCE):
@@ -120,5 +122,5 @@ class LanguageModel:
             return docs.where(F.col("text").rlike(r"\p{L}"))
         is_wanted = F.col("lang_pred").isin(list(self.languages) if wanted is None else wanted)
         judged = self.predict(with_digest(docs), ("doc_id", "digest"))
-        rejected = judged.where(~is_wanted | (F.col("score") < min_score)).select("doc_id", "digest")
-        return join_findings(docs, pin(rejected), "left_anti")
+        rejected = judged.where(~is_wanted | (F.col("score") < min_score))
+        return join_findings(docs, pin(rejected.select("doc_id", "digest")), "left_anti")

@@ -73,7 +73,9 @@ class Router:
     bias: np.ndarray
 
     @classmethod
-    def fit(cls, vectors: np.ndarray, neighbours: np.ndarray, parts: int, steps: int = 200) -> Router:
+    def fit(
+        cls, vectors: np.ndarray, neighbours: np.ndarray, parts: int, steps: int = 200
+    ) -> Router:
         """Learn where a vector and its neighbours lie, so that later guesses are good ones too."""
         vectors, random = vectors.astype(np.float32), np.random.default_rng(0)
         labels = balanced_partition(vectors, neighbours, parts)

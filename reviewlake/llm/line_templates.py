@@ -50,7 +50,7 @@ def _says_something(line: Column) -> Column:
 
 
 def _lines(docs: DataFrame, rule: TemplateRule) -> DataFrame:
-    """Each ``line`` that is not blank, with single spaces, its ``line_no``, ``width`` and ``leaf``."""
+    """Each non-blank ``line`` with single spaces, and its ``line_no``, ``width`` and ``leaf``."""
     texts = with_digest(docs).withColumn("text_key", F.xxhash64("text"))
     known, raw = ["doc_id", "digest", "text_key"], F.col("raw")
     lines = texts.select(*known, F.posexplode(F.split("text", "\n")).alias("line_no", "raw"))
@@ -92,7 +92,8 @@ def _suspects(docs: DataFrame, rule: TemplateRule) -> DataFrame:
 def _templates(suspects: DataFrame, rule: TemplateRule) -> DataFrame:
     """The ``template`` of each ``form_key`` that has enough common tokens to recur."""
     weights = suspects.groupBy("form_key").agg(F.count_distinct("text_key").alias("weight"))
-    forms = suspects.select("leaf", "width", "form", "form_key").distinct().join(weights, "form_key")
+    distinct = suspects.select("leaf", "width", "form", "form_key").distinct()
+    forms = distinct.join(weights, "form_key")
     tokens = (
         pin(forms)
         .select("*", F.posexplode(F.split("form", " ")).alias("place", "token"))
@@ -136,8 +137,9 @@ def recurring_templates(docs: DataFrame, rule: TemplateRule = TemplateRule()) ->
 
 
 def _edited(docs: DataFrame, rule: TemplateRule) -> DataFrame:
-    """Each whole ``row``, its ``lines``, its ``text`` after the edit, ``n_lines`` and ``n_dropped``."""
-    lines = pin(_parse(docs, rule)[0].select("template_key", "text_key", "doc_id", "digest", "line_no"))
+    """Each whole ``row``, its ``lines``, its edited ``text``, ``n_lines`` and ``n_dropped``."""
+    parsed, _ = _parse(docs, rule)
+    lines = pin(parsed.select("template_key", "text_key", "doc_id", "digest", "line_no"))
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_key"))["text_key"].alias("first")
     recurring = lookup(pin(_in_enough_texts(lines, "template_key", rule, first)))
     dropped = join_alike(lines, recurring, ["template_key"])

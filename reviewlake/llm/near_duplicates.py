@@ -54,7 +54,7 @@ class Pace:
 
 
 def _best_pairs(tiles: pa.Array, threshold: float, limit: int) -> pa.RecordBatch:
-    """Of the pairs of pivot and member in some tiles, the ``limit`` most promising of each class."""
+    """Of the pairs of pivot and member in some tiles, each class's ``limit`` most promising."""
     rows, bounds = tiles.flatten(), arrays.bounds_of(tiles.value_lengths())
     lengths, is_pivot, is_member, is_outsider = (
         rows.field(name).to_numpy(zero_copy_only=False)
@@ -110,7 +110,8 @@ class _Linker:
             return [bitmaps, arrays.to_lists(shingles.view(np.int64), bounds)]
 
         self.threshold, self.pace = threshold, pace
-        self.tasks = max(texts.sparkSession.sparkContext.defaultParallelism, count // _TEXTS_PER_TASK)
+        cores = texts.sparkSession.sparkContext.defaultParallelism
+        self.tasks = max(cores, count // _TEXTS_PER_TASK)
         fields = "bitmap array<long>, shingles array<long>"
         self.profiles = pin(map_texts(texts.coalesce(self.tasks), profile, fields, ["digest"]))
 
@@ -156,7 +157,8 @@ class _Linker:
             .agg(F.sum("members").alias("members"), largest, *totals)
             .withColumn("outsiders", F.col("members") - F.col("largest.members"))
             .where("outsiders > 0")
-            .groupBy("roll", "members", "outsiders", "shortest", F.expr("largest.component AS main"))
+            .withColumn("main", F.col("largest.component"))
+            .groupBy("roll", "members", "outsiders", "shortest", "main")
             .agg(F.min("bucket").alias("bucket"))
             .drop("roll")
         )
@@ -175,7 +177,7 @@ class _Linker:
             .select(F.xxhash64("digest").alias("owner"), "shingles")
             .select("owner", F.explode("shingles").alias("shingle"))
             .groupBy("shingle")
-            .agg(F.min("owner").alias("owner"), F.max("owner").alias("last"), F.count("*").alias("n"))
+            .agg(*map(F.expr, ["min(owner) AS owner", "max(owner) AS last", "count(*) AS n"]))
             .where("owner = last")
             .groupBy("owner")
             .agg(F.sum("n").alias("own"))
@@ -187,7 +189,7 @@ class _Linker:
         return self._pin(judged.where(stays).select(members.columns))
 
     def _tiles(self, placed: DataFrame, pivots: int) -> DataFrame:
-        """Each bucket as a grid: pivots are dealt into its rows and all members into its columns."""
+        """Each bucket as a grid: pivots are dealt into its rows, all members into its columns."""
         rows = F.ceil(F.least("outsiders", F.lit(pivots)) / self.pace.tile_side)
         columns = F.ceil(F.col("members") / self.pace.tile_side)
         turn, row, column = (
@@ -286,7 +288,7 @@ def duplicate_classes(
 
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "digest")).alias("first")
     classes = rows.groupBy("component").agg(first, F.count("*").alias("size")).where("size > 1")
-    firsts = classes.selectExpr("component", "first.doc_id AS first_id", "first.digest AS first_text")
+    firsts = classes.selectExpr("component", "first.doc_id first_id", "first.digest first_text")
     return join_alike(rows, lookup(pin(firsts)), ["component"], "left").selectExpr(
         "doc_id",
         "digest",

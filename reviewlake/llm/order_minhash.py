@@ -36,7 +36,7 @@ def label_occurrences(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class OrderMinHash:
-    """Each of ``sketches`` hash functions picks a text's ``picks`` smallest shingles, in text order.
+    """Each of ``sketches`` hash functions lists a text's ``picks`` smallest shingles in order.
 
     Two texts of similarity ``s`` agree on a sketch with a chance of about ``s ** picks``. With
     these defaults, a pair at 0.8 agrees on none less than once in a million times.

@@ -128,12 +128,12 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with the smallest id among its exact and near copies, and whether it has it."""
+    """Every document with the smallest id among its exact and near copies, which is to be kept."""
     return duplicate_classes(read(spark, data_dir, "documents")).drop("digest")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with whether a benchmark item has leaked into it, and if so which and where."""
+    """Every document with whether a benchmark item has leaked into it, and which one and where."""
     return flag_leaks(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
 
 

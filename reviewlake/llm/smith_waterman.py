@@ -32,7 +32,7 @@ def _side_by_side(words: np.ndarray, bounds: np.ndarray, filler: int) -> np.ndar
 def align(
     items: tuple[np.ndarray, np.ndarray], passages: tuple[np.ndarray, np.ndarray]
 ) -> Alignments:
-    """Align item ``i`` with passage ``i``. Each side is words, none of them -1 or -2, and bounds."""
+    """Align item ``i`` with passage ``i``. Each side is words other than -1 and -2, and bounds."""
     item_words, passage_words = _side_by_side(*items, -1), _side_by_side(*passages, -2)
     if len(passage_words) >= 2**_START_BITS:
         raise ValueError(f"a passage must have fewer than {2**_START_BITS} words")

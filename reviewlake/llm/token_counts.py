@@ -61,7 +61,7 @@ class TokenCounter:
             for number in range(library.get_piece_size())
             if not any(test(number) for test in reserved)
         }
-        levels = {score: rank for rank, score in enumerate(sorted({*scores.values()}, reverse=True))}
+        levels = {score: rank for rank, score in enumerate(sorted({*scores.values()})[::-1])}
         self._ranks = {piece: levels[score] for piece, score in scores.items()}
         self._alphabet = {piece for piece in scores if len(piece) == 1}
         self._memo = Memo(pa.int64())

@@ -16,7 +16,7 @@ TOKENIZER_CHUNK_BYTES = 2 * 2**20
 
 
 def read_vocabulary(file: str) -> bytes:
-    """A vocabulary file, to be sent along with the tasks; ``TOKENIZER_DIR`` is its default folder."""
+    """A vocabulary file, to be sent with the tasks; ``TOKENIZER_DIR`` is its default folder."""
     return (Path(os.environ.get("TOKENIZER_DIR", "")) / file).read_bytes()
 
 

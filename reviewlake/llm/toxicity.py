@@ -32,7 +32,7 @@ IDENTITY_FAMILIES = (
     ("gay", "lesbian", "bisexual", "queer", "homosexual", "heterosexual", "straight"),
     ("transgender", "trans", "nonbinary", "cisgender"),
     ("christian", "catholic", "protestant", "muslim", "jewish", "hindu", "buddhist", "atheist"),
-    ("christians", "catholics", "protestants", "muslims", "jews", "hindus", "buddhists", "atheists"),
+    ("christians", "catholics", "muslims", "jews", "hindus", "sikhs", "buddhists", "atheists"),
     ("black", "white", "asian", "african", "european", "american", "hispanic", "arab", "indian"),
     ("immigrants", "refugees", "foreigners", "locals"),
     ("woman", "man", "girl", "boy"),
@@ -89,7 +89,8 @@ class _Rows(NamedTuple):
         return np.bincount(rows_of(self.bounds), terms, len(self.bounds) - 1)
 
     def gradient(self, errors: np.ndarray, width: int) -> np.ndarray:
-        return np.bincount(self.columns, self.values * np.repeat(errors, np.diff(self.bounds)), width)
+        terms = self.values * np.repeat(errors, np.diff(self.bounds))
+        return np.bincount(self.columns, terms, width)
 
     def to_arrow(self) -> pa.Array:
         parts = [to_lists(self.columns, self.bounds), to_lists(self.values, self.bounds)]

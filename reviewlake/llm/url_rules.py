@@ -63,7 +63,7 @@ def split_urls(pages: DataFrame) -> DataFrame:
 
 
 def index_rules(rules: DataFrame, addresses: DataFrame) -> DataFrame:
-    """Each ``rule`` with ``verdict``, ``regex`` and the ``token`` that the fewest addresses have."""
+    """Each ``rule`` with ``verdict``, ``regex`` and the ``token`` that fewest addresses have."""
     tidy = rules.dropna(subset=["verdict", "host"]).select(
         "verdict", _ascii_lower("host").alias("host"), F.coalesce("path", F.lit("")).alias("path")
     )
@@ -87,10 +87,10 @@ def index_rules(rules: DataFrame, addresses: DataFrame) -> DataFrame:
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
     """``page_id``, ``host``, ``path``, deciding ``rule`` and ``verdict`` for each row of ``pages``.
 
-    ``rules`` has a ``verdict``, a ``host`` and a ``path``; in the last two ``*`` stands for anything.
-    A rule fits its host and all subdomains if the URL's path starts with the rule's. The longest
-    rule wins, and ``block`` among equally long ones. Where none fits, ``rule`` is null and the
-    verdict is ``default``.
+    ``rules`` has a ``verdict``, a ``host`` and a ``path``; in the last two ``*`` stands for
+    anything. A rule fits its host and all subdomains if the URL's path starts with the rule's. The
+    longest rule wins, and ``block`` among equally long ones. Where none fits, ``rule`` is null and
+    the verdict is ``default``.
 
     A rule without verdict or host is ignored, and one without path fits every path. Repeated
     pages stay repeated, ids may be null, and other columns of either table are ignored.

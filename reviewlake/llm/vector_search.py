@@ -107,7 +107,7 @@ def _nearest_in_block(k: int, queries: pa.Table, rows: pa.Table) -> pa.Table:
         order = np.argsort(copies, kind="stable")
         useful = order[places_in_runs(copies[order]) <= k]
 
-        # A matrix product rounds by position, so it only shortlists; each pair is then scored alone.
+        # A matrix product rounds by position, so it only shortlists pairs to be scored alone.
         rough = _unit(asked) @ _unit(stored[useful]).T
         rough[query_ids[:, None] == rows["vec_id"].to_numpy()[useful]] = -3
         last = max(len(useful) - k, 0)
@@ -175,7 +175,7 @@ class PartitionIndex:
         return exhaustive._with_fewest_probes(held_out, k, target_recall)
 
     def search(self, queries: DataFrame, k: int = 5) -> DataFrame:
-        """``query_id``, ``rank``, ``vec_id`` and cosine ``score`` of each query's ``k`` nearest found.
+        """``query_id``, ``rank``, ``vec_id`` and cosine ``score`` of the ``k`` nearest found.
 
         ``queries`` has the columns of the indexed table. A query never finds its own id, ties go
         to the smaller id, and an unusable query or one of another length finds nothing.

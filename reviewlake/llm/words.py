@@ -34,7 +34,8 @@ def hash_in_order(parts) -> np.ndarray:
 def _kind(char: str) -> int:
     if unicodedata.category(char)[0] not in "LNM":
         return _OUTSIDE
-    return _ALONE if "぀" <= char <= "鿿" or char >= "\U00020000" else _INSIDE
+    is_kana_or_ideograph = 0x3040 <= ord(char) <= 0x9FFF or ord(char) >= 0x20000
+    return _ALONE if is_kana_or_ideograph else _INSIDE
 
 
 class Words:

@@ -36,7 +36,7 @@ CLASHING = (
 def documents(spark, rows) -> DataFrame:
     """Pairs of id and text as a table."""
     rows = list(rows)
-    ids, texts = (pa.array([row[i] for row in rows], kind) for i, kind in enumerate(["int64", "str"]))
+    ids, texts = pa.array([i for i, _ in rows], "int64"), pa.array([t for _, t in rows], "str")
     return spark.createDataFrame(pa.table({"doc_id": ids, "text": texts}))
 
 

@@ -58,7 +58,7 @@ def test_every_byte_of_a_text_counts_and_so_does_their_order(order_model):
 
 def test_odd_rows_get_a_language_unless_they_have_no_letter(spark, order_model):
     predicted = order_model.predict(with_clashes(documents(spark, odd_rows())))
-    found = [(i, lang == "und", score == 0, 0 <= score <= 1) for i, lang, score in tuples(predicted)]
+    found = [(i, lang == "und", p == 0, 0 <= p <= 1) for i, lang, p in tuples(predicted)]
     letterless = [(i, not any(map(str.isalpha, text or ""))) for i, text in odd_rows()]
     assert_same_rows(found, [(i, blank, blank, True) for i, blank in letterless])
 
@@ -66,7 +66,8 @@ def test_odd_rows_get_a_language_unless_they_have_no_letter(spark, order_model):
 def test_only_wanted_languages_are_kept(spark, order_model):
     kept = [(1, FORWARDS), (1, FORWARDS), (None, FORWARDS)]
     docs = with_clashes(documents(spark, [*kept, (1, BACKWARDS), (2, None), (None, "12 + 3")]))
-    assert_same_rows(order_model.keep_identified(docs, ["fw"]), with_clashes(documents(spark, kept)))
+    result = order_model.keep_identified(docs, ["fw"])
+    assert_same_rows(result, with_clashes(documents(spark, kept)))
 
 
 def test_without_labels_no_language_is_named_and_texts_with_letters_stay(spark):
@@ -79,7 +80,7 @@ def test_without_labels_no_language_is_named_and_texts_with_letters_stay(spark):
 def test_held_out_documents_get_their_language(spark, sample_dir):
     truth = {row["doc_id"]: row["lang"] for row in stored(sample_dir, "documents")}
     rows = dicts(queries.language_predictions(spark, sample_dir))
-    assert {row["doc_id"]: row["held_out"] for row in rows} == {i: crc_of(i) % 4 == 2 for i in truth}
+    assert {r["doc_id"]: r["held_out"] for r in rows} == {i: crc_of(i) % 4 == 2 for i in truth}
     assert np.mean([r["lang_pred"] == truth[r["doc_id"]] for r in rows if r["held_out"]]) >= 0.98
 
 

@@ -25,7 +25,8 @@ def best_local_score(a, b) -> int:
     for x in a:
         above, row = row, [0]
         for place, y in enumerate(b):
-            row.append(max(0, above[place] + (2 if x == y else -1), above[place + 1] - 1, row[-1] - 1))
+            diagonal = above[place] + (2 if x == y else -1)
+            row.append(max(0, diagonal, above[place + 1] - 1, row[-1] - 1))
         best = max(best, *row)
     return best
 
@@ -39,7 +40,8 @@ def benchmark(spark, rows):
 def test_alignments_side_by_side_equal_the_plain_recurrence(pairs):
     sides = ((np.concatenate(side), bounds_of(list(map(len, side)))) for side in zip(*pairs))
     for (item, passage), score, first, end in zip(pairs, *align(*sides)):
-        assert score == best_local_score(item, passage) == best_local_score(item, passage[first:end])
+        assert score == best_local_score(item, passage)
+        assert score == best_local_score(item, passage[first:end])
 
 
 def test_edited_copies_are_found_and_scored_as_by_brute_force(spark):
@@ -56,7 +58,8 @@ def test_edited_copies_are_found_and_scored_as_by_brute_force(spark):
         (doc_id, item_id, points / (2 * len(item)))
         for doc_id, text in enumerate(texts)
         for item_id, item in enumerate(items)
-        if (points := best_local_score(item, text)) >= min(26, max(len(item), min(2 * len(item), 16)))
+        for points in [best_local_score(item, text)]
+        if points >= min(26, max(len(item), min(2 * len(item), 16)))
     ]
     docs, tests = (enumerate(map(" ".join, each)) for each in (texts, items))
     leaks = find_leaks(documents(spark, docs), benchmark(spark, tests))
@@ -73,11 +76,17 @@ def test_odd_rows_long_items_mass_leaks_and_shared_instructions(spark):
     clean = [*odd_rows(), (50, preamble), (51, "same id as a leak")]
     leaking = [(51, f"🙂 É: {item.upper()}!"), (None, " ".join(long_item[300:320]))]
     leaking += [(52, "filler " * 30_000 + item), *[(53, item)] * 300]
-    docs, tests = with_clashes(documents(spark, clean + leaking)), with_clashes(benchmark(spark, tests))
+    docs = with_clashes(documents(spark, clean + leaking))
+    tests = with_clashes(benchmark(spark, tests))
 
     flagged = {row["doc_id"]: row for row in dicts(flag_leaks(docs, tests)) if row["contaminated"]}
     found = {doc_id: (row["item_id"], row["start"], row["end"]) for doc_id, row in flagged.items()}
-    assert found == {51: (1, 5, 109), None: (None, 0, 139), 52: (1, 210_000, 210_104), 53: (1, 0, 104)}
+    assert found == {
+        51: (1, 5, 109),
+        None: (None, 0, 139),
+        52: (1, 210_000, 210_104),
+        53: (1, 0, 104),
+    }
     assert_same_rows(drop_leaks(docs, tests), with_clashes(documents(spark, clean)))
 
 

@@ -24,7 +24,8 @@ def in_plain_python(rows: list[tuple]) -> list[tuple]:
         tokens = tuple(re.findall(r"[^ \t\r]+", line))
         is_field = re.compile(r"(?=.*([0-9@]|://))[!-~]+").fullmatch
         masked = tuple("<*>" if is_field(token) else token for token in tokens)
-        return (len(tokens), masked[:2]), masked if any(map(str.isalpha, "".join(masked))) else tokens
+        has_words = any(map(str.isalpha, "".join(masked)))
+        return (len(tokens), masked[:2]), masked if has_words else tokens
 
     texts_of = defaultdict(set)
     for _, text in rows:
@@ -75,14 +76,16 @@ def trimmed(number: int) -> str:
 
 
 def test_variable_fields_become_wildcards(spark):
-    expected = ["Posted by <*> on <*> in reply to <*>", "<*> comments, write to <*>", "Accept cookies"]
+    expected = ["Posted by <*> on <*> in reply to <*>", "<*> comments, write to <*>"]
+    expected += ["Accept cookies"]
     templates = recurring_templates(documents(spark, pages()))
     assert_same_rows(templates, [(template, 6) for template in expected])
 
 
 def test_only_lines_that_recur_in_different_texts_go(spark, as_if_large):
     untouched = [*odd_rows(), *[(30 + i, "Copied whole\nnine times") for i in range(9)]]
-    untouched += [(40, "Refrain\n" * 20), *[(50 + i, f"Only four times\n{NAMES[i]}") for i in range(4)]]
+    untouched += [(40, "Refrain\n" * 20)]
+    untouched += [(50 + i, f"Only four times\n{NAMES[i]}") for i in range(4)]
     many_lines = (None, "Accept cookies\nstays\n" * 20_000)
     docs = with_clashes(documents(spark, [*pages(), pages()[0], many_lines, *untouched]))
 

@@ -42,7 +42,8 @@ def test_hand_worked_urls_with_null_and_repeated_ids(spark, as_if_large):
     cases = [*enumerate(CASES), (0, CASES[0]), (0, CASES[1]), (None, CASES[0])]
     table = pages(spark, [(page_id, case[0]) for page_id, case in cases])
     expected = [(page_id, *case[1:]) for page_id, case in cases]
-    assert_same_rows(judge_urls(with_clashes(table), rule_table(spark, queries.URL_RULES)), expected)
+    judged = judge_urls(with_clashes(table), rule_table(spark, queries.URL_RULES))
+    assert_same_rows(judged, expected)
     connection = duckdb.connect().register("pages", table.toArrow())
     assert_same_rows(connection.sql(queries.URL_VERDICTS_SQL).fetchall(), expected)
 

@@ -17,7 +17,8 @@ from tests.support import assert_same_rows, stored, tuples
 
 def embeddings(spark, rows):
     ids, vectors = zip(*rows)
-    table = {"vec_id": pa.array(ids, "int64"), "embedding": pa.array(vectors, pa.list_(pa.float64()))}
+    lists = pa.array(vectors, pa.list_(pa.float64()))
+    table = {"vec_id": pa.array(ids, "int64"), "embedding": lists}
     return spark.createDataFrame(pa.table(table))
 
 
@@ -52,7 +53,8 @@ def test_the_graph_is_cut_into_even_parts_that_the_router_learns():
     cut = [(labels[:, None] != labels[neighbours]).mean() for labels in (first, refined)]
     assert cut[1] < 0.8 * cut[0]
     assert 112 <= np.bincount(refined).min() and np.bincount(refined).max() <= 138
-    assert (Router.fit(vectors, neighbours, 12).likeliest(vectors, 1)[:, 0] == refined).mean() > 0.85
+    routed = Router.fit(vectors, neighbours, 12).likeliest(vectors, 1)
+    assert (routed[:, 0] == refined).mean() > 0.85
 
 
 def test_few_partitions_suffice_and_a_crowded_one_is_searched_whole(spark, monkeypatch):
@@ -66,7 +68,8 @@ def test_few_partitions_suffice_and_a_crowded_one_is_searched_whole(spark, monke
 
     hits = tuples(index.search(table.where("vec_id % 5 = 0")))
     assert_recall(hits, by_brute_force(dict(enumerate(vectors.tolist())), range(0, 3000, 5)))
-    assert [hit[2] for hit in sorted(hits) if hit[0] in (0, 30)] == [3, 6, 9, 12, 15, 0, 3, 6, 9, 12]
+    among_copies = [hit[2] for hit in sorted(hits) if hit[0] in (0, 30)]
+    assert among_copies == [3, 6, 9, 12, 15, 0, 3, 6, 9, 12]
 
 
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
