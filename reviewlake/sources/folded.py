@@ -86,29 +86,35 @@ class FoldedTable:
         untouched = self.rows.read_batches(first).join(touched, key, "left_anti")
         return untouched.unionByName(self._fold(self.rows.read().join(touched, key, "left_semi")))
 
-    def look_up(self, keys: DataFrame, before: str | None = None) -> DataFrame:
+    def look_up(self, keys: DataFrame, before: str | None = None, among: str = "true") -> DataFrame:
         """The folded rows of some pinned keys. Few keys cost a scan of the table, but no shuffle.
 
         ``before`` names the batch at hand, whose own contribution a retry must not see.
+        ``among`` is a condition that all their rows meet, and lets the scan skip others.
         """
-        rows = self.rows.read(excluding=before)
+        rows = self.rows.read(excluding=before).where(among)
         if self.rows.parts().keys() - {before}:
             rows = rows.join(broadcast_if_small(keys), keys.columns, "left_semi")
         return self._fold(rows)
 
 
 def with_balances(
-    changes: DataFrame, counts: FoldedTable, key: str, batch: str, keep: Sequence[str] = ()
+    changes: DataFrame,
+    counts: FoldedTable,
+    key: str,
+    batch: str,
+    keep: Sequence[str] = (),
+    among: str = "true",
 ) -> DataFrame:
     """Add what a batch's signed ``copies`` per ``key`` amount to, given the stored ``counts``.
 
     A delete may arrive before its insert, so a stored count can be negative; it then stands for no
     copies. ``gained`` is the change in copies that exist, and ``appeared`` is 1 for a key that
     gets its first, -1 for one that loses its last, and otherwise 0. The stored columns ``keep``
-    come along.
+    come along, and ``among`` narrows the lookup.
     """
     changes = pin(changes)
-    stored = counts.look_up(changes.select(key), before=batch)
+    stored = counts.look_up(changes.select(key), batch, among)
     stored = stored.selectExpr(key, "copies AS stored", *keep)
     before, after = "greatest(stored, 0)", "greatest(coalesce(stored, 0) + copies, 0)"
     balances = {

@@ -36,8 +36,14 @@ def conforming(present: Collection[str], schema: StructType) -> list[str]:
     ]
 
 
-def _write(df: DataFrame, path: str) -> None:
-    df.write.parquet(path)
+def _write(df: DataFrame, path: str, partition_by: str | None = None) -> None:
+    df.write.parquet(path, partitionBy=partition_by)
+
+
+def _read(spark: SparkSession, schema: StructType, folders: Collection[str]) -> DataFrame:
+    if not folders:
+        return conform(spark.range(1).select().limit(0), schema)
+    return spark.read.schema(schema).parquet(*folders)
 
 
 def _attempt() -> str:
@@ -90,6 +96,29 @@ class Table:
         return self.read()
 
 
+class PartedTable:
+    """A query result of which each write replaces only the parts that it has rows for."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+        self._journal = Journal(spark, f"{path}/_journal")
+
+    def read(self) -> DataFrame:
+        state = self._journal.latest()
+        folders = [f"{self.path}/{folder}/{part}" for part, folder in state["parts"].items()]
+        return _read(self.spark, StructType.fromJson(state["schema"]), folders)
+
+    def replace_parts(self, df: DataFrame, part: Column) -> None:
+        """``part`` gives each row one of a bounded number of parts. All of them switch at once."""
+        folder = f"rows-{_attempt()}"
+        rows = df.withColumn("part", part).hint("rebalance", "part")
+        _write(rows, f"{self.path}/{folder}", "part")
+        written = Folder(self.spark, f"{self.path}/{folder}").glob("part=*")
+        parts = self._journal.latest().get("parts", {}) | dict.fromkeys(written, folder)
+        self._journal.append({"parts": parts, "schema": df.schema.jsonValue()})
+
+
 def pack_names(names: Collection[str]) -> list[list]:
     """Batch names as pairs of a first name and a count, so that numbered ones take no room."""
     runs, expected = [], None
@@ -194,9 +223,7 @@ class BatchedTable:
         return appended / sum(sizes.values()) if appended else 0.0
 
     def _read(self, folders: Collection[str]) -> DataFrame:
-        if not folders:
-            return conform(self.spark.range(1).select().limit(0), self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        return _read(self.spark, self.schema, folders)
 
     def read(self, *, version: int | None = None, excluding: str | None = None) -> DataFrame:
         """The rows of a version, optionally without its first part or its latest batch."""

@@ -21,10 +21,11 @@ from reviewlake.operators.changes import net_changes
 from reviewlake.operators.ranking import ascending, descending, top_per_group
 from reviewlake.plans import gold
 from reviewlake.plans.dimensions import WINE
-from reviewlake.runtime import run_together
+from reviewlake.runtime import cached, run_together
 from reviewlake.schemas import BYTES, LONG, REVIEW_COLUMNS, TEXT, schema_of
 from reviewlake.sources.folded import Fold, FoldedTable, adding, with_balances
 from reviewlake.sources.lake import Lake
+from reviewlake.sources.tables import PartedTable
 from reviewlake.streaming.runner import start_stream
 
 
@@ -53,39 +54,55 @@ def _wine_in(group: Sequence[str]) -> Column:
 
 
 class LiveWineryMetrics:
-    """The supplier table over a stream of raw reviews."""
+    """The supplier table over a stream of raw reviews.
+
+    Ranks never cross a border, so countries are dealt into ``parts``, by which the state is sorted
+    and the table is split. A batch reads, ranks and rewrites only the parts that it touches.
+    """
+
+    parts = 256
 
     def __init__(self, lake: Lake):
         self._lake = lake
-        self._wines = _copies(lake, "winery_metrics/wines", "wine")
-        schema = _group_schema(gold.SUPPLIER, measures.TOTALS)
-        self._totals = _state(lake, "winery_metrics/totals", schema, self._merge)
-        self.table = lake.gold("live_winery_metrics")
+        wine = schema_of(part=LONG, wine=BYTES, copies=LONG)
+        self._wines = _state(lake, "winery_metrics/wines", wine, self._count_wines)
+        supplier = schema_of(_group_schema(gold.SUPPLIER, measures.TOTALS), part=LONG)
+        self._totals = _state(lake, "winery_metrics/totals", supplier, self._merge)
+        self.table = PartedTable(lake.spark, lake.path("gold", "live_winery_metrics"))
+
+    @staticmethod
+    def _count_wines(wines: DataFrame) -> DataFrame:
+        return adding(["part", "wine"], ["copies"])(wines).sortWithinPartitions("part")
 
     @staticmethod
     def _merge(totals: DataFrame) -> DataFrame:
         merged = [*measures.sums("distinct_wines"), *measures.merged_totals()]
-        return totals.groupBy(*gold.SUPPLIER).agg(*merged)
+        return totals.groupBy("part", *gold.SUPPLIER).agg(*merged).sortWithinPartitions("part")
 
     def start(self, reviews: DataFrame, every: str | None = None) -> StreamingQuery:
         narrow = reviews.select("country", "province", *WINE.names, "points", "price")
         return start_stream(narrow, self._lake, "winery_metrics", self.apply, every)
 
     def apply(self, reviews: DataFrame, batch: str) -> None:
+        part = F.pmod(F.xxhash64("country"), F.lit(self.parts)).alias("part")
         per_wine = (
             _with_clean_names(reviews)
-            .groupBy(*gold.SUPPLIER, _wine_in(gold.SUPPLIER))
+            .groupBy(part, *gold.SUPPLIER, _wine_in(gold.SUPPLIER))
             .agg(F.count("*").alias("copies"), *measures.totals())
         )
-        wines = with_balances(per_wine, self._wines, "wine", batch)
+        with cached(per_wine):
+            numbers = per_wine.agg(F.collect_set("part")).first()[0]
+            touched = f"part IN ({', '.join(map(str, numbers)) or 'NULL'})"
+            wines = with_balances(per_wine, self._wines, "wine", batch, among=touched)
         totals = self._merge(wines.withColumnRenamed("appeared", "distinct_wines"))
         writes = {
-            "wines": partial(self._wines.add, wines, batch),
+            "wines": partial(self._wines.add, wines.sortWithinPartitions("part"), batch),
             "totals": partial(self._totals.add, totals, batch),
         }
         run_together(self._lake.spark, writes)
         shown = measures.from_totals(*gold.SUPPLIER_MEASURES)
-        self.table.replace(gold.rank_suppliers(self._totals.read().select(*gold.SUPPLIER, *shown)))
+        suppliers = self._totals.read().where(touched).select(*gold.SUPPLIER, *shown)
+        self.table.replace_parts(gold.rank_suppliers(suppliers), part)
 
 
 class LivePriceBands:

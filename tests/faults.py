@@ -18,12 +18,12 @@ def write_fails(path_part: str):
     """
     write = tables._write
 
-    def write_or_fail(df, path):
+    def write_or_fail(df, path, *options):
         if path_part in path:
             Path(path).mkdir(parents=True)
             Path(path, "part-00000.parquet").write_bytes(b"PAR1 and no more")
             raise OSError("storage went away")
-        write(df, path)
+        write(df, path, *options)
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(tables, "_write", write_or_fail)

@@ -8,7 +8,7 @@ from random import Random
 import pytest
 
 from reviewlake.queries import streams
-from reviewlake.schemas import INPUTS
+from reviewlake.schemas import INPUTS, REVIEW
 from reviewlake.sources.dataset import read_table
 from reviewlake.streaming.current_reviews import CurrentReviews
 from reviewlake.streaming.gold import LivePriceBands, LiveTopWines, LiveWineryMetrics
@@ -100,3 +100,13 @@ def test_silver_follows_the_inserts(lake, feed, expected):
             FROM bronze_changes WHERE change_action = 'INSERT'"""
         ),
     )
+
+
+def test_a_batch_rewrites_only_the_countries_that_it_touches(spark, lake):
+    live, files = LiveWineryMetrics(lake), []
+    for batch, countries in enumerate([["France", "Chile", None], ["Chile"]]):
+        live.apply(frame(spark, REVIEW, [{"country": name} for name in countries]), f"b{batch}")
+        files.append(set(live.table.read().inputFiles()))
+    assert len(files[0] & files[1]) == 2 and len(files[1]) == 3
+    counts = live.table.read().select("country", "review_count", "distinct_wines")
+    assert_same_rows(counts, [("France", 1, 1), ("Chile", 2, 1), (None, 1, 1)])
