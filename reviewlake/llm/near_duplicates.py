@@ -8,8 +8,9 @@ never listed. Classes grow in rounds instead:
    class become pivots, and meet all members in tiles of bounded size.
 2. A tile compares only small bitmaps, which rule out pairs without ever losing a link. Each class
    proposes its few most promising pairs; those are aligned, and the links merge classes.
-3. Each round allows many more pivots and proposals. The last is one in which neither limit held
-   anything back, so the classes are those that aligning all pairs of all buckets would give.
+3. A member leaves a bucket once all its pairs there are settled. Each round allows many more pivots
+   and proposals, until neither limit holds anything back. So the classes are those that aligning
+   all pairs of all buckets would give.
 """
 
 from __future__ import annotations
@@ -124,15 +125,15 @@ class _Linker:
         pivots, proposals = self.pace.first_pivots, self.pace.first_proposals
         while True:
             buckets, most_outsiders = self._open_buckets(members)
-            if pivots > self.pace.first_pivots and most_outsiders > self.pace.tile_side:
-                members = self._without_loners(members, buckets)
-                buckets, most_outsiders = self._open_buckets(members)
             if not most_outsiders:
                 return
-            placed = join_alike(members, buckets, ["bucket"])
+            placed = self._pin(join_alike(members, buckets, ["bucket"]))
+            if pivots > self.pace.first_pivots and most_outsiders > self.pace.tile_side:
+                placed = self._without_loners(placed)
             pairs = self._proposed_pairs(self._tiles(placed, pivots), proposals)
             most_proposals = pairs.agg(F.max("place")).first()[0] or 0
-            members = placed.select(members.columns)
+            held_back = pairs.where(F.col("place") == proposals)
+            members = _unfinished(placed, pivots, held_back).select(members.columns)
             if most_proposals:
                 found = connected_components(self._links(pairs), self.pace.last_links)
                 yield (merged := lookup(self._pin(found.toDF("component", "merged"))))
@@ -164,12 +165,11 @@ class _Linker:
         )
         return lookup(buckets), buckets.agg(F.max("outsiders")).first()[0] or 0
 
-    def _without_loners(self, members: DataFrame, buckets: DataFrame) -> DataFrame:
+    def _without_loners(self, placed: DataFrame) -> DataFrame:
         """Clear crowded buckets of texts with too many shingles of their own to have a link there.
 
         Such are the many texts that only share a passage. This costs one count of their shingles.
         """
-        placed = join_alike(members, buckets, ["bucket"]).withColumn("owner", F.xxhash64("digest"))
         is_crowded = F.col("outsiders") > self.pace.tile_side
         crowd = lookup(self._pin(placed.where(is_crowded).select("digest").distinct()))
         own_shingles = self._pin(
@@ -185,8 +185,9 @@ class _Linker:
         shared = F.col("length") - F.col("own")
         ceiling = shared / (F.col("own") + F.greatest(shared, "shortest"))
         stays = ~is_crowded | F.isnull("own") | (ceiling >= self.threshold - _ROUNDING)
-        judged = join_alike(placed, lookup(own_shingles), ["owner"], "left")
-        return self._pin(judged.where(stays).select(members.columns))
+        owners = placed.withColumn("owner", F.xxhash64("digest"))
+        judged = join_alike(owners, lookup(own_shingles), ["owner"], "left")
+        return self._pin(judged.where(stays).select(placed.columns))
 
     def _tiles(self, placed: DataFrame, pivots: int) -> DataFrame:
         """Each bucket as a grid: pivots are dealt into its rows, all members into its columns."""
@@ -243,6 +244,13 @@ class _Linker:
         return met.mapInArrow(confirm, "class_a binary, class_b binary").toDF("a", "b")
 
 
+def _unfinished(placed: DataFrame, pivots: int, held_back: DataFrame) -> DataFrame:
+    """Let an outsider leave its bucket once it has met all members and none of its pairs waits."""
+    waiting = lookup(held_back.selectExpr("class_a AS component", "true AS waits"))
+    is_finished = (F.col("component") != F.col("main")) & (F.col("outsiders") <= pivots)
+    return join_alike(placed, waiting, ["component"], "left").where(~is_finished | F.col("waits"))
+
+
 def _renamed(rows: DataFrame, merged: DataFrame) -> DataFrame:
     joined = join_alike(rows, merged, ["component"], "left")
     return joined.withColumn("component", F.coalesce("merged", "component")).drop("merged")
