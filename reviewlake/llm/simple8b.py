@@ -44,7 +44,7 @@ def _densest_selectors(values: np.ndarray) -> np.ndarray:
     """For each position, the selector that would take the most values from there on."""
     selectors = np.full(len(values), len(COUNTS) - 1, np.uint8)
     room = np.resize(np.arange(BLOCK_SIZE, 0, -1, dtype=np.int16), len(values))
-    largest, span = values, 1
+    largest, span = np.minimum(values, 2**30).astype(np.int32), 1
     for count, width in zip(COUNTS[-2::-1].tolist(), WIDTHS[-2::-1].tolist()):
         largest, span = np.maximum(largest[: span - count], largest[count - span :]), count
         fits = (largest < 2**width) & (room[: len(largest)] >= count)

@@ -6,13 +6,14 @@ document ids, document bounds, words, escapes, and each block's word and escape
 without an id come first and have no entry among the ids.
 
 The Parquet table ``manifest`` lists every frame with its ``file``, byte ``offset``, ``length``,
-``n_tokens`` and ``start`` in the corpus. It is committed last and names only the files of tasks that
-succeeded, so a lost executor leaves at worst a file that nobody reads.
+``n_tokens`` and ``start`` in the corpus. It is committed last and names only the files of tasks
+that succeeded, so a lost executor leaves at worst a file that nobody reads.
 """
 
 from __future__ import annotations
 
 import os
+import string
 import uuid
 from array import array
 from collections.abc import Iterable, Iterator
@@ -43,6 +44,7 @@ from reviewlake.sources.files import Folder, reach_from_task
 
 MAGIC = b"S8BIDS01"
 _SECTIONS = 6
+_PUNCTUATION = b".,;:!?"
 _MARKER = " \x01 "
 _FRAMES_PER_READING_TASK = 16
 _FRAME_FIELDS = "shard long, file string, offset long, length long, n_tokens long"
@@ -83,6 +85,7 @@ class _Encoder:
         self._memo, self._by_word = Memo(pa.binary()), by_word
         self._cuts = np.zeros((256, 256), bool)
         self._cuts[:, list(b" \n")] = by_word
+        self._cuts[np.ix_(list(string.ascii_letters.encode()), list(_PUNCTUATION))] = by_word
 
     def _text_ids(self, texts: Iterable[str]) -> Iterator[bytes]:
         for text in texts:
@@ -120,7 +123,8 @@ def write_shards(
 
     A null or empty text is the end id alone. Null ids come first, and rows of one id follow each
     other in the order of a hash of their text. ``by_word`` encodes each distinct word only once;
-    it is several times faster, and exact for tokenizers that split at white space and drop it.
+    it is several times faster, and exact for tokenizers that drop white space and split at it and
+    between a letter and punctuation.
     """
     spark = docs.sparkSession
     target = Folder(spark, folder)
