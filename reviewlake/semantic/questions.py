@@ -7,18 +7,16 @@ word or number that neither accounts for is refused, since ignoring it could rev
 
 from __future__ import annotations
 
-import re
-
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
 from reviewlake.functions.text import tokens
 from reviewlake.operators.joins import stack
 from reviewlake.operators.ranking import descending, top_per_group
 from reviewlake.runtime import pin
-from reviewlake.schemas import FLAG, INPUTS, TEXT, schema_of
+from reviewlake.schemas import FLAG, INPUTS, schema_of
 from reviewlake.semantic.model import SemanticModel
 from reviewlake.semantic.requests import answer_all, with_problems
 from reviewlake.sources.star import Star
@@ -27,7 +25,6 @@ from reviewlake.sources.star import Star
 MIN_PRECISION, MIN_CONTRAST = 0.9, 0.4
 
 _REQUEST = schema_of(StructType(INPUTS["analyst_requests"].fields[2:]), lowest_first=FLAG)
-_READING = schema_of(_REQUEST, unread=ArrayType(TEXT))
 _NUMBER = "^[0-9]{1,18}$"
 _NUMBER_SLOTS = {"min_reviews": "least #", "row_limit": "top #"}
 
@@ -128,7 +125,7 @@ def learn_phrasings(model: SemanticModel, saved: DataFrame) -> DataFrame:
 
 
 def _mentions(model: SemanticModel, star: Star, questions: DataFrame) -> DataFrame:
-    """The runs of words that spell a dimension's value, as ``mentions`` per question."""
+    """A row for each run of ``length`` words that spells a ``value`` of the dimension ``name``."""
     values = pin(
         model.breakdowns(star, metrics=["review_count"])
         .selectExpr("dimension_name AS name", "dimension_value AS value", "review_count")
@@ -143,82 +140,119 @@ def _mentions(model: SemanticModel, star: Star, questions: DataFrame) -> DataFra
     # Of several spellings, the one in the question wins, then the one with most reviews.
     matches = runs.join(values, "phrase").withColumn("verbatim", F.contains("question", "value"))
     order = [*descending("verbatim", "review_count"), F.col("value")]
-    best = top_per_group(matches, ["request_id", "at", "length", "name"], order, 1, "place")
-    mention = F.struct("at", "length", "name", "value", "verbatim", "review_count")
-    return best.groupBy("request_id").agg(F.collect_list(mention).alias("mentions"))
-
-
-def _filters(found: Row) -> tuple[list[tuple[str, str]], set[int]]:
-    """A question's filters, and the positions of the words that they use up."""
-    cue_places = {cue.at for cue in found.cues if cue.strength}
-    # In "the country is X", the dimension announces a value two words on, known to the star or not.
-    announced = {
-        cue.at + 2: cue.name
-        for cue in found.cues
-        if cue.role == "dimension" and found.words[cue.at + 1 : -1][:1] == ["is"]
-        if cue.at + 2 not in cue_places
-    }
-    filters, used = {}, set()
-    for value in sorted(found.mentions or [], key=lambda m: (-m.length, -m.review_count, m)):
-        places = set(range(value.at, value.at + value.length))
-        plausible = value.verbatim or value.at in announced or not places <= cue_places
-        if plausible and not places & used and announced.get(value.at, value.name) == value.name:
-            filters[value.at] = (value.name, value.value)
-            used |= places
-    for at, name in announced.items():
-        as_written = re.search(rf"\b{found.words[at]}\b", found.question, re.IGNORECASE)
-        filters.setdefault(at, (name, as_written[0] if as_written else found.words[at]))
-        used |= {at, *(cue.at for cue in found.cues if cue.name == name and at - 3 <= cue.at < at)}
-    return [filters[at] for at in sorted(filters)], used
-
-
-def _assemble(found: Row) -> dict:
-    """One question's request, from its ``words`` and the ``cues`` and ``mentions`` among them."""
-    if not found.cues:
-        return {}
-    filters, used = _filters(found)
-    cues = sorted((c for c in found.cues if c.at not in used), key=lambda c: (c.strength, -c.at))
-    slots = {cue.at: cue.name for cue in cues if cue.role == "number"}
-    numbers = {name: at for at, name in slots.items()}
-    # In "at least 30 reviews", the words beside the number belong to it.
-    floor = numbers.get("min_reviews", -2)
-    free = [cue for cue in cues if abs(cue.at - floor) > 1]
-    dimensions = [cue.name for cue in sorted(cues) if cue.role == "dimension"]
-    metrics = [cue for cue in free if cue.role in ("metric", "lowest") and cue.name]
-    if not (dimensions or metrics):
-        return {}
-    read = used | {cue.at for cue in cues if cue.role != "number"} | set(numbers.values())
-    read -= {cue.at for cue in cues if cue.role == "unsupported"}
-    read -= {cue.at for cue in metrics if cue.name != metrics[-1].name}
-    return {
-        "dimensions": list(dict.fromkeys(dimensions)),
-        "filters": filters,
-        "order_metric": metrics[-1].name if metrics else None,
-        "lowest_first": any(cue.role == "lowest" for cue in free),
-        "unread": [word for at, word in enumerate(found.words) if at not in read],
-        **{name: int(found.words[at]) for name, at in numbers.items()},
-    }
+    return top_per_group(matches, ["request_id", "at", "length", "name"], order, 1, "spelling")
+
+
+def _announced(asked: DataFrame) -> DataFrame:
+    """The X of each "the country is X", known to the star or not, and its ``announcers``."""
+    word = F.get("words", "at")
+    as_written = F.regexp_substr("question", F.format_string(r"(?iU)\b\Q%s\E\b", word))
+    announcers = "filter(cues, cue -> cue.name = name AND cue.at BETWEEN at - 3 AND at - 1).at"
+    return (
+        asked.select("*", F.inline("cues"))
+        .where("role = 'dimension' AND get(words, at + 1) = 'is'")
+        .withColumn("at", F.col("at") + 2)
+        .where("at < size(words) AND NOT array_contains(telling, at)")
+        .withColumns({"value": F.coalesce(as_written, word), "announcers": F.expr(announcers)})
+        .select("request_id", "at", "name", "value", "announcers")
+    )
+
+
+def _filters(mentions: DataFrame, announced: DataFrame) -> DataFrame:
+    """Each question's ``filters``, and the places of the words that they have ``used`` up.
+
+    Values compete for words. A word goes to the longest, then to the one with most reviews, and a
+    value becomes a filter if it wins all of its words.
+    """
+    places = F.expr("sequence(at, at + length - 1)")
+    has_word_of_its_own = F.size(F.array_except(places, "telling")) > 0
+    expected = announced.selectExpr("request_id", "at", "name AS expected", "announcers")
+    unknown = announced.selectExpr("*", "1 AS length", "0L AS review_count")
+    plausible = (
+        mentions.join(expected, ["request_id", "at"], "left")
+        .where(F.coalesce(F.expr("name = expected"), F.col("verbatim") | has_word_of_its_own))
+        .select(unknown.columns)
+    )
+    rivals = Window.partitionBy("request_id", "place").orderBy(
+        *descending("length", "review_count"), "at", "name"
+    )
+    winners = (
+        stack(plausible, unknown)
+        .withColumn("place", F.explode(places))
+        .withColumn("turn", F.row_number().over(rivals))
+        .groupBy(unknown.columns)
+        .agg(F.max("turn").alias("turn"))
+        .where("turn = 1")
+    )
+    in_order = "sort_array(collect_list((at, (name AS dimension, value AS equal_to) AS wanted)))"
+    return winners.groupBy("request_id").agg(
+        F.expr(f"{in_order}.wanted AS filters"),
+        F.flatten(F.concat(F.collect_list(places), F.collect_list("announcers"))).alias("used"),
+    )
+
+
+def _readings(asked: DataFrame) -> DataFrame:
+    """The request that the cues outside its filters make of each question that names a field.
+
+    Of several cues for one purpose the strongest wins, then the first. Words whose cue lost, or
+    asks for what a request cannot express, are ``unread`` like those without any.
+    """
+
+    def strongest(value: str, among: str, *within: str) -> Column:
+        best = F.expr(f"max(if({among}, (strength, -at, {value} AS value), NULL))")
+        return best.over(Window.partitionBy("request_id", *within))["value"]
+
+    slots = {f"{slot}_at": strongest("at", f"slot = '{slot}'") for slot in _NUMBER_SLOTS}
+    cues = (
+        asked.select("request_id", "words", "filters", "used", F.inline("cues"))
+        .where("NOT array_contains(used, at)")
+        .withColumn("slot", strongest("name", "role = 'number'", "at"))
+        .withColumns(slots)
+        # In "at least 30 reviews", the words beside the number belong to it.
+        .withColumn("is_free", F.expr("min_reviews_at IS NULL OR abs(at - min_reviews_at) > 1"))
+        .withColumn("is_metric", F.expr("is_free AND role IN ('metric', 'lowest') AND name != ''"))
+        .withColumn("order_metric", strongest("name", "is_metric"))
+    )
+    dimensions = "sort_array(collect_list((at, name)) FILTER (WHERE role = 'dimension')).name"
+    is_read = f"role != 'number' OR at IN ({', '.join(slots)})"
+    is_lost = "role = 'unsupported' OR (is_metric AND name != order_metric)"
+    unread = "filter(words, (word, at) -> NOT array_contains(array_except(used || read, lost), at))"
+    return (
+        cues.groupBy("request_id", "words", "filters", "used", "order_metric")
+        .agg(
+            F.expr(f"array_distinct({dimensions}) AS dimensions"),
+            F.expr("bool_or(is_free AND role = 'lowest') AS lowest_first"),
+            F.expr(f"collect_set(at) FILTER (WHERE {is_read}) AS read"),
+            F.expr(f"collect_set(at) FILTER (WHERE {is_lost}) AS lost"),
+            *(F.expr(f"bigint(get(words, max({slot}_at))) AS {slot}") for slot in _NUMBER_SLOTS),
+        )
+        .where("size(dimensions) > 0 OR order_metric IS NOT NULL")
+        .select("request_id", *_REQUEST.names, F.expr(f"{unread} AS unread"))
+    )
 
 
 def interpret(
     model: SemanticModel, star: Star, questions: DataFrame, phrasings: DataFrame
 ) -> DataFrame:
-    """Each ``request_id`` and ``question`` with its structured form and the words ``unread``."""
-    asked = questions.select("request_id", "question", tokens("question").alias("words"))
-    cues = (
-        _signs(asked)
+    """Each ``request_id`` and ``question`` with its structured form and the words ``unread``.
+
+    All of these are null for a question that names neither a dimension nor a metric.
+    """
+    worded = questions.select("request_id", "question", tokens("question").alias("words"))
+    asked = pin(
+        _signs(worded)
         .join(phrasings, "sign")
-        .groupBy("request_id")
-        .agg(F.expr("collect_list((at, role, name, strength)) AS cues"))
+        .groupBy(worded.columns)
+        .agg(
+            F.expr("collect_list((at, role, name, strength)) AS cues"),
+            F.expr("collect_set(at) FILTER (WHERE strength > 0) AS telling"),
+        )
     )
-    found = F.struct("question", "words", "cues", "mentions")
-    structure = F.udf(_assemble, _READING, useArrow=True)(found)
-    return (
-        asked.join(cues, "request_id", "left")
-        .join(_mentions(model, star, asked), "request_id", "left")
-        .withColumn("structure", structure)
-        .select("request_id", "question", "structure.*")
+    filters = _filters(_mentions(model, star, asked), _announced(asked))
+    filtered = asked.join(filters, "request_id", "left").withColumns(
+        {name: F.coalesce(name, F.array()) for name in ("filters", "used")}
     )
+    return worded.drop("words").join(_readings(filtered), "request_id", "left")
 
 
 def answer_questions(

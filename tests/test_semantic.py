@@ -177,6 +177,28 @@ def test_the_low_end_is_answered_and_what_cannot_be_expressed_is_refused(spark,
         assert_same_rows(rows, expected)
 
 
+def test_values_and_numbers_find_their_places_without_python(spark, sample_dir):
+    texts = [
+        "Top 3 wineries by score for Pinot Noir in France, with at least 7 reviews",
+        "Which wineries have the best score where the country is Atlantis?",
+        "Top 2 wineries by score, top 4",
+        "France",
+    ]
+    saved, star = read_table(spark, sample_dir, "analyst_requests"), read_star(spark, sample_dir)
+    numbered = ({"request_id": n, "question": text} for n, text in enumerate(texts))
+    asked = frame(spark, saved.schema, numbered)
+    phrasings = questions.learn_phrasings(REVIEW_MODEL, saved)
+    understood = questions.interpret(REVIEW_MODEL, star, asked, phrasings)
+    shown = ["request_id", "filters.equal_to", "min_reviews", "row_limit", "lowest_first", "unread"]
+    assert sorted(tuples(understood.select(shown))) == [
+        (0, ["Pinot Noir", "France"], 7, 3, False, []),
+        (1, ["Atlantis"], None, None, False, []),
+        (2, [], None, 2, False, ["4"]),
+        (3, None, None, None, None, None),
+    ]
+    assert "Python" not in understood._jdf.queryExecution().executedPlan().toString()
+
+
 def test_every_question_gets_an_answer_or_a_reason(spark, sample_dir):
     answers = queries.analyst_english_questions(spark, sample_dir)
     saved = queries.semantic_saved_requests(spark, sample_dir)
