@@ -5,7 +5,8 @@ flags harmless mentions. Counterfactual logit pairing (Garg et al., 2019) counte
 labelled sentence that names a group is paired with the same sentence about another group, and
 training pays for any difference between their scores.
 
-The classifier is a sparse logistic regression on words and word stems.
+The classifier is a sparse logistic regression on words and word stems. They are hashed to a fixed
+number of features, so the model has a bounded size without any cut in the vocabulary.
 """
 
 from __future__ import annotations
@@ -41,6 +42,8 @@ IDENTITY_FAMILIES = (
     ("disabled", "blind", "deaf", "elderly", "young"),
 )
 
+FEATURE_BITS = 22
+
 _STEM_LETTERS = 5
 # Beyond about so many words, a text needs more of a feature for the same score.
 _LONG_TEXT_WORDS = 500
@@ -50,10 +53,10 @@ _WORD = re.compile(r"[^\W_]+")
 
 
 def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the hash of each word, and of the stem of each longer word."""
+    """The text and the feature of each word, and of the stem of each longer word."""
     whole, stems = words.hashes(), words.hashes(_STEM_LETTERS)
     texts, is_longer = rows_of(words.bounds), whole != stems
-    hashes = np.concatenate([whole, stems[is_longer]])
+    hashes = np.concatenate([whole, stems[is_longer]]) >> 64 - FEATURE_BITS
     return np.concatenate([texts, texts[is_longer]]), hashes.view(np.int64)
 
 
@@ -137,8 +140,8 @@ class Counterfactuals:
         return _WORD.sub(other, sentence)
 
 
-def _telling_features(labelled: DataFrame, max_features: int) -> np.ndarray:
-    """The features that are most surely commoner in toxic texts, counted over all labelled rows."""
+def _telling_features(labelled: DataFrame) -> np.ndarray:
+    """Every feature that is twice as common in toxic texts, counted over all labelled rows."""
 
     def tally(chunk: pa.RecordBatch) -> list:
         is_toxic = chunk["label"].to_numpy()
@@ -159,11 +162,8 @@ def _telling_features(labelled: DataFrame, max_features: int) -> np.ndarray:
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     )
     toxic, clean = F.col("toxic"), F.col("clean")
-    rate = (toxic + base_rate) / (toxic + clean + 1)
-    evidence = toxic * F.log(rate / base_rate) + clean * F.log((1 - rate) / (1 - base_rate))
     twice_as_common = (toxic >= 2) & (toxic / base_rate >= 2 * clean / (1 - base_rate))
-    best = counted.where(twice_as_common).orderBy(evidence.desc(), "feature").limit(max_features)
-    return np.sort(np.array([row.feature for row in best.collect()], np.int64))
+    return np.sort(counted.where(twice_as_common).select("feature").toArrow()["feature"].to_numpy())
 
 
 def _examples(labelled: DataFrame, features: np.ndarray, swaps: Counterfactuals) -> DataFrame:
@@ -209,7 +209,6 @@ class ToxicityModel:
         pairing: float = 1.0,
         sparsity: float = 0.3,
         max_rows: int = 100_000,
-        max_features: int = 20_000,
         families: Sequence[Sequence[str]] = IDENTITY_FAMILIES,
         steps: int = 300,
     ) -> ToxicityModel:
@@ -217,13 +216,12 @@ class ToxicityModel:
 
         The loss is the log loss of the texts, plus ``sparsity`` times the weights, plus, for each
         text, ``pairing`` times the mean squared change of the logit under a swap of identity terms.
-        The fit sees a bounded sample: ``max_rows`` texts and as many sentence pairs, drawn by hash,
-        with the ``max_features`` most telling features. Copies count once in it. Without any
-        labelled row, every text gets the same score below 0.5.
+        The fit sees a bounded sample: ``max_rows`` texts and as many sentence pairs, drawn by hash.
+        Copies count once in it. Without any labelled row, every text gets the same score below 0.5.
         """
         label = (F.col("label").cast("int") > 0).cast("int").alias("label")
         labelled = labelled.select("text", label).dropna(subset="label")
-        features = _telling_features(labelled, max_features)
+        features = _telling_features(labelled)
         examples = pin(_examples(labelled, features, Counterfactuals(families)))
         texts, pairs = (
             examples.dropna(subset=needed).orderBy(*examples.columns).limit(max_rows).toArrow()

@@ -108,6 +108,14 @@ def test_pairing_spares_neutral_mentions_and_still_catches_abuse(spark):
     assert paired[0] < 0.3 and abs(paired[0] - paired[1]) < 0.03 and min(paired[2:]) > 0.8
 
 
+def test_a_rare_insult_counts_however_many_words_tell_more(spark):
+    tirade = " ".join(invented_words(random.Random(3), 40_000))
+    rows = [(1, tirade)] * 3 + [(1, "you numbskull"), (1, "numbskull, numbskull")]
+    rows += [(0, f"you have {number} pears") for number in range(20)]
+    model = ToxicityModel.fit(documents(spark, rows).toDF("label", "text"))
+    assert np.subtract(*model.scores(["numbskull", "pears"])) > 0.2
+
+
 def test_odd_rows_can_be_learned_from_and_scored(spark):
     docs = with_clashes(documents(spark, odd_rows()))
     model = ToxicityModel.fit(docs.withColumn("label", F.col("doc_id") % 2))
