@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reviewlake.functions.measures import measures
 from reviewlake.functions.text import tokens
 from reviewlake.operators.ranking import top_rows
-from reviewlake.search.requests import STORED_COLUMNS, InvalidRequest, apply_filter
+from reviewlake.search.requests import STORED_COLUMNS, InvalidRequest, apply_filter, check_shape
 from reviewlake.search.scoring import best_first, documents_of, rarity, saturation
 
 
@@ -66,8 +66,7 @@ class NoteScan:
         search_filter: Mapping | None = None,
     ) -> DataFrame:
         """The best ``limit`` hits with the chosen columns, which also break ties."""
-        if not columns or set(columns) - set(STORED_COLUMNS) or limit < 1:
-            raise InvalidRequest(f"expected a positive limit and columns out of {STORED_COLUMNS}")
+        check_shape(columns, limit)
         hits = self.hits(query, search_filter).select(*columns, "score")
         best = top_rows(hits, best_first("score", *columns), limit, "hit_rank")
         return best.select("hit_rank", *columns, "score")
