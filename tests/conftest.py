@@ -16,7 +16,8 @@ from tests.support import AS_IF_LARGE
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    scratch = tmp_path_factory.mktemp("spark")
+    # A fixed name: every test folder that imports this fixture configures the same session.
+    scratch = tmp_path_factory.getbasetemp() / "spark"
     session = build_session(
         "local[*]",
         {
