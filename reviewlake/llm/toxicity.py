@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from reviewlake.llm.arrays import from_lists, rows_of, to_lists
 from reviewlake.llm.documents import expand_texts, map_texts
-from reviewlake.llm.training import Adam
+from reviewlake.llm.training import Adam, bounded_sample
 from reviewlake.llm.words import Words
 from reviewlake.runtime import pin, spread
 
@@ -177,13 +177,13 @@ def _examples(labelled: DataFrame, features: np.ndarray, swaps: Counterfactuals)
         own, sentences, swapped = (_Rows.of(each, features).to_arrow() for each in (words, *sides))
         draws = [zlib.crc32(text.encode()) for text in [*texts, *(pair[0] for pair in pairs)]]
         return [
-            pa.array(draws, pa.int64()),
+            np.divide(draws, 2**32),
             pa.concat_arrays([chunk["label"], pa.nulls(len(pairs), pa.int32())]),
             pa.concat_arrays([own, sentences]),
             pa.concat_arrays([pa.nulls(len(texts), own.type), swapped]),
         ]
 
-    fields = f"draw long, label int, row {_ROW}, counterfactual {_ROW}"
+    fields = f"draw double, label int, row {_ROW}, counterfactual {_ROW}"
     return expand_texts(labelled, describe, fields, ["label"]).distinct()
 
 
@@ -224,7 +224,7 @@ class ToxicityModel:
         features = _telling_features(labelled)
         examples = pin(_examples(labelled, features, Counterfactuals(families)))
         texts, pairs = (
-            examples.dropna(subset=needed).orderBy(*examples.columns).limit(max_rows).toArrow()
+            bounded_sample(examples.dropna(subset=needed), F.col("draw"), max_rows)
             for needed in ("label", "counterfactual")
         )
         rows, labels = _Rows.from_arrow(texts["row"]), texts["label"].to_numpy()

@@ -1,10 +1,30 @@
-"""Gradient descent for the small models, each of which is fitted on a bounded sample."""
+"""Bounded samples, and gradient descent for the small models that are fitted on them."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+
+
+def shortlist(kept: DataFrame, draw: Column, wanted: int) -> DataFrame:
+    """The pinned rows of smallest ``draw``: ``wanted`` of them, and six standard deviations more.
+
+    ``draw`` is a hash that spreads the rows evenly from 0 to 1.
+    """
+    expected, count = wanted + 6 * wanted**0.5 + 20, kept.count()
+    return kept.where(draw < expected / max(count, 1))
+
+
+def bounded_sample(kept: DataFrame, draw: Column, max_rows: int) -> pa.Table:
+    """The first ``max_rows`` pinned rows by ``draw``, the same however they are partitioned.
+
+    A limit alone would gather that many rows of each partition in one task, which over thousands
+    of partitions is the whole table. So only the shortlist is sorted.
+    """
+    return shortlist(kept, draw, max_rows).orderBy(draw, *kept.columns).limit(max_rows).toArrow()
 
 
 def softmax(logits: np.ndarray, axis: int) -> np.ndarray:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from reviewlake.llm.arrays import from_lists, places_in_runs, to_binary, to_lists
 from reviewlake.llm.learned_partitions import Router
+from reviewlake.llm.training import bounded_sample
 from reviewlake.operators.ranking import top_per_group
 from reviewlake.runtime import log, pin
 
@@ -162,7 +163,7 @@ class PartitionIndex:
         length, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
         vectors = vectors.where(F.size("vector") == length)
 
-        sample = vectors.orderBy(F.xxhash64("vec_id")).limit(sample_rows).toArrow()
+        sample = bounded_sample(vectors, F.xxhash64("vec_id") / 2.0**64 + 0.5, sample_rows)
         held_out = sample[: min(test_rows, len(sample) // 4)]
         learned = sample[len(held_out) :]
         parts = min(max(count // partition_rows, 16), len(learned) // _SAMPLED_PER_PARTITION)
