@@ -42,6 +42,8 @@ class LeakRule:
 
     A seed is ``seed_words`` words that would meet by chance at most ``max_chance`` of the time and
     that at most ``max_sharers`` pieces of items share. A piece's ``min_seeds`` rarest always count.
+    So does the rarest of every run of words that would be a leak by itself, unless too many pieces
+    share it: no such run is missed because its words are common.
 
     A leak aligns as well as ``min_share`` of the item would word for word, but at least like
     ``min_words`` words (or all of a shorter item); like ``sure_words`` words is always enough.
@@ -129,6 +131,18 @@ def _word_chances(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return wanted.join(counts, "word", "left").select("word", chance)
 
 
+def _seeds_among(grams: Column, rule: LeakRule) -> Column:
+    """The seeds among a piece's n-grams, each its ``excess`` sharers, ``chance`` and ``seed``."""
+    leak_words = F.ceil(rule.needed_score(F.size(grams) + rule.seed_words - 1) / MATCH).cast("int")
+    run = F.greatest(leak_words - rule.seed_words + 1, F.lit(1))
+    starts = F.sequence(F.lit(1), F.size(grams) - run + 1)
+    rarest_of_runs = F.transform(starts, lambda start: F.array_min(F.slice(grams, start, run)))
+    rare = F.filter(grams, lambda gram: gram.chance <= math.log(rule.max_chance))
+    own = F.filter(F.concat(rare, rarest_of_runs), lambda gram: gram.excess == 0)
+    rarest = F.slice(F.sort_array(F.array_distinct(grams)), 1, rule.min_seeds)
+    return F.array_union(own["seed"], rarest["seed"])
+
+
 def _rare_seeds(docs: DataFrame, pieces: DataFrame, rule: LeakRule) -> DataFrame:
     """The pairs of ``seed`` and ``piece``."""
     places = pieces.dropDuplicates(["piece"]).select(
@@ -139,14 +153,17 @@ def _rare_seeds(docs: DataFrame, pieces: DataFrame, rule: LeakRule) -> DataFrame
     along = Window.partitionBy("piece").orderBy("place").rowsBetween(0, rule.seed_words - 1)
     grams = pin(
         join_alike(places, _word_chances(docs, wanted), ["word"])
-        .select("piece", "seed", F.sum("chance").over(along).alias("chance"))
+        .select("piece", "place", "seed", F.sum("chance").over(along).alias("chance"))
         .dropna()
-        .distinct()
     )
-    turn = F.row_number().over(Window.partitionBy("piece").orderBy("count", "chance", "seed"))
-    is_rare = (F.col("count") <= rule.max_sharers) & (F.col("chance") <= math.log(rule.max_chance))
-    judged = join_alike(grams, grams.groupBy("seed").count(), ["seed"]).withColumn("turn", turn)
-    return judged.where(is_rare | (F.col("turn") <= rule.min_seeds)).select("seed", "piece")
+    excess = F.greatest(F.count_distinct("piece") - rule.max_sharers, F.lit(0)).alias("excess")
+    gram = F.struct("place", F.struct("excess", "chance", "seed").alias("gram"))
+    return (
+        join_alike(grams, grams.groupBy("seed").agg(excess), ["seed"])
+        .groupBy("piece")
+        .agg(F.sort_array(F.collect_list(gram))["gram"].alias("grams"))
+        .select(F.explode(_seeds_among(F.col("grams"), rule)).alias("seed"), "piece")
+    )
 
 
 def _passages(texts: DataFrame, seeds: DataFrame, rule: LeakRule) -> DataFrame:

@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -90,6 +91,21 @@ def test_odd_rows_long_items_mass_leaks_and_shared_instructions(spark):
     assert_same_rows(drop_leaks(docs, tests), with_clashes(documents(spark, clean)))
 
 
+@pytest.mark.parametrize("item_words, enough", [(16, 8), (22, 11), (100, 13)])
+def test_every_long_enough_excerpt_is_found_though_all_its_words_are_common(
+    spark, item_words, enough
+):
+    pick = random.Random(4)
+    item = invented_words(pick, item_words)
+    # Each word comes so often in the filler that no three of them are rare together.
+    filler = " ".join(f"{word} " * (3000 + place) for place, word in enumerate(item))
+    starts = range(item_words - enough + 1)
+    excerpts = [(start, " ".join(item[start : start + enough])) for start in starts]
+    docs = documents(spark, [(-1, filler), (-2, " ".join(item[: enough - 1])), *excerpts])
+    leaks = find_leaks(docs, benchmark(spark, [(1, " ".join(item))]))
+    assert sorted(tuples(leaks, "doc_id")) == [(start,) for start in starts]
+
+
 def test_an_empty_benchmark_flags_nothing(spark):
     flags = flag_leaks(documents(spark, odd_rows()), benchmark(spark, []))
     assert_same_rows(flags, [(doc_id, False, 0.0, None, None, None) for doc_id, _ in odd_rows()])
