@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,13 +14,15 @@ from reviewlake.functions.clock import hours_between, time_literal, utc_time
 from reviewlake.operators.joins import side_by_side
 from reviewlake.runtime import pin
 from reviewlake.schemas import CHECK_RESULT, ON_SCALE
-from reviewlake.sources.files import Folder
 from reviewlake.sources.lake import Lake
 from reviewlake.sources.star import Star
+from reviewlake.sources.tables import PartedTable, conform
 
 PASS, FAIL = "PASS", "FAIL"
 OFF_SCALE = f"NOT {ON_SCALE}"
 
+_MONTH_CHARS = len("yyyy-mm")
+
 
 @dataclass(frozen=True)
 class Check:
@@ -101,29 +104,33 @@ def measure(bronze: DataFrame, star: Star, now: datetime) -> DataFrame:
 
 
 class CheckLog:
-    """Check results, kept in one folder per date so that a rerun touches only its own."""
+    """Check results, stored by month: a run rewrites few rows, and years make few files."""
 
     schema = CHECK_RESULT
 
     def __init__(self, lake: Lake):
-        self._lake = lake
-        self._folder = Folder(lake.spark, lake.path("monitoring", "check_log"))
+        name = "monitoring", "check_log"
+        announce = partial(lake.announce, *name)
+        self._table = PartedTable(lake.spark, lake.path(*name), self.schema, announce)
 
     def record(self, results: DataFrame) -> None:
-        """Store ``results`` in place of whatever the log holds for their dates."""
-        dated = results.withColumn("run_date", F.col("run_ts").cast("date"))
-        writer = dated.repartition(8, "run_date").write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self._folder.path, mode="overwrite", partitionBy="run_date")
-        self._lake.announce("monitoring", "check_log")
+        """Store ``results`` in place of whatever the log holds for their dates.
+
+        Rows without a time count as one date. A write that breaks off leaves the log as it was.
+        """
+        results = conform(results, self.schema)
+        day = F.expr("coalesce(string(date(run_ts)), 'undated')")
+        if days := results.agg(F.collect_set(day)).first()[0]:
+            logged = self._table.read({each[:_MONTH_CHARS] for each in days})
+            rows = logged.where(~day.isin(days)).union(results)
+            self._table.replace_parts(rows, day.substr(1, _MONTH_CHARS))
 
     def sources(self) -> list[str]:
-        """The folder of the log, once anything has been recorded."""
-        return [self._folder.path] if self._folder.has(".") else []
+        """Paths or patterns that cover exactly the current rows."""
+        return self._table.sources()
 
     def read(self) -> DataFrame:
-        self._folder.create()
-        log = self._lake.spark.read.option("recursiveFileLookup", True).schema(CHECK_RESULT)
-        return log.parquet(self._folder.path)
+        return self._table.read()
 
     def newest_first(self) -> DataFrame:
         return self.read().orderBy(F.desc("run_ts"), "check_name")

@@ -11,6 +11,7 @@ import re
 import uuid
 from collections import Counter
 from collections.abc import Callable, Collection, Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -97,16 +98,39 @@ class Table:
 
 
 class PartedTable:
-    """A query result of which each write replaces only the parts that it has rows for."""
+    """A query result of which each write replaces only the parts that it has rows for.
 
-    def __init__(self, spark: SparkSession, path: str):
+    Before its first write, it has the columns ``schema`` and no rows.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType = StructType(),
+        on_commit: Callable[[], None] | None = None,
+    ):
         self.spark = spark
         self.path = path
-        self._journal = Journal(spark, f"{path}/_journal")
+        self._new = {"parts": {}, "schema": schema.jsonValue()}
+        self._journal = Journal(spark, f"{path}/_journal", on_commit)
 
-    def read(self) -> DataFrame:
-        state = self._journal.latest()
-        folders = [f"{self.path}/{folder}/{part}" for part, folder in state["parts"].items()]
+    def _state(self) -> dict:
+        return self._journal.latest() or self._new
+
+    def sources(self) -> list[str]:
+        """Paths or patterns that cover exactly the current rows."""
+        own = ",".join(f"{folder}/{part}" for part, folder in self._state()["parts"].items())
+        return [f"{self.path}/{{{own}}}"] if own else []
+
+    def read(self, parts: Collection[str] | None = None) -> DataFrame:
+        """The rows of all parts, or of those named."""
+        state = self._state()
+        folders = [
+            f"{self.path}/{folder}/{part}"
+            for part, folder in state["parts"].items()
+            if parts is None or unquote(part.removeprefix("part=")) in parts
+        ]
         return _read(self.spark, StructType.fromJson(state["schema"]), folders)
 
     def replace_parts(self, df: DataFrame, part: Column) -> None:
@@ -115,7 +139,7 @@ class PartedTable:
         rows = df.withColumn("part", part).hint("rebalance", "part")
         _write(rows, f"{self.path}/{folder}", "part")
         written = Folder(self.spark, f"{self.path}/{folder}").glob("part=*")
-        parts = self._journal.latest().get("parts", {}) | dict.fromkeys(written, folder)
+        parts = self._state()["parts"] | dict.fromkeys(written, folder)
         self._journal.append({"parts": parts, "schema": df.schema.jsonValue()})
 
 

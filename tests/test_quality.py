@@ -9,8 +9,17 @@ import pytest
 
 from reviewlake.plans import checks
 from reviewlake.queries.quality import dq_threshold_calibration
-from reviewlake.schemas import BRONZE
-from tests.support import assert_near_quantiles, frame, grouped, star_of, stored, tuples
+from reviewlake.schemas import BRONZE, CHECK_RESULT
+from tests.faults import write_fails
+from tests.support import (
+    assert_near_quantiles,
+    assert_same_rows,
+    frame,
+    grouped,
+    star_of,
+    stored,
+    tuples,
+)
 
 LOADED = datetime(2025, 5, 1, 10, 59)
 A_DAY_LATER = LOADED + timedelta(hours=24)
@@ -59,6 +68,25 @@ def test_a_rerun_replaces_only_its_own_date(lake):
     assert tuples(log.newest_first(), "run_ts") == [(times[2],)] * 6 + [(times[1],)] * 6
 
 
+def test_a_run_that_breaks_off_while_it_logs_leaves_the_log_as_it_was(lake):
+    def results(*times):
+        return frame(lake.spark, CHECK_RESULT, [{"run_ts": time} for time in times])
+
+    log, april, rerun = checks.CheckLog(lake), datetime(2025, 4, 30), datetime(2025, 5, 1, 12)
+    earlier = [None, april, april, LOADED, A_DAY_LATER]
+    log.record(results(*earlier))
+    opened = log.read()
+    with write_fails("check_log"):
+        log.record(results(rerun))
+    log.record(results())
+    assert_same_rows(log.read(), results(*earlier))
+
+    log.record(results(rerun))
+    assert_same_rows(log.read(), results(None, april, april, rerun, A_DAY_LATER))
+    assert_same_rows(opened, results(*earlier))
+    assert len(set(log.read().inputFiles()) - set(opened.inputFiles())) == 1
+
+
 def test_calibration_counts_exactly_and_estimates_closely(spark, data_dir):
     reviews = stored(data_dir, "bronze_reviews")
     loads = grouped(reviews, lambda row: row["load_id"]).values()
