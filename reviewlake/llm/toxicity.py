@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlake.llm.arrays import from_lists, rows_of, to_lists
+from reviewlake.llm.arrays import bounds_of, from_lists, ranges, rows_of, to_lists
 from reviewlake.llm.documents import expand_texts, map_texts
 from reviewlake.llm.training import Adam, bounded_sample
 from reviewlake.llm.words import Words
@@ -47,17 +47,28 @@ FEATURE_BITS = 22
 _STEM_LETTERS = 5
 # Beyond about so many words, a text needs more of a feature for the same score.
 _LONG_TEXT_WORDS = 500
+# A longer text is also scored in passages of so many words, each overlapping the next by half.
+_PASSAGE_WORDS = 250
 _SLOTS = 2**18
 _SENTENCE = re.compile(r"[^.!?\n]+")
 _WORD = re.compile(r"[^\W_]+")
 
 
 def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the feature of each word, and of the stem of each longer word."""
+    """The place and the feature of each word, and of the stem of each longer word."""
     whole, stems = words.hashes(), words.hashes(_STEM_LETTERS)
-    texts, is_longer = rows_of(words.bounds), whole != stems
-    hashes = np.concatenate([whole, stems[is_longer]]) >> 64 - FEATURE_BITS
-    return np.concatenate([texts, texts[is_longer]]), hashes.view(np.int64)
+    longer = np.flatnonzero(whole != stems)
+    hashes = np.concatenate([whole, stems[longer]]) >> 64 - FEATURE_BITS
+    return np.concatenate([np.arange(len(whole)), longer]), hashes.view(np.int64)
+
+
+def _passages(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The text and the first word of each passage."""
+    lengths, stride = np.diff(bounds), _PASSAGE_WORDS // 2
+    counts = (lengths - 1) // stride * (lengths > _PASSAGE_WORDS)
+    texts = rows_of(bounds_of(counts))
+    starts = bounds[texts] + ranges(np.zeros_like(counts), counts) * stride
+    return texts, np.minimum(starts, bounds[texts + 1] - _PASSAGE_WORDS)
 
 
 def _find(known: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -79,12 +90,22 @@ class _Rows(NamedTuple):
 
     @classmethod
     def of(cls, words: Words, features: np.ndarray) -> _Rows:
-        texts, hashes = _features(words)
+        return cls.of_spans(words, features, words.bounds[:-1], words.bounds[1:])
+
+    @classmethod
+    def of_spans(
+        cls, words: Words, features: np.ndarray, starts: np.ndarray, ends: np.ndarray
+    ) -> _Rows:
+        """Each span of words as a text of its own; spans may overlap."""
+        places, hashes = _features(words)
         found, columns = _find(features, hashes)
-        cells, counts = np.unique(texts[found] << 32 | columns, return_counts=True)
+        order = np.argsort(places[found], kind="stable")
+        first, last = places[found][order].searchsorted([starts, ends])
+        spans, inside = rows_of(bounds_of(last - first)), order[ranges(first, last - first)]
+        cells, counts = np.unique(spans << 32 | columns[inside], return_counts=True)
         rows = cells >> 32
-        damping = np.sqrt(1 + np.diff(words.bounds) / _LONG_TEXT_WORDS)
-        bounds = rows.searchsorted(np.arange(len(words.bounds)))
+        damping = np.sqrt(1 + (ends - starts) / _LONG_TEXT_WORDS)
+        bounds = rows.searchsorted(np.arange(len(starts) + 1))
         return cls(bounds, cells & 2**32 - 1, np.log1p(counts) / damping[rows])
 
     def times(self, weights: np.ndarray) -> np.ndarray:
@@ -145,9 +166,10 @@ def _telling_features(labelled: DataFrame) -> np.ndarray:
 
     def tally(chunk: pa.RecordBatch) -> list:
         is_toxic = chunk["label"].to_numpy()
-        texts, hashes = _features(Words(chunk["text"].to_pylist()))
+        words = Words(chunk["text"].to_pylist())
+        places, hashes = _features(words)
         coded = pa.array(hashes).dictionary_encode()
-        cells = np.sort(texts << 32 | coded.indices.to_numpy())
+        cells = np.sort(rows_of(words.bounds)[places] << 32 | coded.indices.to_numpy())
         cells = cells[np.diff(cells, prepend=-1) > 0]
         counts = np.bincount(
             2 * (cells & 2**32 - 1) + is_toxic[cells >> 32], minlength=2 * len(coded.dictionary)
@@ -243,8 +265,18 @@ class ToxicityModel:
         return cls(features[weights > 0], weights[weights > 0], bias.item())
 
     def scores(self, texts: list[str]) -> np.ndarray:
-        """The probability that each text is toxic."""
-        return _probability(_Rows.of(Words(texts), self.features).times(self.weights) + self.bias)
+        """The probability that each text is toxic: its own, or that of its worst passage.
+
+        Abuse can therefore not be hidden in a long harmless text.
+        """
+        words = Words(texts)
+        owners, firsts = _passages(words.bounds)
+        starts = np.append(words.bounds[:-1], firsts)
+        ends = np.append(words.bounds[1:], firsts + _PASSAGE_WORDS)
+        spans = _Rows.of_spans(words, self.features, starts, ends)
+        logits, of_passages = np.split(spans.times(self.weights), [len(texts)])
+        np.maximum.at(logits, owners, of_passages)
+        return _probability(logits + self.bias)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """``doc_id``, a ``score`` from 0 to 1, and ``predicted`` (1 from 0.5 up) for each row.

@@ -116,6 +116,16 @@ def test_a_rare_insult_counts_however_many_words_tell_more(spark):
     assert np.subtract(*model.scores(["numbskull", "pears"])) > 0.2
 
 
+def test_abuse_is_found_wherever_it_stands_in_a_long_harmless_text(spark):
+    pick = random.Random(5)
+    rows = [(n % 2, " ".join(["scum"] * (n % 2) + invented_words(pick, 20))) for n in range(200)]
+    model = ToxicityModel.fit(documents(spark, rows).toDF("label", "text"))
+    harmless = invented_words(pick, 30_010)
+    hidden = [[*harmless[:place], "scum", *harmless[place:]] for place in (0, 12_499, 30_010)]
+    clean, *abusive = model.scores([" ".join(words) for words in [harmless, *hidden]])
+    assert clean < 0.1 and min(abusive) > 0.8
+
+
 def test_odd_rows_can_be_learned_from_and_scored(spark):
     docs = with_clashes(documents(spark, odd_rows()))
     model = ToxicityModel.fit(docs.withColumn("label", F.col("doc_id") % 2))
