@@ -5,6 +5,9 @@ is. Counting the n-grams themselves would not do, as an item that has leaked a t
 look common. A second pass cuts out the passages around the rare ones. A join on these seeds brings
 passages and items together, and Smith-Waterman alignment scores each such pair.
 
+Words that many items share are aligned once for all of them. Such an item is aligned by itself only
+where its own words could change the outcome, so the scores are those of aligning every one.
+
 The corpus is never shuffled; only passages with a seed are. The benchmark may be of any size.
 """
 
@@ -21,9 +24,9 @@ from pyspark.sql import functions as F
 
 from reviewlake.llm.arrays import bounds_of, from_lists, ranges, rows_of, to_lists
 from reviewlake.llm.documents import expand_texts, join_findings, lookup, schema_after, with_digest
-from reviewlake.llm.smith_waterman import MATCH, align
+from reviewlake.llm.smith_waterman import MATCH, MISMATCH, align
 from reviewlake.llm.words import Words, ngrams
-from reviewlake.operators.joins import join_alike
+from reviewlake.operators.joins import join_alike, stack
 from reviewlake.runtime import pin, spread
 
 # A longer item is aligned in pieces of so many words, each overlapping the next by half.
@@ -34,20 +37,26 @@ _STRETCH_WORDS, _MARGIN_WORDS = 64, 80
 # Added to the size of the corpus, since a few pages cannot show that a word is common.
 _UNSEEN_WORDS = 100_000
 _PAIRS_AT_ONCE = 256
+# Stands for a piece's own word among shared ones, and matches nothing.
+_BLANK = 0
 
 
 @dataclass(frozen=True)
 class LeakRule:
     """Which n-grams are seeds, and how well a passage must align to count as a leak.
 
-    A seed is ``seed_words`` words that would meet by chance at most ``max_chance`` of the time and
-    that at most ``max_sharers`` pieces of items share. A piece's ``min_seeds`` rarest always count.
-    So does the rarest of every run of words that would be a leak by itself, unless too many pieces
-    share it: no such run is missed because its words are common.
+    A seed is ``seed_words`` words that would meet by chance at most ``max_chance`` of the time,
+    however many items hold them. A piece's ``min_seeds`` rarest always count. So does the rarest of
+    every run of words that would be a leak by itself: none is missed because its words are common.
 
     A leak aligns as well as ``min_share`` of the item would word for word, but at least like
     ``min_words`` words (or all of a shorter item); like ``sure_words`` words is always enough.
     Items under ``shortest_item`` words would be met by chance, and are ignored.
+
+    A piece's words are shared if they lie in an n-gram of more than ``max_sharers`` pieces. They
+    are an instruction if they are at most ``instruction_words`` and at most ``instruction_share``
+    of the piece. An instruction is no leak by itself, that is, in a passage that holds none of the
+    piece's own seeds and to whose alignment the piece's own words add nothing.
     """
 
     seed_words: int = 3
@@ -58,12 +67,18 @@ class LeakRule:
     min_words: int = 8
     sure_words: int = 13
     shortest_item: int = 5
+    instruction_words: int = 25
+    instruction_share: float = 2 / 3
 
     def needed_score(self, item_words: Column) -> Column:
         floor = F.least(item_words, F.lit(self.min_words))
         share = F.greatest(item_words * self.min_share, floor)
         return MATCH * F.least(share, F.lit(self.sure_words))
 
+    def is_instruction(self, shared_words: Column, item_words: Column) -> Column:
+        most = F.least(item_words * self.instruction_share, F.lit(self.instruction_words))
+        return shared_words <= most
+
 
 def _lists(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
     return to_lists(values[ranges(starts, lengths)].view(np.int64), bounds_of(lengths))
@@ -132,20 +147,20 @@ def _word_chances(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _seeds_among(grams: Column, rule: LeakRule) -> Column:
-    """The seeds among a piece's n-grams, each its ``excess`` sharers, ``chance`` and ``seed``."""
+    """The seeds among a piece's n-grams, each its ``chance``, ``seed`` and ``is_shared``."""
     leak_words = F.ceil(rule.needed_score(F.size(grams) + rule.seed_words - 1) / MATCH).cast("int")
     run = F.greatest(leak_words - rule.seed_words + 1, F.lit(1))
     starts = F.sequence(F.lit(1), F.size(grams) - run + 1)
     rarest_of_runs = F.transform(starts, lambda start: F.array_min(F.slice(grams, start, run)))
     rare = F.filter(grams, lambda gram: gram.chance <= math.log(rule.max_chance))
-    own = F.filter(F.concat(rare, rarest_of_runs), lambda gram: gram.excess == 0)
     rarest = F.slice(F.sort_array(F.array_distinct(grams)), 1, rule.min_seeds)
-    return F.array_union(own["seed"], rarest["seed"])
+    return F.array_distinct(F.concat(rare, rarest_of_runs, rarest))
 
 
-def _rare_seeds(docs: DataFrame, pieces: DataFrame, rule: LeakRule) -> DataFrame:
-    """The pairs of ``seed`` and ``piece``."""
-    places = pieces.dropDuplicates(["piece"]).select(
+def _weighed(docs: DataFrame, pieces: DataFrame, rule: LeakRule) -> DataFrame:
+    """Each distinct ``piece`` with its ``words`` and, in order, its ``grams``."""
+    distinct = pieces.dropDuplicates(["piece"])
+    places = distinct.select(
         "piece", F.posexplode(F.arrays_zip("words", "ngrams")).alias("place", "at")
     )
     places = places.selectExpr("piece", "place", "at.words AS word", "at.ngrams AS seed")
@@ -156,16 +171,49 @@ def _rare_seeds(docs: DataFrame, pieces: DataFrame, rule: LeakRule) -> DataFrame
         .select("piece", "place", "seed", F.sum("chance").over(along).alias("chance"))
         .dropna()
     )
-    excess = F.greatest(F.count_distinct("piece") - rule.max_sharers, F.lit(0)).alias("excess")
-    gram = F.struct("place", F.struct("excess", "chance", "seed").alias("gram"))
+    is_shared = (F.count_distinct("piece") > rule.max_sharers).alias("is_shared")
+    gram = F.struct("place", F.struct("chance", "seed", "is_shared").alias("gram"))
     return (
-        join_alike(grams, grams.groupBy("seed").agg(excess), ["seed"])
+        join_alike(grams, grams.groupBy("seed").agg(is_shared), ["seed"])
         .groupBy("piece")
         .agg(F.sort_array(F.collect_list(gram))["gram"].alias("grams"))
-        .select(F.explode(_seeds_among(F.col("grams"), rule)).alias("seed"), "piece")
+        .join(distinct.select("piece", "words"), "piece")
     )
 
 
+def _profiles(weighed: DataFrame, rule: LeakRule) -> DataFrame:
+    """Each piece's ``seeds``, its ``own`` words, and its ``shared`` ones with blanks between.
+
+    Pieces whose shared words are the same form a ``family``.
+    """
+    span, size = rule.seed_words, F.size("words")
+
+    def is_shared(place: Column) -> Column:
+        first, count = F.greatest(place - span + 2, F.lit(1)), F.least(place + 1, F.lit(span))
+        return F.array_contains(F.slice("grams.is_shared", first, count), True)
+
+    places = F.filter(F.sequence(F.lit(0), size - 1), is_shared)
+    first, last = F.array_min(places), F.array_max(places)
+    blanked = F.transform("words", lambda word, at: F.when(is_shared(at), word).otherwise(_BLANK))
+    profiles = weighed.select(
+        "piece",
+        "words",
+        size.alias("size"),
+        _seeds_among(F.col("grams"), rule).alias("seeds"),
+        F.filter("words", lambda _, at: ~is_shared(at)).alias("own"),
+        F.slice(blanked, first + 1, last - first + 1).alias("shared"),
+    )
+    is_instruction = rule.is_instruction(size - F.size("own"), size)
+    return profiles.withColumns({"family": F.xxhash64("shared"), "is_instruction": is_instruction})
+
+
+def _seeds(profiles: DataFrame) -> DataFrame:
+    """Each ``seed`` with the ``piece`` it leads to or, if it is shared, the ``family``."""
+    piece, family = F.expr("if(is_shared, NULL, piece)"), F.expr("if(is_shared, family, NULL)")
+    seeds = profiles.select("piece", "family", F.inline("seeds"))
+    return seeds.select("seed", piece.alias("piece"), family.alias("family")).distinct()
+
+
 def _passages(texts: DataFrame, seeds: DataFrame, rule: LeakRule) -> DataFrame:
     """The words around possible seeds, where in the text they lie, and those ``seeds``."""
     places_of = _sieve(seeds.select("seed"))
@@ -207,6 +255,67 @@ def _align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([*known.columns, found.score, *span], names)
 
 
+def _meetings(passages: DataFrame, seeds: DataFrame, target: str) -> DataFrame:
+    """Each passage's ``key`` with each piece or family that one of its seeds leads to."""
+    leads = lookup(seeds.select("seed", target).dropna())
+    seeded = passages.select("key", F.explode("seeds").alias("seed")).join(leads, "seed")
+    return seeded.select("key", target).distinct()
+
+
+def _aligned(met: DataFrame, passages: DataFrame) -> DataFrame:
+    """Rows of ``key`` and ``words`` with their document, ``points``, ``start`` and ``end``."""
+    pairs = met.join(passages.drop("seeds"), "key")
+    known = pairs.drop("words", "passage", "starts", "ends").columns
+    return pairs.mapInArrow(_align, schema_after(pairs, known, "points int, start int, end int"))
+
+
+def _improvable(
+    hits: DataFrame, passages: DataFrame, members: DataFrame, rule: LeakRule
+) -> DataFrame:
+    """The ``key`` and ``piece`` where own words could lift a family's hit to a leak, or raise one.
+
+    ``exempt`` is the points that an instruction accounts for.
+    """
+    known = ["piece", "size", "is_instruction"]
+    own = lookup(members.select("family", *known, F.explode("own").alias("word")))
+    held = hits.join(passages.select("key", "passage"), "key").select(
+        "key", "family", "points", F.explode(F.array_distinct("passage")).alias("word")
+    )
+    # At best, each own word that the passage holds turns a mismatch into a match.
+    at_best = F.col("points") + (MATCH - MISMATCH) * F.col("count")
+    return (
+        join_alike(held, own, ["family", "word"])
+        .groupBy("key", "points", *known)
+        .count()
+        .where(at_best >= rule.needed_score(F.col("size")))
+        .selectExpr("key", "piece", "if(is_instruction, points, 0) AS exempt")
+    )
+
+
+def _leaked_pieces(
+    passages: DataFrame, profiles: DataFrame, seeds: DataFrame, rule: LeakRule
+) -> DataFrame:
+    """The alignments of a ``piece`` of some ``size`` that count as leaks, its best among them."""
+    is_enough = F.col("points") >= rule.needed_score(F.col("size"))
+    whole = lookup(profiles.select("piece", "words", "size"))
+    met = _meetings(passages, seeds, "piece")
+    if seeds.where("family IS NOT NULL").isEmpty():
+        return _aligned(join_alike(met, whole, ["piece"]), passages).where(is_enough)
+
+    members = profiles.where("shared IS NOT NULL")
+    words, shortest = F.first("shared").alias("words"), F.min("size").alias("size")
+    families = lookup(pin(members.groupBy("family").agg(words, shortest)))
+    visits = join_alike(_meetings(passages, seeds, "family"), families, ["family"])
+    hits = pin(_aligned(visits, passages))
+    heirs = lookup(members.where("NOT is_instruction").select("family", "piece", "size"))
+    inherited = join_alike(hits.where(is_enough).drop("size"), heirs, ["family"])
+
+    singly = stack(met.withColumn("exempt", F.lit(0)), _improvable(hits, passages, members, rule))
+    singly = singly.groupBy("key", "piece").agg(F.min("exempt").alias("exempt"))
+    aligned = _aligned(join_alike(singly, whole, ["piece"]), passages)
+    return stack(aligned.where("points > exempt"), inherited).where(is_enough)
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """A row for each document (``doc_id``, ``digest``) and each ``item_id`` that leaked into it.
 
@@ -217,20 +326,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     """
     texts = with_digest(spread(docs.select("doc_id", "text")))
     pieces = pin(_pieces(benchmark, rule))
-    seeds = pin(_rare_seeds(texts, pieces, rule))
+    profiles = pin(_profiles(_weighed(texts, pieces, rule), rule))
+    seeds = pin(_seeds(profiles))
     passages = pin(_passages(texts, seeds, rule).withColumn("key", F.monotonically_increasing_id()))
 
-    seeded = passages.select("key", F.explode("seeds").alias("seed")).join(lookup(seeds), "seed")
-    met = seeded.select("key", "piece").distinct()
-    pairs = join_alike(met, lookup(pieces.drop("ngrams")), ["piece"]).join(passages, "key")
-    known = ["doc_id", "digest", "item_id", "size"]
-    pairs = pairs.withColumn("size", F.size("words"))
-    aligned = pairs.select(*known, "words", "passage", "starts", "ends").mapInArrow(
-        _align, schema_after(pairs, known, "points int, start int, end int")
-    )
+    leaked = _leaked_pieces(passages, profiles, seeds, rule)
     score = (F.col("points") / (MATCH * F.col("size"))).alias("score")
     return (
-        aligned.where(F.col("points") >= rule.needed_score(F.col("size")))
+        join_alike(leaked, lookup(pieces.select("piece", "item_id")), ["piece"])
         .groupBy("doc_id", "digest", "item_id")
         .agg(F.min(F.struct(-score, "start", "end", score)).alias("best"))
         .select("doc_id", "digest", "item_id", "best.score", "best.start", "best.end")

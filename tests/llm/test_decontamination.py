@@ -106,6 +106,52 @@ def test_every_long_enough_excerpt_is_found_though_all_its_words_are_common(
     assert sorted(tuples(leaks, "doc_id")) == [(start,) for start in starts]
 
 
+@pytest.mark.parametrize("sharers, question_words", [(20, 10), (21, 10), (60, 24)])
+def test_a_passage_leaks_however_many_items_ask_about_it(spark, sharers, question_words):
+    pick = random.Random(5)
+    passage = invented_words(pick, 40)
+    items = [" ".join(passage + invented_words(pick, question_words)) for _ in range(sharers)]
+    docs = documents(spark, [(count, " ".join(passage[:count])) for count in (12, 13, 40)])
+    leaks = find_leaks(docs, benchmark(spark, enumerate(items)))
+    expected = [
+        (count, item_id, count / (40 + question_words), 0, 7 * count - 1)
+        for count in (13, 40)
+        for item_id in range(sharers)
+    ]
+    assert_same_rows(leaks.drop("digest"), expected)
+
+
+def test_edited_copies_of_a_question_with_many_variants_score_as_by_brute_force(spark):
+    pick = random.Random(6)
+    head, tail = invented_words(pick, 11), invented_words(pick, 11)
+    items = [head + invented_words(pick, 4) + tail for _ in range(25)]
+    texts = [head + invented_words(pick, 4) + tail, items[3], head]
+    # Only with these own words, which make no seed, is the shared head enough.
+    texts += [[*head, "x", *items[7][11:13], "x", *items[7][13:15]]]
+    texts += [edited(pick, pick.choice(items)[: pick.randint(12, 26)], 3) for _ in range(30)]
+
+    expected = [
+        (doc_id, item_id, points / 52)
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+        if (points := best_local_score(item, text)) >= 26
+    ]
+    docs, tests = (enumerate(map(" ".join, each)) for each in (texts, items))
+    leaks = find_leaks(documents(spark, docs), benchmark(spark, tests))
+    assert [item_id for doc_id, item_id, _ in expected if doc_id == 3] == [7]
+    assert_same_rows(leaks.select("doc_id", "item_id", "score"), expected)
+
+
+def test_an_instruction_leaks_only_with_words_of_its_question(spark):
+    pick = random.Random(7)
+    instruction = invented_words(pick, 15)
+    items = [instruction + invented_words(pick, 9) for _ in range(30)]
+    texts = [instruction, [*instruction, "x", *items[4][16:18], "x", *items[4][19:21]]]
+    docs, tests = (enumerate(map(" ".join, each)) for each in (texts, items))
+    leaks = find_leaks(documents(spark, docs), benchmark(spark, tests))
+    assert_same_rows(leaks.select("doc_id", "item_id", "score"), [(1, 4, 36 / 48)])
+
+
 def test_an_empty_benchmark_flags_nothing(spark):
     flags = flag_leaks(documents(spark, odd_rows()), benchmark(spark, []))
     assert_same_rows(flags, [(doc_id, False, 0.0, None, None, None) for doc_id, _ in odd_rows()])
