@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlake.llm.documents import join_findings, lookup, with_digest
-from reviewlake.operators.joins import join_alike
+from reviewlake.operators.joins import join_alike, stack
 from reviewlake.runtime import pin
 
 WILDCARD = "<*>"
@@ -34,6 +34,10 @@ class TemplateRule:
     ``min_constants`` (or all of a shorter line). It recurs if it is found in ``min_documents``
     different texts; exact copies of a document count once, and so do repeats within one.
 
+    A line of over ``passage_tokens`` tokens does not come twice by chance: it is also a template by
+    itself, which recurs from ``min_passage_documents`` different texts on. Its fields may vary if
+    it is that long without them.
+
     A recurring line goes everywhere. With ``keep_first`` it stays in the text with the smallest id,
     so that a family of near copies is not wiped out altogether.
     """
@@ -43,6 +47,8 @@ class TemplateRule:
     min_constants: int = 4
     min_documents: int = 5
     keep_first: bool = False
+    passage_tokens: int = 50
+    min_passage_documents: int = 2
 
 
 def _says_something(line: Column) -> Column:
@@ -67,24 +73,32 @@ def _lines(docs: DataFrame, rule: TemplateRule) -> DataFrame:
 
 
 def _in_enough_texts(rows: DataFrame, key: str, rule: TemplateRule, *more: Column) -> DataFrame:
-    counted = rows.groupBy(key).agg(F.count_distinct("text_key").alias("n_documents"), *more)
-    return counted.where(F.col("n_documents") >= rule.min_documents)
+    """The keys that recur. All rows of a key agree in ``is_passage``."""
+    texts = F.count_distinct("text_key").alias("n_documents")
+    counted, found = rows.groupBy(key, "is_passage").agg(texts, *more), F.col("n_documents")
+    is_repeated_passage = F.col("is_passage") & (found >= rule.min_passage_documents)
+    return counted.where(is_repeated_passage | (found >= rule.min_documents)).drop("is_passage")
 
 
 def _suspects(docs: DataFrame, rule: TemplateRule) -> DataFrame:
     """The lines of the leaves that enough texts reach, as a ``form`` with fields masked.
 
     A line of nothing but fields, such as a row of figures, is not masked: no words would be left
-    by which to know its template.
+    by which to know its template. One that is long only by its fields is also kept ``verbatim``.
     """
-    lines = _lines(docs, rule)
-    busy = lookup(pin(_in_enough_texts(lines, "leaf", rule).select("leaf")))
+    lines = _lines(docs, rule).withColumn("is_passage", F.col("width") > rule.passage_tokens)
+    busy = lookup(pin(_in_enough_texts(lines, "leaf", rule)))
     masked = F.regexp_replace("line", _FIELD, WILDCARD)
+    unmasked = F.replace("masked", F.lit(WILDCARD))
+    fields = (F.octet_length("masked") - F.octet_length(unmasked)) / len(WILDCARD)
+    is_long_by_fields = F.col("is_passage") & (F.col("width") - fields <= rule.passage_tokens)
     return pin(
         lines.join(busy, "leaf")
+        .withColumnRenamed("n_documents", "leaf_documents")
         .withColumn("masked", masked)
         .withColumn("form", F.expr(r"if(masked RLIKE '\\p{L}', masked, line)"))
         .withColumn("form_key", F.xxhash64("form"))
+        .withColumn("verbatim", F.when(is_long_by_fields, F.col("line")))
         .drop("line", "masked")
     )
 
@@ -122,24 +136,35 @@ def _templates(suspects: DataFrame, rule: TemplateRule) -> DataFrame:
 
 
 def _parse(docs: DataFrame, rule: TemplateRule) -> tuple[DataFrame, DataFrame]:
-    """The lines that have a ``template_key``, and the templates."""
+    """The lines with each ``template_key`` that they have, and the templates."""
     suspects = _suspects(docs, rule)
-    templates = _templates(suspects, rule)
-    return suspects.drop("form").join(lookup(templates.drop("template")), "form_key"), templates
+    crowded = suspects.where(F.col("leaf_documents") >= rule.min_documents)
+    templates = _templates(crowded, rule)
+    fitted = crowded.join(lookup(templates.drop("template")), "form_key")
+    passages = (
+        suspects.where("is_passage")
+        .withColumn("template", F.coalesce("verbatim", "form"))
+        .withColumn("template_key", F.xxhash64("template", "is_passage"))
+    )
+    lines = stack(fitted.withColumn("is_passage", F.lit(False)), passages)
+    return (
+        lines.select("template_key", "is_passage", "text_key", "doc_id", "digest", "line_no"),
+        stack(templates, passages).select("template_key", "template"),
+    )
 
 
 def recurring_templates(docs: DataFrame, rule: TemplateRule = TemplateRule()) -> DataFrame:
     """Each recurring ``template`` with its ``n_documents``, to see what would be dropped."""
     lines, templates = _parse(docs, rule)
-    named = templates.drop("form_key").distinct()
     recurring = _in_enough_texts(lines, "template_key", rule)
-    return recurring.join(named, "template_key").select("template", "n_documents")
+    named = recurring.join(templates.distinct(), "template_key")
+    return named.groupBy("template").agg(F.max("n_documents").alias("n_documents"))
 
 
 def _edited(docs: DataFrame, rule: TemplateRule) -> DataFrame:
     """Each whole ``row``, its ``lines``, its edited ``text``, ``n_lines`` and ``n_dropped``."""
     parsed, _ = _parse(docs, rule)
-    lines = pin(parsed.select("template_key", "text_key", "doc_id", "digest", "line_no"))
+    lines = pin(parsed)
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_key"))["text_key"].alias("first")
     recurring = lookup(pin(_in_enough_texts(lines, "template_key", rule, first)))
     dropped = join_alike(lines, recurring, ["template_key"])

@@ -138,5 +138,5 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines whose template recurs in five or more different texts."""
+    """Every document without the templates that five texts share and the long lines that two do."""
     return dedup_lines(read(spark, data_dir, "documents"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -13,7 +14,7 @@ from reviewlake.llm.line_templates import (
     drop_template_lines,
     recurring_templates,
 )
-from tests.llm.support import documents, odd_rows, sample_rows, with_clashes
+from tests.llm.support import documents, invented_words, odd_rows, sample_rows, with_clashes
 from tests.support import assert_same_rows, final_plan
 
 NAMES = ["Ada", "Bo", "Cy", "Di", "Ed", "Flo"]
@@ -27,10 +28,16 @@ def in_plain_python(rows: list[tuple]) -> list[tuple]:
         has_words = any(map(str.isalpha, "".join(masked)))
         return (len(tokens), masked[:2]), masked if has_words else tokens
 
-    texts_of = defaultdict(set)
+    def passage(line):
+        _, form = parse(line)
+        return form if len(form) - form.count("<*>") > 50 else tuple(re.findall(r"[^ \t\r]+", line))
+
+    texts_of, holders = defaultdict(set), defaultdict(set)
     for _, text in rows:
         for line in text.split("\n"):
             texts_of[parse(line)].add(text)
+            if len(tokens := passage(line)) > 50:
+                holders[tokens].add(text)
     counts = Counter()
     for (leaf, form), texts in texts_of.items():
         counts.update({(leaf, *cell): len(texts) for cell in enumerate(form)})
@@ -48,6 +55,7 @@ def in_plain_python(rows: list[tuple]) -> list[tuple]:
     for doc_id, text in rows:
         lines = text.split("\n")
         kept = [line for line in lines if len(reach[template_of.get(parse(line))]) < 5]
+        kept = [line for line in kept if len(holders[passage(line)]) < 2]
         result.append((doc_id, "\n".join(kept), len(lines), len(lines) - len(kept)))
     return result
 
@@ -104,6 +112,28 @@ def test_the_first_text_may_keep_its_lines_and_emptied_documents_go(spark):
     assert_same_rows(result, with_clashes(documents(spark, expected)))
 
 
+def test_a_long_line_recurs_from_two_different_texts_on(spark):
+    pick = random.Random(2)
+    sizes = (51, 60, 70, 50, 80, 90, 60)
+    twice, dated, often, short, copied, refrain, varied = (
+        " ".join(invented_words(pick, size)) for size in sizes
+    )
+    totals = [" ".join(["Totals", *map(str, range(start, start + 60))]) for start in (0, 1)]
+    going = [twice, f" {twice}\r", f"{dated} 2023", f"{dated} 2024", *[often] * 5, *[totals[0]] * 2]
+    staying = [*[short] * 4, f"{refrain}\n{refrain}", f"{varied} one", f"{varied} two", totals[1]]
+    titles = invented_words(pick, len(going + staying))
+    rows = [(i, f"{titles[i]}\n{line}") for i, line in enumerate(going + staying)]
+    rows += [(30, copied), (31, copied)]
+    docs = documents(spark, rows)
+
+    expected = [(i, titles[i] if i < len(going) else text) for i, text in rows]
+    assert_same_rows(dedup_lines(docs).select("doc_id", "text"), expected)
+    templates = [(twice, 2), (f"{dated} <*>", 2), (often, 5), (totals[0], 2)]
+    assert_same_rows(recurring_templates(docs), templates)
+    expected = [rows[i] if i in (0, 2, 4, 9) else (i, text) for i, text in expected]
+    assert_same_rows(drop_template_lines(docs, TemplateRule(keep_first=True)), expected)
+
+
 def test_the_query_equals_plain_python_and_runs_none(spark, sample_dir):
     result = queries.deduplicated_lines(spark, sample_dir)
     assert_same_rows(result, in_plain_python(sample_rows(sample_dir)))
