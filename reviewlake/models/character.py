@@ -81,8 +81,12 @@ def wine_vectors(facts: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 
 def similar_wines(
-    facts: DataFrame, lexicon: DataFrame, count: int = 5, probes: int = 8
+    facts: DataFrame, lexicon: DataFrame, count: int = 5, probes: int = 8, recall: float = 0.95
 ) -> DataFrame:
-    """For every wine, ``count`` others with nearly the most similar notes, and the true cosine."""
-    neighbors = nearest_others(wine_vectors(facts, lexicon), "wine_key", count, probes)
+    """For every wine, ``count`` others with nearly the most similar notes, and the true cosine.
+
+    At least ``probes`` cells are searched, and as many more as a measured ``recall`` takes.
+    """
+    vectors = wine_vectors(facts, lexicon)
+    neighbors = nearest_others(vectors, "wine_key", count, probes, recall=recall)
     return neighbors.withColumnRenamed("neighbor", "similar_wine_key")

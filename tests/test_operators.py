@@ -186,6 +186,16 @@ def test_full_reach_finds_the_exact_neighbours_even_among_many_copies(spark, siz
         np.testing.assert_allclose([row["similarity"] for row in rows], best, atol=1e-9)
 
 
+@pytest.mark.parametrize("top_cells", [2_048, 20])
+def test_probes_grow_until_the_wanted_recall_is_reached(spark, top_cells):
+    matrix = np.random.default_rng(4).normal(size=(1500, 16))
+    layout = Layout(cell_rows=16, top_cells=top_cells)
+    nearest = nearest_others(_vectors(spark, matrix), "key", 5, layout=layout, recall=0.95)
+    found, fifth_best = tuples(nearest, "key", "similarity"), np.sort(_cosines(matrix))[:, -6]
+    assert len(found) == 5 * len(matrix)
+    assert np.mean([cosine >= fifth_best[key] - 1e-9 for key, cosine in found]) >= 0.95
+
+
 @pytest.mark.parametrize("max_broadcast_visits", [0, 10_000])
 def test_no_match_is_lost_or_repeated_whether_broadcast_or_in_blocks(spark, max_broadcast_visits):
     matrix = np.random.default_rng(2).normal(size=(60, 3))
