@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import statistics
 from collections import Counter
+from dataclasses import replace
 from random import Random
 
 import numpy as np
@@ -226,3 +227,23 @@ def test_comparisons_per_vector_stay_level_when_the_vectors_grow_tenfold(spark,
         assert np.mean([cosine >= second_best[key] - 1e-9 for key, cosine in found]) > 0.9
         per_vector.append(made.value / size)
     assert per_vector[1] < 2 * per_vector[0]
+
+
+@pytest.mark.parametrize("shard_rows", [8, 262_144])
+def test_many_queries_are_answered_by_shard_with_the_same_best_matches(spark, shard_rows):
+    items = _vectors(spark, np.random.default_rng(5).normal(size=(120, 6)))
+    queries = items.selectExpr("key AS query", "vector", "1 + key % 2 AS limit")
+    layout = Layout(cell_rows=20 if shard_rows == 8 else 3, block_rows=50, shard_rows=shard_rows)
+    by_cell = CellIndex.build(items, layout=layout)
+    by_shard = replace(by_cell, layout=replace(layout, max_broadcast_visits=0))
+    probes = 60 // layout.cell_rows
+    few, many = (
+        tuples(index.nearest(queries, Matching(("key",)), probes)) for index in (by_shard, by_cell)
+    )
+
+    def best(candidates):
+        lists = grouped(sorted(candidates, key=lambda row: -row[3]), lambda row: row[:2])
+        return [row for (_, limit), rows in lists.items() for row in rows[:limit]]
+
+    assert_same_rows(best(few), best(many))
+    assert len(few) <= len(many) / (1 if shard_rows == 8 else 2)
