@@ -247,3 +247,14 @@ def test_many_queries_are_answered_by_shard_with_the_same_best_matches(spark, sh
 
     assert_same_rows(best(few), best(many))
     assert len(few) <= len(many) / (1 if shard_rows == 8 else 2)
+
+
+def test_few_queries_that_visit_many_cells_leave_the_items_unshuffled(spark):
+    matrix = np.random.default_rng(6).normal(size=(900, 12))
+    items = _vectors(spark, matrix)
+    index = CellIndex.build(items, layout=Layout(cell_rows=3, max_broadcast_visits=300))
+    queries = items.where("key < 3").selectExpr("key AS query", "vector", "900 AS limit")
+    found = index.nearest(queries, Matching(("key",)), reach=1.0).drop("limit")
+    assert "CoGroups" not in final_plan(found)
+    expected = [(*pair, float(cosine)) for pair, cosine in np.ndenumerate(_cosines(matrix)[:3])]
+    assert_same_rows(found, expected)
