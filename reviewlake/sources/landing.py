@@ -27,6 +27,8 @@ from reviewlake.sources.files import Folder
 # A task takes a file of up to so many bytes in one piece; compressed bytes count tenfold.
 MAX_WHOLE_BYTES = 32 * 2**20
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 _NUMBER_COLUMNS = tuple(field.name for field in REVIEW if field.dataType == LONG)
 _COMPRESSED = r"_metadata.file_name RLIKE r'\.(gz|bz2|zst|lz4|snappy|deflate)$'"
 _LISTED = "path string, modificationTime timestamp, length bigint, content binary"
@@ -156,6 +158,9 @@ def read_records(spark: SparkSession, folder: str, files: str = "true") -> DataF
 
 def stream_files(spark: SparkSession, folder: str, max_files_per_batch: int) -> DataFrame:
     """The files that appear in ``folder``, unopened, in batches for ``records_in``."""
+    # Unless the session says otherwise, Spark would look up each new file in a task of its own.
+    if spark.conf.get(_LISTING_TASKS, None) is None:
+        spark.conf.set(_LISTING_TASKS, 2 * spark.sparkContext.defaultParallelism)
     # By default Spark passes over files a week older than the newest one; late files must load.
     # Without the recursive lookup, it repeats files whose name holds a character such as "[".
     reader = spark.readStream.options(

@@ -9,10 +9,11 @@ import pytest
 
 from reviewlake.queries import streams
 from reviewlake.schemas import INPUTS, REVIEW
+from reviewlake.sources import landing
 from reviewlake.sources.dataset import read_table
 from reviewlake.streaming.current_reviews import CurrentReviews
 from reviewlake.streaming.gold import LivePriceBands, LiveTopWines, LiveWineryMetrics
-from reviewlake.streaming.loads import start_silver_sync
+from reviewlake.streaming.loads import start_ingest, start_silver_sync
 from reviewlake.streaming.monitoring import IngestStalls, LoadChecks
 from tests.faults import write_fails
 from tests.support import assert_same_rows, database, frame, stored, tuples
@@ -110,3 +111,22 @@ def test_a_batch_rewrites_only_the_countries_that_it_touches(spark, lake):
     assert len(files[0] & files[1]) == 2 and len(files[1]) == 3
     counts = live.table.read().select("country", "review_count", "distinct_wines")
     assert_same_rows(counts, [("France", 1, 1), ("Chile", 2, 1), (None, 1, 1)])
+
+
+def test_a_file_stream_takes_no_task_per_file_in_a_plain_session(spark, lake, tmp_path, configure):
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    configure({setting: "7"})
+    folder, files = tmp_path / "landing", 100 + 4 * spark.sparkContext.defaultParallelism
+    folder.mkdir()
+    landing.stream_files(spark, str(folder), files)
+    assert spark.conf.get(setting) == "7"
+
+    spark.conf.unset(setting)
+    for number in range(files):
+        (folder / f"{number}.csv").write_text(f"header\n{number}{',' * 13}\n")
+    stream, tracker = start_ingest(lake, str(folder)), spark.sparkContext.statusTracker()
+    stream.awaitTermination()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(stream.runId))
+    stages = (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds)
+    assert max(stage.numTasks for stage in stages if stage) < files
+    assert_same_rows(lake.bronze.read().select("id"), [(number,) for number in range(files)])
