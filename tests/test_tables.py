@@ -220,3 +220,18 @@ def test_a_failure_names_its_step(spark):
         runtime.run_together(spark, {"fine": lambda: 1, "broken": lambda: 1 / 0})
     assert failure.value.step == "outer/broken"
     assert isinstance(failure.value.__cause__, ZeroDivisionError)
+
+
+def test_reading_by_key_folds_only_the_keys_that_repeat(spark, tmp_path):
+    schema, folded = schema_of(key=LONG, copies=LONG), []
+
+    def fold(rows):
+        folded.extend(row.key for row in rows.collect())
+        return adding(["key"], ["copies"])(rows)
+
+    table = FoldedTable(spark, str(tmp_path / "counts"), schema, fold)
+    table.replace(spark.createDataFrame([(1, 1), (2, 1), (3, 1)], schema))
+    table.add(spark.createDataFrame([(2, -1), (4, 1), (5, 1)], schema), "first")
+    table.add(spark.createDataFrame([(5, 2), (6, -1)], schema), "second")
+    assert_same_rows(table.read_by("key"), [(1, 1), (3, 1), (4, 1), (5, 3), (6, -1)])
+    assert sorted(folded) == [2, 2, 5, 5]
