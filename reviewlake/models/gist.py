@@ -7,15 +7,37 @@ from pyspark.sql import functions as F
 
 from reviewlake.functions.keys import digest
 from reviewlake.functions.text import NEGATORS, tokens_with_negation
-from reviewlake.operators.joins import broadcast_if_small, join_alike
+from reviewlake.operators.joins import join_alike, stack
 from reviewlake.runtime import pin
 
+MAX_BROADCAST_WORDS = 500_000
+NOTES_PER_TASK = 50_000
+
 _KEYWORDS = 3
 _SENTENCE = """CASE WHEN words IS NULL THEN 'Nothing stands out.' ELSE 'Notable for ' || concat_ws(
     ' and ', nullif(array_join(slice(words, 1, size(words) - 1), ', '), ''), element_at(words, -1)
 ) || '.' END"""
 
 
+def _most_telling(uses: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Each note's ``best`` words among those of ``vocabulary``, with what they are ranked by."""
+    entry = F.struct(F.expr("-uses * interest AS dullness"), "place", "word")
+    best = F.slice(F.sort_array(F.collect_list(entry)), 1, _KEYWORDS).alias("best")
+    return uses.join(vocabulary.select("word", "interest"), "word").groupBy("_text").agg(best)
+
+
+def _keywords(uses: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """``_most_telling``, shuffling only the uses of words that are too rare to be broadcast."""
+    size, total = vocabulary.selectExpr("count(*)", "sum(count)").first()
+    if size <= MAX_BROADCAST_WORDS:
+        return _most_telling(uses, F.broadcast(vocabulary))
+    is_common = F.col("count") > total / MAX_BROADCAST_WORDS
+    common = F.broadcast(vocabulary.where(is_common))
+    rare = _most_telling(uses.join(common, "word", "left_anti"), vocabulary.where(~is_common))
+    best = F.slice(F.sort_array(F.flatten(F.collect_list("best"))), 1, _KEYWORDS).alias("best")
+    return stack(_most_telling(uses, common), rare).groupBy("_text").agg(best)
+
+
 def gist(rows: DataFrame, text: str, name: str) -> DataFrame:
     """The scorer that words one sentence around the most telling words of each note.
 
@@ -24,23 +46,24 @@ def gist(rows: DataFrame, text: str, name: str) -> DataFrame:
     A null or blank note has no summary.
     """
     has_text = F.col(text).rlike(r"\S")
-    words = F.posexplode(tokens_with_negation(text, NEGATORS)).alias("place", "word")
-    notes = pin(rows.where(has_text).select(text).distinct())
+    words = F.filter(
+        tokens_with_negation(text, NEGATORS),
+        lambda word: word.rlike(r"^\p{L}{4,}$") & ~word.isin(*NEGATORS),
+    )
+    distinct = rows.where(has_text).select(text).distinct()
+    notes = pin(distinct.select(digest([text]).alias("_text"), words.alias("words")))
+    count = notes.count()
+    holders = notes.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word")
+    interest = F.log1p("count") * F.log1p(count / F.col("count"))
+    vocabulary = pin(holders.count().withColumn("interest", interest))
+    # Dealt out by note, the words are counted and ranked where they lie.
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, count // NOTES_PER_TASK)
     uses = (
-        notes.select(digest([text]).alias("_text"), text)
-        .select("_text", words)
-        .where(F.col("word").rlike(r"^\p{L}{4,}$") & ~F.col("word").isin(*NEGATORS))
+        notes.repartition(tasks, "_text")
+        .select("_text", F.posexplode("words").alias("place", "word"))
         .groupBy("_text", "word")
         .agg(F.count("*").alias("uses"), F.min("place").alias("place"))
     )
-    uses = pin(uses)
-    interest = F.log1p("count") * F.log1p(notes.count() / F.col("count"))
-    vocabulary = pin(uses.groupBy("word").count().select("word", interest.alias("interest")))
-    ranked = F.sort_array(F.collect_list(F.struct(F.expr("-uses * interest"), "place", "word")))
-    telling = (
-        join_alike(uses, broadcast_if_small(vocabulary), ["word"])
-        .groupBy("_text")
-        .agg(F.slice(ranked, 1, _KEYWORDS)["word"].alias("words"))
-    )
+    telling = _keywords(uses, vocabulary).selectExpr("_text", "best.word AS words")
     worded = join_alike(rows.withColumn("_text", digest([text])), telling, ["_text"], "left")
     return worded.withColumn(name, F.when(has_text, F.expr(_SENTENCE))).drop("_text", "words")

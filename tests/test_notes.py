@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import itertools
+import re
+
 import numpy as np
 import pytest
 
+from reviewlake.models import gist
 from reviewlake.operators.lexicon import with_embedding, with_sentiment
 from reviewlake.plans import enrichment
 from reviewlake.queries import notes
@@ -114,3 +118,21 @@ def test_summaries_name_telling_words_but_no_denied_ones_or_come_from_a_model(sp
 
     supplied = notes.note_abstractive_summaries(spark, folder, lambda: first_letters)
     assert summaries(supplied) == ["Oa", "Ha", "Pl", "It", None, None]
+
+
+def test_summaries_are_the_same_when_only_common_words_are_broadcast(spark, monkeypatch):
+    rare = ["".join(letters) for letters in itertools.product("abc", repeat=4)]
+    texts = [f"Plum, {a}, cedar and {b} on plum." for a, b in itertools.pairwise(rare)]
+    rows = frame(spark, BRONZE, ({"description": text} for text in [*texts, texts[0], "cccc"]))
+    whole = gist.gist(rows, "description", "summary")
+    assert not re.search(r"Exchange hashpartitioning\(.*\bword#", final_plan(whole))
+    monkeypatch.setattr(gist, "MAX_BROADCAST_WORDS", 10)
+    assert_same_rows(gist.gist(rows, "description", "summary"), whole)
+
+
+def test_summaries_store_no_row_per_word_of_each_note(spark, monkeypatch):
+    texts = map(" ".join, itertools.permutations(["plum", "cedar", "smoke", "clove"]))
+    sizes, pin = [], gist.pin
+    monkeypatch.setattr(gist, "pin", lambda rows: sizes.append(rows.count()) or pin(rows))
+    gist.gist(frame(spark, BRONZE, ({"description": t} for t in texts)), "description", "summary")
+    assert max(sizes) == 24
