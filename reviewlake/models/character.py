@@ -17,6 +17,7 @@ from reviewlake.runtime import NotConverged, pin
 from reviewlake.sources.lake import Lake
 
 MAX_ROUNDS = 500
+NOTES_PER_TASK = 100_000
 
 
 def _find_centers(directions: DataFrame, count: int, seed: int) -> np.ndarray:
@@ -38,8 +39,12 @@ def train_styles(lake: Lake, notes: DataFrame, styles: int = 8, seed: int = 7) -
     """Find style centers by k-means on the direction of each note's ``vector``, and store them."""
     # Equal directions enter once, with a weight, so that copies of a note cannot seed two styles.
     direction = unit("vector").cast("array<float>").alias("direction")
-    directions = pin(notes.groupBy(direction).count())
-    centers = _find_centers(directions, styles, seed)
+    directions = notes.groupBy(direction).count()
+    # Spark sizes tasks by compressed bytes, but k-means holds and rereads the unpacked points.
+    tasks = notes.count() // NOTES_PER_TASK + 1
+    if tasks > lake.spark.sparkContext.defaultParallelism:
+        directions = directions.repartition(tasks, "direction")
+    centers = _find_centers(pin(directions), styles, seed)
     table = pa.table({"style": np.arange(len(centers)), "center": as_lists(centers)})
     lake.table("models", "style_centers").replace(lake.spark.createDataFrame(table))
 

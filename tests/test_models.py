@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from reviewlake.models import assessors, character, predictions, word_vectors
 from reviewlake.queries import models as queries
@@ -212,6 +213,19 @@ def test_few_different_notes_use_as_many_styles_as_they_can(spark, lake, awkward
     assert len(set(tuples(styled, "style"))) == min(different, 8)
 
 
+def test_styles_are_learned_from_all_notes_in_tasks_of_bounded_size(spark, lake, monkeypatch):
+    count, sizes = 200 * spark.sparkContext.defaultParallelism, []
+
+    def measuring(directions, styles, _seed):
+        sizes.extend(n for _, n in directions.groupBy(F.spark_partition_id()).count().collect())
+        return np.ones((styles, 2))
+
+    monkeypatch.setattr(character, "NOTES_PER_TASK", 50)
+    monkeypatch.setattr(character, "_find_centers", measuring)
+    character.train_styles(lake, spark.range(count).selectExpr("array(1D, double(id)) AS vector"))
+    assert sum(sizes) == count and max(sizes) < 100
+
+
 def test_similar_wines_are_nearly_the_most_similar(spark, data_dir):
     lexicon = by_hand.Lexicon(stored(data_dir, "lexicon"))
     wines = grouped(stored(data_dir, "fact_wine_review"), lambda fact: fact["wine_key"])
