@@ -2,7 +2,8 @@
 
 Every vector is stored in the partition that the router finds likeliest for it. A query visits its
 several likeliest partitions and is compared exactly with all that they hold. How many it visits is
-set by measuring recall against brute force.
+set by measuring recall against brute force. Neighbouring partitions are searched together, as a
+bundle, so a query is shuffled and answered once per bundle and not once per partition.
 """
 
 from __future__ import annotations
@@ -10,9 +11,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +28,7 @@ from reviewlake.runtime import log, pin
 # A task compares about so many vectors with about so many queries at a time.
 BLOCK_ROWS = 2048
 
+_BLOCKS_PER_TASK = 32
 _GRAPH_DEGREE = 10
 _SAMPLED_PER_PARTITION = 20
 _HIT_FIELDS = "query_id long, vec_id long, score double, partition int"
@@ -77,22 +81,25 @@ def _neighbour_graph(spark: SparkSession, sample: np.ndarray) -> np.ndarray:
 
 
 def _routed(vectors: DataFrame, router: Router, count: int) -> DataFrame:
-    """A row for each vector and each of its ``count`` likeliest partitions."""
+    """Each vector with its ``count`` likeliest ``partitions``."""
 
     @F.arrow_udf("array<int>")
     def likeliest(lists: pa.Array) -> pa.Array:
         return _as_lists(router.likeliest(_unit(_matrix(lists)), count))
 
-    routes = pin(vectors.withColumn("partitions", likeliest("vector")))
-    return routes.select("vec_id", "vector", F.explode("partitions").alias("partition"))
+    return pin(vectors.select("vec_id", "vector", likeliest("vector").alias("partitions")))
 
 
-def _blocks_by_partition(routed: DataFrame, partitions: int) -> Column:
-    """Into how many blocks the rows of a row's partition are to be split."""
-    blocks = np.ones(partitions, np.int64)
-    for partition, count in routed.groupBy("partition").count().collect():
-        blocks[partition] = -(-count // BLOCK_ROWS)
-    return F.lit(blocks)[F.col("partition")]
+def _placed(vectors: DataFrame, router: Router) -> DataFrame:
+    return _routed(vectors, router, 1).selectExpr("vec_id", "vector", "partitions[0] AS partition")
+
+
+def _counts(rows: DataFrame, number: str, length: int) -> np.ndarray:
+    """How many rows have each value of ``number`` below ``length``."""
+    counts = np.zeros(length, np.int64)
+    for value, count in rows.groupBy(number).count().collect():
+        counts[value] = count
+    return counts
 
 
 def _nearest_in_block(k: int, queries: pa.Table, rows: pa.Table) -> pa.Table:
@@ -128,6 +135,31 @@ def _nearest_in_block(k: int, queries: pa.Table, rows: pa.Table) -> pa.Table:
     )
 
 
+def _best_hits(k: int, found: list[pa.Table]) -> pa.Table:
+    order = [("query_id", "ascending"), ("score", "descending"), ("vec_id", "ascending")]
+    hits = pa.concat_tables(found).sort_by(order)
+    return hits.filter(places_in_runs(hits["query_id"].to_numpy()) < k)
+
+
+def _nearest_in_bundle(k: int, queries: pa.Table, rows: pa.Table) -> pa.Table:
+    """The ``k`` nearest rows of each query in all its ``partitions`` together, exactly."""
+    found, held = [_nearest_in_block(k, queries.slice(0, 0), rows.slice(0, 0))], 0
+    if not (len(queries) and len(rows)):
+        return found[0]
+    lists, rows = queries["partitions"].combine_chunks(), rows.sort_by("partition")
+    visitors, visited = pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy()
+    queries = queries.select(["vec_id", "vector"]).combine_chunks()
+    runs = np.unique(rows["partition"].to_numpy(), return_index=True, return_counts=True)
+    for partition, start, size in zip(*runs):
+        asking, stored = queries.take(visitors[visited == partition]), rows.slice(start, size)
+        for a, b in product(range(0, len(asking), BLOCK_ROWS), range(0, size, BLOCK_ROWS)):
+            hits = _nearest_in_block(k, asking.slice(a, BLOCK_ROWS), stored.slice(b, BLOCK_ROWS))
+            found.append(hits)
+            if (held := held + len(hits)) > 8 * k * len(queries):
+                found, held = [_best_hits(k, found)], 0
+    return _best_hits(k, found)
+
+
 @dataclass(frozen=True)
 class PartitionIndex:
     """All vectors by partition; visiting ``probes`` partitions gave the measured ``recall``."""
@@ -169,10 +201,10 @@ class PartitionIndex:
         parts = min(max(count // partition_rows, 16), len(learned) // _SAMPLED_PER_PARTITION)
         if parts <= 1:
             router = Router(np.zeros((length, 1)), np.zeros(1))
-            return cls(_routed(vectors, router, 1), router, probes=1)
+            return cls(_placed(vectors, router), router, probes=1)
         units = _unit(_matrix(learned["vector"]))
         router = Router.fit(units, _neighbour_graph(vectors.sparkSession, units), parts)
-        exhaustive = cls(_routed(vectors, router, 1), router, probes=parts)
+        exhaustive = cls(_placed(vectors, router), router, probes=parts)
         return exhaustive._with_fewest_probes(held_out, k, target_recall)
 
     def search(self, queries: DataFrame, k: int = 5) -> DataFrame:
@@ -186,20 +218,37 @@ class PartitionIndex:
         return hits.select("query_id", F.col("rank").cast("int"), "vec_id", "score")
 
     def _nearest(self, asked: DataFrame, k: int) -> DataFrame:
-        """Both sides of each partition are split, so that a crowded one spreads over many tasks."""
-        visits = _routed(asked, self.router, self.probes)
+        """Both sides of each bundle are split, so that a crowded one spreads over many tasks."""
+        sizes, bundle = _counts(self.rows, "partition", self.partitions), F.col("bundle")
+        most = _BLOCKS_PER_TASK * BLOCK_ROWS
+        cores = asked.sparkSession.sparkContext.defaultParallelism
+        task_rows = min(sizes.sum() // cores + 1, most)
+        # Partitions stem from repeated halving, so those with close numbers lie close together.
+        bundles = (sizes.cumsum() - sizes) // task_rows
+        rows = self.rows.withColumn("bundle", F.lit(bundles)[F.col("partition")])
+
+        def bundle_of(partition: Column) -> Column:
+            return F.lit(bundles)[partition]
+
+        visits = (
+            _routed(asked, self.router, self.probes)
+            .withColumn("bundle", F.explode(F.array_distinct(F.transform("partitions", bundle_of))))
+            .withColumn("partitions", F.filter("partitions", lambda p: bundle_of(p) == bundle))
+        )
+        row_blocks = np.maximum(np.bincount(bundles, sizes).astype(np.int64) // task_rows, 1)
+        query_blocks = _counts(visits, "bundle", len(row_blocks)) // most + 1
         blocks = {
-            "row_block": _blocks_by_partition(self.rows, self.partitions),
-            "query_block": _blocks_by_partition(visits, self.partitions),
+            "row_block": F.lit(row_blocks)[bundle],
+            "query_block": F.lit(query_blocks)[bundle],
         }
 
         def grouped(side: DataFrame, own: str, other: str):
             placed = side.withColumn(own, F.pmod(F.xxhash64("vec_id"), blocks[own]))
             copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), blocks[other] - 1)))
-            return copied.groupBy("partition", *blocks)
+            return copied.groupBy("bundle", *blocks)
 
-        pairs = grouped(visits, "query_block", "row_block").cogroup(grouped(self.rows, *blocks))
-        hits = pairs.applyInArrow(partial(_nearest_in_block, k), _HIT_FIELDS)
+        pairs = grouped(visits, "query_block", "row_block").cogroup(grouped(rows, *blocks))
+        hits = pairs.applyInArrow(partial(_nearest_in_bundle, k), _HIT_FIELDS)
         return top_per_group(hits, ["query_id"], [F.desc("score"), F.asc("vec_id")], k, "rank")
 
     def _with_fewest_probes(self, held_out: pa.Table, k: int, target: float) -> PartitionIndex:

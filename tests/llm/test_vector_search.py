@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -72,6 +73,24 @@ def test_few_partitions_suffice_and_a_crowded_one_is_searched_whole(spark, monke
     assert among_copies == [3, 6, 9, 12, 15, 0, 3, 6, 9, 12]
 
 
+def test_a_query_is_answered_once_per_bundle_however_many_partitions_it_visits(spark, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    vectors = np.random.default_rng(5).normal(size=(250 * cores, 24)).tolist()
+    table = embeddings(spark, enumerate(vectors))
+    index = PartitionIndex.build(table, partition_rows=25)
+    candidates, rank = [], vector_search.top_per_group
+
+    def counting(hits, *how):
+        candidates.append(hits.count())
+        return rank(hits, *how)
+
+    monkeypatch.setattr(vector_search, "top_per_group", counting)
+    hits = replace(index, probes=index.partitions).search(table.where("vec_id < 20"))
+    truth = by_brute_force(dict(enumerate(vectors)), range(20))
+    assert_same_rows(hits.select("query_id", "vec_id"), truth.keys())
+    assert index.partitions > 4 * cores and candidates[0] <= 20 * 5 * cores
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(1, [1.0, 0]), (2, [0, 1e200]), (3, [0, 1e-200]), (3, [0, 1e-200]), (3, [5.0, 5.0])]
     unusable = [None, [], [0, 0], [1, None], [1, math.nan], [1, math.inf], [1, 2, 3]]
