@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from reviewlake.models import gist
-from reviewlake.operators.lexicon import with_embedding, with_sentiment
+from reviewlake.operators.lexicon import VectorPacker, with_embedding, with_sentiment, with_vector
 from reviewlake.plans import enrichment
 from reviewlake.queries import notes
 from reviewlake.schemas import BRONZE
@@ -59,6 +59,16 @@ def test_a_small_lexicon_needs_no_shuffle_and_a_large_one_gives_the_same(spark,
     assert_same_rows(score(reviews, "description", lexicon, 0), in_tasks)
 
 
+@pytest.mark.parametrize("max_numbers", [0, 10_000])
+def test_packed_notes_get_their_vectors_back_after_a_shuffle(spark, awkward_dir, max_numbers):
+    reviews, lexicon = (
+        read_table(spark, awkward_dir, name) for name in ("bronze_reviews", "lexicon")
+    )
+    packer = VectorPacker(lexicon, max_numbers)
+    unpacked = packer.unpack(packer.pack(reviews, "description").repartition(3))
+    assert_same_rows(unpacked.drop("packed"), with_vector(reviews, "description", lexicon))
+
+
 def test_a_callers_model_sees_each_whole_note_once(spark, lake):
     texts = ["Short.", "Short.", "long " * 5_000, " \n", None]
     lake.bronze.append(frame(spark, BRONZE, ({"description": text} for text in texts)), "first")

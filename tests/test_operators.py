@@ -208,6 +208,20 @@ def test_no_match_is_lost_or_repeated_whether_broadcast_or_in_blocks(spark, max_
     assert_same_rows(found.drop("limit"), [(a, b, float(_cosines(matrix)[a, b])) for a, b in pairs])
 
 
+def test_centers_are_fitted_in_few_tasks_however_the_vectors_are_split(spark, monkeypatch):
+    cores, place, tasks = spark.sparkContext.defaultParallelism, CellIndex.place, []
+
+    def counting(self, items):
+        tasks.append(items.rdd.getNumPartitions())
+        return place(self, items)
+
+    monkeypatch.setattr(CellIndex, "place", counting)
+    numbers = spark.range(500, numPartitions=3 * cores)
+    index = CellIndex.build(numbers.selectExpr("id", "array(sin(id), cos(id)) AS vector"))
+    assert tasks == [cores, 3 * cores]
+    assert_same_rows(index.items.select("id"), numbers)
+
+
 def test_comparisons_per_vector_stay_level_when_the_vectors_grow_tenfold(spark, monkeypatch):
     made, cosines = spark.sparkContext.accumulator(0), similarity.cosines
 
